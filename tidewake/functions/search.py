@@ -1,0 +1,14 @@
+"""Searching a sorted array from within a column expression."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def count_at_most(ascending: Column, size: int, value: Column) -> Column:
+    """How many of the ``size`` elements of an ascending array are at most ``value``, found by binary search."""
+    steps = [1 << bit for bit in reversed(range(max(size.bit_length(), 1)))]
+    return F.aggregate(
+        F.lit(steps),
+        F.lit(0),
+        lambda found, step: F.when(F.get(ascending, found + step - 1) <= value, found + step).otherwise(found),
+    )
