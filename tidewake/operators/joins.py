@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidewake.functions.events import Keys, key_list
 from tidewake.operators.tables import union_all
-from tidewake.session import shuffle_partitions
+from tidewake.session import is_tiny, shuffle_partitions
 
 SAMPLE_RATE = 0.01
 SAMPLE_SEED = 1
@@ -63,12 +63,13 @@ def find_hot_keys(sides: Sequence[DataFrame], keys: Keys) -> list[HotKey]:
 
     There are at most twice as many as shuffle partitions, and they have at most eight pieces per partition.
     """
-    keys = key_list(keys)
-    tasks = shuffle_partitions(sides[0].sparkSession)
+    if len(sides) == 1 and is_tiny(sides[0]):
+        return []
+    keys, tasks = key_list(keys), shuffle_partitions(sides[0].sparkSession)
     sample = union_all(
-        side.select(keys).sample(SAMPLE_RATE, SAMPLE_SEED + number).select(
-            F.xxhash64(*keys).alias("key_hash"), F.lit(number).alias("side")
-        )
+        side.select(keys)
+        .sample(SAMPLE_RATE, SAMPLE_SEED + number)
+        .select(F.xxhash64(*keys).alias("key_hash"), F.lit(number).alias("side"))
         for number, side in enumerate(sides)
     )
     hits = [F.count_if(F.col("side") == number) for number in range(len(sides))]

@@ -19,10 +19,15 @@ SESSION_OPTIONS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a skewed join partition even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stream repeats the same plans in every batch, and they take more generated classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# No key of an input this small is worth a job to find it.
+TINY_INPUT_BYTES = 2 * 1024 * 1024
+
 
 def object_store_options(endpoint: str) -> dict[str, str]:
     """Session options that point ``s3a://`` paths at an S3-compatible store. Credentials come from the cluster."""
@@ -43,6 +48,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether the planner's estimate says that one task handles all rows with ease. This runs no job."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    broadcast_limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimate <= min(TINY_INPUT_BYTES, broadcast_limit)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path under ``spark.checkpoint.dir``, the folder that every executor can reach and that outlives them."""
     context = spark.sparkContext
