@@ -1,6 +1,8 @@
 """One Spark session and the datasets that plans are run on."""
 
 import os
+import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -12,14 +14,16 @@ from pyspark.sql import SparkSession
 from tests.support.awkward import awkward_tables, write_dataset
 from tests.support.compare import connect
 from tests.support.decoded import add_decoded_tables
+from tidewake.operators import joins
 from tidewake.session import build_session
 
 
 @dataclass
 class Sample:
-    """A dataset folder, and DuckDB over its tables."""
+    """A dataset folder, and DuckDB over its tables. Only a realistic one has patterns that a model can learn."""
 
     folder: str
+    is_realistic: bool = False
 
     @cached_property
     def duck(self) -> duckdb.DuckDBPyConnection:
@@ -49,8 +53,7 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def shop(spark, data_root) -> Sample:
-    """Realistic data, large enough to learn from."""
-    return Sample(str(data_root / "sf0.01"))
+    return Sample(str(data_root / "sf0.01"), is_realistic=True)
 
 
 @pytest.fixture(scope="session")
@@ -58,11 +61,36 @@ def awkward(spark, tmp_path_factory) -> Sample:
     return Sample(write_dataset(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1)))
 
 
+@pytest.fixture(scope="session")
+def skewed(spark, tmp_path_factory) -> Sample:
+    return Sample(write_dataset(tmp_path_factory.mktemp("skewed"), awkward_tables(seed=2, hot_share=1 / 3)))
+
+
 @pytest.fixture(scope="session")
 def empty(spark, tmp_path_factory) -> Sample:
     return Sample(write_dataset(tmp_path_factory.mktemp("empty"), {}))
 
 
-@pytest.fixture(params=["shop", "awkward"])
+@pytest.fixture
+def as_if_large(spark, monkeypatch) -> Iterator[None]:
+    """Send small inputs down the paths of large ones: nothing is broadcast unasked, and frequent keys count as hot."""
+    monkeypatch.setattr(joins, "SAMPLE_RATE", 1.0)
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 2)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture(params=["shop", "skewed", "empty"])
 def sample(request) -> Sample:
+    if request.param == "skewed":
+        request.getfixturevalue("as_if_large")
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def database_url(spark) -> str:
+    """A new database inside Spark's own process; Derby comes with Spark."""
+    # Derby would otherwise write derby.log to the working directory.
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"

@@ -18,7 +18,7 @@ from tidewake.shop import KEYS, ROW_SCHEMAS, TABLES
 from tidewake.sources.dataset import SCHEMAS, WAREHOUSE_SCHEMA
 
 _TEXTS = ["Ana", "ana", " Ana ", "", "  ", "\t", "Zoë", "Zoë", 'a,"b"\\', "two\r\nlines", "￮", "😀", "x" * 3000]
-_DATES = [date(2023, 12, 31), date(2024, 1, 1), date(2024, 2, 29), date(2024, 5, 31), date(2024, 6, 1), date(2024, 8, 2)]
+_DATES = [date(2023, 12, 31), *[date(2024, *day) for day in ((1, 1), (2, 29), (5, 31), (6, 1), (8, 2))]]
 _AMOUNTS = [Decimal(text) for text in ("0.00", "-0.01", "1.28", "-1.28", "10.00", "20.00", "9999999999.99")]
 _CUTS = ["03-01", "05-01", "06-01", "06-01 01:00", "06-15", "08-01", "08-01 01:00", "08-30 01:00", "08-31 01:00"]
 _NEAR_MS = [0, 0, -1, 1, 1_800_000, 1_800_001, DAY_MS, DAY_MS + 1]
@@ -34,8 +34,9 @@ def write_dataset(folder: Path, tables: dict[str, list[dict]]) -> str:
     return str(folder)
 
 
-def awkward_tables(seed: int) -> dict[str, list[dict]]:
-    maker = _Maker(seed)
+def awkward_tables(seed: int, hot_share: float = 0) -> dict[str, list[dict]]:
+    """``hot_share`` of all references to customers and orders, and of their own events, go to a single one."""
+    maker = _Maker(seed, hot_share)
     return {
         **{f"bronze_{table}": maker.log(table) for table in TABLES},
         "change_messages": [row for table in TABLES for row in maker.messages(table)],
@@ -45,6 +46,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 
 
 class _Maker(Random):
+    def __init__(self, seed: int, hot_share: float):
+        super().__init__(seed)
+        self.hot_share = hot_share
+
     def maybe(self, value, null_share: float = 0.1):
         return None if self.random() < null_share else value
 
@@ -61,7 +66,8 @@ class _Maker(Random):
         row = {}
         for name, sql_type in map(str.split, schema.split(", ")):
             if name in _IDS:
-                number = self.randrange(-1, _IDS[name])
+                is_hot = name in ("customer_id", "order_id") and self.random() < self.hot_share
+                number = 7 if is_hot else self.randrange(-1, _IDS[name])
                 row[name] = self.maybe(number if sql_type == "BIGINT" else "" if number < 0 else f"i{number}", 0.04)
             else:
                 row[name] = self.maybe(self.instant() if sql_type == "TIMESTAMP" else self.choice(pools[sql_type]))

@@ -25,6 +25,10 @@ def rows_of(frame: DataFrame, *columns: str) -> Counter:
     return _multiset((frame.select(*columns) if columns else frame).toArrow())
 
 
+def records_of(frame: DataFrame) -> list[dict]:
+    return frame.toArrow().to_pylist()
+
+
 def assert_rows(frame: DataFrame, expected: list[tuple]) -> None:
     assert rows_of(frame) == Counter(expected)
 
@@ -42,11 +46,14 @@ def _assert_equal(actual: pa.Table, expected: pa.Table) -> None:
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     found, wanted = _multiset(actual), _multiset(expected)
     extra, missing = list(found - wanted), list(wanted - found)
-    assert not extra and not missing, f"{len(extra)} extra, like {extra[:3]}; {len(missing)} missing, like {missing[:3]}"
+    assert not extra + missing, f"{len(extra)} extra, like {extra[:3]}; {len(missing)} missing, like {missing[:3]}"
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(f.name, "timestamp" if pa.types.is_timestamp(f.type) else str(f.type).partition("<")[0]) for f in table.schema]
+    return [
+        (field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type).partition("<")[0])
+        for field in table.schema
+    ]
 
 
 def _multiset(table: pa.Table) -> Counter:

@@ -17,7 +17,8 @@ _BAD_SCHEMA = (
 
 
 def replies_of(connection: duckdb.DuckDBPyConnection) -> list[dict]:
-    return [json.loads(row[0]) for row in connection.sql("SELECT reply FROM registry_replies ORDER BY version").fetchall()]
+    replies = connection.sql("SELECT reply FROM registry_replies ORDER BY version").fetchall()
+    return [json.loads(reply) for (reply,) in replies]
 
 
 def add_decoded_tables(connection: duckdb.DuckDBPyConnection) -> None:

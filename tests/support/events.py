@@ -28,7 +28,7 @@ _offsets = count()
 
 
 def _field(name: str, avro_type, required: bool = False) -> dict:
-    return {"name": name, "type": avro_type} if required else {"name": name, "type": ["null", avro_type], "default": None}
+    return {"name": name, **({"type": avro_type} if required else {"type": ["null", avro_type], "default": None})}
 
 
 def _record(name: str, fields: list[dict]) -> dict:
@@ -66,7 +66,8 @@ def _schemas(table: str) -> Iterable[tuple[str, int, dict]]:
 def _replies() -> Iterable[dict]:
     schemas = [(table, *schema) for table in TABLES for schema in _schemas(table)]
     for number, (table, part, version, schema) in enumerate(schemas, 1):
-        yield {"subject": f"{topic_of(table)}-{part}", "version": version, "id": 100 * number, "schema": json.dumps(schema)}
+        subject = f"{topic_of(table)}-{part}"
+        yield {"subject": subject, "version": version, "id": 100 * number, "schema": json.dumps(schema)}
 
 
 REPLIES = list(_replies())

@@ -66,7 +66,8 @@ def _write(value, node: dict) -> bytes:
         case "array":
             parts = [_write(item, node["items"]) for item in value]
         case "map":
-            parts = [_write(key, {"type": "string"}) + _write(item, node["values"]) for key, item in dict(value).items()]
+            entries = dict(value).items()
+            parts = [_write(key, {"type": "string"}) + _write(item, node["values"]) for key, item in entries]
         case "int" | "long" | "enum":
             return varint(node["symbols"].index(value) if kind == "enum" else value)
         case "float" | "double":

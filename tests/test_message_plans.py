@@ -52,10 +52,14 @@ def test_decode_schema_versions(spark, sample):
 
 
 def test_decode_quarantine(spark, sample):
-    assert sample.duck.sql("SELECT count(DISTINCT reason) FROM bad_messages").fetchall() == [(4,)]
     assert_matches_sql(topics.decode_quarantine(spark, sample.folder), sample.duck, "FROM bad_messages")
 
 
+def test_samples_have_bad_messages_of_every_kind(shop, skewed):
+    for sample in (shop, skewed):
+        assert sample.duck.sql("SELECT count(DISTINCT reason) FROM bad_messages").fetchall() == [(4,)]
+
+
 def test_silver_added_column(spark, sample):
     expected = with_messages(f"FROM {sql.silver('orders')}")
     assert_matches_sql(silver.silver_added_column(spark, sample.folder), sample.duck, expected)
@@ -73,7 +77,8 @@ def test_topics_to_gold(spark, sample):
 
 def test_encode_changes(spark, sample):
     reply, expected = reply_for("items", replies=replies_of(sample.duck)), Counter()
-    for event in sample.duck.sql("SELECT DISTINCT *, event_ts_ms AS ts_ms FROM bronze_items").to_arrow_table().to_pylist():
+    events = sample.duck.sql("SELECT DISTINCT *, event_ts_ms AS ts_ms FROM bronze_items")
+    for event in events.to_arrow_table().to_pylist():
         value = as_hex(framed(event, reply))
         expected[event["kafka_partition"], event["kafka_offset"], topic_of("items"), value is not None, value] += 1
     assert rows_of(topics.encode_changes(spark, sample.folder)) == expected

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewake.functions.amounts import total
-from tidewake.operators.tables import from_records, named
+from tidewake.functions.columns import named
+from tidewake.operators.tables import from_records
 from tidewake.session import materialize, materialize_measured
 
 SEED = 7

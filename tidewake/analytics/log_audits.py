@@ -3,12 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewake.functions.events import POSITION, Keys, event_field, key_list, op_counts
+from tidewake.functions.columns import Keys, expressions, fields_of, key_list, named
+from tidewake.functions.events import POSITION, change_digest, event_field, op_counts
 from tidewake.functions.instants import DAY_MS, HOUR_MS, from_epoch_ms, utc_day
 from tidewake.operators.capture import DUMPED_AT, DumpTimes
 from tidewake.operators.ordered import max_before, order_within, previous
 from tidewake.operators.state import first_per_key, states_by_period
-from tidewake.operators.tables import Tables, fields_of, named, stack
+from tidewake.operators.tables import Tables, stack
 from tidewake.shop import KEYS
 
 BASELINE_DAYS = 7
@@ -32,6 +33,50 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     )
 
 
+def split_keys(messages: DataFrame) -> DataFrame:
+    """The keys that occur in several partitions of their topic, between which the broker keeps no order.
+
+    A key is ``interleaved`` if it was in use in two of them at once, rather than moved from one to the next.
+    """
+    spans = messages.dropna(subset="key").groupBy("topic", "key", "kafka_partition")
+    spans = spans.agg(*expressions("count(*) AS messages", "min(timestamp) AS first_ts", "max(timestamp) AS last_ts"))
+    # A key has one row per partition by now, however many messages it has.
+    earlier = Window.partitionBy("topic", "key").orderBy("first_ts").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        spans.withColumn("busy_until", F.max("last_ts").over(earlier))
+        .groupBy("topic", "key")
+        .agg(
+            F.count("*").alias("partitions"),
+            F.sum("messages").alias("messages"),
+            F.expr("count_if(first_ts <= busy_until) > 0 AS interleaved"),
+        )
+        .where("partitions > 1")
+        .selectExpr("topic", "hex(key) AS key_hex", "partitions", "messages", "interleaved")
+    )
+
+
+def redeliveries(logs: Tables) -> DataFrame:
+    """How often the changes that first arrived on each day came again, and how long a filter must remember them.
+
+    ``resent`` counts further messages of a change and ``copies`` the rows that repeat a message.
+    """
+    deliveries = stack(logs, lambda _, log: log.select(change_digest().alias("digest"), *POSITION, "kafka_ts"))
+    changes = deliveries.groupBy("table_name", "digest").agg(
+        F.count("*").alias("rows"),
+        F.count_distinct(*POSITION).alias("messages"),
+        F.min("kafka_ts").alias("first_ts"),
+        F.max("kafka_ts").alias("last_ts"),
+    )
+    return changes.groupBy("table_name", utc_day("first_ts").alias("arrival_day")).agg(
+        *expressions(
+            "count(*) AS changes",
+            "sum(messages - 1) AS resent",
+            "sum(rows - messages) AS copies",
+            "max(unix_millis(last_ts) - unix_millis(first_ts)) AS max_resend_delay_ms",
+        )
+    )
+
+
 def late_arrivals(logs: Tables) -> DataFrame:
     """How many events of each table and day were older than one before them in their partition, and by how much."""
     events = stack(logs, lambda _, log: log.select(*POSITION, "event_ts_ms", "kafka_ts"))

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewake.functions.amounts import as_total, total
-from tidewake.functions.instants import from_epoch_ms, month_of, utc_month
+from tidewake.functions.columns import expressions
+from tidewake.functions.instants import from_epoch_ms, month_of, utc_day, utc_month
 from tidewake.operators.baskets import frequent_pairs
 from tidewake.operators.joins import lookup
 from tidewake.operators.ordered import order_within, row_number, running_sum
@@ -146,6 +147,34 @@ def cohorts(silver: Silver) -> DataFrame:
     )
 
 
+def customer_growth(silver: Silver) -> DataFrame:
+    """Where each month's buyers come from, and how many of the previous month's didn't come back.
+
+    A buyer is new in their first month, retained if they also bought the month before, and otherwise returning.
+    """
+    months = orders_with_items(silver).select("customer_id", _order_month()).dropna().distinct()
+    # A customer has one row per month by now, however many orders they place.
+    in_order = Window.partitionBy("customer_id").orderBy("order_month")
+    neighbours = {"earlier": F.lag("order_month").over(in_order), "later": F.lead("order_month").over(in_order)}
+    moves = """
+        stack(2,
+            order_month,
+            CASE WHEN earlier IS NULL THEN 'new' WHEN earlier = add_months(order_month, -1) THEN 'retained'
+                ELSE 'returning' END,
+            add_months(order_month, 1),
+            CASE WHEN later IS DISTINCT FROM add_months(order_month, 1) THEN 'lost' END
+        ) AS (order_month, move)
+    """
+    counts = [f"count_if(move = '{move}') AS {move}_customers" for move in ("new", "retained", "returning", "lost")]
+    return (
+        months.withColumns(neighbours)
+        .selectExpr(moves)
+        .groupBy("order_month")
+        .agg(*expressions("count_if(move != 'lost') AS active_customers", *counts))
+        .where("active_customers > 0")
+    )
+
+
 def customer_value(silver: Silver) -> DataFrame:
     """All buying customers ranked by lifetime revenue, with recency, decile and cumulative revenue."""
     buyers = (
@@ -188,17 +217,10 @@ def product_pairs(silver: Silver, min_orders: int = 3) -> DataFrame:
 
 def fulfilment_times(logs: Tables) -> DataFrame:
     """The exact median and 90th percentile of the wait from placing an order to its first payment and shipping."""
-    steps = {"orders": "placed", "payments": "pay", "shippings": "ship"}
     series = ["placed_month", "step"]
     waits = (
-        union_all(inserts_with_commit_time(logs[table], step).select("order_id", step) for table, step in steps.items())
-        .groupBy("order_id")
-        .agg(*[F.min(step).alias(step) for step in steps.values()])
-        .dropna(subset=["order_id", "placed"])
-        .select(
-            utc_month(from_epoch_ms("placed")).alias("placed_month"),
-            F.expr("stack(2, 'pay', pay - placed, 'ship', ship - placed) AS (step, wait)"),
-        )
+        _order_steps(logs)
+        .select(utc_month(from_epoch_ms("placed")).alias("placed_month"), "step", F.expr("done - placed AS wait"))
         .groupBy(*series, "wait")
         .agg(F.count("*").alias("orders"), F.count("wait").alias("waits"))
     )
@@ -219,6 +241,24 @@ def fulfilment_times(logs: Tables) -> DataFrame:
     )
 
 
+def order_backlog(logs: Tables) -> DataFrame:
+    """How many new orders were still waiting for each ``step``, to ``pay`` or to ``ship``, at the end of a day.
+
+    There is a row for every day on which an order joined or left the queue.
+    """
+    moves = "stack(2, placed, 1, 0, if(done < placed, placed, done), 0, 1) AS (time_ms, joins, leaves)"
+    days = (
+        _order_steps(logs)
+        .selectExpr("step", moves)
+        .dropna(subset="time_ms")
+        .groupBy("step", utc_day(from_epoch_ms("time_ms")).alias("day"))
+        .agg(F.sum("joins").alias("orders_placed"), F.sum("leaves").alias("orders_done"))
+    )
+    # The window sees one row per day.
+    so_far = Window.partitionBy("step").orderBy("day")
+    return days.withColumn("backlog", F.sum(F.expr("orders_placed - orders_done")).over(so_far))
+
+
 def revenue_restatement(order_events: DataFrame) -> DataFrame:
     """Each month's revenue as it was known at the close of every month in which events arrived, and its change."""
     closes = [row[0] for row in order_events.select(utc_month("kafka_ts")).distinct().collect()]
@@ -241,6 +281,18 @@ def revenue_restatement(order_events: DataFrame) -> DataFrame:
     )
 
 
+def _order_steps(logs: Tables) -> DataFrame:
+    """Per new order and ``step`` (``pay`` or ``ship``): when it was ``placed`` and first ``done``, by commit time."""
+    steps = {"orders": "placed", "payments": "pay", "shippings": "ship"}
+    return (
+        union_all(inserts_with_commit_time(logs[table], step).select("order_id", step) for table, step in steps.items())
+        .groupBy("order_id")
+        .agg(*[F.min(step).alias(step) for step in steps.values()])
+        .dropna(subset=["order_id", "placed"])
+        .unpivot("placed", ["pay", "ship"], "step", "done")
+    )
+
+
 def _sold_items(silver: Silver, *columns: str) -> DataFrame:
     """``order_id`` and the given columns of the items that appear in gold, each once."""
     items, orders = silver["items"].select("order_id", *columns), silver["orders"].select("order_id")

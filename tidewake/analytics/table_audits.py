@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewake.functions.amounts import TOTAL_TYPE, total
+from tidewake.functions.columns import expressions
 from tidewake.functions.events import arrived_before
 from tidewake.functions.instants import month_of
 from tidewake.operators.joins import lookup
 from tidewake.operators.star import Silver, with_child_totals
 from tidewake.operators.state import compare_states, key_status
 from tidewake.operators.tables import Tables, from_records, stack, union_all
+from tidewake.operators.versions import newest_versions
 from tidewake.session import materialize_measured
 from tidewake.shop import KEYS, ORDER_CHILDREN, PARENTS
 
@@ -125,6 +127,29 @@ def missed_changes(logs: Tables, last_load: datetime) -> DataFrame:
     )
 
 
+def warehouse_drift(stored: DataFrame, expected: DataFrame) -> DataFrame:
+    """The orders whose newest version in the warehouse differs from their ``expected`` gold rows, times aside.
+
+    ``problem`` is ``missing`` or ``obsolete`` if only one side has the order, ``repeated_rows`` if the warehouse merely
+    has some of the right rows too often, as after a retried load, and otherwise ``different``.
+    """
+    values = [name for name in expected.columns if name != "updated_at"]
+    sides = [
+        newest_versions(stored, "order_id", "updated_at").selectExpr(*values, "1 AS stored", "0 AS expected"),
+        expected.selectExpr(*values, "0 AS stored", "1 AS expected"),
+    ]
+    rows = union_all(sides).groupBy(values).agg(*expressions("sum(stored) AS stored", "sum(expected) AS expected"))
+    orders = rows.groupBy("order_id").agg(
+        *expressions(
+            """CASE WHEN sum(stored) = 0 THEN 'missing' WHEN sum(expected) = 0 THEN 'obsolete'
+                WHEN bool_and(expected BETWEEN 1 AND stored) THEN 'repeated_rows' ELSE 'different' END AS problem""",
+            "sum(greatest(expected - stored, 0)) AS rows_lacking",
+            "sum(greatest(stored - expected, 0)) AS rows_surplus",
+        )
+    )
+    return orders.where("rows_lacking + rows_surplus > 0")
+
+
 def profile_columns(tables: Tables) -> DataFrame:
     """For every column of every table: its nulls, its exact number of distinct values and its most frequent one."""
 

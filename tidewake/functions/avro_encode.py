@@ -24,7 +24,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def encode_avro(value: Column | str, schema: str) -> Column:
     """The shortest Avro encoding of a column; null if the schema requires a value that is null.
 
-    Struct fields are matched by name, and those that the schema doesn't name are left out.
+    Struct fields are matched by name. Those that the schema doesn't name are left out, and missing ones get defaults.
     """
     avro = parse_schema(schema)
 
@@ -46,7 +46,9 @@ def _encode(values: pa.Array, avro: AvroType) -> pa.Array:
             absent, present = bytes([2 * avro.null_branch]), bytes([2 - 2 * avro.null_branch])
             return pc.if_else(values.is_null(), absent, _concat(present, _encode(values, avro.inner)))
         case "record":
-            return _concat(*[_encode(values.field(field.name), field.type) for field in avro.fields])
+            given = {field.name for field in values.type}
+            columns = [values.field(f.name) if f.name in given else f.defaults(len(values)) for f in avro.fields]
+            return _concat(*[_encode(column, field.type) for column, field in zip(columns, avro.fields)])
         case "array" | "map":
             return _collections(values, avro)
     return _scalars(values.cast(avro.arrow), avro)

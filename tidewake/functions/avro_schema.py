@@ -1,6 +1,7 @@
 """Avro schemas as a tree of types, each with the Arrow type that it is read into."""
 
 import json
+from decimal import Decimal
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -40,6 +41,15 @@ class AvroField(NamedTuple):
     default: Any = None
     aliases: tuple[str, ...] = ()
 
+    def defaults(self, count: int) -> pa.Array:
+        """The default, repeated. Avro states bytes as text with one character per byte, and decimals as their bytes."""
+        value, arrow = self.default, self.type.arrow
+        if isinstance(value, str) and not pa.types.is_string(arrow):
+            value = value.encode("latin-1")
+            if pa.types.is_decimal(arrow):
+                value = Decimal(f"{int.from_bytes(value, 'big', signed=True)}e-{arrow.scale}")
+        return pa.repeat(pa.scalar(value, arrow), count)
+
 
 def parse_schema(text: str) -> AvroType:
     return _parse(json.loads(text), "", {})

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Keys = str | Sequence[str]
+from tidewake.functions.columns import exact_text, quoted
 
 POSITION = ("kafka_partition", "kafka_offset")
 
@@ -23,10 +23,6 @@ TIME_ORDER = ("event_ts_ms", "source.lsn", *POSITION, GENERATION)
 LOG_ORDER = ("source.lsn", "event_ts_ms", *POSITION, GENERATION)
 
 
-def key_list(keys: Keys) -> list[str]:
-    return [keys] if isinstance(keys, str) else list(keys)
-
-
 def event_order(events: DataFrame, order: Sequence[str] = TIME_ORDER) -> list[str]:
     """The fields of ``order`` that a log has; logs from other writers may lack offsets or log positions."""
     present = set(events.columns)
@@ -37,7 +33,7 @@ def event_order(events: DataFrame, order: Sequence[str] = TIME_ORDER) -> list[st
 
 def event_field(name: str) -> Column:
     """A field of the row that an event is about: from ``after``, or from ``before`` when there is no ``after``."""
-    return F.when(F.col("after").isNotNull(), F.col("after")[name]).otherwise(F.col("before")[name])
+    return F.expr(f"if(after IS NULL, before.{quoted(name)}, after.{quoted(name)})")
 
 
 def arrived_before(instant: datetime) -> Column:
@@ -53,19 +49,7 @@ def last_where(value: Column | str, order: Sequence[str], condition: Column | No
 def op_counts() -> dict[str, Column]:
     """Aggregates that count events, in all and by kind."""
     kinds = {"snapshot_reads": "r", "inserts": "c", "updates": "u", "deletes": "d"}
-    return {"event_count": F.count("*"), **{name: F.count_if(F.col("op") == op) for name, op in kinds.items()}}
-
-
-def exact_text(*columns: Column | str) -> Column:
-    """A text that is equal for two rows exactly if the columns are; Spark's hashes can't tell where a null stands."""
-    return F.to_json(
-        F.struct(*columns),
-        {
-            "timeZone": "UTC",
-            "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-            "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-        },
-    )
+    return {"event_count": F.count("*"), **{name: F.expr(f"count_if(op = '{op}')") for name, op in kinds.items()}}
 
 
 def change_digest() -> Column:

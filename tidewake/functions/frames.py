@@ -7,24 +7,24 @@ MAGIC = b"\x00"
 HEADER_BYTES = 5
 
 
-def frame_kind(value: Column) -> Column:
-    """``tombstone``, ``short_header``, ``wrong_magic`` or ``framed``."""
-    return (
-        F.when(value.isNull(), "tombstone")
-        .when(F.length(value) < HEADER_BYTES, "short_header")
-        .when(F.substring(value, 1, 1) != F.lit(MAGIC), "wrong_magic")
-        .otherwise("framed")
-    )
+def frame_kind(column: str) -> Column:
+    """What a binary column holds: a ``tombstone``, a ``short_header``, the ``wrong_magic`` or a ``framed`` value."""
+    return F.expr(f"""
+        CASE WHEN {column} IS NULL THEN 'tombstone'
+            WHEN length({column}) < {HEADER_BYTES} THEN 'short_header'
+            WHEN substring({column}, 1, 1) != X'{MAGIC.hex()}' THEN 'wrong_magic'
+            ELSE 'framed' END
+    """)
 
 
-def frame_schema_id(value: Column) -> Column:
+def frame_schema_id(column: str) -> Column:
     """The unsigned schema id of a framed value, null for any other value."""
-    return F.when(frame_kind(value) == "framed", F.conv(F.hex(F.substring(value, 2, 4)), 16, 10).cast("long"))
+    return F.when(frame_kind(column) == "framed", F.expr(f"bigint(conv(hex(substring({column}, 2, 4)), 16, 10))"))
 
 
-def unframe(value: Column) -> Column:
+def unframe(column: str) -> Column:
     """The bytes behind the header."""
-    return F.substr(value, F.lit(HEADER_BYTES + 1))
+    return F.expr(f"substring({column}, {HEADER_BYTES + 1})")
 
 
 def frame(schema_id: int, body: Column) -> Column:

@@ -54,7 +54,7 @@ def load_gold(lake: Lake, warehouse: Warehouse, keep_keys: bool = False) -> Load
     if mark is not None and not resumed and not new_orders:
         return LoadResult("nothing_new", mark)
 
-    rows = build_gold(silver.with_orders(orders), keep_keys)
+    rows = build_gold(silver if mark is None else silver.narrowed_to(orders), keep_keys)
     if not resumed:
         journal.open(mark)
     elif (stored := warehouse.read()) is not None:
@@ -97,7 +97,7 @@ class _Journal:
     def __init__(self, lake: Lake, warehouse: Warehouse):
         self.spark = lake.spark
         self.path = lake.checkpoint("gold-loads", hashlib.sha256(warehouse.identity.encode()).hexdigest()[:16])
-        names = list_names(self.spark, self.path)
+        names = list(list_names(self.spark, self.path))
         self.number = max((int(name.partition(".")[0]) for name in names if name.endswith(".finished")), default=0) + 1
         self.is_open = f"{self.number}.started" in names
 

@@ -2,21 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewake.operators.joins import lookup_small
+from tidewake.operators.narrowing import SmallSide
 from tidewake.operators.star import Silver, build_gold
-from tidewake.operators.state import silver_rows
 from tidewake.operators.tables import Tables, union_all
 from tidewake.session import materialize, side_by_side
 from tidewake.shop import KEYS, ORDER_CHILDREN, TABLES
 from tidewake.sources.committed import Progress
 from tidewake.sources.lake import Lake
-from tidewake.sources.merged import GroupTable, MergedTable, StateTable
+from tidewake.sources.merged import GroupTable, StateTable
 
 
 class LiveGold:
     """Gold with deletes applied and all ids kept, together with the state of the five tables that it is built from.
 
-    After any sequence of batches it equals a full build from all their events.
+    After any sequence of batches it equals a full build from all their events. A batch scans the stored state for
+    the rows it needs, but shuffles and writes only those. ``stamp_any_change`` is as in :func:`build_gold`.
     """
 
     def __init__(self, spark: SparkSession, path: str, stamp_any_change: bool = False):
@@ -36,13 +36,14 @@ class LiveGold:
         merged = side_by_side(self.spark, lambda table: self.states[table].merge(changes[table]), changes)
         if self.table.exists():
             affected = materialize(self._affected_orders(merged), "affected-orders")
-            silver = side_by_side(self.spark, lambda table: self._live_rows(table, affected), TABLES)
-            self.table.replace_groups(self._build(silver), affected, progress)
+            silver = self._silver_of(SmallSide.measure(affected))
         else:
-            silver = side_by_side(self.spark, lambda table: self.states[table].read(), TABLES)
-            self.table.replace_all(self._build(silver), progress)
+            affected, silver = None, Silver({table: state.read() for table, state in self.states.items()})
+        rows = build_gold(silver, keep_keys=True, stamp_any_change=self.stamp_any_change)
+        self.table.replace_groups(rows, affected, progress)
         # Only now: until gold is committed, a retry needs the superseded events to find the orders that rows left.
-        side_by_side(self.spark, MergedTable.compact_if_due, [self.table, *self.states.values()])
+        for table in (self.table, *self.states.values()):
+            table.compact_if_due()
 
     def catch_up(self, lake: Lake) -> bool:
         """Apply what was committed to a lake's bronze since the last call, and say whether there was anything.
@@ -66,29 +67,31 @@ class LiveGold:
         def orders_of(table: str) -> DataFrame:
             if table == "orders":
                 return merged[table].select("order_id")
+            changed = self.states[table].keys_of(merged[table])
             if table == "customers":
-                return self._referring("orders", merged[table].select("customer_id"))
+                return self._referring("orders", changed)
             # The stored events know a child's former order even where ``before`` doesn't.
-            return self.states[table].versions(merged[table]).select("after.order_id")
+            return self.states[table].versions(changed).select("after.order_id")
 
         return union_all(side_by_side(self.spark, orders_of, merged).values()).dropna().distinct()
 
-    def _live_rows(self, table: str, orders: DataFrame) -> DataFrame:
-        """The live rows of a table that the orders need, and perhaps a few that have since moved elsewhere."""
-        if table in ORDER_CHILDREN:
-            wanted = self._referring(table, orders)
-        elif table == "customers":
-            wanted = self.states["orders"].versions(orders).select("after.customer_id").distinct()
-        else:
-            wanted = orders
-        state = self.states[table]
-        return materialize(silver_rows(state.last_of(state.versions(wanted))), f"affected-{table}")
+    def _silver_of(self, orders: SmallSide) -> Silver:
+        """The live rows that some orders need, and perhaps a few children that have since moved elsewhere."""
 
-    def _referring(self, table: str, parents: DataFrame) -> DataFrame:
-        """Keys of a table's rows of which some stored event refers to one of the parents."""
-        (column,) = parents.columns
-        stored = self.states[table].folder.read().select(KEYS[table], f"after.{column}")
-        return lookup_small(stored, parents.dropna(), column, "semi").select(KEYS[table])
+        def live_rows(table: str) -> DataFrame:
+            if table == "orders":
+                wanted = orders
+            elif table in ORDER_CHILDREN:
+                wanted = SmallSide.measure(self._referring(table, orders))
+            else:
+                buyers = self.states["orders"].versions(orders).select("after.customer_id")
+                wanted = SmallSide.measure(buyers)
+            return materialize(self.states[table].read(wanted), f"affected-{table}")
 
-    def _build(self, silver: Tables) -> DataFrame:
-        return build_gold(Silver(silver), keep_keys=True, stamp_any_change=self.stamp_any_change)
+        return Silver(side_by_side(self.spark, live_rows, TABLES))
+
+    def _referring(self, table: str, parents: SmallSide) -> DataFrame:
+        """Keys of a table's rows of which some stored event refers to one of the parents."""
+        (reference,) = parents.keys
+        stored = self.states[table].folder.read().select(KEYS[table], f"after.{reference}")
+        return parents.pick(stored.dropna(subset=reference)).select(KEYS[table])

@@ -6,7 +6,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewake.functions.events import POSITION, Keys, arrived_before, event_order, key_list
+from tidewake.functions.columns import Keys, key_list
+from tidewake.functions.events import POSITION, arrived_before, event_order
 from tidewake.functions.instants import utc_month
 from tidewake.operators.joins import lookup
 from tidewake.operators.state import first_per_key, key_status, keyed, last_per_key

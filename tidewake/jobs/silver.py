@@ -8,7 +8,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tidewake.functions.events import Keys, arrived_before, key_list
+from tidewake.functions.columns import Keys, key_list
+from tidewake.functions.events import arrived_before
 from tidewake.operators.state import Deletes, current_state, silver_rows, with_after_image
 from tidewake.operators.tables import has_rows
 from tidewake.session import side_by_side

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewake.operators.joins import lookup, lookup_small
+from tidewake.operators.joins import lookup
+from tidewake.operators.narrowing import SmallSide
 from tidewake.session import materialize, materialize_measured, shuffle_partitions
 
 # Baskets with more products than this count as large and are cut into tiles of about this size.
@@ -32,7 +33,8 @@ def frequent_pairs(contents: DataFrame, min_baskets: int) -> DataFrame:
     frequent = lookup(contents, products.where(F.col("baskets") >= min_baskets), "product", "inner")
     proposing = frequent.where((bit == 0) | (F.bit_count(F.col("mask").bitwiseAND(bit - 1)) >= min_baskets - 1))
 
-    tiled = lookup_small(proposing, large.select("basket", F.ceil(F.col("count") / TILE_SIZE).alias("tiles")), "basket")
+    tiles = large.selectExpr("basket", f"ceil(count / {TILE_SIZE}) AS tiles")
+    tiled = SmallSide.measure(tiles, "basket").join_to(proposing)
     counted = _pairs_by_tile(tiled.fillna({"tiles": 1})).groupBy("a", "b").agg(F.count_if(bit == 0).alias("unmasked"))
     return counted.selectExpr(
         "a.product AS product_a",

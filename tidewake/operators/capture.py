@@ -1,12 +1,15 @@
-"""Change events from full dumps of a table, for sources whose log can't be read."""
+"""Change events from full dumps of a table, for sources whose log can't be read or has lost changes."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewake.functions.events import Keys, key_list
+from tidewake.functions.columns import Keys, key_list, quoted
+from tidewake.functions.events import event_order, last_where
 from tidewake.functions.search import count_at_most
+from tidewake.operators.state import keyed
+from tidewake.operators.versions import high_water_mark
 from tidewake.shop import SOURCE_DATABASE, SOURCE_SCHEMA
 
 DUMPED_AT = "dumped_at"
@@ -76,15 +79,47 @@ def capture_changes(dumps: DataFrame, keys: Keys, table: str, with_snapshot: boo
         .where(~before.eqNullSafe(after))
         .withColumn(DUMPED_AT, times.instant(number))
     )
-    op = F.when(number == 0, "r").when(before.isNull(), "c").when(after.isNull(), "d").otherwise("u")
-    return _as_events(differences, op, table)
+    return _as_events(differences, F.when(number == 0, "r").otherwise(_op_of_difference()), table)
 
 
-def _image(dumps: DataFrame) -> Column:
-    return F.struct(*[name for name in dumps.columns if name != DUMPED_AT])
+def repair_events(events: DataFrame, dumps: DataFrame, keys: Keys, table: str) -> DataFrame:
+    """The events that make up for lost changes, so that a log's live rows agree with the newest dump.
+
+    A row that was changed after the dump is left alone, since there the log knows better. Each repair is timed to
+    follow its row's last event, and once the repairs are in the log a second call finds none.
+    """
+    keys = key_list(keys)
+    dumped_at = F.lit(high_water_mark(dumps, DUMPED_AT)).cast("timestamp")
+    dumped = dumps.where(F.col(DUMPED_AT) == dumped_at).select(*keys, _image(dumps).alias("after"))
+    logged = (
+        keyed(events, keys)
+        .dropna(subset=keys)
+        .withColumn("_image", F.when(F.isnotnull("after"), _image(dumps, inside="after.")))
+        .groupBy(*keys)
+        .agg(
+            last_where("_image", event_order(events)).alias("before"),
+            F.max("event_ts_ms").alias("_last_ms"),
+            F.bool_or(F.col("source.ts_ms") >= F.unix_millis(dumped_at)).alias("_changed_since"),
+        )
+    )
+    differences = (
+        logged.join(dumped, keys, "full")
+        .where("_changed_since IS NOT TRUE AND before IS DISTINCT FROM after")
+        .withColumn(DUMPED_AT, dumped_at)
+        .dropna(subset=DUMPED_AT)
+    )
+    return _as_events(differences, _op_of_difference(), table, not_before_ms=F.col("_last_ms") + 1)
+
+
+def _op_of_difference() -> Column:
+    return F.when(F.isnull("before"), "c").when(F.isnull("after"), "d").otherwise("u")
+
+
+def _image(dumps: DataFrame, inside: str = "") -> Column:
+    return F.struct(*[inside + quoted(name) for name in dumps.columns if name != DUMPED_AT])
 
 
-def _as_events(images: DataFrame, op: Column, table: str) -> DataFrame:
+def _as_events(images: DataFrame, op: Column, table: str, not_before_ms: Column | None = None) -> DataFrame:
     unknown, time_ms = F.lit(None).cast("long"), F.unix_millis(DUMPED_AT)
     source = F.struct(
         F.lit(SOURCE_DATABASE).alias("db"),
@@ -99,7 +134,7 @@ def _as_events(images: DataFrame, op: Column, table: str) -> DataFrame:
         "after",
         op.alias("op"),
         source.alias("source"),
-        time_ms.alias("event_ts_ms"),
+        F.greatest(time_ms, F.lit(not_before_ms)).alias("event_ts_ms"),
         F.col(DUMPED_AT).alias("kafka_ts"),
         F.lit(table).alias("table_name"),
     )

@@ -6,7 +6,7 @@ Every pass is written to shared scratch space, which keeps plans short and survi
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewake.functions.events import Keys, key_list
+from tidewake.functions.columns import Keys, key_list
 from tidewake.operators.joins import lookup
 from tidewake.operators.tables import union_all
 from tidewake.session import materialize, materialize_measured

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewake.functions.events import POSITION, Keys, event_order, key_list, last_where
+from tidewake.functions.columns import Keys, key_list
+from tidewake.functions.events import POSITION, event_order, last_where
 from tidewake.functions.instants import from_epoch_ms
 from tidewake.operators.ordered import following, last_known, order_within, previous, running_sum
 from tidewake.operators.state import flatten_after, keyed
@@ -79,9 +80,12 @@ def join_as_of(rows: DataFrame, events: DataFrame, keys: Keys, time_ms: str, fie
     """
     keys = key_list(keys)
     # A delete is a version too: one whose image is null.
-    version = F.struct(F.when(F.col("after").isNotNull(), F.struct(*[f"after.{name}" for name in fields])).alias("image"))
+    values = F.when(F.isnotnull("after"), F.struct(*[f"after.{name}" for name in fields]))
     versions = keyed(events, keys).select(
-        *keys, F.col("source.ts_ms").alias(time_ms), F.struct(*event_order(events)).alias("_tie"), version.alias("_version")
+        *keys,
+        F.col("source.ts_ms").alias(time_ms),
+        F.struct(*event_order(events)).alias("_tie"),
+        F.struct(values.alias("image")).alias("_version"),
     )
     timeline = union_all([rows, versions.dropna(subset=[*keys, time_ms])])
     is_row, image = F.col("_version").isNull(), F.col("_known.image")

@@ -12,12 +12,11 @@ import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import mul
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewake.functions.events import Keys, key_list
+from tidewake.functions.columns import Keys, expressions, key_list, quoted
 from tidewake.operators.tables import union_all
 from tidewake.session import is_tiny, shuffle_partitions
 
@@ -30,10 +29,6 @@ MIN_HOT_ROWS = 2_000
 # A hot key is cut into pieces of about a quarter of an average task, so that the pieces spread evenly.
 PIECES_PER_TASK = 4
 
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-
-_SALT = "_salt"
-
 
 @dataclass(frozen=True)
 class HotKey:
@@ -58,28 +53,32 @@ class Children:
     sample_from: DataFrame | None = None
 
 
-def find_hot_keys(sides: Sequence[DataFrame], keys: Keys) -> list[HotKey]:
+def key_hash(typed_like: DataFrame, keys: Keys) -> str:
+    """SQL for the hash of a key, equal on both sides of a join even where their key columns differ in type."""
+    casts = [f"try_cast({quoted(key)} AS {typed_like.schema[key].dataType.simpleString()})" for key in key_list(keys)]
+    return f"xxhash64({', '.join(casts)})"
+
+
+def find_hot_keys(sides: Sequence[DataFrame], hashed: str) -> list[HotKey]:
     """The keys whose rows, multiplied across ``sides``, fill at least half of an average task.
 
     There are at most twice as many as shuffle partitions, and they have at most eight pieces per partition.
     """
     if len(sides) == 1 and is_tiny(sides[0]):
         return []
-    keys, tasks = key_list(keys), shuffle_partitions(sides[0].sparkSession)
+    tasks = shuffle_partitions(sides[0].sparkSession)
     sample = union_all(
-        side.select(keys)
-        .sample(SAMPLE_RATE, SAMPLE_SEED + number)
-        .select(F.xxhash64(*keys).alias("key_hash"), F.lit(number).alias("side"))
+        side.selectExpr(f"{hashed} AS key_hash", f"{number} AS side").sample(SAMPLE_RATE, SAMPLE_SEED + number)
         for number, side in enumerate(sides)
     )
-    hits = [F.count_if(F.col("side") == number) for number in range(len(sides))]
+    hits = [f"count_if(side = {number})" for number in range(len(sides))]
     # A single hit says nothing about a key's size: any row can be drawn.
-    rows = reduce(mul, [F.greatest((hit - 1) / SAMPLE_RATE, F.lit(1.0)) for hit in hits])
+    rows = " * ".join(f"greatest(({hit} - 1) / {SAMPLE_RATE}D, 1D)" for hit in hits)
     heaviest = (
         sample.rollup("key_hash")
-        .agg(F.array(*hits).alias("hits"), rows.alias("rows"))
-        .where(F.col("rows") >= MIN_HOT_ROWS)
-        .orderBy(F.col("key_hash").isNotNull(), F.desc("rows"))
+        .agg(*expressions(f"array({', '.join(hits)}) AS hits", f"{rows} AS rows"))
+        .where(f"rows >= {MIN_HOT_ROWS}")
+        .orderBy(F.isnotnull("key_hash"), F.desc("rows"))
         .take(2 * tasks + 1)
     )
     if not heaviest:
@@ -98,8 +97,10 @@ def find_hot_keys(sides: Sequence[DataFrame], keys: Keys) -> list[HotKey]:
     ]
 
 
-def is_among(key_hash: Column, hot_keys: Iterable[HotKey]) -> Column:
-    return key_hash.isin([key.key_hash for key in hot_keys])
+def is_among(hashed: str, hot_keys: Iterable[HotKey]) -> str:
+    """SQL for whether a row's key is one of the hot keys."""
+    hashes = ", ".join(f"{key.key_hash}L" for key in hot_keys)
+    return f"{hashed} IN ({hashes})" if hashes else "false"
 
 
 def lookup(
@@ -114,29 +115,18 @@ def lookup(
     """Join each row of ``many`` to the row, or the few rows, that ``one`` has for its key.
 
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. Null keys match only if ``null_safe``. ``sample_from`` is as
-    in :class:`Children`; with it, ``many`` may be a stream.
+    in :class:`Children`.
     """
-    keys = key_list(keys)
-    hot_keys = find_hot_keys([many if sample_from is None else sample_from], keys)
+    keys, hashed = key_list(keys), key_hash(many, keys)
+    hot_keys = find_hot_keys([many if sample_from is None else sample_from], hashed)
     if not hot_keys:
-        return _join(many, one, keys, how, null_safe)
-    pieces = _pieces(_key_hash(many, keys), hot_keys)
+        return join_on(many, one, keys, how, null_safe)
+    pieces = _pieces(hashed, hot_keys)
     # The partition id spreads even exact copies and, unlike a random number, is the same when a task is run again.
-    scatter = F.xxhash64(*many.columns, F.spark_partition_id())
-    spread = many.withColumn(_SALT, F.when(pieces > 1, F.pmod(scatter, pieces).cast("int")).otherwise(0))
-    repeated = one.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return _join(spread, repeated, [*keys, _SALT], how, null_safe).drop(_SALT)
-
-
-def lookup_small(many: DataFrame, few: DataFrame, keys: Keys, how: str = "left") -> DataFrame:
-    """A null-safe :func:`lookup` in a side that is usually small, such as the keys of one batch.
-
-    The side is measured. If it fits, it is broadcast and ``many`` isn't shuffled at all.
-    """
-    row_bytes = sum(F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0)) + 16 for name in few.columns)
-    if (few.select(F.sum(row_bytes)).first()[0] or 0) > MAX_BROADCAST_BYTES:
-        return lookup(many, few, keys, how, null_safe=True)
-    return _join(many, F.broadcast(few), key_list(keys), how, null_safe=True)
+    salt = _salt(f"{quoted(*many.columns)}, spark_partition_id()", pieces)
+    spread = many.selectExpr("*", f"if({is_among(hashed, hot_keys)}, {salt}, 0) AS _salt")
+    repeated = one.selectExpr("*", f"explode(sequence(0, {pieces} - 1)) AS _salt")
+    return join_on(spread, repeated, [*keys, "_salt"], how, null_safe).drop("_salt")
 
 
 def join_children(parents: DataFrame, keys: Keys, children: Sequence[Children]) -> DataFrame:
@@ -145,55 +135,48 @@ def join_children(parents: DataFrame, keys: Keys, children: Sequence[Children])
     Every table is shuffled once and all joins run in one stage. For a hot parent, the child table with the most
     rows is spread over salts, and the parent and its other children are repeated.
     """
-    keys = key_list(keys)
+    keys, hashed = key_list(keys), key_hash(parents, keys)
     samples = [child.rows if child.sample_from is None else child.sample_from for child in children]
-    hot_keys = find_hot_keys(samples, keys)
+    hot_keys = find_hot_keys(samples, hashed)
     if not hot_keys:
         return reduce(lambda joined, child: joined.join(child.rows, keys, child.how), children, parents)
 
-    key_hash = _key_hash(parents, keys)
-    pieces = _pieces(key_hash, hot_keys)
+    pieces = _pieces(hashed, hot_keys)
     salted, salts_in_use = [], []
     for side, child in enumerate(children):
         led_here = [key for key in hot_keys if key.side == side]
-        is_spread = is_among(key_hash, led_here)
-        salt = F.pmod(F.xxhash64(*child.rows.columns), pieces).cast("int")
-        salts = F.when(is_spread, F.array(salt)).otherwise(F.sequence(F.lit(0), pieces - 1))
-        salted.append(child.rows.withColumn(_SALT, F.explode(salts)))
+        is_spread, salt = is_among(hashed, led_here), _salt(quoted(*child.rows.columns), pieces)
+        salts = f"if({is_spread}, array({salt}), sequence(0, {pieces} - 1))"
+        salted.append(child.rows.selectExpr("*", f"explode({salts}) AS _salt"))
         if led_here:
-            salts_in_use.append(child.rows.where(is_spread).select(*keys, salt.alias(_SALT)))
+            salts_in_use.append(child.rows.where(is_spread).select(*keys, F.expr(f"{salt} AS _salt")))
 
     # A parent is repeated only for salts that got a child, or a left join would add a childless row for the others.
     # There is at most one such row per piece of a hot key, which bounds the broadcast.
-    joined = parents.join(F.broadcast(union_all(salts_in_use).distinct()), keys, "left").fillna({_SALT: 0})
-    joined = joined.repartition(shuffle_partitions(parents.sparkSession), *keys, _SALT)
+    joined = parents.join(F.broadcast(union_all(salts_in_use).distinct()), keys, "left").fillna({"_salt": 0})
+    # A fixed number of partitions keeps adaptive execution from merging those whose few rows are about to multiply.
+    joined = joined.repartition(shuffle_partitions(parents.sparkSession), *keys, "_salt")
     for child, rows in zip(children, salted):
-        joined = joined.join(rows, [*keys, _SALT], child.how)
-    return joined.drop(_SALT)
+        joined = joined.join(rows, [*keys, "_salt"], child.how)
+    return joined.drop("_salt")
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Keys, how: str) -> DataFrame:
-    """A plain join in which null keys match. The key columns are those of ``left``."""
-    return _join(left, right, key_list(keys), how, null_safe=True)
+def join_on(left: DataFrame, right: DataFrame, keys: Keys, how: str, null_safe: bool = False) -> DataFrame:
+    """A plain join that keeps the columns of ``left`` in their order. Null keys match only if ``null_safe``."""
+    renamed = {key: f"_right_{key}" for key in key_list(keys)}
+    equals = "<=>" if null_safe else "="
+    condition = " AND ".join(f"{quoted(key)} {equals} {quoted(other)}" for key, other in renamed.items())
+    return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
-def _join(left: DataFrame, right: DataFrame, keys: list[str], how: str, null_safe: bool) -> DataFrame:
-    renamed = {key: f"_right_{key}" for key in keys}
-    conditions = [
-        F.col(key).eqNullSafe(F.col(other)) if null_safe else F.col(key) == F.col(other)
-        for key, other in renamed.items()
+def _pieces(hashed: str, hot_keys: Sequence[HotKey]) -> str:
+    """SQL for the number of salts of a row's key."""
+    branches = [
+        f"WHEN {is_among(hashed, [key for key in hot_keys if key.pieces == count])} THEN {count}"
+        for count in sorted({key.pieces for key in hot_keys})
     ]
-    return left.join(right.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
-
-
-def _key_hash(typed_like: DataFrame, keys: list[str]) -> Column:
-    """The hash of a key, equal on both sides of a join even where their key columns differ in type."""
-    return F.xxhash64(*[F.col(key).try_cast(typed_like.schema[key].dataType) for key in keys])
+    return f"CASE {' '.join(branches)} ELSE 1 END"
 
 
-def _pieces(key_hash: Column, hot_keys: Sequence[HotKey]) -> Column:
-    """The number of salts of a row's key."""
-    pieces = F.lit(1)
-    for count in sorted({key.pieces for key in hot_keys}):
-        pieces = F.when(is_among(key_hash, [key for key in hot_keys if key.pieces == count]), count).otherwise(pieces)
-    return pieces
+def _salt(values: str, pieces: str) -> str:
+    return f"int(pmod(xxhash64({values}), {pieces}))"

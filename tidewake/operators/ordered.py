@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tidewake.functions.events import Keys, key_list
+from tidewake.functions.columns import Keys, exact_json, key_list
 from tidewake.functions.search import count_at_most
-from tidewake.operators.joins import PIECES_PER_TASK, SAMPLE_SEED, find_hot_keys, is_among, join_null_safe
+from tidewake.operators.joins import PIECES_PER_TASK, SAMPLE_SEED, find_hot_keys, is_among, join_on, key_hash
 from tidewake.session import materialize, shuffle_partitions
 
 MAX_SLICES = 20_000
@@ -107,7 +107,7 @@ class OrderedRows:
         carried = {name: F.col(f"_carried_{name}") if sliced else F.lit(None) for name in measures}
         if sliced:
             # One row per slice, and the number of slices is bounded.
-            frame = join_null_safe(frame, F.broadcast(self._carried(measures)), group, "left")
+            frame = join_on(frame, F.broadcast(self._carried(measures)), group, "left", null_safe=True)
         frame = frame.withColumns({name: m.combine(F.col(name), carried[name]) for name, m in measures.items()})
         return replace(self, frame=frame.drop(*[f"_carried_{name}" for name in measures]))
 
@@ -155,10 +155,11 @@ def order_within(
 def _cut(frame: DataFrame, keys: list[str], order: list[str]) -> tuple[Column | None, bool]:
     """An expression for each row's slice, or None if no key is hot, and whether two cuts fell on equal rows."""
     if keys:
-        hot_keys = find_hot_keys([frame], keys)
+        hashed = key_hash(frame, keys)
+        hot_keys = find_hot_keys([frame], hashed)
         if not hot_keys:
             return None, False
-        is_hot = is_among(F.xxhash64(*keys), hot_keys)
+        is_hot = F.expr(is_among(hashed, hot_keys))
         hot_rows, slices = sum(key.rows for key in hot_keys), sum(key.pieces for key in hot_keys)
     else:
         is_hot, hot_rows, slices = F.lit(True), frame.count(), PIECES_PER_TASK * shuffle_partitions(frame.sparkSession)
@@ -167,7 +168,7 @@ def _cut(frame: DataFrame, keys: list[str], order: list[str]) -> tuple[Column |
     rate = min(1.0, SAMPLES_PER_SLICE * min(slices, MAX_SLICES) / max(hot_rows, 1))
     sample = frame.where(is_hot).select(point.alias("point")).sample(rate, SAMPLE_SEED)
     cuts = F.filter(F.sort_array(F.collect_list("point")), lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0)
-    text, count, distinct = sample.select(F.to_json(cuts), F.size(cuts), F.size(F.array_distinct(cuts))).first()
+    text, count, distinct = sample.select(exact_json(cuts), F.size(cuts), F.size(F.array_distinct(cuts))).first()
     fixed_cuts = F.from_json(F.lit(text), ArrayType(sample.schema["point"].dataType))
     return F.when(is_hot, count_at_most(fixed_cuts, count, point)).otherwise(_UNSLICED), distinct < count
 

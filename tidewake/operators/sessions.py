@@ -11,9 +11,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewake.functions.events import Keys, key_list
+from tidewake.functions.columns import Keys, key_list, named
 from tidewake.functions.instants import duration_ms
-from tidewake.operators.tables import named
 
 
 def to_spans(events: DataFrame, keys: Keys, time_ms: str, gap: timedelta, counts: Mapping[str, Column]) -> DataFrame:

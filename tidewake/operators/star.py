@@ -3,12 +3,14 @@
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewake.functions.amounts import as_total
+from tidewake.functions.columns import expressions
 from tidewake.functions.instants import from_epoch_ms
 from tidewake.operators.joins import Children, join_children, lookup
+from tidewake.operators.narrowing import prefilter
 from tidewake.operators.state import Deletes, current_state, flatten_after
 from tidewake.operators.tables import Tables, union_all
 from tidewake.shop import KEYS, ORDER_CHILDREN, columns_of
@@ -71,13 +73,16 @@ class Silver:
     def sample_of(self, table: str) -> DataFrame:
         return self.samples.get(table, self.tables[table])
 
-    def with_orders(self, orders: DataFrame) -> "Silver":
-        return replace(self, tables={**self.tables, "orders": orders})
+    def narrowed_to(self, orders: DataFrame) -> "Silver":
+        """A few of the orders, with most of the other tables' rows that they don't need dropped at the scan."""
+        links = {"customers": "customer_id", **dict.fromkeys(ORDER_CHILDREN, "order_id")}
+        relatives = {table: prefilter(self[table], orders, key) for table, key in links.items()}
+        return replace(self, tables={**relatives, "orders": orders})
 
 
 def project_gold(joined: DataFrame, keep_keys: bool = False) -> DataFrame:
     """Select and rename the warehouse's columns from joined silver rows."""
-    return joined.select(*[F.col(SILVER_NAMES.get(name, name)).alias(name) for name in _gold_columns(keep_keys)])
+    return joined.selectExpr(*[f"{SILVER_NAMES.get(name, name)} AS {name}" for name in _gold_columns(keep_keys)])
 
 
 def build_gold(silver: Silver, keep_keys: bool = False, stamp_any_change: bool = False) -> DataFrame:
@@ -93,7 +98,7 @@ def build_gold(silver: Silver, keep_keys: bool = False, stamp_any_change: bool =
         return [name for name in columns_of(table) if name in wanted]
 
     customer_columns = [name for name in needed("customers") if name != "customer_id"]
-    customers = silver["customers"].select("customer_id", *customer_columns, F.col("event_ts_ms").alias("customer_ms"))
+    customers = silver["customers"].selectExpr("customer_id", *customer_columns, "event_ts_ms AS customer_ms")
     # Customers are joined while there is still one row per order, so the multiplied rows are never shuffled.
     orders = silver["orders"].select(*columns_of("orders"), "event_ts_ms", "updated_at")
     orders = lookup(orders, customers, "customer_id", sample_from=silver.sample_of("orders"))
@@ -115,18 +120,17 @@ def orders_with_items(silver: Silver) -> DataFrame:
 
 def with_child_totals(orders: DataFrame, silver: Silver, children: Sequence[str] = ORDER_CHILDREN) -> DataFrame:
     """Add counts and sums of each order's children. They are aggregated before the join, so nothing multiplies."""
-    count = F.count("*")
-    measures: dict[str, list[Column]] = {
-        "items": [count.alias("item_count"), F.sum("price").alias("items_amount")],
+    measures = {
+        "items": ["count(*) AS item_count", "sum(price) AS items_amount"],
         "payments": [
-            count.alias("payment_count"),
-            F.sum("payment_amount").alias("paid_amount"),
-            F.max_by("payment_method", F.struct("payment_amount", "payment_id")).alias("main_payment_method"),
+            "count(*) AS payment_count",
+            "sum(payment_amount) AS paid_amount",
+            "max_by(payment_method, struct(payment_amount, payment_id)) AS main_payment_method",
         ],
-        "shippings": [count.alias("shipping_count")],
+        "shippings": ["count(*) AS shipping_count"],
     }
     for table in children:
-        orders = orders.join(silver[table].groupBy("order_id").agg(*measures[table]), "order_id", "left")
+        orders = orders.join(silver[table].groupBy("order_id").agg(*expressions(*measures[table])), "order_id", "left")
     zeros = {name: F.coalesce(name, F.lit(0)) for name in ("item_count", "payment_count", "shipping_count")}
     zeros.update({name: as_total(name) for name in ("items_amount", "paid_amount")})
     return orders.withColumns({name: column for name, column in zeros.items() if name in orders.columns})
@@ -134,7 +138,7 @@ def with_child_totals(orders: DataFrame, silver: Silver, children: Sequence[str]
 
 def order_summary(silver: Silver) -> DataFrame:
     """One row per order, with or without items, whose amounts can be summed safely."""
-    countries = silver["customers"].select("customer_id", F.col("country").alias("customer_country"))
+    countries = silver["customers"].selectExpr("customer_id", "country AS customer_country")
     orders = silver["orders"].select(columns_of("orders"))
     return with_child_totals(lookup(orders, countries, "customer_id", sample_from=silver.sample_of("orders")), silver)
 

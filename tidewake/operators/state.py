@@ -7,16 +7,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewake.functions.events import (
-    GENERATION,
-    LOG_ORDER,
-    TIME_ORDER,
-    Keys,
-    event_field,
-    event_order,
-    key_list,
-    last_where,
-)
+from tidewake.functions.columns import Keys, key_list, quoted
+from tidewake.functions.events import GENERATION, LOG_ORDER, TIME_ORDER, event_field, event_order, last_where
 from tidewake.functions.instants import epoch_ms, from_epoch_ms
 from tidewake.operators.ordered import order_within, row_number
 from tidewake.operators.tables import union_all
@@ -57,12 +49,12 @@ def as_later_log(events: DataFrame, generation: int = 1) -> DataFrame:
 
 def with_after_image(events: DataFrame) -> DataFrame:
     """The events that carry a new image, whatever their ``op``."""
-    return events.where(F.col("after").isNotNull())
+    return events.where("after IS NOT NULL")
 
 
 def committed_before(events: DataFrame, instant: datetime) -> DataFrame:
     """The events that the source had committed before an instant, however late they arrived."""
-    return events.where(F.col("source.ts_ms") < epoch_ms(instant))
+    return events.where(f"source.ts_ms < {epoch_ms(instant)}")
 
 
 def flatten_after(events: DataFrame, keep: Sequence[Column | str] = ("event_ts_ms",)) -> DataFrame:
@@ -72,8 +64,7 @@ def flatten_after(events: DataFrame, keep: Sequence[Column | str] = ("event_ts_m
 
 def inserts_with_commit_time(events: DataFrame, name: str) -> DataFrame:
     """The inserted rows that have a commit time, with that time in epoch milliseconds under ``name``."""
-    commit_ms = F.col("source.ts_ms")
-    return flatten_after(events.where((F.col("op") == "c") & commit_ms.isNotNull()), [commit_ms.alias(name)])
+    return flatten_after(events.where("op = 'c' AND source.ts_ms IS NOT NULL"), [F.expr(f"source.ts_ms AS {name}")])
 
 
 def silver_rows(events: DataFrame) -> DataFrame:
@@ -86,7 +77,7 @@ def keyed(events: DataFrame, keys: Keys, deletes: Deletes = "apply") -> DataFram
     if deletes == "apply":
         return events.withColumns({key: event_field(key) for key in key_list(keys)})
     if deletes == "ignore":
-        return with_after_image(events).withColumns({key: F.col("after")[key] for key in key_list(keys)})
+        return with_after_image(events).withColumns({key: F.expr(f"after.{quoted(key)}") for key in key_list(keys)})
     raise ValueError(f"deletes must be 'ignore' or 'apply', not {deletes!r}")
 
 
@@ -98,17 +89,38 @@ def current_state(
     With ``deletes="ignore"`` a deleted row keeps its last image; with ``"apply"`` it is gone until it is inserted
     again. Repeated events and the order of the input don't matter.
     """
-    keys, image = key_list(keys), events.schema["after"].dataType.names
-    position = {f"_order_{n}": name for n, name in enumerate(event_order(events, order))}
+    keys, image, order = key_list(keys), events.schema["after"].dataType.names, event_order(events, order)
+    aliases = {name: f"_order_{place}" for place, name in enumerate(order) if name != "event_ts_ms"}
     # Flattening first lets Spark leave the fields that nobody reads out of both the scan and the shuffle.
-    flat = keyed(events, keys, deletes).select(
-        *[name if name in keys else F.col("after")[name].alias(name) for name in image],
+    flat = keyed(events, keys, deletes).selectExpr(
+        *[quoted(name) if name in keys else f"after.{quoted(name)}" for name in image],
         "event_ts_ms",
-        F.col("after").isNotNull().alias("_exists"),
-        *[F.col(name).alias(alias) for alias, name in position.items()],
+        "after IS NOT NULL AS _exists",
+        *[f"{name} AS {alias}" for name, alias in aliases.items()],
+    )
+    latest = last_per_key(flat, keys, [aliases.get(name, name) for name in order])
+    live = latest.where("_exists") if deletes == "apply" else latest
+    return live.select(*map(quoted, image), "event_ts_ms").withColumn("updated_at", from_epoch_ms("event_ts_ms"))
+
+
+def state_with_deleted(events: DataFrame, keys: Keys) -> DataFrame:
+    """The latest image of each key as a silver row, with ``is_deleted`` and ``deleted_at`` if a delete followed it.
+
+    One such table serves both those who want deletes ignored and those who want them applied.
+    """
+    order = event_order(events)
+    image = last_where(F.struct("after", "event_ts_ms"), order, F.isnotnull("after"))
+    delete = last_where(F.when(F.isnull("after"), F.struct("event_ts_ms")), order)
+    last = keyed(events, keys).groupBy(*key_list(keys)).agg(image.alias("_image"), delete.alias("_delete"))
+    return flatten_after(
+        last.select("_image.*", "_delete"),
+        [
+            "event_ts_ms",
+            from_epoch_ms("event_ts_ms").alias("updated_at"),
+            F.isnotnull("_delete").alias("is_deleted"),
+            from_epoch_ms("_delete.event_ts_ms").alias("deleted_at"),
+        ],
     )
-    latest = last_per_key(flat, keys, list(position)).where("_exists")
-    return latest.select(*image, "event_ts_ms").withColumn("updated_at", from_epoch_ms("event_ts_ms"))
 
 
 def key_status(events: DataFrame, keys: Keys) -> DataFrame:
@@ -181,7 +193,5 @@ def states_by_period(events: DataFrame, keys: Keys, period: Column) -> DataFrame
     in_period = last_per_key(keyed(events, keys).withColumn("since", period), [*keys, "since"], order)
     # A key has one row per period by now, so the window stays small however hot the key is.
     window = Window.partitionBy(*keys).orderBy("since")
-    spans = in_period.select(
-        *keys, last_where("after", order).over(window).alias("after"), "since", F.lead("since").over(window).alias("until")
-    )
-    return with_after_image(spans)
+    image, until = last_where("after", order).over(window), F.lead("since").over(window)
+    return with_after_image(in_period.select(*keys, image.alias("after"), "since", until.alias("until")))

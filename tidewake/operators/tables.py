@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -12,15 +12,6 @@ from pyspark.sql.types import StructType
 Tables = Mapping[str, DataFrame]
 
 
-def named(columns: Mapping[str, Column]) -> list[Column]:
-    return [column.alias(name) for name, column in columns.items()]
-
-
-def fields_of(struct: str, names: Iterable[str], prefix: str | None = None) -> list[Column]:
-    """Fields of a struct column as ``<prefix>_<field>``; the prefix defaults to the column's name."""
-    return [F.col(struct)[name].alias(f"{prefix or struct}_{name}") for name in names]
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by name; columns and nested fields that a frame lacks become null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
@@ -39,7 +30,7 @@ def stack(tables: Tables, shape: Callable[[str, DataFrame], DataFrame]) -> DataF
 def null_row(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """One row of nulls."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(1, numPartitions=1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+    return spark.range(1, numPartitions=1).select().to(fields.toNullable())
 
 
 def with_null_row(rows: DataFrame) -> DataFrame:
@@ -48,7 +39,7 @@ def with_null_row(rows: DataFrame) -> DataFrame:
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    return null_row(spark, schema).where(F.lit(False))
+    return null_row(spark, schema).where("false")
 
 
 def from_records(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:

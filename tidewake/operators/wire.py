@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidewake.functions.avro_decode import decode_avro, is_valid_avro
 from tidewake.functions.avro_encode import encode_avro
 from tidewake.functions.avro_schema import parse_schema
+from tidewake.functions.columns import expressions
 from tidewake.functions.events import POSITION, event_field
 from tidewake.functions.frames import HEADER_BYTES, frame, frame_kind, frame_schema_id, unframe
 from tidewake.operators.ordered import order_within, row_number
@@ -33,7 +34,7 @@ def route_topics(
 
 def drop_tombstones(messages: DataFrame) -> DataFrame:
     """Leave out the null values that follow deletes; they are meant for the broker's compaction."""
-    return messages.where(F.col("value").isNotNull())
+    return messages.where("value IS NOT NULL")
 
 
 def decode_messages(messages: DataFrame, subject: Subject, strict: bool = False) -> DataFrame:
@@ -44,8 +45,8 @@ def decode_messages(messages: DataFrame, subject: Subject, strict: bool = False)
     """
     framed = _with_writer_version(messages, _version_under(subject))
     writers = {known.version: known.schema for known in subject.by_id().values()}
-    envelope = decode_avro(unframe(F.col("value")), F.col("writer_version"), writers, subject.newest.schema)
-    reason = _reason(F.col("envelope").isNotNull())
+    envelope = decode_avro(unframe("value"), F.col("writer_version"), writers, subject.newest.schema)
+    reason = _reason(F.isnotnull("envelope"))
     if strict:
         problem = F.format_string("%s in %s, partition %d, offset %d", reason, "topic", *POSITION)
         reason = F.when(reason.isNotNull(), F.raise_error(problem)).otherwise(reason)
@@ -54,12 +55,11 @@ def decode_messages(messages: DataFrame, subject: Subject, strict: bool = False)
 
 def to_bronze(decoded: DataFrame, table: str, keep: Iterable[str] = ()) -> DataFrame:
     """The good ones among decoded messages, as the change events of a table."""
-    return decoded.where(F.col("reason").isNull()).select(
+    return decoded.where("reason IS NULL").select(
         "kafka_offset",
         "kafka_partition",
         *[f"envelope.{name}" for name in ("before", "after", "op", "source")],
-        F.col("envelope.ts_ms").alias("event_ts_ms"),
-        F.col("timestamp").alias("kafka_ts"),
+        *expressions("envelope.ts_ms AS event_ts_ms", "timestamp AS kafka_ts"),
         F.lit(table).alias("table_name"),
         *keep,
     )
@@ -67,7 +67,7 @@ def to_bronze(decoded: DataFrame, table: str, keep: Iterable[str] = ()) -> DataF
 
 def to_quarantine(decoded: DataFrame) -> DataFrame:
     """The bad ones among decoded messages, whole, so that they can be decoded again later."""
-    return decoded.where(F.col("reason").isNotNull()).select(*_MESSAGE_COLUMNS, "reason", "schema_id")
+    return decoded.where("reason IS NOT NULL").select(*_MESSAGE_COLUMNS, "reason", "schema_id")
 
 
 def find_bad_messages(messages: DataFrame, subjects: Mapping[str, Subject]) -> DataFrame:
@@ -79,15 +79,15 @@ def find_bad_messages(messages: DataFrame, subjects: Mapping[str, Subject]) -> D
         numbers[topic] = _choose(F.col("writer_version"), {version: F.lit(number) for version, number in own.items()})
     topic = F.col("topic")
     framed = _with_writer_version(messages.where(topic.isin(*subjects)), _version_by_topic(subjects))
-    checked = framed.withColumn("is_valid", is_valid_avro(unframe(F.col("value")), _choose(topic, numbers), writers))
+    checked = framed.withColumn("is_valid", is_valid_avro(unframe("value"), _choose(topic, numbers), writers))
     return to_quarantine(checked.withColumn("reason", _reason(F.col("is_valid"))))
 
 
 def count_frames(messages: DataFrame, subjects: Mapping[str, Subject]) -> DataFrame:
     """Volume and time span of each topic's messages by kind of frame and schema. Bodies aren't decoded."""
-    value = F.col("value")
-    body_bytes = F.when(frame_kind(value) == "framed", F.length(value) - HEADER_BYTES).otherwise(0)
-    counts = messages.groupBy("topic", frame_kind(value).alias("kind"), frame_schema_id(value).alias("schema_id")).agg(
+    kind = frame_kind("value")
+    body_bytes = F.when(kind == "framed", F.length("value") - HEADER_BYTES).otherwise(0)
+    counts = messages.groupBy("topic", kind.alias("kind"), frame_schema_id("value").alias("schema_id")).agg(
         F.count("*").alias("messages"),
         F.sum(body_bytes).alias("body_bytes"),
         F.min("timestamp").alias("first_ts"),
@@ -133,7 +133,7 @@ def to_messages(
 
 
 def _with_writer_version(messages: DataFrame, version: Column) -> DataFrame:
-    framed = drop_tombstones(messages).select(*_MESSAGE_COLUMNS, frame_schema_id(F.col("value")).alias("schema_id"))
+    framed = drop_tombstones(messages).select(*_MESSAGE_COLUMNS, frame_schema_id("value").alias("schema_id"))
     return framed.withColumn("writer_version", version)
 
 
@@ -148,8 +148,8 @@ def _version_by_topic(subjects: Mapping[str, Subject]) -> Column:
 
 def _reason(body_is_valid: Column) -> Column:
     return (
-        F.when(F.col("schema_id").isNull(), frame_kind(F.col("value")))
-        .when(F.col("writer_version").isNull(), "unknown_schema")
+        F.when(F.isnull("schema_id"), frame_kind("value"))
+        .when(F.isnull("writer_version"), "unknown_schema")
         .when(~body_is_valid, "bad_body")
     )
 

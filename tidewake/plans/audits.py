@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewake.analytics import log_audits, table_audits
+from tidewake.operators.star import build_gold
 from tidewake.plans import sql
 from tidewake.plans.gold import FIRST_LOAD
+from tidewake.plans.warehouse import WAREHOUSE_NEWEST_VERSIONS_SQL
 from tidewake.shop import KEYS, ORDER_CHILDREN, PARENTS, TABLES, columns_of
 from tidewake.sources.dataset import Dataset
 
@@ -22,6 +24,47 @@ AUDIT_OFFSET_GAPS_SQL = """
 """
 
 
+def audit_split_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The message keys that occur in several partitions, whose changes may therefore be read out of order."""
+    return log_audits.split_keys(Dataset(spark, data_dir).read("change_messages"))
+
+
+AUDIT_SPLIT_KEYS_SQL = """
+    WITH spans AS (
+        SELECT topic, key, kafka_partition, count(*) AS messages, min(timestamp) AS first_ts, max(timestamp) AS last_ts
+        FROM change_messages WHERE key IS NOT NULL GROUP BY ALL
+    )
+    SELECT topic, hex(key) AS key_hex, count(*) AS partitions, CAST(sum(messages) AS BIGINT) AS messages,
+        bool_or(EXISTS (
+            SELECT 1 FROM spans b
+            WHERE b.topic = a.topic AND b.key = a.key AND b.kafka_partition <> a.kafka_partition
+                AND b.first_ts <= a.last_ts AND a.first_ts <= b.last_ts
+        )) AS interleaved
+    FROM spans a GROUP BY topic, key HAVING count(*) > 1
+"""
+
+
+def audit_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often changes are delivered again and how much later, to choose how long to remember them."""
+    return log_audits.redeliveries(Dataset(spark, data_dir).logs())
+
+
+_DELIVERED_CHANGES = sql.each_table(
+    lambda table: f"""
+        SELECT count(*) AS deliveries, count(DISTINCT (kafka_partition, kafka_offset)) AS messages,
+            min(kafka_ts) AS first_ts, max(kafka_ts) AS last_ts
+        FROM bronze_{table} GROUP BY before, after, op, source
+    """
+)
+
+AUDIT_REDELIVERIES_SQL = f"""
+    SELECT table_name, {sql.day("first_ts")} AS arrival_day, count(*) AS changes,
+        CAST(sum(messages) - count(*) AS BIGINT) AS resent, CAST(sum(deliveries) - sum(messages) AS BIGINT) AS copies,
+        max({sql.millis("last_ts")} - {sql.millis("first_ts")}) AS max_resend_delay_ms
+    FROM {_DELIVERED_CHANGES} GROUP BY table_name, arrival_day
+"""
+
+
 def audit_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how far events arrive out of time order, to choose a safe allowance for lateness."""
     return log_audits.late_arrivals(Dataset(spark, data_dir).logs())
@@ -74,7 +117,9 @@ def audit_change_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _sequence_problems(table: str) -> str:
-    differs = " OR ".join(f"before.{c} IS NOT NULL AND before.{c} IS DISTINCT FROM known.{c}" for c in columns_of(table))
+    differs = " OR ".join(
+        f"before.{name} IS NOT NULL AND before.{name} IS DISTINCT FROM known.{name}" for name in columns_of(table)
+    )
     return f"""
         WITH changes AS (
             SELECT *, {sql.event_id(table)} AS id FROM bronze_{table} WHERE id IS NOT NULL AND source.lsn IS NOT NULL
@@ -232,6 +277,27 @@ AUDIT_MISSED_CHANGES_SQL = f"""
 """
 
 
+def audit_warehouse_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that the existing warehouse table lacks, should no longer have, or has wrong."""
+    data = Dataset(spark, data_dir)
+    return table_audits.warehouse_drift(data.read("warehouse_rows"), build_gold(data.silver(deletes="apply")))
+
+
+AUDIT_WAREHOUSE_DRIFT_SQL = f"""
+    WITH w AS (SELECT * EXCLUDE (updated_at) FROM ({WAREHOUSE_NEWEST_VERSIONS_SQL})),
+    g AS (SELECT * EXCLUDE (updated_at) FROM {sql.gold(sql.live)}),
+    lacking AS (SELECT order_id, count(*) AS n FROM (FROM g EXCEPT ALL FROM w) GROUP BY order_id),
+    surplus AS (SELECT order_id, count(*) AS n FROM (FROM w EXCEPT ALL FROM g) GROUP BY order_id)
+    SELECT order_id,
+        CASE WHEN order_id NOT IN (SELECT order_id FROM w) THEN 'missing'
+            WHEN order_id NOT IN (SELECT order_id FROM g) THEN 'obsolete'
+            WHEN lacking.n > 0 OR order_id IN (SELECT order_id FROM (FROM w EXCEPT FROM g)) THEN 'different'
+            ELSE 'repeated_rows' END AS problem,
+        coalesce(lacking.n, 0) AS rows_lacking, coalesce(surplus.n, 0) AS rows_surplus
+    FROM lacking FULL JOIN surplus USING (order_id)
+"""
+
+
 def silver_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and the most frequent value of every silver column."""
     silver = Dataset(spark, data_dir).silver()

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewake.functions.columns import fields_of
 from tidewake.functions.events import POSITION, event_field
 from tidewake.functions.instants import utc
 from tidewake.jobs.retention import PERSONAL_FIELDS, compact_bronze, erase_deleted, mark_deleted
-from tidewake.operators.tables import fields_of, stack
+from tidewake.operators.tables import stack
 from tidewake.plans import sql
 from tidewake.session import scratch_folder
 from tidewake.shop import KEYS, TABLES, columns_of

@@ -2,12 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewake.functions.events import arrived_before
 from tidewake.functions.instants import epoch_ms, utc
 from tidewake.jobs.gold import load_gold, nightly_refresh, rebuild_gold
+from tidewake.operators.allocation import item_facts
+from tidewake.operators.change_feed import gold_changes
 from tidewake.operators.star import Silver, build_gold, order_summary
 from tidewake.operators.state import committed_before
 from tidewake.operators.tables import from_records
 from tidewake.plans import sql
+from tidewake.session import materialize
 from tidewake.shop import TABLES
 from tidewake.sources.dataset import Dataset
 from tidewake.sources.lake import Lake
@@ -17,6 +21,7 @@ from tidewake.streaming.ingest import ingest_tables
 FIRST_LOAD = utc("2024-06-01 01:00")
 NIGHTS = (utc("2024-08-30 01:00"), utc("2024-08-31 01:00"), None)
 PAST_INSTANT = utc("2024-06-15")
+LAST_GOLD_SYNC = utc("2024-08-01")
 
 
 def gold_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,5 +150,46 @@ GOLD_ORDER_SUMMARY_SQL = f"""
 """
 
 
+def gold_item_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per sold item with its share of the order's total and payments, which add up to the cent."""
+    silver = Dataset(spark, data_dir).silver("orders", "items", "payments")
+    return item_facts(Silver({**silver.tables, "items": materialize(silver["items"], "items")}))
+
+
+def _share(amount: str) -> str:
+    cents = f"CAST(100 * CAST({amount} AS DECIMAL(30,2)) AS HUGEINT)"
+    return f"CAST(({cents} * reached // whole - {cents} * (reached - weight) // whole) * 0.01 AS DECIMAL(22,2))"
+
+
+GOLD_ITEM_FACTS_SQL = f"""
+    WITH paid AS (SELECT order_id, sum(payment_amount) AS amount FROM {sql.silver("payments")} GROUP BY order_id),
+    weighted AS (
+        SELECT *, CAST(100 * CAST(greatest(price, 0) AS DECIMAL(22,2)) AS BIGINT) AS cents,
+            CASE WHEN sum(cents) OVER (PARTITION BY order_id) > 0 THEN cents ELSE 1 END AS weight
+        FROM {sql.silver("items")}
+    ),
+    lined_up AS (
+        SELECT *, sum(weight) OVER (PARTITION BY order_id ORDER BY item_id NULLS FIRST) AS reached,
+            sum(weight) OVER (PARTITION BY order_id) AS whole
+        FROM weighted
+    )
+    SELECT item_id, order_id, item_name, category, price, customer_id, order_date,
+        {_share("total_amount")} AS revenue_share, {_share("coalesce(paid.amount, 0)")} AS paid_share
+    FROM lined_up JOIN {sql.silver("orders")} USING (order_id) LEFT JOIN paid USING (order_id)
+"""
+
+
+def gold_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that a copy of gold from the start of August 2024 must drop and add to catch up."""
+    return gold_changes(Dataset(spark, data_dir).logs(), arrived_before(LAST_GOLD_SYNC))
+
+
+GOLD_CHANGE_FEED_SQL = f"""
+    WITH old AS {sql.gold(sql.live, sql.arrived_before(LAST_GOLD_SYNC), keys=True)},
+    new AS {sql.gold(sql.live, keys=True)}
+    SELECT *, -1 AS sign FROM (FROM old EXCEPT FROM new) UNION ALL SELECT *, 1 FROM (FROM new EXCEPT FROM old)
+"""
+
+
 def _warehouse(lake: Lake) -> FolderWarehouse:
     return FolderWarehouse(lake.spark, lake.path("warehouse"))

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewake.analytics.log_audits import summarize_transactions
+from tidewake.functions.columns import fields_of
 from tidewake.functions.events import POSITION, arrived_before
 from tidewake.functions.instants import from_epoch_ms, utc
 from tidewake.operators import history, state
-from tidewake.operators.tables import fields_of
 from tidewake.plans import sql
 from tidewake.session import materialize
 from tidewake.shop import columns_of

@@ -113,6 +113,28 @@ REPORT_COHORTS_SQL = f"""
 """
 
 
+def report_customer_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's new, retained, returning and lost customers."""
+    return reports.customer_growth(Dataset(spark, data_dir).silver("orders", "items"))
+
+
+REPORT_CUSTOMER_GROWTH_SQL = f"""
+    WITH active AS (
+        SELECT DISTINCT customer_id, {_ORDER_MONTH} AS order_month,
+            min(order_month) OVER (PARTITION BY customer_id) AS first_month
+        FROM {sql.GOLD_ORDERS} WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+    )
+    SELECT a.order_month, count(*) AS active_customers,
+        count(*) FILTER (a.order_month = a.first_month) AS new_customers, count(b.customer_id) AS retained_customers,
+        active_customers - new_customers - retained_customers AS returning_customers,
+        (SELECT count(*) FROM active c WHERE c.order_month + INTERVAL 1 MONTH = a.order_month) - count(b.customer_id)
+            AS lost_customers
+    FROM active a
+    LEFT JOIN active b ON b.customer_id = a.customer_id AND b.order_month + INTERVAL 1 MONTH = a.order_month
+    GROUP BY a.order_month
+"""
+
+
 def report_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """All customers ranked by lifetime revenue."""
     return reports.customer_value(Dataset(spark, data_dir).silver("orders", "items"))
@@ -179,6 +201,29 @@ REPORT_FULFILMENT_TIMES_SQL = f"""
 """
 
 
+def report_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many new orders were still unpaid and unshipped at the end of each day."""
+    return reports.order_backlog(Dataset(spark, data_dir).logs("orders", "payments", "shippings"))
+
+
+def _queue(step: str, table: str) -> str:
+    return f"""
+        SELECT '{step}' AS step, CAST(epoch_ms(placed.ms) AS DATE) AS placed_on,
+            CASE WHEN done.ms IS NOT NULL THEN CAST(epoch_ms(greatest(placed.ms, done.ms)) AS DATE) END AS done_on
+        FROM {_first_insert("orders")} placed LEFT JOIN {_first_insert(table)} done USING (order_id)
+    """
+
+
+REPORT_ORDER_BACKLOG_SQL = f"""
+    WITH queues AS ({_queue("pay", "payments")} UNION ALL {_queue("ship", "shippings")}),
+    days AS (SELECT step, placed_on AS day FROM queues UNION SELECT step, done_on FROM queues WHERE done_on IS NOT NULL)
+    SELECT step, day, count(*) FILTER (placed_on = day) AS orders_placed,
+        count(*) FILTER (done_on = day) AS orders_done,
+        count(*) FILTER (placed_on <= day AND (done_on IS NULL OR done_on > day)) AS backlog
+    FROM days JOIN queues USING (step) GROUP BY step, day
+"""
+
+
 def report_revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's revenue as known at every month-end close, and how later changes restated it."""
     return reports.revenue_restatement(Dataset(spark, data_dir).log("orders"))

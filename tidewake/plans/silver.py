@@ -11,8 +11,8 @@ from tidewake.functions.events import arrived_before
 from tidewake.functions.instants import month_of, utc
 from tidewake.jobs.silver import refresh_silver
 from tidewake.jobs.validation import validate_silver
-from tidewake.operators.joins import join_null_safe
-from tidewake.operators.state import current_state, state_by_log_position
+from tidewake.operators.joins import join_on
+from tidewake.operators.state import current_state, state_by_log_position, state_with_deleted
 from tidewake.operators.tables import from_records, stack
 from tidewake.operators.wire import decode_messages, to_bronze
 from tidewake.plans import sql
@@ -31,7 +31,8 @@ def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the five silver folders from their whole history, and list their rows side by side."""
     lake = Dataset(spark, data_dir).scratch_lake()
     refresh_silver(lake)
-    rows = stack(lake.read_silver().tables, lambda table, rows: rows.selectExpr(f"string({KEYS[table]}) AS row_id", "*"))
+    stored = lake.read_silver().tables
+    rows = stack(stored, lambda table, rows: rows.selectExpr(f"string({KEYS[table]}) AS row_id", "*"))
     columns = dict.fromkeys(name for table in KEYS for name in columns_of(table))
     return rows.select("table_name", "row_id", *columns, "event_ts_ms", "updated_at")
 
@@ -59,6 +60,21 @@ def silver_apply_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
 SILVER_APPLY_DELETES_SQL = f"SELECT * FROM {sql.live('items')}"
 
 
+def silver_soft_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order's last image, flagged and dated if the order has been deleted since."""
+    return state_with_deleted(Dataset(spark, data_dir).log("orders"), "order_id")
+
+
+SILVER_SOFT_DELETES_SQL = f"""
+    WITH last AS (
+        SELECT {sql.event_id("orders")} AS id, after IS NULL AS is_deleted, event_ts_ms FROM bronze_orders
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY {sql.NEWEST_FIRST}) = 1
+    )
+    SELECT o.*, is_deleted, CASE WHEN is_deleted THEN epoch_ms(last.event_ts_ms) END AS deleted_at
+    FROM {sql.silver("orders")} o JOIN last ON last.id IS NOT DISTINCT FROM o.order_id
+"""
+
+
 def silver_log_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live orders by the database's log position, flagged where the connector's clock gives another answer."""
     return state_by_log_position(Dataset(spark, data_dir).log("orders"), "order_id")
@@ -91,7 +107,7 @@ SILVER_INCREMENTAL_MERGE_SQL = f"SELECT * FROM {sql.live('payments')}"
 
 
 def silver_partition_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring orders that were stored by month at the start of August 2024 up to date, and say what became of each month."""
+    """Update orders that were stored by month at the start of August 2024, and say what became of each month."""
     events = Dataset(spark, data_dir).log("orders")
     table = MonthlyTable(spark, scratch_folder(spark, "orders"), "order_month")
 
@@ -103,7 +119,8 @@ def silver_partition_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = map(astuple, table.refresh(live_orders(events)))
     report = from_records(spark, changes, "order_month DATE, action STRING, rows_before BIGINT, rows_after BIGINT")
     amounts = table.read().groupBy("order_month").agg(F.sum("total_amount").alias("amount_after"))
-    return join_null_safe(report, amounts, "order_month", "left").withColumn("amount_after", as_total("amount_after"))
+    months = join_on(report, amounts, "order_month", "left", null_safe=True)
+    return months.withColumn("amount_after", as_total("amount_after"))
 
 
 _OLD_ORDERS = sql.live("orders", sql.arrived_before(LAST_PARTITIONED_REFRESH))

@@ -129,7 +129,8 @@ def stream_enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order image that streams by, with its customer's current name and address."""
     data = Dataset(spark, data_dir)
     customers, target = materialize(data.silver("customers")["customers"], "customers"), data.scratch_table("enriched")
-    start_enriching_orders(data.log_stream("orders"), customers, target, f"{target.path}/_checkpoint").awaitTermination()
+    events, checkpoint = data.log_stream("orders"), f"{target.path}/_checkpoint"
+    start_enriching_orders(events, lambda: customers, target, checkpoint).awaitTermination()
     return target.read()
 
 
@@ -179,7 +180,8 @@ _ARRIVALS = sql.each_table(
 STREAM_STALL_ALERTS_SQL = f"""
     WITH arrivals AS {_ARRIVALS},
     beats AS (
-        SELECT table_name, ms FROM arrivals UNION SELECT * FROM {sql.each_table(lambda _: "SELECT min(ms) FROM arrivals")}
+        SELECT table_name, ms FROM arrivals
+        UNION SELECT * FROM {sql.each_table(lambda _: "SELECT min(ms) FROM arrivals")}
     ),
     alerts AS (
         SELECT table_name, 'stalled' AS alert, ms, 4 * 3600000 AS limit_ms,

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewake.functions.columns import fields_of
 from tidewake.functions.events import POSITION, event_field
 from tidewake.operators import capture, wire
 from tidewake.operators.state import first_per_key
-from tidewake.operators.tables import fields_of
 from tidewake.plans import sql
 from tidewake.session import materialize
 from tidewake.shop import TABLES, columns_of, topic_of
@@ -125,8 +125,8 @@ def initial_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     bronze = data.scratch_lake(with_history=False).bronze("orders")
     bronze.append(capture.snapshot_as_changes(capture.latest_dump(data.read("order_dumps")), "orders"))
-    has_before = F.isnotnull("before").alias("has_before")
-    return bronze.read().select(*fields_of("after", columns_of("orders")), "op", has_before, "event_ts_ms", "table_name")
+    image, has_before = fields_of("after", columns_of("orders")), F.isnotnull("before").alias("has_before")
+    return bronze.read().select(*image, "op", has_before, "event_ts_ms", "table_name")
 
 
 INITIAL_SNAPSHOT_SQL = f"""
@@ -167,3 +167,31 @@ CAPTURE_CHANGES_SQL = f"""
     WHERE (old.order_id, old.customer_id, old.order_date, old.total_amount)
         IS DISTINCT FROM (new.order_id, new.customer_id, new.order_date, new.total_amount)
 """
+
+
+def repair_from_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append to the orders log the events that make up for those it has lost, going by the newest dump."""
+    data, values = Dataset(spark, data_dir), columns_of("orders")[1:]
+    lake = data.scratch_lake()
+    bronze = lake.bronze("orders")
+    bronze.append(capture.repair_events(lake.read_bronze("orders"), data.read("order_dumps"), "order_id", "orders"))
+    images = [*fields_of("before", values), *fields_of("after", values)]
+    return bronze.read().select(event_field("order_id").alias("order_id"), "op", *images, "event_ts_ms")
+
+
+REPAIR_FROM_DUMP_SQL = f"""
+    WITH newest AS (SELECT max(dumped_at) AS dumped_at, {sql.millis("max(dumped_at)")} AS dump_ms FROM order_dumps),
+    seen AS (
+        SELECT {sql.event_id("orders")} AS order_id, max(event_ts_ms) AS last_ms, max(source.ts_ms) AS commit_ms
+        FROM bronze_orders GROUP BY 1
+    )
+    SELECT order_id, CASE WHEN l.order_id IS NULL THEN 'c' WHEN d.order_id IS NULL THEN 'd' ELSE 'u' END AS op,
+        l.customer_id AS before_customer_id, l.order_date AS before_order_date, l.total_amount AS before_total_amount,
+        d.customer_id AS after_customer_id, d.order_date AS after_order_date, d.total_amount AS after_total_amount,
+        greatest(dump_ms, last_ms + 1) AS event_ts_ms
+    FROM {sql.live("orders")} l FULL JOIN (FROM order_dumps SEMI JOIN newest USING (dumped_at)) d USING (order_id)
+    LEFT JOIN seen USING (order_id)
+    JOIN newest ON dump_ms IS NOT NULL AND (commit_ms IS NULL OR commit_ms < dump_ms)
+    WHERE order_id IS NOT NULL AND (l.order_id, l.customer_id, l.order_date, l.total_amount)
+        IS DISTINCT FROM (d.order_id, d.customer_id, d.order_date, d.total_amount)
+"""

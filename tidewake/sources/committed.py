@@ -1,27 +1,27 @@
 """Parquet folders that change only by whole commits.
 
 Plain Parquet has no transactions: a failed write leaves half a table, and overwriting a folder that the same job
-reads destroys it. So every write goes to a new subfolder, and counts only once a small marker names it:
+reads destroys it. So every attempt to write goes to a new subfolder, and counts only once a small marker says so:
 
-    orders/commit=0000000007-append-3fa9c2d1/part-....parquet
-    orders/_commits/0000000007-append-3fa9c2d1
+    orders/commit=7-0/part-....parquet      commit 7, first attempt
+    orders/_commits/7
 
 The marker also holds the writer's progress, which therefore moves together with the data. Nothing is ever deleted,
 so a reader is never cut off. A folder has one writer at a time.
 """
 
 import json
-import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from typing import Any, Literal
+from itertools import count
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewake.operators.tables import no_rows, union_all
-from tidewake.sources.files import create_text, list_names, read_text
+from tidewake.sources.files import create_text, exists, list_names, read_text
 
 Progress = Mapping[str, Any] | None
 
@@ -34,19 +34,28 @@ class MissingTable(FileNotFoundError):
 
 @dataclass(frozen=True)
 class Commit:
-    """What a marker says. ``base_rows`` counts the rows of the last replacement and ``appended_rows`` those since."""
+    """What a marker says. Commits are numbered from 1 without gaps.
 
-    name: str = "0"
+    The table consists of the commits from ``base``, its last replacement, on. ``base_rows`` counts the rows of that
+    one, ``table_rows`` those of all and ``rows`` this commit's own. ``retries`` names the attempt that succeeded for
+    each commit whose first one didn't.
+    """
+
+    number: int = 0
+    base: int = 1
     rows: int = 0
     base_rows: int = 0
-    appended_rows: int = 0
-    appends: int = 0
+    table_rows: int = 0
+    has_plain_files: bool = False
+    retries: dict[str, int] = field(default_factory=dict)
     schema: dict | None = None
     progress: dict[str, Any] = field(default_factory=dict)
 
-    @property
-    def number(self) -> int:
-        return _number(self.name)
+    def subfolder(self, number: int) -> str:
+        return f"{_DATA_PREFIX}{number}-{self.retries.get(str(number), 0)}"
+
+    def subfolders(self, after: int = 0) -> list[str]:
+        return [self.subfolder(number) for number in range(max(self.base, after + 1), self.number + 1)]
 
 
 class CommittedFolder:
@@ -58,92 +67,100 @@ class CommittedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._head = Commit()
 
     def head(self) -> Commit:
         """The newest commit; number 0 if there is none."""
-        names = self._commit_names()
-        return self._load(names[-1]) if names else Commit()
+        # Probing in growing steps finds it without listing the markers, of which a stream leaves one per batch.
+        number, step = self._head.number, 1
+        while step:
+            found = exists(self.spark, self._marker(number + step))
+            number, step = (number + step, 2 * step) if found else (number, step // 2)
+        self._head = self._load(number)
+        return self._head
 
     def exists(self) -> bool:
-        return bool(self._commit_names() or self._plain_names())
+        return bool(self._head.number or self.head().number) or any(self._plain_names())
 
     def read(self, after: int = 0, through: int | None = None) -> DataFrame:
         """The table as of commit ``through``; with ``after``, only the rows that were written since that commit."""
-        live = self._live_names(through)
-        parts = [] if after or any(map(_is_replacement, live)) else self._plain_rows()
-        if live:
-            reader = self.spark.read.schema(StructType.fromJson(self._load(live[-1]).schema))
-            parts.append(reader.parquet(*[self.data_folder(name) for name in live if _number(name) > after]))
+        commit = self.head() if through is None else self._load(through)
+        parts = [self._plain_rows()] if not after and self._includes_plain_files(commit) else []
+        if commit.number:
+            reader = self.spark.read.schema(StructType.fromJson(commit.schema))
+            parts.append(reader.parquet(*[f"{self.path}/{name}" for name in commit.subfolders(after)]))
         if not parts:
             raise MissingTable(self.path)
         return union_all(parts)
 
     def append(self, rows: DataFrame, progress: Progress = None) -> Commit:
         """Add rows. Their schema may have gained or lost fields, nested ones too."""
-        return self.publish(self.stage("append", rows), progress)
+        return self.publish(self.stage(rows), progress)
 
     def replace(self, rows: DataFrame, progress: Progress = None) -> Commit:
         """Replace all rows. The new ones may be computed from the old."""
-        return self.publish(self.stage("replace", rows), progress)
+        return self.publish(self.stage(rows, replacing=True), progress)
 
-    def stage(self, kind: Literal["append", "replace"], rows: DataFrame, partition_by: Sequence[str] = ()) -> Commit:
+    def stage(self, rows: DataFrame, replacing: bool = False, partition_by: Sequence[str] = ()) -> Commit:
         """Write the files of the next commit, without showing them to readers yet."""
-        head, written = self.head(), Observation()
-        name = f"{head.number + 1:010}-{kind}-{uuid.uuid4().hex[:8]}"
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.partitionBy(*partition_by).parquet(self.data_folder(name))
-        count, schema = written.get["rows"], rows.schema.toNullable()
-        if kind == "replace":
-            return Commit(name, count, count, 0, 0, schema.jsonValue(), head.progress)
-        if head.schema not in (None, schema.jsonValue()):
-            schema = union_all(no_rows(self.spark, part) for part in (StructType.fromJson(head.schema), schema)).schema
-        appended_rows = head.appended_rows + count
-        return Commit(name, count, head.base_rows, appended_rows, head.appends + 1, schema.jsonValue(), head.progress)
+        head = self.head()
+        number = head.number + 1
+        if replacing:
+            commit = Commit(number, base=number, progress=head.progress)
+        else:
+            commit = replace(head, number=number, has_plain_files=self._includes_plain_files(head))
+        attempt = next(n for n in count() if not exists(self.spark, f"{self.path}/{_DATA_PREFIX}{number}-{n}"))
+        if attempt:
+            commit = replace(commit, retries={**commit.retries, str(number): attempt})
+
+        schema, observed = self._widened(commit.schema, rows.schema), Observation()
+        writer = rows.observe(observed, F.expr("count(*) AS rows")).write.partitionBy(*partition_by)
+        writer.parquet(f"{self.path}/{commit.subfolder(number)}")
+        written = observed.get["rows"]
+        base_rows = written if commit.base == number else commit.base_rows
+        return replace(commit, rows=written, base_rows=base_rows, table_rows=commit.table_rows + written, schema=schema)
 
     def publish(self, staged: Commit, progress: Progress = None) -> Commit:
-        """Make a staged commit count. ``progress`` is merged into that of the commit before."""
-        if any(_number(name) >= staged.number for name in self._commit_names()):
-            raise RuntimeError(f"another job wrote to {self.path} in the meantime")
-        commit = replace(staged, progress={**staged.progress, **(progress or {})})
-        create_text(self.spark, f"{self.path}/_commits/{commit.name}", json.dumps(asdict(commit)))
-        return commit
+        """Make a staged commit count. ``progress`` is merged into that of the commit before.
+
+        Raises ``FileExistsError`` if another job has committed in the meantime.
+        """
+        marker = json.dumps(asdict(replace(staged, progress={**staged.progress, **(progress or {})})))
+        create_text(self.spark, self._marker(staged.number), marker)
+        self._head = Commit(**json.loads(marker))
+        return self._head
 
     def unused_folders(self) -> list[str]:
         """Subfolders of superseded and failed writes. They can be cleared away while no job is running."""
-        live = {f"{_DATA_PREFIX}{name}" for name in self._live_names()}
-        names = list_names(self.spark, self.path)
-        return [f"{self.path}/{name}" for name in names if name.startswith(_DATA_PREFIX) and name not in live]
-
-    def data_folder(self, name: str) -> str:
-        return f"{self.path}/{_DATA_PREFIX}{name}"
-
-    def _commit_names(self) -> list[str]:
-        return [name for name in list_names(self.spark, f"{self.path}/_commits") if not name.startswith(".")]
-
-    def _live_names(self, through: int | None = None) -> list[str]:
-        """The last replacement and the appends since."""
-        names = [name for name in self._commit_names() if through is None or _number(name) <= through]
-        return names[max((place for place, name in enumerate(names) if _is_replacement(name)), default=0) :]
-
-    def _load(self, name: str) -> Commit:
-        return Commit(**json.loads(read_text(self.spark, f"{self.path}/_commits/{name}")))
-
-    def _plain_names(self) -> list[str]:
-        return [name for name in list_names(self.spark, self.path) if not name.startswith(("_", ".", _DATA_PREFIX))]
-
-    def _plain_rows(self) -> list[DataFrame]:
-        if not (plain := self._plain_names()):
-            return []
-        names, reader = list_names(self.spark, self.path), self.spark.read.option("mergeSchema", True)
+        live, names = set(self.head().subfolders()), list_names(self.spark, self.path)
+        return sorted(f"{self.path}/{name}" for name in names if name.startswith(_DATA_PREFIX) and name not in live)
+
+    def _marker(self, number: int) -> str:
+        return f"{self.path}/_commits/{number}"
+
+    def _load(self, number: int) -> Commit:
+        if number == self._head.number:
+            return self._head
+        return Commit(**json.loads(read_text(self.spark, self._marker(number)))) if number else Commit()
+
+    def _widened(self, stored: dict | None, incoming: StructType) -> dict:
+        """The schema that covers both the stored rows and the incoming ones."""
+        incoming = incoming.toNullable()
+        if stored in (None, incoming.jsonValue()):
+            return incoming.jsonValue()
+        both = union_all(no_rows(self.spark, schema) for schema in (StructType.fromJson(stored), incoming))
+        return both.schema.jsonValue()
+
+    def _includes_plain_files(self, commit: Commit) -> bool:
+        return commit.has_plain_files if commit.number else any(self._plain_names())
+
+    def _plain_names(self) -> Iterator[str]:
+        return (name for name in list_names(self.spark, self.path) if not name.startswith(("_", ".", _DATA_PREFIX)))
+
+    def _plain_rows(self) -> DataFrame:
+        reader = self.spark.read.option("mergeSchema", True)
+        is_mixed = exists(self.spark, f"{self.path}/{self._head.subfolder(1)}")
         # Spark's streaming file sink keeps a log of its finished files, which only a read of the whole folder obeys.
-        if "_spark_metadata" in names or not any(name.startswith(_DATA_PREFIX) for name in names):
-            return [reader.parquet(self.path)]
-        return [reader.option("basePath", self.path).parquet(*[f"{self.path}/{name}" for name in plain])]
-
-
-def _number(commit_name: str) -> int:
-    return int(commit_name.partition("-")[0])
-
-
-def _is_replacement(commit_name: str) -> bool:
-    return "-replace-" in commit_name
+        if not is_mixed or exists(self.spark, f"{self.path}/_spark_metadata"):
+            return reader.parquet(self.path)
+        return reader.option("basePath", self.path).parquet(*[f"{self.path}/{name}" for name in self._plain_names()])

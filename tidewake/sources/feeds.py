@@ -11,6 +11,9 @@ from tidewake.sources.files import stream_parquet
 
 MESSAGE_SCHEMA = "kafka_offset BIGINT, kafka_partition INT, topic STRING, key BINARY, value BINARY, timestamp TIMESTAMP"
 
+# Kafka's source gives each partition one task unless told to split it, and one partition may hold most of a topic.
+_KAFKA_DEFAULTS = {"startingOffsets": "earliest", "maxRecordsPerPartition": "1000000"}
+
 
 class Feed(Protocol):
     def stream(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
@@ -26,7 +29,7 @@ class KafkaFeed:
 
     def source_options(self, topics: Sequence[str]) -> dict[str, str]:
         required = {"kafka.bootstrap.servers": self.servers, "subscribe": ",".join(topics)}
-        return {"startingOffsets": "earliest", **self.options, **required}
+        return {**_KAFKA_DEFAULTS, **self.options, **required}
 
     def stream(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         return from_kafka_columns(spark.readStream.format("kafka").options(**self.source_options(topics)).load())

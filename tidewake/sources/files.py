@@ -1,8 +1,9 @@
 """Small files and listings on any file system that Spark can reach."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -12,15 +13,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """Sorted names of what lies in a folder; none if it is missing. A file lists itself."""
+def list_names(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names of what lies in a folder; none if it is missing. A file lists itself."""
     file_system, location = _locate(spark, path)
-    if not file_system.isDirectory(location):
-        return [location.getName()] if file_system.exists(location) else []
-    # Rendering all paths as "{a,b}" in the JVM costs one call, where iterating would cost several per entry.
-    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(location))
-    joined = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
-    return sorted(f",{joined}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:]) if joined else []
+    if file_system.exists(location):
+        for status in file_system.listStatus(location):
+            yield status.getPath().getName()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -57,10 +55,7 @@ def stream_parquet(
     return spark.readStream.schema(schema).options(**(options or {})).parquet(path)
 
 
-def _java(spark: SparkSession, class_name: str):
-    return getattr(spark._jvm, class_name)
-
-
-def _locate(spark: SparkSession, path: str):
-    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and ``Path`` for a path."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -46,13 +46,14 @@ class Lake:
     def path(self, *names: str) -> str:
         return "/".join([self.root.rstrip("/"), *names])
 
+    def has_bronze(self, table: str) -> bool:
+        return bool(self._log_folders(table))
+
     def read_bronze(self, table: str) -> DataFrame:
         """A table's whole history, across files of different schemas. Raises :class:`MissingTable` without any."""
-        folders = [CommittedFolder(self.spark, self.archives[table])] if table in self.archives else []
-        logs = [folder.read() for folder in (*folders, self.bronze(table)) if folder.exists()]
-        if not logs:
+        if not (folders := self._log_folders(table)):
             raise MissingTable(self.bronze(table).path)
-        return concatenate_logs(logs)
+        return concatenate_logs([folder.read() for folder in folders])
 
     def read_bronze_since(self, table: str, commit: int) -> DataFrame:
         """The events that were committed after a commit, ranked against the archive as in :meth:`read_bronze`."""
@@ -63,3 +64,7 @@ class Lake:
 
     def read_silver(self, tables: Iterable[str] = TABLES) -> Silver:
         return Silver(side_by_side(self.spark, lambda table: self.spark.read.parquet(self.silver_path(table)), tables))
+
+    def _log_folders(self, table: str) -> list[CommittedFolder]:
+        archive = [CommittedFolder(self.spark, self.archives[table])] if table in self.archives else []
+        return [folder for folder in (*archive, self.bronze(table)) if folder.exists()]

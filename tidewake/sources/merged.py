@@ -4,24 +4,24 @@ A change is appended as one commit, and readers resolve the appended rows agains
 has piled up, a new full copy is written, so each row is rewritten a constant number of times on average.
 """
 
+from abc import ABC, abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewake.functions.events import GENERATION, POSITION, Keys, event_order, key_list
-from tidewake.operators.joins import lookup_small
+from tidewake.functions.columns import Keys, key_list
+from tidewake.functions.events import GENERATION, POSITION, event_order
+from tidewake.operators.narrowing import SmallSide
 from tidewake.operators.state import keyed, last_per_key, silver_rows
 from tidewake.operators.tables import union_all
-from tidewake.sources.committed import Commit, CommittedFolder, Progress
-
-_COMMIT = "_commit"
-_REMOVED = "_removed"
+from tidewake.sources.committed import CommittedFolder, Progress
 
 
-class MergedTable:
+class MergedTable(ABC):
     """What :class:`StateTable` and :class:`GroupTable` share: a folder, a key and the rule for compaction."""
 
     # Compact when the appended rows outnumber the full copy and are worth a job, or when they lie in too many folders.
-    min_rows_to_compact = 1_000_000
+    min_rows_to_compact = 10_000_000
     max_appends = 200
 
     def __init__(self, spark: SparkSession, path: str, keys: Keys):
@@ -31,22 +31,21 @@ class MergedTable:
     def exists(self) -> bool:
         return self.folder.exists()
 
+    def keys_of(self, rows: DataFrame) -> SmallSide:
+        """The values of this table's key in some rows, measured for looking them up."""
+        return SmallSide.measure(rows.select(self.keys))
+
     def compact_if_due(self) -> bool:
         head = self.folder.head()
-        due = head.appends >= self.max_appends or head.appended_rows >= max(head.base_rows, self.min_rows_to_compact)
+        has_doubled = head.table_rows - head.base_rows >= max(head.base_rows, self.min_rows_to_compact)
+        due = has_doubled or head.number - head.base >= self.max_appends
         if due:
             self.folder.replace(self._resolved())
         return due
 
-    def _store(self, rows: DataFrame, progress: Progress) -> Commit:
-        return (self.folder.append if self.exists() else self.folder.replace)(rows, progress)
-
-    def _appended(self) -> DataFrame | None:
-        head = self.folder.head()
-        return self.folder.read(after=head.number - head.appends, through=head.number) if head.appends else None
-
+    @abstractmethod
     def _resolved(self) -> DataFrame:
-        raise NotImplementedError
+        """The stored rows without those that were superseded."""
 
 
 class StateTable(MergedTable):
@@ -58,59 +57,60 @@ class StateTable(MergedTable):
 
     def merge(self, events: DataFrame, progress: Progress = None) -> DataFrame:
         """Store the last of the given events for each key, and return those. The stored state isn't read."""
-        commit = self._store(self.reduce(events), progress)
-        return self.folder.read(after=commit.number - 1, through=commit.number)
-
-    def reduce(self, events: DataFrame) -> DataFrame:
-        """The last of the given events for each key, in the stored shape: key, ``after`` and the event's order."""
         kept = [name for name in ("source", "event_ts_ms", *POSITION, GENERATION) if name in events.columns]
-        return self.last_of(keyed(events, self.keys).select(*self.keys, "after", *kept))
+        commit = self.folder.append(self.last_of(keyed(events, self.keys).select(*self.keys, "after", *kept)), progress)
+        return self.folder.read(after=commit.number - 1, through=commit.number)
 
     def last_of(self, stored: DataFrame) -> DataFrame:
+        """The last event of each key among some stored events."""
         return last_per_key(stored, self.keys, event_order(stored))
 
-    def versions(self, of: DataFrame) -> DataFrame:
-        """Every stored event of the keys in ``of``: their last one, and those it superseded since the last compaction."""
-        return lookup_small(self.folder.read(), of.select(self.keys), self.keys, "semi")
+    def versions(self, keys: SmallSide, through: int | None = None) -> DataFrame:
+        """Every stored event of some keys: the last one, and those it has superseded since the last compaction."""
+        return keys.pick(self.folder.read(through=through))
 
-    def read(self) -> DataFrame:
-        """The live rows, as silver rows."""
-        return silver_rows(self._resolved())
+    def read(self, keys: SmallSide | None = None) -> DataFrame:
+        """The live rows, as silver rows: all of them, or those of some keys."""
+        return silver_rows(self._resolved() if keys is None else self.last_of(self.versions(keys)))
 
     def _resolved(self) -> DataFrame:
-        stored, appended = self.folder.read(), self._appended()
-        if appended is None:
+        head = self.folder.head()
+        stored = self.folder.read(through=head.number)
+        if head.table_rows == head.base_rows:
             return stored
-        untouched = lookup_small(stored, appended.select(self.keys), self.keys, "anti")
-        return untouched.unionByName(self.last_of(self.versions(appended)))
+        # Sparing the untouched rows the shuffle is worth a second scan only while they are the large majority.
+        if head.base_rows > 0.8 * head.table_rows:
+            touched = self.keys_of(self.folder.read(after=head.base, through=head.number))
+            if touched.fits:
+                return touched.omit(stored).unionByName(self.last_of(touched.pick(stored)))
+        return self.last_of(stored)
 
 
 class GroupTable(MergedTable):
     """A table in which all rows of a key are replaced together."""
 
-    def replace_all(self, rows: DataFrame, progress: Progress = None) -> None:
-        self.folder.replace(self._stamped(rows), progress)
-
     def replace_groups(self, rows: DataFrame, groups: DataFrame | None = None, progress: Progress = None) -> None:
         """Make ``rows`` the only rows of their keys. Keys in ``groups`` that get no rows are removed."""
-        stamped = self._stamped(rows)
+        stamp = f"{self.folder.head().number + 1}L AS _commit"
+        parts = [rows.selectExpr("*", stamp, "false AS _removed")]
         if groups is not None:
-            stamped = union_all([stamped, self._stamped(groups.select(self.keys), removed=True)])
-        self._store(stamped, progress)
+            parts.append(groups.select(self.keys).selectExpr("*", stamp, "true AS _removed"))
+        self.folder.append(union_all(parts), progress)
 
-    def read(self, of: DataFrame | None = None) -> DataFrame:
-        """All rows, or those of the keys in ``of``."""
-        rows = self._resolved().drop(_COMMIT, _REMOVED)
-        return rows if of is None else lookup_small(rows, of.select(self.keys), self.keys, "semi")
+    def read(self, keys: SmallSide | None = None) -> DataFrame:
+        """All rows, or those of some keys."""
+        return self._resolved(keys).drop("_commit", "_removed")
 
-    def _stamped(self, rows: DataFrame, removed: bool = False) -> DataFrame:
-        number = F.lit(self.folder.head().number + 1).cast("long")
-        return rows.withColumns({_COMMIT: number, _REMOVED: F.lit(removed)})
+    def _resolved(self, keys: SmallSide | None = None) -> DataFrame:
+        head = self.folder.head()
 
-    def _resolved(self) -> DataFrame:
-        stored, appended = self.folder.read().where(~F.col(_REMOVED)), self._appended()
-        if appended is None:
+        def wanted(after: int) -> DataFrame:
+            rows = self.folder.read(after, through=head.number)
+            return rows if keys is None else keys.pick(rows)
+
+        stored = wanted(after=0).where("NOT _removed")
+        if head.table_rows == head.base_rows:
             return stored
-        newest = appended.groupBy(self.keys).agg(F.max(_COMMIT).alias("_newest"))
-        current = F.col(_COMMIT) >= F.coalesce("_newest", _COMMIT)
-        return lookup_small(stored, newest, self.keys).where(current).drop("_newest")
+        newest = wanted(after=head.base).groupBy(self.keys).agg(F.expr("max(_commit) AS _newest"))
+        dated = SmallSide.measure(newest, self.keys).join_to(stored)
+        return dated.where("_newest IS NULL OR _commit = _newest").drop("_newest")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidewake.functions.events import exact_text
+from tidewake.functions.columns import exact_text
 from tidewake.sources.committed import CommittedFolder, MissingTable
 
 # The folder name that Spark gives to the null value of a partition column.
@@ -49,15 +49,15 @@ class MonthlyTable:
             changed = [month for month in new if new[month] != old.get(month)]
             # Rebalancing gives each month files of a good size, and splits a month that is too large for one task.
             rewritten = rows.where(label.isin(changed)).hint("rebalance", self.month_column)
-            staged = self.folder.stage("append", rewritten, [self.month_column])
-            homes = {month: staged.name if month in changed else homes[month] for month in new}
+            staged = self.folder.stage(rewritten, partition_by=[self.month_column])
+            homes = {month: staged.subfolder(staged.number) if month in changed else homes[month] for month in new}
             self.folder.publish(staged, {"months": new, "homes": homes})
         return [_change(month, old.get(month), new.get(month)) for month in sorted({*old, *new})]
 
     def month_folders(self) -> list[str]:
         """The folders that make up the table now. Those of other months can be cleared away while no job is running."""
         homes = self.folder.head().progress.get("homes", {})
-        return [f"{self.folder.data_folder(name)}/{self.month_column}={month}" for month, name in homes.items()]
+        return [f"{self.folder.path}/{home}/{self.month_column}={month}" for month, home in homes.items()]
 
     def read(self) -> DataFrame:
         if not (head := self.folder.head()).number:

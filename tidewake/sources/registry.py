@@ -2,9 +2,9 @@
 
 import json
 import logging
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from time import sleep
 from urllib.parse import quote
 from urllib.request import urlopen
 
@@ -87,7 +87,7 @@ class Registry:
         problem = None
         for attempt in range(1, self.tries + 1):
             if attempt > 1:
-                time.sleep(self.pause_seconds)
+                sleep(self.pause_seconds)
             try:
                 if replies := self.fetch(name):
                     return parse_subject(name, replies)

@@ -86,6 +86,10 @@ class FeedMonitor:
         """``table_name``, ``alert``, ``since``, ``raised_at``, ``resolved_at``, ``duration_ms`` and ``backlog``."""
         return self.alerts.read()
 
+    def open_alerts(self) -> list[str]:
+        """The alerts that aren't resolved, each as ``<table> <alert>``."""
+        return self.alerts.head().progress.get("open", [])
+
     def _watch(self, batch: Batch) -> None:
         seen = self._record(batch.rows)
         now_ms = max((partition.last_ms for partition in seen), default=0)
@@ -100,9 +104,9 @@ class FeedMonitor:
         )
         # At most two alerts per table are open.
         still_open = {f"{row.table_name} {row.alert}": row for row in alerts.where("resolved_at IS NULL").collect()}
-        for name in sorted(still_open.keys() - self.alerts.head().progress.get("open", [])):
+        for name in sorted(still_open.keys() - self.open_alerts()):
             self.notify(still_open[name])
-        self.alerts.replace(alerts, {"open": list(still_open)})
+        self.alerts.replace(alerts, {"open": sorted(still_open)})
 
     def _record(self, arrivals: DataFrame) -> list[_Seen]:
         """Merge arrivals into each table's spans of activity and each partition's range. Repeats change nothing."""

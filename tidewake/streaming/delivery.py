@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewake.functions.events import POSITION, change_digest
 from tidewake.functions.instants import duration_ms
-from tidewake.operators.joins import lookup, lookup_small
+from tidewake.operators.joins import lookup
+from tidewake.operators.narrowing import SmallSide
 from tidewake.operators.state import first_per_key
 from tidewake.operators.tables import Tables, stack, union_all
 from tidewake.session import materialize_measured
@@ -113,5 +114,5 @@ def _without_stored(changes: DataFrame, deliveries: DataFrame, folder: Committed
     commit_ms = F.col("commit_ms")
     earliest, latest = deliveries.select(F.min(commit_ms), F.max(commit_ms)).first()
     stored = folder.read().where(commit_ms.between(earliest, latest) | commit_ms.isNull()).select("digest")
-    repeated = lookup_small(stored, deliveries.select("digest"), "digest", "semi")
+    repeated = SmallSide.measure(deliveries.select("digest")).pick(stored)
     return changes.join(repeated, "digest", "anti").select(changes.columns)

@@ -3,11 +3,12 @@
 import logging
 from collections.abc import Iterable, Mapping
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewake.functions.events import POSITION
-from tidewake.operators.joins import lookup_small
+from tidewake.operators.narrowing import SmallSide
 from tidewake.operators.wire import decode_messages, to_bronze, to_quarantine
 from tidewake.session import materialize_measured, side_by_side
 from tidewake.shop import topic_of
@@ -27,6 +28,11 @@ class IngestFailed(RuntimeError):
         self.failures = dict(failures)
 
 
+def change_stream(spark: SparkSession, feed: Feed, registry: Registry, table: str, topic: str) -> DataFrame:
+    """A topic's good messages as a stream of change events, for jobs that follow the topic rather than bronze."""
+    return to_bronze(decode_messages(feed.stream(spark, [topic]), registry.subject(value_subject(topic))), table)
+
+
 def start_ingest(
     lake: Lake,
     feed: Feed,
@@ -112,7 +118,7 @@ def replay_quarantine(lake: Lake, registry: Registry, table: str, topic: str | N
     if recovered:
         events = to_bronze(decoded, table)
         if bronze.exists():
-            present = lookup_small(bronze.read().select(*POSITION), events.select(*POSITION), POSITION, "semi")
+            present = SmallSide.measure(events.select(*reversed(POSITION))).pick(bronze.read().select(*POSITION))
             events = events.join(present, list(POSITION), "anti").select(events.columns)
         bronze.append(events)
         quarantine.replace(to_quarantine(decoded))

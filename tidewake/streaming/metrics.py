@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewake.functions.amounts import total
-from tidewake.functions.events import Keys, key_list, op_counts
+from tidewake.functions.columns import Keys, key_list, named
+from tidewake.functions.events import op_counts
 from tidewake.functions.instants import from_epoch_ms
 from tidewake.operators.sessions import merge_spans, to_spans
 from tidewake.operators.state import keyed, with_after_image
-from tidewake.operators.tables import Tables, named, stack, union_all
+from tidewake.operators.tables import Tables, stack, union_all
 from tidewake.sources.committed import CommittedFolder
 from tidewake.sources.merged import GroupTable, StateTable
 from tidewake.streaming.batches import Batch, Interval, for_each_batch
@@ -66,7 +67,7 @@ class EditSessions:
         counts = {"event_count": F.count("*"), "deletes": F.count_if(F.col("op") == "d")}
         spans = to_spans(batch.rows, self.keys, "event_ts_ms", self.gap, counts)
         if self.table.exists():
-            spans = spans.unionByName(self.table.read(of=batch.rows.select(self.keys).distinct()))
+            spans = spans.unionByName(self.table.read(self.table.keys_of(batch.rows)))
         self.table.replace_groups(merge_spans(spans, self.keys, self.gap), progress=batch.progress)
         self.table.compact_if_due()
 
@@ -93,20 +94,22 @@ class LiveTotals:
         return self.totals.read()
 
     def _apply(self, batch: Batch) -> None:
-        # The totals go first, since they need the state as it was before the batch.
+        if not batch.is_in(self.state.folder):
+            self.state.merge(batch.rows, batch.progress)
         if not batch.is_in(self.totals):
-            sums = union_all(self._terms(batch.rows)).groupBy(self.group_by)
+            sums = union_all(self._terms()).groupBy(self.group_by)
             totals = sums.agg(F.sum("live_rows").alias("live_rows"), total("amount").alias("amount"))
             self.totals.replace(totals.where("live_rows > 0"), batch.progress)
-        if not batch.is_in(self.state.folder):
-            self.state.merge(batch.rows, batch.progress)
+        # Only now: until the totals are committed, a retry has to find the batch as the state's last commit.
         self.state.compact_if_due()
 
-    def _terms(self, events: DataFrame) -> list[DataFrame]:
-        incoming = self.state.reduce(events)
-        if not self.state.exists():
+    def _terms(self) -> list[DataFrame]:
+        """The totals so far, and what the state's last commit takes from them and adds to them."""
+        before = self.state.folder.head().number - 1
+        incoming = self.state.folder.read(after=before)
+        if not before:
             return [self._contributions(incoming, 1)]
-        old = self.state.last_of(self.state.versions(incoming))
+        old = self.state.last_of(self.state.versions(self.state.keys_of(incoming), through=before))
         new = self.state.last_of(union_all([old, incoming]))
         return [self.totals.read(), self._contributions(old, -1), self._contributions(new, 1)]
 

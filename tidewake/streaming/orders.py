@@ -1,5 +1,6 @@
 """The order stream joined to customers and to payments."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,32 +9,36 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewake.functions.events import POSITION
 from tidewake.functions.instants import duration_ms
-from tidewake.operators.joins import lookup, lookup_small
+from tidewake.operators.joins import lookup
+from tidewake.operators.narrowing import prefilter
 from tidewake.operators.state import inserts_with_commit_time, with_after_image
 from tidewake.operators.tables import union_all
 from tidewake.sources.committed import CommittedFolder
 from tidewake.sources.merged import GroupTable
 from tidewake.streaming.batches import Batch, Interval, for_each_batch
 
+_ADDRESS = ("customer_name", "city", "state", "country")
 _PAYMENT = ("payment_id", "payment_amount", "paid_ms")
 
 
 def start_enriching_orders(
-    events: DataFrame, customers: DataFrame, target: CommittedFolder, checkpoint: str, interval: Interval = None
+    events: DataFrame,
+    read_customers: Callable[[], DataFrame],
+    target: CommittedFolder,
+    checkpoint: str,
+    interval: Interval = None,
 ) -> StreamingQuery:
     """Start appending every order image to ``target`` with its customer's name and address.
 
-    ``customers`` is read for each batch, so it should be a stored table.
+    The customers are read anew for each batch, so the stream outlives a refresh of their table.
     """
-    details = customers.select(
-        "customer_id", F.lit(True).alias("customer_found"), "customer_name", "city", "state", "country"
-    )
 
     def enrich(batch: Batch) -> None:
-        if not batch.is_in(target):
-            # Narrowing the customers to those of the batch keeps the whole table out of the shuffle.
-            buyers = lookup_small(details, batch.rows.select("customer_id").distinct(), "customer_id", "semi")
-            target.append(lookup(batch.rows, buyers, "customer_id").fillna({"customer_found": False}), batch.progress)
+        if batch.is_in(target):
+            return
+        customers = read_customers().selectExpr("customer_id", "true AS customer_found", *_ADDRESS)
+        buyers = prefilter(customers, batch.rows, "customer_id")
+        target.append(lookup(batch.rows, buyers, "customer_id").fillna({"customer_found": False}), batch.progress)
 
     images = with_after_image(events).select(*POSITION, "op", "event_ts_ms", "after.*")
     return for_each_batch(images, enrich, checkpoint, interval)
@@ -66,7 +71,7 @@ class PaymentMatches:
             return
         if not batch.is_in(self.inserts):
             self.inserts.append(batch.rows.distinct(), batch.progress)
-        known = lookup_small(self.inserts.read(), batch.rows.select("order_id").distinct(), "order_id", "semi")
+        known = self.table.keys_of(batch.rows).pick(self.inserts.read()) if self.table.exists() else self.inserts.read()
         placements = known.select("order_id", "placed_ms").dropna().distinct()
         payments = known.select("order_id", *_PAYMENT).dropna(subset="paid_ms").distinct()
         self.table.replace_groups(match_payments(placements, payments, self.patience), progress=batch.progress)
