@@ -82,7 +82,6 @@ def test_upkeep(data, lake, tmp_path):
     assert run("compact", "items", "--lake", lake, "--keep-from", "2024-08-01", "--output", tmp_path / "a")["events"]
     assert run("erase", "customers", "--lake", lake, "--output", tmp_path / "b")
     assert run("validate", "--lake", lake, "--output", tmp_path / "c")["items"].keys() == {"valid", "quarantine"}
-    assert run("unused", lake / "bronze" / "items") == {"folders": []}
 
 
 def test_a_lake_that_has_caught_up_is_not_lagging(data, lake):
@@ -90,13 +89,18 @@ def test_a_lake_that_has_caught_up_is_not_lagging(data, lake):
     assert not [alert for alert in alerts if alert.endswith("lagging")]
 
 
-def test_catching_up_twice_changes_nothing(lake):
-    assert [run("catch-up", "--lake", lake)["changed"] for _ in range(2)] == [True, False]
+@pytest.mark.parametrize("seed", [[], ["--seed"]])
+def test_any_table_can_be_upserted_from_its_topic(spark, awkward, lake, topics, seed, tmp_path):
+    places = ["--lake", tmp_path, "--bronze-root", lake / "bronze", "--output", tmp_path / "result"]
+    run("upsert", "payments", *places, *topics, *seed)
+    expected = f"FROM {sql.live('payments')}".replace("bronze_", "decoded_")
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), awkward.duck, expected)
+    assert run("unused", tmp_path / "streams" / "upsert-payments" / "state") == {"folders": []}
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_every_stream_follows_the_topics(spark, lake, topics, name, tmp_path):
-    run("stream", name, "--lake", lake, *topics, "--output", tmp_path / "result")
+def test_every_stream_follows_bronze(spark, lake, name, tmp_path):
+    run("stream", name, "--lake", lake, "--output", tmp_path / "result")
     assert has_rows(spark.read.parquet(str(tmp_path / "result")))
 
 

@@ -1,18 +1,21 @@
 """Topics to bronze, through restarts, crashes, bad messages and schema changes."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tests.support.compare import assert_rows
 from tests.support.events import event, frame, message, registry, reply_for
-from tests.support.faults import crash_before_commit, parquet_files
+from tests.support.faults import Crash, parquet_files
 from tidewake.operators.tables import no_rows
+from tidewake.sources.bronze import Bronze
 from tidewake.sources.feeds import MESSAGE_SCHEMA, FileFeed, KafkaFeed, from_kafka_columns
 from tidewake.sources.lake import Lake
-from tidewake.streaming.ingest import IngestFailed, ingest_tables, ingested_positions, replay_quarantine, start_ingest
+from tidewake.streaming.ingest import IngestFailed, ingest_tables, replay_quarantine, start_ingest
 
 
 @pytest.fixture
@@ -39,36 +42,55 @@ def cut_off(sent: dict) -> dict:
 
 
 def stored_orders(lake: Lake) -> list[int]:
-    return sorted(row.order_id for row in lake.read_bronze("orders").select("after.order_id").collect())
+    return sorted(row.order_id for row in lake.bronze("orders").read().select("after.order_id").collect())
+
+
+def forget(records: Path) -> None:
+    """Empty one of Spark's logs, as if the process had died before writing to it."""
+    for record in records.iterdir():
+        record.unlink()
+
+
+def test_any_spark_job_can_read_bronze(spark, lake, feed):
+    send(spark, feed, order(1), cut_off(order(2)))
+    start_ingest(lake, feed, registry(), "orders").awaitTermination()
+    stored = spark.read.parquet(f"{lake.root}/bronze/orders").select("verdict", "after.order_id", "rejected.reason")
+    assert_rows(stored, [("valid", 1, None), ("quarantine", None, "bad_body")])
+
+
+def test_a_new_checkpoint_is_refused_on_bronze_that_has_batches(spark, lake, feed, tmp_path):
+    send(spark, feed, order(1))
+    start_ingest(lake, feed, registry(), "orders").awaitTermination()
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        start_ingest(Lake(spark, str(tmp_path / "other"), bronze_root=lake.path("bronze")), feed, registry(), "orders")
 
 
 def test_a_restart_appends_only_what_is_new(spark, lake, feed):
     send(spark, feed, order(1), {**order(9), "value": None})
     start_ingest(lake, feed, registry(), "orders").awaitTermination()
-    committed, last = parquet_files(lake.root), order(2)
-    send(spark, feed, last)
+    committed = parquet_files(lake.root)
+    send(spark, feed, order(2))
     for _ in range(2):
         start_ingest(lake, feed, registry(), "orders").awaitTermination()
     assert stored_orders(lake) == [1, 2]
     assert committed.items() <= parquet_files(lake.root).items()
-    assert ingested_positions(lake, "orders") == {0: (last["kafka_offset"], 2)}
 
 
 def test_a_batch_that_crashed_is_unseen_and_then_stored_once(spark, lake, feed):
     send(spark, feed, order(1), damaged := cut_off(order(2)))
-    with crash_before_commit(lake.bronze("orders")):
-        start_ingest(lake, feed, registry(), "orders").awaitTermination()
-    assert not lake.has_bronze("orders")
+    start_ingest(lake, feed, registry(), "orders").awaitTermination()
+    forget(Path(lake.bronze("orders").path, "_spark_metadata"))
+    forget(Path(lake.checkpoint("ingest", "orders"), "commits"))
+    assert parquet_files(lake.root) and stored_orders(lake) == []
     start_ingest(lake, feed, registry(), "orders").awaitTermination()
     assert stored_orders(lake) == [1]
-    assert_rows(lake.quarantine("orders").read().select("value", "reason"), [(damaged["value"], "bad_body")])
+    assert_rows(lake.bronze("orders").quarantined().select("value", "reason"), [(damaged["value"], "bad_body")])
 
 
 def test_a_batch_that_was_stored_but_not_checkpointed_is_not_stored_again(spark, lake, feed):
     send(spark, feed, order(1))
     start_ingest(lake, feed, registry(), "orders").awaitTermination()
-    for record in Path(lake.checkpoint("ingest", "orders"), "commits").iterdir():
-        record.unlink()
+    forget(Path(lake.checkpoint("ingest", "orders"), "commits"))
     start_ingest(lake, feed, registry(), "orders").awaitTermination()
     assert stored_orders(lake) == [1]
 
@@ -77,7 +99,7 @@ def test_strict_mode_stops_at_a_bad_message_and_says_where(spark, lake, feed):
     send(spark, feed, order(1), damaged := cut_off(order(2)))
     with pytest.raises(StreamingQueryException, match=f"bad_body in .*orders.* offset {damaged['kafka_offset']}"):
         start_ingest(lake, feed, registry(), "orders", strict=True).awaitTermination()
-    assert not lake.has_bronze("orders")
+    assert stored_orders(lake) == []
 
 
 def test_a_failed_stream_is_reported_and_leaves_the_others_intact(spark, lake, feed):
@@ -89,13 +111,28 @@ def test_a_failed_stream_is_reported_and_leaves_the_others_intact(spark, lake, f
 
 
 def test_messages_of_a_new_version_are_held_and_replayed_once_despite_a_crash(spark, lake, feed):
-    send(spark, feed, order(1), order(2, version=2, note="ring twice"), cut_off(order(3)))
+    newer = [order(2, version=2, note="ring twice"), order(4, version=2, note="")]
+    send(spark, feed, order(1), *newer, cut_off(order(3)))
     start_ingest(lake, feed, registry([reply_for("orders")]), "orders").awaitTermination()
-    with crash_before_commit(lake.quarantine("orders")):
+    bronze, append = lake.bronze("orders"), Bronze.append
+
+    def append_one_row_only(self: Bronze, events: DataFrame) -> int:
+        append(self, events.where("after.order_id = 4"))
+        raise Crash
+
+    with patch.object(Bronze, "append", append_one_row_only), pytest.raises(Crash):
         replay_quarantine(lake, registry(), "orders")
     assert [replay_quarantine(lake, registry(), "orders") for _ in range(2)] == [1, 0]
-    assert_rows(lake.read_bronze("orders").select("after.order_id", "after.note"), [(1, None), (2, "ring twice")])
-    assert_rows(lake.quarantine("orders").read().select("reason"), [("bad_body",)])
+    assert_rows(bronze.read().select("after.order_id", "after.note"), [(1, None), (2, "ring twice"), (4, "")])
+    assert_rows(bronze.quarantined().select("reason"), [("bad_body",)])
+
+
+def test_a_restart_under_a_new_schema_adds_its_fields_to_the_whole_history(spark, lake, feed):
+    send(spark, feed, order(1))
+    start_ingest(lake, feed, registry([reply_for("orders")]), "orders").awaitTermination()
+    send(spark, feed, order(2, version=2, note="ring twice"))
+    start_ingest(lake, feed, registry(), "orders").awaitTermination()
+    assert_rows(lake.bronze("orders").read().select("after.order_id", "after.note"), [(1, None), (2, "ring twice")])
 
 
 def test_a_running_stream_picks_up_new_messages(spark, lake, feed):

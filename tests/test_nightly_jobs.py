@@ -12,13 +12,14 @@ from tests.support.compare import assert_matches_sql, assert_rows, assert_same,
 from tests.support.events import at, event, log
 from tests.support.faults import Crash, crash_before_commit, parquet_files
 from tidewake.jobs.gold import LoadResult, load_gold, upsert_gold
-from tidewake.jobs.silver import refresh_silver, write_snapshot
+from tidewake.jobs.silver import refresh_silver
 from tidewake.operators.state import silver_rows
 from tidewake.plans.warehouse import WAREHOUSE_UPSERT_SQL
 from tidewake.session import side_by_side
 from tidewake.shop import TABLES
 from tidewake.sources.committed import CommittedFolder
 from tidewake.sources.dataset import Dataset
+from tidewake.sources.files import write_parquet
 from tidewake.sources.jdbc import Database
 from tidewake.sources.lake import Lake
 from tidewake.sources.warehouse import DatabaseWarehouse, FolderWarehouse, Warehouse
@@ -44,7 +45,8 @@ def store_silver(lake: Lake, order_times: dict[int, int]) -> None:
     }
 
     def store(table: str) -> None:
-        write_snapshot(silver_rows(log(lake.spark, table, *events.get(table, []))).coalesce(1), lake.silver_path(table))
+        rows = silver_rows(log(lake.spark, table, *events.get(table, [])))
+        write_parquet(rows.coalesce(1), lake.silver_path(table), "overwrite")
 
     side_by_side(lake.spark, store, TABLES)
 
@@ -71,11 +73,27 @@ def test_unusable_tables_are_skipped_and_keep_their_silver(spark, lake):
     assert_rows(spark.read.parquet(f"{lake.root}/silver/orders_current").select("order_id", "event_ts_ms"), [(2, 2)])
 
 
+def test_a_table_whose_archive_is_gone_is_not_rebuilt_from_the_rest(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path), {"orders": str(tmp_path / "gone")})
+    lake.bronze("orders").append(log(spark, "orders", event("c", (1,), ms=1)))
+    assert [result.reason for result in refresh_silver(lake, {"orders": "order_id"})] == ["missing"]
+
+
+def test_bronze_from_another_writer_needs_neither_verdicts_nor_offsets(spark, lake):
+    events = log(spark, "orders", event("c", (1, 10), ms=1), event("u", (1, 11), ms=2))
+    events.drop("kafka_partition", "kafka_offset").write.parquet(lake.bronze("orders").path)
+    lake.bronze("orders").append(log(spark, "orders", event("c", (2, 20), ms=1)))
+    refresh_silver(lake, {"orders": "order_id"})
+    assert_rows(lake.read_silver(["orders"])["orders"].select("order_id", "customer_id"), [(1, 11), (2, 20)])
+
+
 def test_unreadable_bronze_is_an_error_and_silver_survives_it(spark, lake):
     store_silver(lake, {1: 10})
     for order_id in range(2):
         lake.bronze("orders").append(log(spark, "orders", event("c", (order_id,), ms=1)).coalesce(1))
-    max(parquet_files(lake.bronze("orders").path)).write_text("damaged on purpose")
+    # Only the first column is damaged, so that nothing fails before the job that replaces silver.
+    with max(parquet_files(lake.bronze("orders").added_path)).open("r+b") as file:
+        file.write(b"damaged on purpose")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         refresh_silver(lake, {"orders": "order_id"})
     assert_rows(lake.read_silver(["orders"])["orders"].select("order_id", "event_ts_ms"), [(1, 10)])

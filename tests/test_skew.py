@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.support.compare import assert_rows, assert_same
 from tests.support.faults import largest_task_share
 from tidewake.operators import narrowing
-from tidewake.operators.joins import Children, join_children, lookup
+from tidewake.operators.joins import Children, find_hot_keys, join_children, lookup
 from tidewake.operators.narrowing import SmallSide, prefilter
 from tidewake.operators.ordered import (
     following,
@@ -59,6 +59,19 @@ def test_children_that_multiply_are_spread_and_childless_parents_appear_once(spa
     assert largest_task_share(joined) < BALANCED
 
 
+def test_children_without_a_parent_do_not_hide_a_hot_one(spark):
+    parents = spark.range(300).toDF("key")
+    first = spark.range(1000).selectExpr("if(id < 100, NULL, if(id < 400, 1, id % 280)) AS key", "id AS a")
+    second = spark.range(400).selectExpr("if(id < 300, id, NULL) AS key", "id AS b")
+    assert largest_task_share(join_children(parents, "key", [Children(first, "inner"), Children(second)])) < BALANCED
+
+
+def test_a_key_with_many_rows_is_hot_even_beside_one_that_multiplies_to_far_more(spark):
+    first = spark.range(3000).selectExpr("if(id < 1000, 1, if(id < 1200, 2, id)) AS key")
+    second = spark.range(1000).selectExpr("if(id < 200, 2, id) AS key")
+    assert {key.key_hash for key in find_hot_keys([first, second], "key")} == {1, 2}
+
+
 def test_a_hot_parent_with_fewer_children_than_salts_gets_no_childless_rows(spark):
     parents, children = spark.range(2).toDF("key"), [spark.range(4).selectExpr("1L AS key", f"id {c}") for c in "ab"]
     assert join_children(parents, "key", [Children(rows) for rows in children]).count() == 4 * 4 + 1

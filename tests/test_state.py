@@ -14,10 +14,10 @@ from tidewake.functions.events import LOG_ORDER, event_field
 from tidewake.functions.instants import utc
 from tidewake.jobs.retention import PERSONAL_FIELDS, compact_bronze, compact_log, erase_deleted
 from tidewake.operators.allocation import item_facts
-from tidewake.operators.capture import capture_changes, repair_events
+from tidewake.operators.capture import capture_changes, repair_events, snapshot_as_changes
 from tidewake.operators.star import Silver
-from tidewake.operators.state import concatenate_logs, current_state
-from tidewake.operators.tables import from_records
+from tidewake.operators.state import current_state
+from tidewake.operators.tables import from_records, union_all
 from tidewake.shop import ROW_SCHEMAS
 from tidewake.sources.dataset import Dataset
 
@@ -84,7 +84,7 @@ def test_repairs_make_up_for_lost_events_and_leave_later_changes_alone(spark):
         event("u", (4, 41), ms=200),
     )
     dump = from_records(spark, [(*row, at(100)) for row in {1: 10, 2: 21, 4: 40, 5: 50}.items()], DUMP_SCHEMA)
-    repaired = concatenate_logs([events, repair_events(events, dump, "order_id", "orders")])
+    repaired = union_all([events, repair_events(events, dump, "order_id", "orders")])
     assert owners(repaired, deletes="apply") == {1: 10, 2: 21, 4: 41, 5: 50}
     assert repair_events(repaired, dump, "order_id", "orders").isEmpty()
 
@@ -98,6 +98,12 @@ def test_compaction_keeps_the_state_and_a_second_one_changes_nothing(spark, awkw
     assert_same(compact_log(compacted, "order_id", cut), compacted)
 
 
+def test_compaction_tells_apart_events_that_have_no_position(spark):
+    dump = from_records(spark, [(order_id, 0, at(100)) for order_id in range(3)], DUMP_SCHEMA)
+    events = union_all([log(spark, "orders", event("c", (9, 90), ms=1)), snapshot_as_changes(dump, "orders")])
+    assert_same(compact_log(union_all([events, events]), "order_id", at(50)), events)
+
+
 def test_erasure_keeps_the_schema_and_a_second_one_changes_nothing(spark, tmp_path):
     # The names are made up.
     events = log(

@@ -10,8 +10,9 @@ from tests.support.compare import assert_rows, assert_same
 from tests.support.events import event, log
 from tests.support.faults import crash_before_commit, parquet_files
 from tidewake.operators.tables import from_records
-from tidewake.sources.committed import CommittedFolder, MissingTable
+from tidewake.sources.committed import CommittedFolder
 from tidewake.sources.csv import export_csv
+from tidewake.sources.files import MissingTable, read_parquet, write_parquet
 from tidewake.sources.merged import GroupTable, StateTable
 from tidewake.sources.monthly import MonthlyTable
 
@@ -78,14 +79,10 @@ def test_nested_fields_may_come_and_go(spark, path):
     assert_rows(folder.read().select("image.*"), [(1, "x", None), (2, None, True)])
 
 
-@pytest.mark.parametrize("partition_by", [[], ["half"]])
-def test_plain_files_are_part_of_the_table_until_it_is_replaced(spark, path, partition_by):
-    spark.range(2).selectExpr("id", "int(id) AS half").write.partitionBy(partition_by).parquet(path)
-    folder = CommittedFolder(spark, path)
-    folder.append(spark.range(2, 3))
-    assert ids(CommittedFolder(spark, path).read()) == [0, 1, 2]
-    folder.replace(spark.range(9, 10))
-    assert ids(folder.read()) == [9]
+def test_an_append_does_not_commit_what_a_killed_one_left_behind(spark, path):
+    spark.range(5, 6).write.parquet(f"{path}/_temporary/0/task_202401010000000000000000000_0000_m_000000")
+    assert write_parquet(spark.range(2), path, "append") == 2
+    assert ids(read_parquet(spark, path)) == [0, 1]
 
 
 @pytest.mark.parametrize("max_appends", [1, 200])

@@ -145,6 +145,11 @@ def test_silver_upsert_resumes_and_a_late_event_does_not_revive_an_order(spark,
 
 def test_catching_up_rebuilds_only_the_affected_orders(spark, path):
     lake, job = Lake(spark, f"{path}/lake"), LiveGold(spark, f"{path}/gold", stamp_any_change=True)
+
+    def catch_up() -> int:
+        start_live_gold(lake.stream_logs(), job, f"{path}/checkpoint").awaitTermination()
+        return job.table.folder.head().number
+
     # The names are made up.
     first = {
         "customers": [event("c", (n, "Ana"), ms=1) for n in range(10)],
@@ -152,10 +157,12 @@ def test_catching_up_rebuilds_only_the_affected_orders(spark, path):
         "items": [event("c", (f"i{n}", n), ms=1) for n in range(10)],
     }
     side_by_side(spark, lambda table: lake.bronze(table).append(log(spark, table, *first.get(table, []))), TABLES)
-    assert job.catch_up(lake)
-    lake.bronze("items").append(log(spark, "items", event("u", ("i0", 1), ms=2)))
+    assert catch_up() == 1
+    moved = message("items", event("u", ("i0", 1), ms=2), version=2, gift=True)
+    frame(spark, [moved, {**moved, "kafka_offset": -1, "value": b""}], MESSAGE_SCHEMA).write.parquet(f"{path}/feed")
+    start_ingest(lake, FileFeed(f"{path}/feed"), registry(), "items").awaitTermination()
     lake.bronze("customers").append(log(spark, "customers", event("u", (2, "Bo"), ms=3)))
-    assert [job.catch_up(lake), job.catch_up(lake)] == [True, False]
+    assert [catch_up(), catch_up()] == [2, 2]
 
     assert {row.order_id for row in job.table.folder.read(after=1).collect()} == {0, 1, 2}
     rows = job.read().where("order_id < 4").select("order_id", "item_id", "customer_name", F.unix_millis("updated_at"))
@@ -211,3 +218,5 @@ def test_alerts_are_raised_once_and_resolved(spark, path):
     assert watch(item(250), {**order(250), "value": None}, item(350)) == ["items lagging"]
     assert [(row.table_name, row.alert) for row in heard] == [("items", "lagging"), ("items", "stalled")]
     assert_rows(monitor.read().select("alert", "duration_ms"), [("stalled", 250), ("lagging", 350)])
+    start_ingest(lake, feed, registry(), "items").awaitTermination()
+    assert watch(order(350)) == []

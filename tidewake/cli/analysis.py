@@ -66,7 +66,7 @@ def report(run: Run) -> dict:
 def history(run: Run) -> dict:
     """Compute what one table's log knows beyond its current state."""
     table = run.args.table
-    return run.deliver(HISTORIES[run.args.name](run.lake.read_bronze(table), run.keys[table]))
+    return run.deliver(HISTORIES[run.args.name](run.lake.bronze(table).read(), run.keys[table]))
 
 
 def predict(run: Run) -> dict:

@@ -6,8 +6,8 @@ from tidewake.cli.options import FEED, KEY_MAP, LAKE, OUTPUT, REGISTRY, WAREHOUS
 from tidewake.functions.instants import utc
 from tidewake.jobs.gold import load_gold, nightly_refresh
 from tidewake.jobs.silver import TableResult, refresh_silver
-from tidewake.sources.committed import MissingTable
 from tidewake.sources.csv import export_csv
+from tidewake.sources.files import MissingTable
 from tidewake.streaming.ingest import ingest_tables
 
 _STATE = {
@@ -31,7 +31,7 @@ def ingest(run: Run) -> dict:
     """Append the topics of some tables to bronze, each with its own stream and checkpoint."""
     args, topics = run.args, {table: run.topic(table) for table in run.args.tables}
     ingest_tables(run.lake, run.feed, run.registry, topics, topics=topics, strict=args.strict, interval=args.every)
-    return {"bronze_rows": {table: run.lake.bronze(table).head().table_rows for table in topics}}
+    return {table: run.lake.bronze(table).path for table in topics}
 
 
 def silver(run: Run) -> dict:

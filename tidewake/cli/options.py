@@ -50,10 +50,12 @@ LAKE = {
 
 KEY_MAP = {"--key": pairs("TABLE=COLUMN[,COLUMN]", "a table and its key; default: the five tables of the shop")}
 
+EVERY = {"--every": {"help": "keep running with a batch this often, such as '30 seconds'; default: catch up and stop"}}
+
 FEED = {
     "--feed": {"required": True, "help": "kafka://host:port[,host:port], or a folder of Parquet files of messages"},
     "--feed-option": pairs("NAME=VALUE", "an option of Spark's source, such as maxOffsetsPerTrigger"),
-    "--every": {"help": "keep running with a batch this often, such as '30 seconds'; default: catch up and stop"},
+    **EVERY,
 }
 
 REGISTRY = {

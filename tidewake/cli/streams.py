@@ -6,16 +6,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewake.cli.options import FEED, LAKE, REGISTRY, RESULT, Command, Run, command_name, menu
+from tidewake.cli.options import EVERY, FEED, KEY_MAP, LAKE, REGISTRY, RESULT, TABLE, Command, Run, command_name, menu
 from tidewake.jobs.live_gold import LiveGold
-from tidewake.operators.tables import Tables
 from tidewake.shop import TABLES
 from tidewake.sources.committed import CommittedFolder
 from tidewake.sources.merged import StateTable
 from tidewake.sources.registry import value_subject
 from tidewake.streaming.alerts import FeedMonitor
 from tidewake.streaming.delivery import TransactionGate, start_dropping_redeliveries
-from tidewake.streaming.ingest import change_stream
 from tidewake.streaming.metrics import EditSessions, HourlyChanges, LiveTotals
 from tidewake.streaming.orders import PaymentMatches, start_enriching_orders
 from tidewake.streaming.upsert import start_live_gold, start_silver_upsert
@@ -24,29 +22,16 @@ from tidewake.streaming.upsert import start_live_gold, start_silver_upsert
 Started = tuple[StreamingQuery, Callable[[], DataFrame]]
 
 
-def live_orders(run: Run, path: str) -> Started:
-    """The current orders, with deletes applied."""
-    state, quarantine = StateTable(run.spark, f"{path}/state", "order_id"), CommittedFolder(run.spark, f"{path}/bad")
-    if not state.exists() and run.lake.has_bronze("orders"):
-        state.merge(run.lake.read_bronze("orders"))
-    topic = run.topic("orders")
-    messages, subject = run.feed.stream(run.spark, [topic]), run.registry.subject(value_subject(topic))
-    query = start_silver_upsert(messages, subject, "orders", state, quarantine, f"{path}/checkpoint", run.args.every)
-    return query, state.read
-
-
 def live_gold(run: Run, path: str) -> Started:
-    """The order table, with deletes applied and all ids."""
-    gold = LiveGold(run.spark, path)
-    if not gold.table.exists() and all(map(run.lake.has_bronze, TABLES)):
-        gold.apply(run.lake.read_logs())
-    return start_live_gold(_all_changes(run), gold, f"{path}/checkpoint", run.args.every), gold.read
+    """The order table, with deletes applied and all ids, updated for every change to any of the five tables."""
+    gold = LiveGold(run.spark, path, run.args.stamp_any_change)
+    return start_live_gold(run.lake.stream_logs(), gold, f"{path}/checkpoint", run.args.every), gold.read
 
 
 def hourly_changes(run: Run, path: str) -> Started:
     """Event counts and delays per table and hour."""
     hours = HourlyChanges(run.spark, path)
-    return hours.start(_all_changes(run), run.args.every), hours.read
+    return hours.start(run.lake.stream_logs(), run.args.every), hours.read
 
 
 def edit_sessions(run: Run, path: str) -> Started:
@@ -86,13 +71,12 @@ def distinct_order_changes(run: Run, path: str) -> Started:
 def whole_transactions(run: Run, path: str) -> Started:
     """The changes of all tables, published in whole source transactions."""
     gate = TransactionGate(run.spark, path, timedelta(minutes=run.args.max_delay))
-    return gate.start(_all_changes(run), run.args.every), gate.published.read
+    return gate.start(run.lake.stream_logs(), run.args.every), gate.published.read
 
 
 STREAMS = {
     command_name(start): start
     for start in (
-        live_orders,
         live_gold,
         hourly_changes,
         edit_sessions,
@@ -106,19 +90,22 @@ STREAMS = {
 
 
 def stream(run: Run) -> dict:
-    """Follow the topics and keep a result current."""
+    """Follow bronze and keep a result current."""
     path = run.lake.path("streams", run.args.name)
-    query, read = STREAMS[run.args.name](run, path)
-    query.awaitTermination()
-    return run.deliver(read()) if run.args.output else {"state": path}
+    return _await(run, path, *STREAMS[run.args.name](run, path))
 
 
-def catch_up(run: Run) -> dict:
-    """Update a gold table for every order that new bronze events of any table affect."""
-    path = run.lake.path("streams", "catch-up")
-    gold = LiveGold(run.spark, path, stamp_any_change=True)
-    changed = gold.catch_up(run.lake)
-    return {"changed": changed, **(run.deliver(gold.read()) if run.args.output else {"state": path})}
+def upsert(run: Run) -> dict:
+    """Keep a table's live rows current straight from its topic."""
+    table, topic = run.args.table, run.topic(run.args.table)
+    path = run.lake.path("streams", f"upsert-{table}")
+    state = StateTable(run.spark, f"{path}/state", run.keys[table])
+    if run.args.seed and not state.exists():
+        state.merge(run.lake.bronze(table).read())
+    messages, subject = run.feed.stream(run.spark, [topic]), run.registry.subject(value_subject(topic))
+    quarantine = CommittedFolder(run.spark, f"{path}/quarantine")
+    query = start_silver_upsert(messages, subject, table, state, quarantine, f"{path}/checkpoint", run.args.every)
+    return _await(run, path, query, state.read)
 
 
 def monitor(run: Run) -> dict:
@@ -129,12 +116,13 @@ def monitor(run: Run) -> dict:
     return {"open_alerts": watcher.open_alerts()}
 
 
-def _changes(run: Run, table: str) -> DataFrame:
-    return change_stream(run.spark, run.feed, run.registry, table, run.topic(table))
+def _await(run: Run, path: str, query: StreamingQuery, read: Callable[[], DataFrame]) -> dict:
+    query.awaitTermination()
+    return run.deliver(read()) if run.args.output else {"state": path}
 
 
-def _all_changes(run: Run) -> Tables:
-    return {table: _changes(run, table) for table in TABLES}
+def _changes(run: Run, table: str) -> DataFrame:
+    return run.lake.bronze(table).stream()
 
 
 def _minutes(default: int, purpose: str) -> dict:
@@ -146,15 +134,21 @@ _SNAPSHOT = RESULT | {"--output": {"help": "a new folder for a copy of the resul
 _STREAM = {
     "name": {"choices": STREAMS, "metavar": "name", "help": "one of the streams below"},
     "--max-delay": _minutes(60, "how long whole-transactions waits for the rest of a transaction"),
+    "--stamp-any-change": {
+        "action": "store_true",
+        "help": "in live-gold, let updated_at follow the customer and the children as well as the order",
+    },
 }
 
+_SEED = {"--seed": {"action": "store_true", "help": "start from the table's bronze, for a topic that has been trimmed"}}
+
 _LIMITS = {
     "--max-silence": _minutes(240, "how long a topic may be without messages"),
     "--max-lag": _minutes(15, "how far an ingest may be behind"),
 }
 
 COMMANDS = [
-    Command(stream, _STREAM | LAKE | FEED | REGISTRY | _SNAPSHOT, menu(STREAMS)),
-    Command(catch_up, LAKE | _SNAPSHOT),
+    Command(stream, _STREAM | LAKE | EVERY | _SNAPSHOT, menu(STREAMS)),
+    Command(upsert, TABLE | LAKE | KEY_MAP | FEED | REGISTRY | _SEED | _SNAPSHOT),
     Command(monitor, LAKE | FEED | _LIMITS),
 ]

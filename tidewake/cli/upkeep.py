@@ -20,15 +20,15 @@ _PARTITIONS = {"--partitions": {"type": int, "default": 4, "help": "partitions o
 
 
 def replay(run: Run) -> dict:
-    """Move the quarantined messages that can be decoded by now to bronze. Stop the table's ingest first."""
+    """Move the quarantined messages that can be decoded by now to bronze."""
     return {"recovered": replay_quarantine(run.lake, run.registry, run.args.table, run.topic(run.args.table))}
 
 
 def repair(run: Run) -> dict:
-    """Append the events that bring a table's log in line with its newest dump. Stop the table's ingest first."""
+    """Append the events that bring a table's log in line with its newest dump."""
     table, dumps = run.args.table, run.spark.read.parquet(run.args.dumps)
-    repairs = repair_events(run.lake.read_bronze(table), dumps, run.keys[table], table)
-    return {"repairs": run.lake.bronze(table).append(repairs).rows}
+    repairs = repair_events(run.lake.bronze(table).read(), dumps, run.keys[table], table)
+    return {"repairs": run.lake.bronze(table).append(repairs)}
 
 
 def publish(run: Run) -> dict:
@@ -43,13 +43,13 @@ def publish(run: Run) -> dict:
 def compact(run: Run) -> dict:
     """Copy a table's log without the old events that its current state no longer needs."""
     table = run.args.table
-    kept = compact_bronze(run.lake.read_bronze(table), run.keys[table], run.args.keep_from, run.args.output)
+    kept = compact_bronze(run.lake.bronze(table).read(), run.keys[table], run.args.keep_from, run.args.output)
     return {"output": run.args.output, "events": kept.count()}
 
 
 def erase(run: Run) -> dict:
     """Copy a table's log without the personal data of the rows that were deleted."""
-    erase_deleted(run.lake.read_bronze(run.args.table), run.keys[run.args.table], run.args.fields, run.args.output)
+    erase_deleted(run.lake.bronze(run.args.table).read(), run.keys[run.args.table], run.args.fields, run.args.output)
     return {"output": run.args.output}
 
 
@@ -60,7 +60,7 @@ def validate(run: Run) -> dict:
 
 
 def unused(run: Run) -> dict:
-    """List the subfolders of a table that failed and superseded writes have left behind. Nothing is deleted."""
+    """List the subfolders that failed and superseded writes have left in a stream's table. Nothing is deleted."""
     return {"folders": CommittedFolder(run.spark, run.args.folder).unused_folders()}
 
 

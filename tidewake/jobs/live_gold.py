@@ -8,7 +8,6 @@ from tidewake.operators.tables import Tables, union_all
 from tidewake.session import materialize, side_by_side
 from tidewake.shop import KEYS, ORDER_CHILDREN, TABLES
 from tidewake.sources.committed import Progress
-from tidewake.sources.lake import Lake
 from tidewake.sources.merged import GroupTable, StateTable
 
 
@@ -45,22 +44,6 @@ class LiveGold:
         for table in (self.table, *self.states.values()):
             table.compact_if_due()
 
-    def catch_up(self, lake: Lake) -> bool:
-        """Apply what was committed to a lake's bronze since the last call, and say whether there was anything.
-
-        Progress counts bronze commits rather than times, so an event can't be missed for arriving late.
-        """
-        seen = self.table.folder.head().progress.get("bronze_commits")
-        heads = {table: lake.bronze(table).head().number for table in TABLES}
-        if seen is None:
-            changes = lake.read_logs()
-        else:
-            moved_on = [table for table in TABLES if heads[table] > seen[table]]
-            changes = {table: lake.read_bronze_since(table, seen[table]) for table in moved_on}
-        if changes:
-            self.apply(changes, {"bronze_commits": heads})
-        return bool(changes)
-
     def _affected_orders(self, merged: Tables) -> DataFrame:
         """Orders that changed, whose customer did, or that a changed child belongs or used to belong to."""
 

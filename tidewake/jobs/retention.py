@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewake.functions.columns import Keys, key_list
-from tidewake.functions.events import POSITION, arrived_before, event_order
+from tidewake.functions.events import arrived_before, event_order
 from tidewake.functions.instants import utc_month
 from tidewake.operators.joins import lookup
 from tidewake.operators.state import first_per_key, key_status, keyed, last_per_key
@@ -27,8 +27,10 @@ def compact_log(events: DataFrame, keys: Keys, keep_from: datetime) -> DataFrame
     last_of_each_kind = last_per_key(old, [*keys, "_is_image"], order)
     is_last = F.row_number().over(Window.partitionBy(*keys).orderBy(*map(F.desc, order))) == 1
     needed = last_of_each_kind.withColumn("_needed", F.col("_is_image") | is_last).where("_needed")
-    recent = first_per_key(events.where(~arrived_before(keep_from)), POSITION, ["kafka_ts"])
-    return needed.select(events.columns).unionByName(recent)
+    # Its position alone doesn't identify an event: snapshots and repairs have none, and an archive has its own.
+    identity = [*keys, *order, "kafka_ts", "op"]
+    recent = first_per_key(keyed(events.where(~arrived_before(keep_from)), keys), identity, ["kafka_ts"])
+    return needed.select(events.columns).unionByName(recent.select(events.columns))
 
 
 def compact_bronze(events: DataFrame, keys: Keys, keep_from: datetime, target: str) -> DataFrame:

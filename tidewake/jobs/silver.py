@@ -5,17 +5,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
-
 from tidewake.functions.columns import Keys, key_list
 from tidewake.functions.events import arrived_before
 from tidewake.operators.state import Deletes, current_state, silver_rows, with_after_image
 from tidewake.operators.tables import has_rows
 from tidewake.session import side_by_side
 from tidewake.shop import KEYS
-from tidewake.sources.committed import MissingTable
-from tidewake.sources.files import exists
+from tidewake.sources.files import MissingTable, exists, write_parquet
 from tidewake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -49,19 +45,11 @@ def refresh_silver(
     return list(results.values())
 
 
-def write_snapshot(rows: DataFrame, path: str) -> int:
-    """Write rows as the new content of a plain Parquet table and return their number."""
-    written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.mode("overwrite").parquet(path)
-    return written.get["rows"]
-
-
 def _refresh_table(lake: Lake, table: str, keys: Keys, deletes: Deletes, until: datetime | None) -> TableResult:
     try:
-        events = lake.read_bronze(table)
-    except MissingTable:
-        is_empty = exists(lake.spark, lake.bronze(table).path)
-        return TableResult(table, reason="no_after_images" if is_empty else "missing")
+        events = lake.bronze(table).read()
+    except MissingTable as missing:
+        return TableResult(table, reason="no_after_images" if exists(lake.spark, missing.path) else "missing")
     if until is not None:
         events = events.where(arrived_before(until))
 
@@ -69,8 +57,8 @@ def _refresh_table(lake: Lake, table: str, keys: Keys, deletes: Deletes, until:
     if not has_rows(with_after_image(events)):
         if not exists(lake.spark, path):
             # A table that has never had a row must not keep gold from being built.
-            write_snapshot(silver_rows(events), path)
+            write_parquet(silver_rows(events), path)
         return TableResult(table, reason="no_after_images")
     if not set(key_list(keys)) <= set(events.schema["after"].dataType.names):
         return TableResult(table, reason="missing_key")
-    return TableResult(table, write_snapshot(current_state(events, keys, deletes), path))
+    return TableResult(table, write_parquet(current_state(events, keys, deletes), path, "overwrite"))

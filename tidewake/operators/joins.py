@@ -60,9 +60,9 @@ def key_hash(typed_like: DataFrame, keys: Keys) -> str:
 
 
 def find_hot_keys(sides: Sequence[DataFrame], hashed: str) -> list[HotKey]:
-    """The keys whose rows, multiplied across ``sides``, fill at least half of an average task.
+    """The keys that fill half an average task or more, by their rows or by those multiplied across ``sides``.
 
-    There are at most twice as many as shuffle partitions, and they have at most eight pieces per partition.
+    There are at most four times as many as shuffle partitions, and they have at most sixteen pieces per partition.
     """
     if len(sides) == 1 and is_tiny(sides[0]):
         return []
@@ -74,26 +74,20 @@ def find_hot_keys(sides: Sequence[DataFrame], hashed: str) -> list[HotKey]:
     hits = [f"count_if(side = {number})" for number in range(len(sides))]
     # A single hit says nothing about a key's size: any row can be drawn.
     rows = " * ".join(f"greatest(({hit} - 1) / {SAMPLE_RATE}D, 1D)" for hit in hits)
-    heaviest = (
-        sample.rollup("key_hash")
-        .agg(*expressions(f"array({', '.join(hits)}) AS hits", f"{rows} AS rows"))
-        .where(f"rows >= {MIN_HOT_ROWS}")
-        .orderBy(F.isnotnull("key_hash"), F.desc("rows"))
-        .take(2 * tasks + 1)
-    )
-    if not heaviest:
+    sizes = expressions(f"array({', '.join(hits)}) AS hits", f"count(*) / {SAMPLE_RATE}D AS inputs", f"{rows} AS rows")
+    large = sample.rollup("key_hash").agg(*sizes).where(f"rows >= {MIN_HOT_ROWS}")
+    measures = ["rows"] if len(sides) == 1 else ["rows", "inputs"]
+    tops = [large.orderBy(F.isnotnull("key_hash"), F.desc(measure)).limit(2 * tasks + 1) for measure in measures]
+    candidates = {key.key_hash: key for key in union_all(tops).collect()}
+    if not candidates:
         return []
-    overall, *candidates = heaviest
-    task_rows = max(sum(overall.hits) / SAMPLE_RATE, sum(key.rows for key in candidates)) / tasks
+    all_inputs = candidates.pop(None).inputs
+    all_rows = max(all_inputs / len(sides), sum(key.rows for key in candidates.values()))
+    loads = [(key, tasks * max(key.inputs / all_inputs, key.rows / all_rows)) for key in candidates.values()]
     return [
-        HotKey(
-            key.key_hash,
-            key.rows,
-            side=key.hits.index(max(key.hits)),
-            pieces=2 ** math.ceil(math.log2(PIECES_PER_TASK * key.rows / task_rows)),
-        )
-        for key in candidates
-        if key.rows >= task_rows / 2
+        HotKey(key.key_hash, key.rows, key.hits.index(max(key.hits)), 2 ** math.ceil(math.log2(PIECES_PER_TASK * load)))
+        for key, load in loads
+        if load >= 0.5
     ]
 
 
@@ -137,7 +131,8 @@ def join_children(parents: DataFrame, keys: Keys, children: Sequence[Children])
     """
     keys, hashed = key_list(keys), key_hash(parents, keys)
     samples = [child.rows if child.sample_from is None else child.sample_from for child in children]
-    hot_keys = find_hot_keys(samples, hashed)
+    # Null keys match nothing, so however many there are, they neither multiply nor reach the shuffle.
+    hot_keys = find_hot_keys([sample.dropna(subset=keys) for sample in samples], hashed)
     if not hot_keys:
         return reduce(lambda joined, child: joined.join(child.rows, keys, child.how), children, parents)
 

@@ -11,7 +11,6 @@ from tidewake.functions.columns import Keys, key_list, quoted
 from tidewake.functions.events import GENERATION, LOG_ORDER, TIME_ORDER, event_field, event_order, last_where
 from tidewake.functions.instants import epoch_ms, from_epoch_ms
 from tidewake.operators.ordered import order_within, row_number
-from tidewake.operators.tables import union_all
 
 Deletes = Literal["ignore", "apply"]
 
@@ -37,14 +36,9 @@ def last_per_key(rows: DataFrame, keys: Keys, order: Sequence[str]) -> DataFrame
     return first_per_key(rows, keys, [F.desc(name) for name in order])
 
 
-def concatenate_logs(logs: Sequence[DataFrame]) -> DataFrame:
-    """Read successive logs of a table as one. Fields that a log lacks are null, and later logs win full ties."""
-    return union_all(as_later_log(log, number) if number else log for number, log in enumerate(logs))
-
-
-def as_later_log(events: DataFrame, generation: int = 1) -> DataFrame:
+def as_later_log(events: DataFrame) -> DataFrame:
     """Mark events to win a full tie against those of an earlier log, whose offsets may overlap with theirs."""
-    return events.withColumn(GENERATION, F.lit(generation))
+    return events.withColumn(GENERATION, F.lit(1))
 
 
 def with_after_image(events: DataFrame) -> DataFrame:

@@ -42,6 +42,13 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return null_row(spark, schema).where("false")
 
 
+def covering_schema(spark: SparkSession, schemas: Sequence[StructType]) -> StructType:
+    """The schema with the fields of all the given ones, nested fields included."""
+    if all(schema == schemas[0] for schema in schemas):
+        return schemas[0]
+    return union_all(no_rows(spark, schema) for schema in schemas).schema
+
+
 def from_records(spark: SparkSession, records: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows, such as a job's report, as a DataFrame that needs no Python worker to be read."""
     fields = StructType.fromDDL(schema)

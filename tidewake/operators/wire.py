@@ -55,14 +55,7 @@ def decode_messages(messages: DataFrame, subject: Subject, strict: bool = False)
 
 def to_bronze(decoded: DataFrame, table: str, keep: Iterable[str] = ()) -> DataFrame:
     """The good ones among decoded messages, as the change events of a table."""
-    return decoded.where("reason IS NULL").select(
-        "kafka_offset",
-        "kafka_partition",
-        *[f"envelope.{name}" for name in ("before", "after", "op", "source")],
-        *expressions("envelope.ts_ms AS event_ts_ms", "timestamp AS kafka_ts"),
-        F.lit(table).alias("table_name"),
-        *keep,
-    )
+    return _as_events(decoded.where("reason IS NULL"), table, keep)
 
 
 def to_quarantine(decoded: DataFrame) -> DataFrame:
@@ -70,6 +63,29 @@ def to_quarantine(decoded: DataFrame) -> DataFrame:
     return decoded.where("reason IS NOT NULL").select(*_MESSAGE_COLUMNS, "reason", "schema_id")
 
 
+def with_verdicts(decoded: DataFrame, table: str) -> DataFrame:
+    """All decoded messages in one shape, so that a single write can store the good ones and the bad ones.
+
+    A good one is a change event with the ``verdict`` ``valid``. A bad one has the verdict ``quarantine``, no envelope,
+    and its bytes and reason in ``rejected``.
+    """
+    rejected = "if(reason IS NULL, NULL, struct(topic, key, value, reason, schema_id)) AS rejected"
+    return _as_events(decoded, table, [rejected, "if(reason IS NULL, 'valid', 'quarantine') AS verdict"])
+
+
+def valid_events(stored: DataFrame) -> DataFrame:
+    """The change events among rows of :func:`with_verdicts`. A log without verdicts has only events."""
+    if "verdict" not in stored.columns:
+        return stored
+    return stored.where("verdict IS DISTINCT FROM 'quarantine'").drop("rejected", "verdict")
+
+
+def quarantined_messages(stored: DataFrame) -> DataFrame:
+    """The bad messages among rows of :func:`with_verdicts`, as :func:`to_quarantine` returns them."""
+    bad = stored.where("verdict = 'quarantine'")
+    return to_quarantine(bad.selectExpr(*POSITION, "kafka_ts AS timestamp", "rejected.*"))
+
+
 def find_bad_messages(messages: DataFrame, subjects: Mapping[str, Subject]) -> DataFrame:
     """Check several topics in one pass and return the messages to quarantine. ``subjects`` are by topic."""
     numbers, writers = {}, {}
@@ -132,6 +148,12 @@ def to_messages(
     )
 
 
+def _as_events(decoded: DataFrame, table: str, extra: Iterable[str]) -> DataFrame:
+    envelope = [f"envelope.{name}" for name in ("before", "after", "op", "source", "ts_ms AS event_ts_ms")]
+    event = expressions("kafka_offset", "kafka_partition", *envelope, "timestamp AS kafka_ts")
+    return decoded.select(*event, F.lit(table).alias("table_name"), *expressions(*extra))
+
+
 def _with_writer_version(messages: DataFrame, version: Column) -> DataFrame:
     framed = drop_tombstones(messages).select(*_MESSAGE_COLUMNS, frame_schema_id("value").alias("schema_id"))
     return framed.withColumn("writer_version", version)

@@ -23,7 +23,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = data.scratch_lake(with_history=False)
     start_ingest(lake, data.feed(), data.registry(), "orders").awaitTermination()
     image = [*columns_of("orders"), "note"]
-    return lake.read_bronze("orders").select(
+    return lake.bronze("orders").read().select(
         *POSITION,
         *fields_of("before", image),
         *fields_of("after", image),

@@ -3,15 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewake.analytics import estimates
+from tidewake.session import materialize
 from tidewake.sources.dataset import Dataset
 
 
 def approx_changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different rows change per table by day, month and overall, derived from stored daily sketches."""
-    data = Dataset(spark, data_dir)
-    sketches = data.scratch_table("id-sketches")
-    sketches.append(estimates.daily_id_sketches(data.logs()))
-    return estimates.changed_rows(sketches.read())
+    sketches = materialize(estimates.daily_id_sketches(Dataset(spark, data_dir).logs()), "id-sketches")
+    return estimates.changed_rows(sketches)
 
 
 def approx_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

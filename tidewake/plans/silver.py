@@ -48,7 +48,7 @@ def silver_added_column(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, messages = data.scratch_lake(), data.read("change_messages").where(F.col("topic") == topic)
     decoded = decode_messages(messages, data.registry().subject(value_subject(topic)))
     lake.bronze("orders").append(to_bronze(decoded, "orders"))
-    orders = current_state(lake.read_bronze("orders"), "order_id")
+    orders = current_state(lake.bronze("orders").read(), "order_id")
     return orders.select(*columns_of("orders"), "note", "event_ts_ms", "updated_at")
 
 

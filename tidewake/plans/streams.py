@@ -11,6 +11,7 @@ from tidewake.operators.tables import stack
 from tidewake.plans import sql
 from tidewake.session import materialize, scratch_folder
 from tidewake.shop import KEYS, columns_of, topic_of
+from tidewake.sources.committed import CommittedFolder
 from tidewake.sources.dataset import Dataset
 from tidewake.sources.merged import StateTable
 from tidewake.sources.registry import value_subject
@@ -27,12 +28,11 @@ MAX_DELAY = timedelta(days=46)
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live orders, seeded from their log and then kept current straight from the topic."""
     data, topic = Dataset(spark, data_dir), topic_of("orders")
-    lake = data.scratch_lake()
-    state = StateTable(spark, lake.path("orders"), "order_id")
+    path = scratch_folder(spark, "live-orders")
+    state, quarantine = StateTable(spark, f"{path}/state", "order_id"), CommittedFolder(spark, f"{path}/quarantine")
     state.merge(data.log("orders"))
     messages, subject = data.feed().stream(spark, [topic]), data.registry().subject(value_subject(topic))
-    quarantine, checkpoint = lake.quarantine("orders"), lake.checkpoint("upsert", "orders")
-    start_silver_upsert(messages, subject, "orders", state, quarantine, checkpoint).awaitTermination()
+    start_silver_upsert(messages, subject, "orders", state, quarantine, f"{path}/checkpoint").awaitTermination()
     return state.read().select(*columns_of("orders"), "note", "event_ts_ms", "updated_at")
 
 
@@ -188,12 +188,9 @@ STREAM_STALL_ALERTS_SQL = f"""
             lead(ms) OVER (PARTITION BY table_name ORDER BY ms) AS until_ms, NULL AS backlog
         FROM beats
         UNION ALL
-        SELECT table_name, 'lagging', min(ms), 15 * 60000, NULL, CAST(sum(offsets) AS BIGINT)
-        FROM (
-            SELECT table_name, min(ms) AS ms, max(kafka_offset) - min(kafka_offset) + 1 AS offsets
-            FROM arrivals GROUP BY table_name, kafka_partition
-        )
-        GROUP BY table_name
+        SELECT table_name, 'lagging', min(last_ms), 15 * 60000, NULL, count(*)
+        FROM (SELECT *, max(ms) OVER (PARTITION BY table_name, floor(ms / (15 * 60000))) AS last_ms FROM arrivals)
+        WHERE value IS NOT NULL GROUP BY table_name
     )
     SELECT table_name, alert, epoch_ms(ms) AS since, epoch_ms(ms + limit_ms) AS raised_at,
         epoch_ms(until_ms) AS resolved_at, duration_ms, backlog

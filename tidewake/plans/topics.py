@@ -83,10 +83,9 @@ def decode_schema_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check all captured topics, store every undecodable message with its bytes and a reason, and list them."""
     data = Dataset(spark, data_dir)
-    registry, quarantine = data.registry(), data.scratch_table("quarantine")
+    registry = data.registry()
     subjects = {topic: registry.subject(value_subject(topic)) for topic in map(topic_of, TABLES)}
-    quarantine.append(wire.find_bad_messages(data.read("change_messages"), subjects))
-    return quarantine.read().selectExpr(
+    return materialize(wire.find_bad_messages(data.read("change_messages"), subjects), "quarantine").selectExpr(
         "topic", *POSITION, "reason", "schema_id", "hex(value) AS value_hex", "timestamp AS kafka_ts"
     )
 
@@ -172,11 +171,10 @@ CAPTURE_CHANGES_SQL = f"""
 def repair_from_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append to the orders log the events that make up for those it has lost, going by the newest dump."""
     data, values = Dataset(spark, data_dir), columns_of("orders")[1:]
-    lake = data.scratch_lake()
-    bronze = lake.bronze("orders")
-    bronze.append(capture.repair_events(lake.read_bronze("orders"), data.read("order_dumps"), "order_id", "orders"))
+    bronze = data.scratch_lake().bronze("orders")
+    bronze.append(capture.repair_events(bronze.read(), data.read("order_dumps"), "order_id", "orders"))
     images = [*fields_of("before", values), *fields_of("after", values)]
-    return bronze.read().select(event_field("order_id").alias("order_id"), "op", *images, "event_ts_ms")
+    return bronze.added().select(event_field("order_id").alias("order_id"), "op", *images, "event_ts_ms")
 
 
 REPAIR_FROM_DUMP_SQL = f"""

@@ -1,37 +1,32 @@
-"""Parquet folders that change only by whole commits.
+"""Parquet folders that change only by whole commits, for results that are read while they are being updated.
 
 Plain Parquet has no transactions: a failed write leaves half a table, and overwriting a folder that the same job
 reads destroys it. So every attempt to write goes to a new subfolder, and counts only once a small marker says so:
 
-    orders/commit=7-0/part-....parquet      commit 7, first attempt
-    orders/_commits/7
+    totals/commit=7-0/part-....parquet      commit 7, first attempt
+    totals/_commits/7
 
 The marker also holds the writer's progress, which therefore moves together with the data. Nothing is ever deleted,
 so a reader is never cut off. A folder has one writer at a time.
 """
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field, replace
 from itertools import count
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tidewake.operators.tables import no_rows, union_all
-from tidewake.sources.files import create_text, exists, list_names, read_text
+from tidewake.operators.tables import covering_schema
+from tidewake.sources.files import MissingTable, create_text, exists, list_names, read_text, write_parquet
 
 Progress = Mapping[str, Any] | None
 
 _DATA_PREFIX = "commit="
 
 
-class MissingTable(FileNotFoundError):
-    """Nothing was ever written to a folder."""
-
-
 @dataclass(frozen=True)
 class Commit:
     """What a marker says. Commits are numbered from 1 without gaps.
@@ -46,7 +41,6 @@ class Commit:
     rows: int = 0
     base_rows: int = 0
     table_rows: int = 0
-    has_plain_files: bool = False
     retries: dict[str, int] = field(default_factory=dict)
     schema: dict | None = None
     progress: dict[str, Any] = field(default_factory=dict)
@@ -59,10 +53,7 @@ class Commit:
 
 
 class CommittedFolder:
-    """A Parquet table with atomic appends and replacements.
-
-    Plain Parquet files that already lie in the folder are part of the table until its first replacement.
-    """
+    """A Parquet table with atomic appends and replacements."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -80,18 +71,15 @@ class CommittedFolder:
         return self._head
 
     def exists(self) -> bool:
-        return bool(self._head.number or self.head().number) or any(self._plain_names())
+        return bool(self._head.number or self.head().number)
 
     def read(self, after: int = 0, through: int | None = None) -> DataFrame:
         """The table as of commit ``through``; with ``after``, only the rows that were written since that commit."""
         commit = self.head() if through is None else self._load(through)
-        parts = [self._plain_rows()] if not after and self._includes_plain_files(commit) else []
-        if commit.number:
-            reader = self.spark.read.schema(StructType.fromJson(commit.schema))
-            parts.append(reader.parquet(*[f"{self.path}/{name}" for name in commit.subfolders(after)]))
-        if not parts:
+        if not commit.number:
             raise MissingTable(self.path)
-        return union_all(parts)
+        reader = self.spark.read.schema(StructType.fromJson(commit.schema))
+        return reader.parquet(*[f"{self.path}/{name}" for name in commit.subfolders(after)])
 
     def append(self, rows: DataFrame, progress: Progress = None) -> Commit:
         """Add rows. Their schema may have gained or lost fields, nested ones too."""
@@ -101,22 +89,18 @@ class CommittedFolder:
         """Replace all rows. The new ones may be computed from the old."""
         return self.publish(self.stage(rows, replacing=True), progress)
 
-    def stage(self, rows: DataFrame, replacing: bool = False, partition_by: Sequence[str] = ()) -> Commit:
+    def stage(self, rows: DataFrame, replacing: bool = False, partition_by: str | None = None) -> Commit:
         """Write the files of the next commit, without showing them to readers yet."""
         head = self.head()
         number = head.number + 1
-        if replacing:
-            commit = Commit(number, base=number, progress=head.progress)
-        else:
-            commit = replace(head, number=number, has_plain_files=self._includes_plain_files(head))
+        commit = Commit(number, base=number, progress=head.progress) if replacing else replace(head, number=number)
         attempt = next(n for n in count() if not exists(self.spark, f"{self.path}/{_DATA_PREFIX}{number}-{n}"))
         if attempt:
             commit = replace(commit, retries={**commit.retries, str(number): attempt})
 
-        schema, observed = self._widened(commit.schema, rows.schema), Observation()
-        writer = rows.observe(observed, F.expr("count(*) AS rows")).write.partitionBy(*partition_by)
-        writer.parquet(f"{self.path}/{commit.subfolder(number)}")
-        written = observed.get["rows"]
+        stored = [StructType.fromJson(commit.schema)] if commit.schema else []
+        schema = covering_schema(self.spark, [*stored, rows.schema.toNullable()]).jsonValue()
+        written = write_parquet(rows, f"{self.path}/{commit.subfolder(number)}", partition_by=partition_by)
         base_rows = written if commit.base == number else commit.base_rows
         return replace(commit, rows=written, base_rows=base_rows, table_rows=commit.table_rows + written, schema=schema)
 
@@ -142,25 +126,3 @@ class CommittedFolder:
         if number == self._head.number:
             return self._head
         return Commit(**json.loads(read_text(self.spark, self._marker(number)))) if number else Commit()
-
-    def _widened(self, stored: dict | None, incoming: StructType) -> dict:
-        """The schema that covers both the stored rows and the incoming ones."""
-        incoming = incoming.toNullable()
-        if stored in (None, incoming.jsonValue()):
-            return incoming.jsonValue()
-        both = union_all(no_rows(self.spark, schema) for schema in (StructType.fromJson(stored), incoming))
-        return both.schema.jsonValue()
-
-    def _includes_plain_files(self, commit: Commit) -> bool:
-        return commit.has_plain_files if commit.number else any(self._plain_names())
-
-    def _plain_names(self) -> Iterator[str]:
-        return (name for name in list_names(self.spark, self.path) if not name.startswith(("_", ".", _DATA_PREFIX)))
-
-    def _plain_rows(self) -> DataFrame:
-        reader = self.spark.read.option("mergeSchema", True)
-        is_mixed = exists(self.spark, f"{self.path}/{self._head.subfolder(1)}")
-        # Spark's streaming file sink keeps a log of its finished files, which only a read of the whole folder obeys.
-        if not is_mixed or exists(self.spark, f"{self.path}/_spark_metadata"):
-            return reader.parquet(self.path)
-        return reader.option("basePath", self.path).parquet(*[f"{self.path}/{name}" for name in self._plain_names()])

@@ -1,18 +1,73 @@
-"""Small files and listings on any file system that Spark can reach."""
+"""Parquet folders, small files and listings on any file system that Spark can reach."""
 
+import secrets
 import uuid
 from collections.abc import Iterator, Mapping
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# A stream that starts on a long history takes it in batches of this size, so a failure doesn't undo all of the work.
+MAX_BATCH_BYTES = 256 * 1024**3
+
+
+class MissingTable(FileNotFoundError):
+    """Nothing was ever written to a folder."""
+
+    def __init__(self, path: str):
+        super().__init__(f"no table at {path}")
+        self.path = path
+
+
+def read_parquet(spark: SparkSession, path: str, merge_schemas: bool = False) -> DataFrame | None:
+    """The rows of a Parquet folder or file; None if it is missing or has no data files. Any other failure raises."""
+    if not exists(spark, path):
+        return None
+    try:
+        return spark.read.option("mergeSchema", merge_schemas).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return None
+        raise
+
+
+def write_parquet(rows: DataFrame, path: str, mode: str = "error", partition_by: str | None = None) -> int:
+    """Write rows under one of Spark's save modes and return their number, counted in the same pass."""
+    written = Observation()
+    writer = rows.observe(written, F.expr("count(*) AS rows")).write
+    # By default all writes to a folder share one work folder, and an append commits what a killed one left there.
+    writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31)).parquet(path, mode, partition_by)
+    return written.get["rows"]
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType | str, options: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Read a growing Parquet folder, or a single file, as a stream. ``options`` go to Spark's file source."""
+    options = dict(options or {})
+    if "maxFilesPerTrigger" not in options:
+        options.setdefault("maxBytesPerTrigger", str(MAX_BATCH_BYTES))
+    file_system, location = _locate(spark, path)
+    if file_system.isFile(location):
+        # The file source takes folders and patterns only.
+        folder, _, name = path.rpartition("/")
+        path = f"{folder or '.'}/{{{name}}}"
+    return spark.readStream.schema(schema).options(**options).parquet(path)
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def list_names(spark: SparkSession, path: str) -> Iterator[str]:
     """The names of what lies in a folder; none if it is missing. A file lists itself."""
     file_system, location = _locate(spark, path)
@@ -43,18 +98,6 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType | str, options: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Read a growing Parquet folder, or a single file, as a stream."""
-    file_system, location = _locate(spark, path)
-    if file_system.isFile(location):
-        # The file source takes folders and patterns only.
-        folder, _, name = path.rpartition("/")
-        path = f"{folder or '.'}/{{{name}}}"
-    return spark.readStream.schema(schema).options(**(options or {})).parquet(path)
-
-
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's ``FileSystem`` and ``Path`` for a path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -6,19 +6,17 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewake.operators.star import Silver
-from tidewake.operators.state import as_later_log, concatenate_logs
 from tidewake.session import side_by_side
 from tidewake.shop import TABLES
-from tidewake.sources.committed import CommittedFolder, MissingTable
+from tidewake.sources.bronze import Bronze
 
 
 @dataclass(frozen=True)
 class Lake:
-    """The folders under one root, which may be any URI that Spark can reach:
+    """The Parquet folders under one root, which may be any URI that Spark can reach:
 
         bronze/<table>            every change, append only
-        silver/<table>_current    the latest row of each key, plain Parquet
-        quarantine/<table>        messages that couldn't be decoded
+        silver/<table>_current    the latest row of each key
         checkpoints/<name>        progress of streams and loads
 
     ``bronze_root`` and ``silver_root`` move a layer elsewhere, such as to its own bucket. ``archives`` names, per
@@ -31,11 +29,8 @@ class Lake:
     bronze_root: str | None = None
     silver_root: str | None = None
 
-    def bronze(self, table: str) -> CommittedFolder:
-        return CommittedFolder(self.spark, f"{self.bronze_root or self.path('bronze')}/{table}")
-
-    def quarantine(self, table: str) -> CommittedFolder:
-        return CommittedFolder(self.spark, self.path("quarantine", table))
+    def bronze(self, table: str) -> Bronze:
+        return Bronze(self.spark, f"{self.bronze_root or self.path('bronze')}/{table}", self.archives.get(table))
 
     def silver_path(self, table: str) -> str:
         return f"{self.silver_root or self.path('silver')}/{table}_current"
@@ -46,25 +41,11 @@ class Lake:
     def path(self, *names: str) -> str:
         return "/".join([self.root.rstrip("/"), *names])
 
-    def has_bronze(self, table: str) -> bool:
-        return bool(self._log_folders(table))
-
-    def read_bronze(self, table: str) -> DataFrame:
-        """A table's whole history, across files of different schemas. Raises :class:`MissingTable` without any."""
-        if not (folders := self._log_folders(table)):
-            raise MissingTable(self.bronze(table).path)
-        return concatenate_logs([folder.read() for folder in folders])
-
-    def read_bronze_since(self, table: str, commit: int) -> DataFrame:
-        """The events that were committed after a commit, ranked against the archive as in :meth:`read_bronze`."""
-        return as_later_log(self.bronze(table).read(after=commit))
-
     def read_logs(self, tables: Iterable[str] = TABLES) -> dict[str, DataFrame]:
-        return side_by_side(self.spark, self.read_bronze, tables)
+        return side_by_side(self.spark, lambda table: self.bronze(table).read(), tables)
+
+    def stream_logs(self, tables: Iterable[str] = TABLES) -> dict[str, DataFrame]:
+        return side_by_side(self.spark, lambda table: self.bronze(table).stream(), tables)
 
     def read_silver(self, tables: Iterable[str] = TABLES) -> Silver:
         return Silver(side_by_side(self.spark, lambda table: self.spark.read.parquet(self.silver_path(table)), tables))
-
-    def _log_folders(self, table: str) -> list[CommittedFolder]:
-        archive = [CommittedFolder(self.spark, self.archives[table])] if table in self.archives else []
-        return [folder for folder in (*archive, self.bronze(table)) if folder.exists()]

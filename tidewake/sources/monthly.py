@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewake.functions.columns import exact_text
-from tidewake.sources.committed import CommittedFolder, MissingTable
+from tidewake.sources.committed import CommittedFolder
+from tidewake.sources.files import MissingTable
 
 # The folder name that Spark gives to the null value of a partition column.
 _NULL_MONTH = "__HIVE_DEFAULT_PARTITION__"
@@ -49,7 +50,7 @@ class MonthlyTable:
             changed = [month for month in new if new[month] != old.get(month)]
             # Rebalancing gives each month files of a good size, and splits a month that is too large for one task.
             rewritten = rows.where(label.isin(changed)).hint("rebalance", self.month_column)
-            staged = self.folder.stage(rewritten, partition_by=[self.month_column])
+            staged = self.folder.stage(rewritten, partition_by=self.month_column)
             homes = {month: staged.subfolder(staged.number) if month in changed else homes[month] for month in new}
             self.folder.publish(staged, {"months": new, "homes": homes})
         return [_change(month, old.get(month), new.get(month)) for month in sorted({*old, *new})]

@@ -3,55 +3,34 @@
 import logging
 from collections.abc import Callable, Sequence
 from datetime import timedelta
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewake.functions.instants import duration_ms, from_epoch_ms
-from tidewake.operators.sessions import merge_spans, to_spans
-from tidewake.operators.tables import from_records, union_all
+from tidewake.functions.columns import expressions
+from tidewake.functions.instants import duration_ms
+from tidewake.operators.tables import from_records, stack, union_all
 from tidewake.operators.wire import route_topics
 from tidewake.shop import TABLES, topic_of
 from tidewake.sources.committed import CommittedFolder
 from tidewake.sources.feeds import Feed
 from tidewake.sources.lake import Lake
 from tidewake.streaming.batches import Batch, Interval, for_each_batch
-from tidewake.streaming.ingest import ingested_positions
 
 log = logging.getLogger(__name__)
 
 
-class _Seen(NamedTuple):
-    """The offsets and arrival times that the monitor has seen in one partition of a table's topic."""
-
-    table: str
-    partition: int
-    first_offset: int
-    last_offset: int
-    first_ms: int
-    last_ms: int
-
-    def including(self, other: "_Seen") -> "_Seen":
-        return self._replace(
-            first_offset=min(self.first_offset, other.first_offset),
-            last_offset=max(self.last_offset, other.last_offset),
-            first_ms=min(self.first_ms, other.first_ms),
-            last_ms=max(self.last_ms, other.last_ms),
-        )
-
-
 def log_alert(alert: Row) -> None:
     log.warning("%s is %s since %s", alert.table_name, alert.alert, alert.since)
 
 
 class FeedMonitor:
-    """Watches the topics of a lake's tables and keeps a table of alerts.
+    """Watches the topics and the bronze folders of a lake's tables, and keeps a table of alerts.
 
-    A table is ``stalled`` while its topic has had no message for more than ``max_silence``. It is ``lagging`` while its
-    topic has messages beyond the ingest's offsets and the ingest is more than ``max_lag`` behind. Time is that of the
-    newest message of any table, and in a stream that keeps running also the wall clock, so a dead feed is noticed too.
+    A table is ``stalled`` while its topic has had no message for more than ``max_silence``. It is ``lagging`` while a
+    message that arrived more than ``max_lag`` ago is neither in bronze nor in quarantine. Time is that of the newest
+    message of any table, and in a stream that keeps running also the wall clock, so a dead feed is noticed too.
     Stalls stay listed once they are over. ``notify`` hears of each alert when it is first found open.
     """
 
@@ -65,22 +44,28 @@ class FeedMonitor:
     ):
         self.lake = lake
         self.tables = tables
-        self.max_silence = max_silence
-        self.max_lag = max_lag
+        self.max_silence_ms = duration_ms(max_silence)
+        self.max_lag_ms = duration_ms(max_lag)
         self.notify = notify
-        self.activity = CommittedFolder(lake.spark, lake.path("monitor", "activity"))
         self.alerts = CommittedFolder(lake.spark, lake.path("monitor", "alerts"))
 
     def start(self, feed: Feed, interval: Interval = None) -> StreamingQuery:
-        spark = self.lake.spark
+        spark, arrival = self.lake.spark, ["timestamp AS kafka_ts", "unix_millis(timestamp) AS arrival_ms"]
         messages = route_topics(feed.stream(spark, [topic_of(table) for table in self.tables]), self.tables)
-        arrivals = messages.select("table_name", "kafka_partition", "kafka_offset", "timestamp")
+        ingested = {table: self.lake.bronze(table).stream_arrivals() for table in self.tables}
+        # A message joins the backlog on the topic and leaves it in bronze. Tombstones are never stored.
+        sightings = [
+            messages.selectExpr("table_name", *arrival, "int(value IS NOT NULL) AS waiting"),
+            stack(ingested, lambda _, stored: stored.withColumn("waiting", F.lit(-1))),
+        ]
         if interval is not None:
-            clock = spark.readStream.format("rate").option("numPartitions", 1).load()
-            arrivals = arrivals.union(clock.selectExpr("NULL", "0", "value", "timestamp"))
-        timed = arrivals.withColumn("time_ms", F.unix_millis("timestamp"))
+            sightings.append(spark.readStream.format("rate").option("numPartitions", 1).load().selectExpr(*arrival))
+        # The state is one row per table and window, and no window is long enough to hide a silence.
+        window = F.window("kafka_ts", f"{min(self.max_silence_ms, self.max_lag_ms)} milliseconds")
+        measures = expressions("min(arrival_ms) AS first_ms", "max(arrival_ms) AS last_ms", "sum(waiting) AS backlog")
+        windows = union_all(sightings).groupBy("table_name", window).agg(*measures)
         checkpoint = self.lake.checkpoint("monitor", "once" if interval is None else "running")
-        return for_each_batch(timed, self._watch, checkpoint, interval)
+        return for_each_batch(windows, self._check, checkpoint, interval, output_mode="complete")
 
     def read(self) -> DataFrame:
         """``table_name``, ``alert``, ``since``, ``raised_at``, ``resolved_at``, ``duration_ms`` and ``backlog``."""
@@ -90,17 +75,22 @@ class FeedMonitor:
         """The alerts that aren't resolved, each as ``<table> <alert>``."""
         return self.alerts.head().progress.get("open", [])
 
-    def _watch(self, batch: Batch) -> None:
-        seen = self._record(batch.rows)
-        now_ms = max((partition.last_ms for partition in seen), default=0)
-        alerts = union_all([self._stalls(seen, now_ms), self._lags(seen, now_ms)]).select(
-            "table_name",
-            "alert",
-            from_epoch_ms("since_ms").alias("since"),
-            from_epoch_ms(F.col("since_ms") + F.col("limit_ms")).alias("raised_at"),
-            from_epoch_ms("until_ms").alias("resolved_at"),
-            (F.coalesce("until_ms", F.lit(now_ms)) - F.col("since_ms")).alias("duration_ms"),
-            "backlog",
+    def _check(self, batch: Batch) -> None:
+        began_ms, now_ms = batch.rows.selectExpr("coalesce(min(first_ms), 0)", "coalesce(max(last_ms), 0)").first()
+        windows = batch.rows.dropna(subset=["table_name", "first_ms"])
+        alerts = (
+            union_all([self._pauses(windows, began_ms), self._backlogs(windows)])
+            .withColumn("duration_ms", F.coalesce("until_ms", F.lit(now_ms)) - F.col("since_ms"))
+            .where("duration_ms > limit_ms")
+            .selectExpr(
+                "table_name",
+                "alert",
+                "timestamp_millis(since_ms) AS since",
+                "timestamp_millis(since_ms + limit_ms) AS raised_at",
+                "timestamp_millis(until_ms) AS resolved_at",
+                "duration_ms",
+                "backlog",
+            )
         )
         # At most two alerts per table are open.
         still_open = {f"{row.table_name} {row.alert}": row for row in alerts.where("resolved_at IS NULL").collect()}
@@ -108,46 +98,16 @@ class FeedMonitor:
             self.notify(still_open[name])
         self.alerts.replace(alerts, {"open": sorted(still_open)})
 
-    def _record(self, arrivals: DataFrame) -> list[_Seen]:
-        """Merge arrivals into each table's spans of activity and each partition's range. Repeats change nothing."""
-        spans = to_spans(arrivals.dropna(subset="table_name"), "table_name", "time_ms", self.max_silence, {})
-        if self.activity.exists():
-            spans = spans.unionByName(self.activity.read())
-        bounds = [bound(name) for name in ("kafka_offset", "time_ms") for bound in (F.min, F.max)]
-        ranges = arrivals.groupBy("table_name", "kafka_partition").agg(*bounds).collect()
-        seen: dict[tuple, _Seen] = {}
-        for found in map(_Seen._make, [*self.activity.head().progress.get("seen", []), *ranges]):
-            place = found.table, found.partition
-            seen[place] = found.including(seen.get(place, found))
-        self.activity.replace(merge_spans(spans, "table_name", self.max_silence), {"seen": list(seen.values())})
-        return list(seen.values())
-
-    def _stalls(self, seen: list[_Seen], now_ms: int) -> DataFrame:
-        # An empty span at the start of the watch makes a table that never had a message count as silent since then.
-        began_ms = min((partition.first_ms for partition in seen), default=now_ms)
+    def _pauses(self, windows: DataFrame, began_ms: int) -> DataFrame:
+        # An empty window at the start of the watch makes a table that never had a message silent since then.
         origins = [(table, began_ms, began_ms) for table in self.tables]
-        spans = self.activity.read()
-        spans = spans.union(from_records(self.lake.spark, origins, spans.schema.toDDL()))
-        until_ms = F.lead("start_ms").over(Window.partitionBy("table_name").orderBy("start_ms", "end_ms"))
-        pauses = spans.select(
-            "table_name",
-            F.lit("stalled").alias("alert"),
-            F.col("end_ms").alias("since_ms"),
-            F.lit(duration_ms(self.max_silence)).alias("limit_ms"),
-            until_ms.alias("until_ms"),
-        )
-        return pauses.where(f"coalesce(until_ms, {now_ms}) - since_ms > limit_ms")
-
-    def _lags(self, seen: list[_Seen], now_ms: int) -> DataFrame:
-        lags, limit_ms = [], duration_ms(self.max_lag)
-        for table in self.tables:
-            ingested = ingested_positions(self.lake, table)
-            since_ms, backlog = now_ms, 0
-            for found in (found for found in seen if found.table == table):
-                offset, time_ms = ingested.get(found.partition, (found.first_offset - 1, found.first_ms))
-                if offset < found.last_offset:
-                    since_ms, backlog = min(since_ms, time_ms), backlog + found.last_offset - offset
-            if now_ms - since_ms > limit_ms:
-                lags.append((table, "lagging", since_ms, limit_ms, backlog))
-        schema = "table_name STRING, alert STRING, since_ms BIGINT, limit_ms BIGINT, backlog BIGINT"
-        return from_records(self.lake.spark, lags, schema)
+        origins = from_records(windows.sparkSession, origins, "table_name STRING, first_ms BIGINT, last_ms BIGINT")
+        until_ms = F.lead("first_ms").over(Window.partitionBy("table_name").orderBy("first_ms", "last_ms"))
+        pause = expressions("'stalled' AS alert", f"{self.max_silence_ms} AS limit_ms", "last_ms AS since_ms")
+        return union_all([windows, origins]).select("table_name", *pause, until_ms.alias("until_ms"))
+
+    def _backlogs(self, windows: DataFrame) -> DataFrame:
+        # Which of a window's messages is waiting isn't known, but it has waited at least since the last of them.
+        sums = expressions("min(last_ms) AS since_ms", "sum(backlog) AS backlog")
+        waiting = windows.where("backlog > 0").groupBy("table_name").agg(*sums)
+        return waiting.selectExpr("*", "'lagging' AS alert", f"{self.max_lag_ms} AS limit_ms")

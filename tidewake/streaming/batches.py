@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidewake.operators.tables import Tables, stack
 from tidewake.sources.committed import CommittedFolder
@@ -34,6 +34,11 @@ class Batch:
         return folder.head().progress.get(self.stream_id, -1) >= self.number
 
 
+def start_stream(writer: DataStreamWriter, checkpoint: str, interval: Interval = None) -> StreamingQuery:
+    trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
 def for_each_batch(
     stream: DataFrame,
     handle: Callable[[Batch], None],
@@ -50,9 +55,7 @@ def for_each_batch(
         finally:
             rows.unpersist()
 
-    trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    return writer.foreachBatch(run).trigger(**trigger).start()
+    return start_stream(stream.writeStream.outputMode(output_mode).foreachBatch(run), checkpoint, interval)
 
 
 def bundle(logs: Tables) -> DataFrame:

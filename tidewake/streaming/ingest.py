@@ -3,19 +3,15 @@
 import logging
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewake.functions.events import POSITION
-from tidewake.operators.narrowing import SmallSide
-from tidewake.operators.wire import decode_messages, to_bronze, to_quarantine
-from tidewake.session import materialize_measured, side_by_side
+from tidewake.operators.wire import decode_messages, to_bronze, with_verdicts
+from tidewake.session import side_by_side
 from tidewake.shop import topic_of
 from tidewake.sources.feeds import Feed
 from tidewake.sources.lake import Lake
 from tidewake.sources.registry import Registry, value_subject
-from tidewake.streaming.batches import Batch, Interval, for_each_batch
+from tidewake.streaming.batches import Interval, start_stream
 
 log = logging.getLogger(__name__)
 
@@ -28,11 +24,6 @@ class IngestFailed(RuntimeError):
         self.failures = dict(failures)
 
 
-def change_stream(spark: SparkSession, feed: Feed, registry: Registry, table: str, topic: str) -> DataFrame:
-    """A topic's good messages as a stream of change events, for jobs that follow the topic rather than bronze."""
-    return to_bronze(decode_messages(feed.stream(spark, [topic]), registry.subject(value_subject(topic))), table)
-
-
 def start_ingest(
     lake: Lake,
     feed: Feed,
@@ -51,23 +42,9 @@ def start_ingest(
     if not table:
         raise ValueError("name the table to ingest")
     topic = topic or topic_of(table)
-    subject = registry.subject(value_subject(topic))
-    bronze, quarantine = lake.bronze(table), lake.quarantine(table)
-
-    def store(batch: Batch) -> None:
-        if batch.is_in(bronze):
-            return
-        measures = F.max("kafka_offset"), F.unix_millis(F.max("timestamp")), F.count("reason")
-        partitions = batch.rows.groupBy("kafka_partition").agg(*measures).collect()
-        if any(bad for *_, bad in partitions) and not batch.is_in(quarantine):
-            quarantine.append(to_quarantine(batch.rows), batch.progress)
-        positions = ingested_positions(lake, table)
-        for partition, offset, time_ms, _ in partitions:
-            positions[partition] = max((offset, time_ms), positions.get(partition, ()))
-        bronze.append(to_bronze(batch.rows, table), {**batch.progress, "positions": positions})
-
-    decoded = decode_messages(feed.stream(lake.spark, [topic]), subject, strict)
-    return for_each_batch(decoded, store, lake.checkpoint("ingest", table), interval)
+    subject, checkpoint = registry.subject(value_subject(topic)), lake.checkpoint("ingest", table)
+    judged = with_verdicts(decode_messages(feed.stream(lake.spark, [topic]), subject, strict), table)
+    return start_stream(lake.bronze(table).sink(judged, subject.newest.version, checkpoint), checkpoint, interval)
 
 
 def ingest_tables(
@@ -99,27 +76,10 @@ def ingest_tables(
         raise IngestFailed(failures) from next(iter(failures.values()))
 
 
-def ingested_positions(lake: Lake, table: str) -> dict[int, tuple[int, int]]:
-    """For each partition of a table's topic, the greatest offset and arrival time (epoch ms) that were ingested."""
-    positions = lake.bronze(table).head().progress.get("positions", {})
-    return {int(partition): tuple(position) for partition, position in positions.items()}
-
-
 def replay_quarantine(lake: Lake, registry: Registry, table: str, topic: str | None = None) -> int:
-    """Move the quarantined messages that can be decoded by now to bronze, and return their number.
+    """Add the quarantined messages that can be decoded by now to bronze, and return their number.
 
-    Run it while the table's stream is stopped. It can be repeated at will, also after a failure.
+    A message that is in bronze no longer counts as quarantined, so this can be repeated at will, also after a failure.
     """
-    bronze, quarantine = lake.bronze(table), lake.quarantine(table)
-    if not quarantine.exists():
-        return 0
-    decoded = decode_messages(quarantine.read(), registry.subject(value_subject(topic or topic_of(table))))
-    decoded, recovered = materialize_measured(decoded, "replay", F.count_if(F.col("reason").isNull()))
-    if recovered:
-        events = to_bronze(decoded, table)
-        if bronze.exists():
-            present = SmallSide.measure(events.select(*reversed(POSITION))).pick(bronze.read().select(*POSITION))
-            events = events.join(present, list(POSITION), "anti").select(events.columns)
-        bronze.append(events)
-        quarantine.replace(to_quarantine(decoded))
-    return recovered
+    bronze, subject = lake.bronze(table), registry.subject(value_subject(topic or topic_of(table)))
+    return bronze.append(to_bronze(decode_messages(bronze.quarantined(), subject), table))
