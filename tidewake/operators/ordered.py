@@ -24,15 +24,30 @@ MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 8
 
 _SLICE = "_slice"
+_TASK = "_task"
 _UNSLICED = -1
 
 
+@dataclass(frozen=True)
+class SliceEnds:
+    """Aggregates for the first and the last non-null value of a slice."""
+
+    position: Column
+    descending: bool
+
+    def first(self, value: Column | str) -> Column:
+        return replace(self, descending=not self.descending).last(value)
+
+    def last(self, value: Column | str) -> Column:
+        return (F.min_by if self.descending else F.max_by)(value, F.when(F.isnotnull(value), self.position))
+
+
 @dataclass(frozen=True)
 class Measure:
     """A window function, split into its part within a slice and the part carried in from other slices."""
 
     within: Callable[[WindowSpec], Column]
-    summarize: Callable[[Column], Column]
+    summarize: Callable[[SliceEnds], Column]
     carry: Callable[[Column, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
 
@@ -41,7 +56,7 @@ def running_sum(value: Column | str) -> Measure:
     """Sum up to and including the row, with nulls as 0."""
     return Measure(
         within=lambda window: F.sum(value).over(_up_to(window, 0)),
-        summarize=lambda position: F.sum(value),
+        summarize=lambda ends: F.sum(value),
         carry=lambda summary, slices: F.sum(summary).over(_up_to(slices, -1)),
         combine=lambda own, carried: F.coalesce(own, F.lit(0)) + F.coalesce(carried, F.lit(0)),
     )
@@ -56,7 +71,7 @@ def max_before(value: Column | str) -> Measure:
     """The greatest value of all earlier rows."""
     return Measure(
         within=lambda window: F.max(value).over(_up_to(window, -1)),
-        summarize=lambda position: F.max(value),
+        summarize=lambda ends: F.max(value),
         carry=lambda summary, slices: F.max(summary).over(_up_to(slices, -1)),
         combine=F.greatest,
     )
@@ -66,7 +81,7 @@ def last_known(value: Column | str) -> Measure:
     """The last non-null value up to and including the row."""
     return Measure(
         within=lambda window: F.last(value, ignorenulls=True).over(_up_to(window, 0)),
-        summarize=lambda position: F.max_by(value, F.when(F.isnotnull(value), position)),
+        summarize=lambda ends: ends.last(value),
         carry=lambda summary, slices: F.last(summary, ignorenulls=True).over(_up_to(slices, -1)),
         combine=F.coalesce,
     )
@@ -74,12 +89,12 @@ def last_known(value: Column | str) -> Measure:
 
 def previous(value: str) -> Measure:
     """The value of the row before, null for the first."""
-    return _neighbour(value, F.lag, F.max_by)
+    return _neighbour(value, F.lag, SliceEnds.last)
 
 
 def following(value: str) -> Measure:
     """The value of the row after, null for the last."""
-    return _neighbour(value, F.lead, F.min_by)
+    return _neighbour(value, F.lead, SliceEnds.first)
 
 
 @dataclass(frozen=True)
@@ -93,7 +108,7 @@ class OrderedRows:
 
     @property
     def rows(self) -> DataFrame:
-        return self.frame.drop(_SLICE, *self.order)
+        return self.frame.drop(_SLICE, _TASK, *self.order)
 
     def where(self, condition: Column) -> "OrderedRows":
         return replace(self, frame=self.frame.where(condition))
@@ -102,8 +117,9 @@ class OrderedRows:
         """Add a column for each measure."""
         sliced = _SLICE in self.frame.columns
         group = [*self.keys, _SLICE] if sliced else self.keys
-        window = Window.partitionBy(*group).orderBy(*self._directed(self.order))
-        frame = self.frame.withColumns({name: measure.within(window) for name, measure in measures.items()})
+        frame = self._dealt_out() if sliced else self.frame
+        window = Window.partitionBy([*group, _TASK] if sliced else group).orderBy(*self._directed(self.order))
+        frame = frame.withColumns({name: measure.within(window) for name, measure in measures.items()})
         carried = {name: F.col(f"_carried_{name}") if sliced else F.lit(None) for name in measures}
         if sliced:
             # One row per slice, and the number of slices is bounded.
@@ -111,11 +127,19 @@ class OrderedRows:
         frame = frame.withColumns({name: m.combine(F.col(name), carried[name]) for name, m in measures.items()})
         return replace(self, frame=frame.drop(*[f"_carried_{name}" for name in measures]))
 
+    def _dealt_out(self) -> DataFrame:
+        """The slices go to the tasks in turn; hashing them would give some tasks twice their share."""
+        if _TASK in self.frame.columns:
+            return self.frame
+        task = F.when(F.col(_SLICE) == _UNSLICED, F.hash(*self.keys, _SLICE)).otherwise(F.col(_SLICE))
+        return self.frame.withColumn(_TASK, task).repartitionById(shuffle_partitions(self.frame.sparkSession), _TASK)
+
     def _carried(self, measures: dict[str, Measure]) -> DataFrame:
+        ends = SliceEnds(F.struct(*self.order), self.descending)
         summaries = (
             self.frame.where(F.col(_SLICE) != _UNSLICED)
             .groupBy(*self.keys, _SLICE)
-            .agg(*[measure.summarize(F.struct(*self.order)).alias(name) for name, measure in measures.items()])
+            .agg(*[measure.summarize(ends).alias(name) for name, measure in measures.items()])
         )
         slices = Window.partitionBy(*self.keys).orderBy(*self._directed([_SLICE]))
         carried = [measure.carry(F.col(name), slices).alias(f"_carried_{name}") for name, measure in measures.items()]
@@ -177,12 +201,12 @@ def _up_to(window: WindowSpec, offset: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, offset)
 
 
-def _neighbour(value: str, shift: Callable[[Column], Column], edge: Callable[[Column, Column], Column]) -> Measure:
+def _neighbour(value: str, shift: Callable[[Column], Column], end: Callable[[SliceEnds, Column], Column]) -> Measure:
     # The struct tells a neighbour whose value is null from no neighbour in this slice.
     boxed = F.struct(F.col(value).alias("value"))
     return Measure(
         within=lambda window: shift(boxed).over(window),
-        summarize=lambda position: edge(boxed, position),
+        summarize=lambda ends: end(ends, boxed),
         carry=lambda summary, slices: shift(summary).over(slices),
         combine=lambda own, carried: F.coalesce(own, carried)["value"],
     )
