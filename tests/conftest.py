@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from tests.support.awkward import awkward_tables, write_dataset
 from tests.support.compare import connect
 from tests.support.decoded import add_decoded_tables
-from tidewake.operators import joins
+from tests.support.faults import treated_as_large
 from tidewake.session import build_session
 
 
@@ -72,13 +72,9 @@ def empty(spark, tmp_path_factory) -> Sample:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch) -> Iterator[None]:
-    """Send small inputs down the paths of large ones: nothing is broadcast unasked, and frequent keys count as hot."""
-    monkeypatch.setattr(joins, "SAMPLE_RATE", 1.0)
-    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 2)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def as_if_large(spark) -> Iterator[None]:
+    with treated_as_large(spark):
+        yield
 
 
 @pytest.fixture(params=["shop", "skewed", "empty"])

@@ -34,15 +34,15 @@ def assert_rows(frame: DataFrame, expected: list[tuple]) -> None:
 
 
 def assert_same(actual: DataFrame, expected: DataFrame) -> None:
-    _assert_equal(actual.toArrow(), expected.toArrow())
+    assert_equal_tables(actual.toArrow(), expected.toArrow())
 
 
 def assert_matches_sql(actual: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
     """Same column names, order and types, and the same rows in any order."""
-    _assert_equal(actual.toArrow(), connection.sql(sql).to_arrow_table())
+    assert_equal_tables(actual.toArrow(), connection.sql(sql).to_arrow_table())
 
 
-def _assert_equal(actual: pa.Table, expected: pa.Table) -> None:
+def assert_equal_tables(actual: pa.Table, expected: pa.Table) -> None:
     assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
     found, wanted = _multiset(actual), _multiset(expected)
     extra, missing = list(found - wanted), list(wanted - found)

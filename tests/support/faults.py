@@ -7,9 +7,10 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewake.operators import joins
 from tidewake.sources.committed import CommittedFolder
 
 
@@ -31,6 +32,17 @@ def crash_before_commit(folder: CommittedFolder) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def treated_as_large(spark: SparkSession) -> Iterator[None]:
+    """Send small inputs down the paths of large ones: nothing is broadcast unasked, and frequent keys count as hot."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with patch.multiple(joins, SAMPLE_RATE=1.0, MIN_HOT_ROWS=2):
+            yield
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def largest_task_share(rows: DataFrame) -> float:
     """The share of the rows that the busiest task of the last stage produces, without Spark's own rebalancing."""
     rows.sparkSession.conf.set("spark.sql.adaptive.enabled", "false")

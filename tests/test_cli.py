@@ -84,6 +84,19 @@ def test_upkeep(data, lake, tmp_path):
     assert run("validate", "--lake", lake, "--output", tmp_path / "c")["items"].keys() == {"valid", "quarantine"}
 
 
+def test_the_warehouse_can_be_copied_without_deleted_customers(spark, data, lake, tmp_path):
+    run("erase-warehouse", "--lake", lake, "--warehouse", data.path("warehouse_rows"), "--output", tmp_path / "copy")
+    before, after = data.read("warehouse_rows"), spark.read.parquet(str(tmp_path / "copy"))
+    assert after.count() == before.count()
+    assert after.dropna(subset="customer_name").count() < before.dropna(subset="customer_name").count()
+
+
+@pytest.mark.parametrize("name", analysis.FROM_TOPICS)
+def test_every_inspection_runs_on_the_topics(spark, data, lake, name, tmp_path):
+    run("inspect", name, "--lake", lake, "--feed", data.path("change_messages"), "--output", tmp_path / "result")
+    assert has_rows(spark.read.parquet(str(tmp_path / "result")))
+
+
 def test_a_lake_that_has_caught_up_is_not_lagging(data, lake):
     alerts = run("monitor", "--lake", lake, "--feed", data.path("change_messages"))["open_alerts"]
     assert not [alert for alert in alerts if alert.endswith("lagging")]

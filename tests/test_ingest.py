@@ -5,13 +5,18 @@ from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.support.compare import assert_rows
 from tests.support.events import event, frame, message, registry, reply_for
 from tests.support.faults import Crash, parquet_files
+from tidewake.analytics.log_audits import reconcile_ingest
+from tidewake.functions.avro_decode import decode_avro
 from tidewake.operators.tables import no_rows
+from tidewake.operators.wire import route_topics
+from tidewake.shop import topic_of
 from tidewake.sources.bronze import Bronze
 from tidewake.sources.feeds import MESSAGE_SCHEMA, FileFeed, KafkaFeed, from_kafka_columns
 from tidewake.sources.lake import Lake
@@ -135,6 +140,30 @@ def test_a_restart_under_a_new_schema_adds_its_fields_to_the_whole_history(spark
     assert_rows(lake.bronze("orders").read().select("after.order_id", "after.note"), [(1, None), (2, "ring twice")])
 
 
+def test_reconciling_finds_messages_that_are_missing_or_doubled(spark, lake, feed):
+    send(spark, feed, order(1), order(2), cut_off(order(3)), {**order(4), "value": None})
+    start_ingest(lake, feed, registry(), "orders").awaitTermination()
+    lake.bronze("orders").append(lake.bronze("orders").read().where("after.order_id = 2"))
+    send(spark, feed, waiting := order(5))
+    routed = route_topics(feed.read(spark, [topic_of("orders")]), ["orders"])
+    balance = reconcile_ingest(routed, lake.read_logs(["orders"]), lake.read_quarantines(["orders"]))
+    assert_rows(balance, [("orders", 0, 5, 1, 2, 1, 1, 1, waiting["kafka_offset"])])
+
+
+def test_sparks_avro_reader_gets_each_version_with_the_newest_shape(spark, lake, feed):
+    def stand_in(body: Column, schema: str, options: dict[str, str]) -> Column:
+        """``from_avro`` as it is documented, since its package doesn't come with PySpark."""
+        assert options["mode"] == "PERMISSIVE"
+        value = decode_avro(body, F.lit(0), {0: schema}, options["avroSchema"])
+        return F.struct(*[value[name].alias(name) for name in ("before", "after", "source", "op", "ts_ms")])
+
+    send(spark, feed, order(1), order(2, version=2, note="ring twice"), cut_off(order(3)))
+    with patch("tidewake.operators.wire.from_avro", stand_in):
+        start_ingest(lake, feed, registry(), "orders", spark_avro=True).awaitTermination()
+    assert_rows(lake.bronze("orders").read().select("after.order_id", "after.note"), [(1, None), (2, "ring twice")])
+    assert_rows(lake.bronze("orders").quarantined().select("reason"), [("bad_body",)])
+
+
 def test_a_running_stream_picks_up_new_messages(spark, lake, feed):
     send(spark, feed, order(1))
     query = start_ingest(lake, feed, registry(), "orders", interval="0 seconds")

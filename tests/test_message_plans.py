@@ -7,7 +7,7 @@ from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.decoded import replies_of, with_messages
 from tests.support.events import framed, reply_for
 from tidewake.functions.instants import epoch_ms
-from tidewake.plans import bronze, gold, silver, sql, streams, topics
+from tidewake.plans import audits, bronze, gold, silver, sql, streams, topics
 from tidewake.shop import columns_of, topic_of
 
 
@@ -40,6 +40,19 @@ def test_bronze_ingest_all_tables(spark, sample):
     assert_matches_sql(bronze.bronze_ingest_all_tables(spark, sample.folder), sample.duck, f"FROM {expected}")
 
 
+def test_audit_ingest(spark, sample):
+    expected = sql.each_table(
+        lambda table: f"""
+            SELECT kafka_partition, count(*) AS messages, count(*) - count(value) AS tombstones, count(op) AS in_bronze,
+                count(value) - count(op) AS in_quarantine, 0::BIGINT AS missing, 0::BIGINT AS doubled,
+                NULL::BIGINT AS first_missing_offset
+            FROM change_messages LEFT JOIN decoded_{table} USING (kafka_partition, kafka_offset)
+            WHERE topic = '{topic_of(table)}' GROUP BY kafka_partition
+        """
+    )
+    assert_matches_sql(audits.audit_ingest(spark, sample.folder), sample.duck, f"FROM {expected}")
+
+
 def test_decode_schema_versions(spark, sample):
     expected = """
         SELECT kafka_partition, kafka_offset, writer_version, op, item.item_id, item.order_id, item.item_name,

@@ -1,6 +1,7 @@
 """The silver refresh and the gold load, into a folder and into an embedded database that opens no port."""
 
 from collections import Counter
+from decimal import Decimal
 from pathlib import Path
 from unittest.mock import patch
 
@@ -13,6 +14,8 @@ from tests.support.events import at, event, log
 from tests.support.faults import Crash, crash_before_commit, parquet_files
 from tidewake.jobs.gold import LoadResult, load_gold, upsert_gold
 from tidewake.jobs.silver import refresh_silver
+from tidewake.jobs.validation import valid_rows, validate_silver
+from tidewake.operators.star import Silver, build_gold
 from tidewake.operators.state import silver_rows
 from tidewake.plans.warehouse import WAREHOUSE_UPSERT_SQL
 from tidewake.session import side_by_side
@@ -99,6 +102,15 @@ def test_unreadable_bronze_is_an_error_and_silver_survives_it(spark, lake):
     assert_rows(lake.read_silver(["orders"])["orders"].select("order_id", "event_ts_ms"), [(1, 10)])
 
 
+def test_gold_can_be_built_from_the_valid_rows_alone(spark, lake):
+    store_silver(lake, {1: 10})
+    orders = log(spark, "orders", *[event("c", (n, 7, None, Decimal(amount)), ms=1) for n, amount in ((1, 5), (2, -5))])
+    items = log(spark, "items", *[event("c", (f"i{n}", n, "pen", None, Decimal(5)), ms=1) for n in (1, 2)])
+    silver = Silver({**lake.read_silver().tables, "orders": silver_rows(orders), "items": silver_rows(items)})
+    checked = validate_silver(spark, silver, lake.path("validated"))
+    assert_rows(build_gold(valid_rows(checked)).select("order_id"), [(1,)])
+
+
 def test_a_full_load_then_an_increment_then_nothing_new(lake, warehouse):
     store_silver(lake, {1: 1_001})
     assert load_gold(lake, warehouse) == LoadResult("full", None, new_orders=1, rows_appended=2)

@@ -1,11 +1,16 @@
 """Every plan that SQL can state, held to that SQL on realistic, awkward and empty data."""
 
 import sys
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
 
+import duckdb
+import pyarrow as pa
 import pytest
 
-from tests.support.compare import assert_matches_sql
-from tidewake.plans import gold, warehouse
+from tests.support.compare import assert_equal_tables
+from tests.support.faults import treated_as_large
+from tidewake.plans import gold, history, warehouse
 from tidewake.plans.catalog import all_plans
 
 PLANS = all_plans()
@@ -14,6 +19,7 @@ PLANS = all_plans()
 SAME_RESULT = {
     "gold_full_load": gold.GOLD_ORDER_LINES_SQL,
     "stream_live_gold": gold.GOLD_LIVE_WITH_KEYS_SQL,
+    "stream_customer_history": history.CUSTOMER_HISTORY_SQL,
     "gold_csv_export": warehouse.WAREHOUSE_ROWS_SQL,
 }
 
@@ -24,6 +30,20 @@ STATED = SAME_RESULT | {
 }
 
 
+@pytest.fixture(scope="module", params=["shop", "skewed", "empty"])
+def computed(request, spark) -> tuple[duckdb.DuckDBPyConnection, dict[str, Future]]:
+    """The results of the selected plans on a dataset. Small jobs leave most cores idle, so several run at once."""
+    sample = request.getfixturevalue(request.param)
+    selected = {test.callspec.params["name"] for test in request.session.items if "computed" in test.fixturenames}
+
+    def result_of(name: str) -> pa.Table:
+        return PLANS[name](spark, sample.folder).toArrow()
+
+    with treated_as_large(spark) if request.param == "skewed" else nullcontext(), ThreadPoolExecutor(4) as pool:
+        return sample.duck, {name: pool.submit(result_of, name) for name in sorted(selected)}
+
+
 @pytest.mark.parametrize("name", sorted(STATED))
-def test_plan_matches_its_sql(spark, sample, name):
-    assert_matches_sql(PLANS[name](spark, sample.folder), sample.duck, STATED[name])
+def test_plan_matches_its_sql(computed, name):
+    duck, results = computed
+    assert_equal_tables(results[name].result(), duck.sql(STATED[name]).to_arrow_table())

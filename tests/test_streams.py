@@ -17,7 +17,7 @@ from tests.support.events import event, frame, log, message, registry
 from tests.support.faults import crash_before_commit
 from tidewake.jobs.live_gold import LiveGold
 from tidewake.operators.tables import stack
-from tidewake.plans import gold, streams
+from tidewake.plans import gold, history, streams
 from tidewake.session import side_by_side
 from tidewake.shop import TABLES, topic_of
 from tidewake.sources.committed import CommittedFolder
@@ -29,6 +29,7 @@ from tidewake.sources.merged import MergedTable, StateTable
 from tidewake.sources.registry import value_subject
 from tidewake.streaming.alerts import FeedMonitor
 from tidewake.streaming.delivery import TransactionGate, start_dropping_redeliveries
+from tidewake.streaming.history import LiveHistory
 from tidewake.streaming.ingest import start_ingest
 from tidewake.streaming.metrics import EditSessions, HourlyChanges, LiveTotals
 from tidewake.streaming.orders import PaymentMatches, start_enriching_orders
@@ -84,6 +85,12 @@ def test_live_gold(spark, awkward, arrivals, path):
     assert_matches_sql(job.read(), awkward.duck, gold.GOLD_LIVE_WITH_KEYS_SQL)
 
 
+def test_live_history(spark, awkward, arrivals, path):
+    job = LiveHistory(spark, path, "customer_id")
+    arrivals.run(lambda: job.start(arrivals.stream("customers")), job.versions.table.folder)
+    assert_matches_sql(job.read(), awkward.duck, history.CUSTOMER_HISTORY_SQL)
+
+
 def test_hourly_changes(spark, awkward, arrivals, path):
     job = HourlyChanges(spark, path)
     arrivals.run(lambda: job.start(arrivals.streams()), job.table.folder)
@@ -105,7 +112,7 @@ def test_live_totals(spark, awkward, arrivals, path):
 
 def test_payment_matches(spark, awkward, arrivals, path):
     job = PaymentMatches(spark, path)
-    arrivals.run(lambda: job.start(arrivals.stream("orders"), arrivals.stream("payments")), job.table.folder)
+    arrivals.run(lambda: job.start(arrivals.stream("orders"), arrivals.stream("payments")), job.matches.table.folder)
     assert_matches_sql(job.read(), awkward.duck, streams.STREAM_ORDER_PAYMENT_MATCH_SQL)
 
 

@@ -1,15 +1,16 @@
 """Audits of the change logs themselves: what was lost, what came late and what belongs together."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewake.functions.columns import Keys, expressions, fields_of, key_list, named
+from tidewake.functions.columns import Keys, expressions, fields_of, key_list, named, quoted
 from tidewake.functions.events import POSITION, change_digest, event_field, op_counts
 from tidewake.functions.instants import DAY_MS, HOUR_MS, from_epoch_ms, utc_day
 from tidewake.operators.capture import DUMPED_AT, DumpTimes
 from tidewake.operators.ordered import max_before, order_within, previous
 from tidewake.operators.state import first_per_key, states_by_period
-from tidewake.operators.tables import Tables, stack
+from tidewake.operators.tables import Tables, stack, tag_table, union_all
+from tidewake.session import side_by_side
 from tidewake.shop import KEYS
 
 BASELINE_DAYS = 7
@@ -33,6 +34,31 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_ingest(routed: DataFrame, logs: Tables, quarantines: Tables) -> DataFrame:
+    """Account for every message of each table and partition. ``routed`` are the messages with their ``table_name``.
+
+    A message that isn't a tombstone should be stored exactly once, in bronze or in quarantine; otherwise it counts as
+    ``missing`` or ``doubled``. Stored events that the topic no longer has are left out.
+    """
+    sightings = [
+        routed.selectExpr("table_name", *POSITION, "if(value IS NULL, 'tombstone', 'sent') AS seen"),
+        stack(logs, lambda _, events: events.selectExpr(*POSITION, "'bronze' AS seen")),
+        stack(quarantines, lambda _, messages: messages.selectExpr(*POSITION, "'quarantine' AS seen")),
+    ]
+    counts = [f"count_if(seen = '{seen}') AS {seen}" for seen in ("tombstone", "sent", "bronze", "quarantine")]
+    messages = union_all(sightings).groupBy("table_name", *POSITION).agg(*expressions(*counts))
+    balance = expressions(
+        "count(*) AS messages",
+        "sum(tombstone) AS tombstones",
+        "count_if(bronze > 0) AS in_bronze",
+        "count_if(quarantine > 0) AS in_quarantine",
+        "count_if(bronze + quarantine < sent) AS missing",
+        "count_if(bronze + quarantine > 1) AS doubled",
+        "min(kafka_offset) FILTER (WHERE bronze + quarantine < sent) AS first_missing_offset",
+    )
+    return messages.where("sent + tombstone > 0").groupBy("table_name", "kafka_partition").agg(*balance)
+
+
 def split_keys(messages: DataFrame) -> DataFrame:
     """The keys that occur in several partitions of their topic, between which the broker keeps no order.
 
@@ -81,7 +107,7 @@ def late_arrivals(logs: Tables) -> DataFrame:
     """How many events of each table and day were older than one before them in their partition, and by how much."""
     events = stack(logs, lambda _, log: log.select(*POSITION, "event_ts_ms", "kafka_ts"))
     scanned = order_within(events, ["table_name", "kafka_partition"], ["kafka_offset"]).scan(
-        newest_before=max_before("event_ts_ms"), offset_before=previous("kafka_offset")
+        newest_before=max_before("event_ts_ms"), offset_before=max_before("kafka_offset")
     )
     # Copies of an event follow each other in this order, so dropping them needs no shuffle of its own.
     distinct = scanned.rows.where("kafka_offset IS DISTINCT FROM offset_before")
@@ -124,24 +150,25 @@ def sequence_breaks(logs: Tables) -> DataFrame:
     field of ``before`` proves nothing, since many sources send only the key.
     """
 
-    def uniform(table: str, log: DataFrame) -> DataFrame:
-        row_id = event_field(KEYS[table]).cast("string").alias("row_id")
-        return log.select(*POSITION, row_id, "op", "source.lsn", _as_texts(log, "before"), _as_texts(log, "after"))
-
-    row = ["table_name", "row_id"]
-    deliveries = stack(logs, uniform).dropna(subset=["row_id", "lsn"])
-    changes = first_per_key(deliveries, [*row, "lsn", "op"], POSITION)
-    sequenced = order_within(changes, row, ["lsn", *POSITION], sample_from=deliveries).scan(known=previous("after"))
-    op, exists = F.col("op"), F.col("known").isNotNull()
-    mismatches = F.zip_with("before", "known", lambda claimed, known: claimed.isNotNull() & ~claimed.eqNullSafe(known))
-    problem = (
-        F.when((op == "c") & exists, "insert_on_existing")
-        .when((op == "u") & ~exists, "update_without_row")
-        .when((op == "d") & ~exists, "delete_without_row")
-        .when(op.isin("u", "d") & F.array_contains(mismatches, True), "before_mismatch")
-    )
-    found = sequenced.rows.select("table_name", *POSITION, "row_id", "op", "lsn", problem.alias("problem"))
-    return found.dropna(subset="problem")
+    def breaks_in(table: str) -> DataFrame:
+        log, row_id = logs[table], event_field(KEYS[table]).alias("row_id")
+        deliveries = log.select(*POSITION, row_id, "op", "source.lsn", "before", "after")
+        deliveries = deliveries.dropna(subset=["row_id", "lsn"])
+        changes = first_per_key(deliveries, ["lsn", "row_id", "op"], POSITION)
+        in_order = order_within(changes, "row_id", ["lsn", *POSITION], sample_from=deliveries)
+        fields = map(quoted, log.schema["after"].dataType.names)
+        differs = " OR ".join(f"coalesce(before.{name}, known.{name}) IS DISTINCT FROM known.{name}" for name in fields)
+        problem = f"""
+            CASE WHEN op = 'c' AND known IS NOT NULL THEN 'insert_on_existing'
+                WHEN op = 'u' AND known IS NULL THEN 'update_without_row'
+                WHEN op = 'd' AND known IS NULL THEN 'delete_without_row'
+                WHEN op IN ('u', 'd') AND ({differs}) THEN 'before_mismatch' END AS problem
+        """
+        sequenced = in_order.scan(known=previous("after")).rows
+        return tag_table(sequenced.selectExpr(*POSITION, "string(row_id) AS row_id", "op", "lsn", problem), table)
+
+    spark = next(iter(logs.values())).sparkSession
+    return union_all(side_by_side(spark, breaks_in, logs).values()).dropna(subset="problem")
 
 
 def reconcile_with_dumps(events: DataFrame, dumps: DataFrame, keys: Keys) -> DataFrame:
@@ -196,9 +223,3 @@ def summarize_transactions(logs: Tables) -> DataFrame:
             F.max("arrival").alias("complete_at"),
         )
     )
-
-
-def _as_texts(log: DataFrame, image: str) -> Column:
-    """An image as an array of texts, so that images of all tables have one type."""
-    fields = ", ".join(f"string({image}.`{name}`)" for name in log.schema[image].dataType.names)
-    return F.expr(f"if({image} IS NULL, NULL, array({fields})) AS {image}")

@@ -2,12 +2,11 @@
 
 from dataclasses import asdict
 
-from tidewake.cli.options import FEED, KEY_MAP, LAKE, OUTPUT, REGISTRY, WAREHOUSE, Command, Run
+from tidewake.cli.options import EVERY, FEED, KEY_MAP, LAKE, OUTPUT, REGISTRY, WAREHOUSE, Command, Run
 from tidewake.functions.instants import utc
 from tidewake.jobs.gold import load_gold, nightly_refresh
 from tidewake.jobs.silver import TableResult, refresh_silver
 from tidewake.sources.csv import export_csv
-from tidewake.sources.files import MissingTable
 from tidewake.streaming.ingest import ingest_tables
 
 _STATE = {
@@ -24,13 +23,15 @@ _KEEP_KEYS = {"--keep-keys": {"action": "store_true", "help": "add the ids of cu
 _INGEST = {
     "tables": {"nargs": "+", "metavar": "table", "help": "names of the source tables"},
     "--strict": {"action": "store_true", "help": "stop at a bad message instead of quarantining it"},
+    "--spark-avro": {"action": "store_true", "help": "decode in the JVM; needs the package spark-avro"},
 }
 
 
 def ingest(run: Run) -> dict:
     """Append the topics of some tables to bronze, each with its own stream and checkpoint."""
     args, topics = run.args, {table: run.topic(table) for table in run.args.tables}
-    ingest_tables(run.lake, run.feed, run.registry, topics, topics=topics, strict=args.strict, interval=args.every)
+    options = {"strict": args.strict, "spark_avro": args.spark_avro, "interval": args.every}
+    ingest_tables(run.lake, run.feed, run.registry, topics, topics=topics, **options)
     return {table: run.lake.bronze(table).path for table in topics}
 
 
@@ -52,9 +53,7 @@ def refresh(run: Run) -> dict:
 
 def export(run: Run) -> dict:
     """Write the whole warehouse table as CSV with headers."""
-    if (rows := run.warehouse.read()) is None:
-        raise MissingTable(run.warehouse.identity)
-    export_csv(rows, run.args.output)
+    export_csv(run.warehouse_rows(), run.args.output)
     return {"output": run.args.output}
 
 
@@ -63,7 +62,7 @@ def _statuses(results: list[TableResult]) -> dict:
 
 
 COMMANDS = [
-    Command(ingest, _INGEST | LAKE | FEED | REGISTRY),
+    Command(ingest, _INGEST | LAKE | FEED | REGISTRY | EVERY),
     Command(silver, LAKE | KEY_MAP | _STATE),
     Command(gold, LAKE | WAREHOUSE | _KEEP_KEYS),
     Command(refresh, LAKE | WAREHOUSE | _STATE | _KEEP_KEYS),

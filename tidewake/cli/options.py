@@ -52,16 +52,20 @@ KEY_MAP = {"--key": pairs("TABLE=COLUMN[,COLUMN]", "a table and its key; default
 
 EVERY = {"--every": {"help": "keep running with a batch this often, such as '30 seconds'; default: catch up and stop"}}
 
+_TOPIC_NAMES = {
+    "--topic-prefix": {"default": TOPIC_PREFIX, "help": "first part of the topics' names (default: %(default)s)"},
+    "--source-schema": {"default": SOURCE_SCHEMA, "help": "second part of the topics' names (default: %(default)s)"},
+}
+
 FEED = {
     "--feed": {"required": True, "help": "kafka://host:port[,host:port], or a folder of Parquet files of messages"},
     "--feed-option": pairs("NAME=VALUE", "an option of Spark's source, such as maxOffsetsPerTrigger"),
-    **EVERY,
+    **_TOPIC_NAMES,
 }
 
 REGISTRY = {
     "--registry": {"required": True, "help": "URL of the schema registry, or a Parquet path with its saved replies"},
-    "--topic-prefix": {"default": TOPIC_PREFIX, "help": "first part of the topics' names (default: %(default)s)"},
-    "--source-schema": {"default": SOURCE_SCHEMA, "help": "second part of the topics' names (default: %(default)s)"},
+    **_TOPIC_NAMES,
 }
 
 WAREHOUSE = {
@@ -114,6 +118,11 @@ class Run:
         database = Database(self.args.warehouse, options, max_connections=self.args.jdbc_connections)
         return DatabaseWarehouse(self.spark, database, self.args.jdbc_table)
 
+    def warehouse_rows(self) -> DataFrame:
+        if (rows := self.warehouse.read()) is None:
+            raise FileNotFoundError("the warehouse table doesn't exist")
+        return rows
+
     def topic(self, table: str) -> str:
         return topic_of(table, self.args.topic_prefix, self.args.source_schema)
 

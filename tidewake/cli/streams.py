@@ -14,6 +14,7 @@ from tidewake.sources.merged import StateTable
 from tidewake.sources.registry import value_subject
 from tidewake.streaming.alerts import FeedMonitor
 from tidewake.streaming.delivery import TransactionGate, start_dropping_redeliveries
+from tidewake.streaming.history import LiveHistory
 from tidewake.streaming.metrics import EditSessions, HourlyChanges, LiveTotals
 from tidewake.streaming.orders import PaymentMatches, start_enriching_orders
 from tidewake.streaming.upsert import start_live_gold, start_silver_upsert
@@ -28,6 +29,12 @@ def live_gold(run: Run, path: str) -> Started:
     return start_live_gold(run.lake.stream_logs(), gold, f"{path}/checkpoint", run.args.every), gold.read
 
 
+def customer_history(run: Run, path: str) -> Started:
+    """Every version of every customer with the interval in which it held."""
+    history = LiveHistory(run.spark, path, "customer_id")
+    return history.start(_changes(run, "customers"), run.args.every), history.read
+
+
 def hourly_changes(run: Run, path: str) -> Started:
     """Event counts and delays per table and hour."""
     hours = HourlyChanges(run.spark, path)
@@ -78,6 +85,7 @@ STREAMS = {
     command_name(start): start
     for start in (
         live_gold,
+        customer_history,
         hourly_changes,
         edit_sessions,
         category_revenue,
@@ -112,7 +120,7 @@ def monitor(run: Run) -> dict:
     """Log an alert when a table stops receiving changes or its ingest falls behind."""
     limits = timedelta(minutes=run.args.max_silence), timedelta(minutes=run.args.max_lag)
     watcher = FeedMonitor(run.lake, TABLES, *limits)
-    watcher.start(run.feed, run.args.every).awaitTermination()
+    watcher.start(run.feed, run.args.every, run.args.topic_prefix, run.args.source_schema).awaitTermination()
     return {"open_alerts": watcher.open_alerts()}
 
 
@@ -149,6 +157,6 @@ _LIMITS = {
 
 COMMANDS = [
     Command(stream, _STREAM | LAKE | EVERY | _SNAPSHOT, menu(STREAMS)),
-    Command(upsert, TABLE | LAKE | KEY_MAP | FEED | REGISTRY | _SEED | _SNAPSHOT),
-    Command(monitor, LAKE | FEED | _LIMITS),
+    Command(upsert, TABLE | LAKE | KEY_MAP | FEED | REGISTRY | EVERY | _SEED | _SNAPSHOT),
+    Command(monitor, LAKE | FEED | EVERY | _LIMITS),
 ]

@@ -1,8 +1,8 @@
 """Commands that mend, shrink and check a lake."""
 
-from tidewake.cli.options import KEY_MAP, LAKE, OUTPUT, REGISTRY, TABLE, Command, Run
+from tidewake.cli.options import KEY_MAP, LAKE, OUTPUT, REGISTRY, TABLE, WAREHOUSE, Command, Run
 from tidewake.functions.instants import utc
-from tidewake.jobs.retention import PERSONAL_FIELDS, compact_bronze, erase_deleted
+from tidewake.jobs.retention import PERSONAL_FIELDS, compact_bronze, erase_deleted, erase_from_gold
 from tidewake.jobs.validation import validate_silver
 from tidewake.operators.capture import capture_changes, repair_events
 from tidewake.operators.wire import to_messages
@@ -53,6 +53,13 @@ def erase(run: Run) -> dict:
     return {"output": run.args.output}
 
 
+def erase_warehouse(run: Run) -> dict:
+    """Copy the warehouse table without the personal data of the customers who were deleted."""
+    logs = run.lake.read_logs(["customers", "orders"])
+    erase_from_gold(run.warehouse_rows(), logs["customers"], logs["orders"], run.args.output)
+    return {"output": run.args.output}
+
+
 def validate(run: Run) -> dict:
     """Sort the silver rows into valid and quarantined ones."""
     checked = validate_silver(run.spark, run.lake.read_silver(), run.args.output)
@@ -70,6 +77,7 @@ COMMANDS = [
     Command(publish, TABLE | KEY_MAP | _DUMPS | REGISTRY | _PARTITIONS | OUTPUT),
     Command(compact, TABLE | LAKE | KEY_MAP | _KEEP_FROM | OUTPUT),
     Command(erase, TABLE | LAKE | KEY_MAP | _FIELDS | OUTPUT),
+    Command(erase_warehouse, LAKE | WAREHOUSE | OUTPUT),
     Command(validate, LAKE | OUTPUT),
     Command(unused, {"folder": {"help": "folder of the table"}}),
 ]

@@ -46,6 +46,11 @@ def last_where(value: Column | str, order: Sequence[str], condition: Column | No
     return F.max_by(value, position if condition is None else F.when(condition, position))
 
 
+def op_of_images() -> Column:
+    """The ``op`` that leads from ``before`` to ``after``."""
+    return F.expr("CASE WHEN before IS NULL THEN 'c' WHEN after IS NULL THEN 'd' ELSE 'u' END")
+
+
 def op_counts() -> dict[str, Column]:
     """Aggregates that count events, in all and by kind."""
     kinds = {"snapshot_reads": "r", "inserts": "c", "updates": "u", "deletes": "d"}

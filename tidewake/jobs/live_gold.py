@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewake.operators.narrowing import SmallSide
 from tidewake.operators.star import Silver, build_gold
 from tidewake.operators.tables import Tables, union_all
-from tidewake.session import materialize, side_by_side
+from tidewake.session import caching, side_by_side
 from tidewake.shop import KEYS, ORDER_CHILDREN, TABLES
 from tidewake.sources.committed import Progress
 from tidewake.sources.merged import GroupTable, StateTable
@@ -33,13 +33,15 @@ class LiveGold:
         Applying a batch again, after a failure at any point or after success, gives the same table.
         """
         merged = side_by_side(self.spark, lambda table: self.states[table].merge(changes[table]), changes)
-        if self.table.exists():
-            affected = materialize(self._affected_orders(merged), "affected-orders")
-            silver = self._silver_of(SmallSide.measure(affected))
-        else:
-            affected, silver = None, Silver({table: state.read() for table, state in self.states.items()})
-        rows = build_gold(silver, keep_keys=True, stamp_any_change=self.stamp_any_change)
-        self.table.replace_groups(rows, affected, progress)
+        with caching() as cached:
+            if self.table.exists():
+                affected = cached(self._affected_orders(merged))
+                orders = SmallSide.measure(affected)
+                tables = side_by_side(self.spark, lambda table: cached(self._rows_for(orders, table)), TABLES)
+            else:
+                affected, tables = None, {table: state.read() for table, state in self.states.items()}
+            rows = build_gold(Silver(tables), keep_keys=True, stamp_any_change=self.stamp_any_change)
+            self.table.replace_groups(rows, affected, progress)
         # Only now: until gold is committed, a retry needs the superseded events to find the orders that rows left.
         for table in (self.table, *self.states.values()):
             table.compact_if_due()
@@ -58,20 +60,15 @@ class LiveGold:
 
         return union_all(side_by_side(self.spark, orders_of, merged).values()).dropna().distinct()
 
-    def _silver_of(self, orders: SmallSide) -> Silver:
-        """The live rows that some orders need, and perhaps a few children that have since moved elsewhere."""
-
-        def live_rows(table: str) -> DataFrame:
-            if table == "orders":
-                wanted = orders
-            elif table in ORDER_CHILDREN:
-                wanted = SmallSide.measure(self._referring(table, orders))
-            else:
-                buyers = self.states["orders"].versions(orders).select("after.customer_id")
-                wanted = SmallSide.measure(buyers)
-            return materialize(self.states[table].read(wanted), f"affected-{table}")
-
-        return Silver(side_by_side(self.spark, live_rows, TABLES))
+    def _rows_for(self, orders: SmallSide, table: str) -> DataFrame:
+        """The live rows of a table that some orders need, and perhaps a few that have since moved elsewhere."""
+        if table == "orders":
+            wanted = orders
+        elif table in ORDER_CHILDREN:
+            wanted = SmallSide.measure(self._referring(table, orders))
+        else:
+            wanted = SmallSide.measure(self.states["orders"].versions(orders).select("after.customer_id"))
+        return self.states[table].read(wanted)
 
     def _referring(self, table: str, parents: SmallSide) -> DataFrame:
         """Keys of a table's rows of which some stored event refers to one of the parents."""

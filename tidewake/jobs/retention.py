@@ -1,4 +1,4 @@
-"""Rewriting bronze to keep less of it. Both jobs write a new folder and leave the old one for its owner to retire."""
+"""Rewriting tables to keep less of them. Each job writes a new folder and leaves the old one to its owner."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -10,6 +10,7 @@ from tidewake.functions.columns import Keys, key_list
 from tidewake.functions.events import arrived_before, event_order
 from tidewake.functions.instants import utc_month
 from tidewake.operators.joins import lookup
+from tidewake.operators.star import SILVER_NAMES
 from tidewake.operators.state import first_per_key, key_status, keyed, last_per_key
 
 # The personal data in the table customers.
@@ -62,3 +63,18 @@ def erase_deleted(events: DataFrame, keys: Keys, fields: Sequence[str], target:
     cleaned = mark_deleted(events, keys).withColumns({image: blanked(image) for image in ("before", "after")})
     cleaned.select(events.columns).write.parquet(target)
     return events.sparkSession.read.schema(events.schema).parquet(target)
+
+
+def erase_from_gold(rows: DataFrame, customer_events: DataFrame, order_events: DataFrame, target: str) -> DataFrame:
+    """Copy gold rows to a new folder without the personal data of deleted customers, and return the copy as stored.
+
+    The warehouse keeps old versions of an order but no customer id. So the data is erased from every order that the
+    log has ever shown with such a customer, even if it belongs to another one now.
+    """
+    deleted = key_status(customer_events, "customer_id").where("NOT is_live")
+    owners = order_events.selectExpr("inline(array(before, after))").select("order_id", "customer_id")
+    orders = lookup(owners, deleted, "customer_id", "semi").selectExpr("order_id", "true AS _erased").distinct()
+    personal = [name for name in rows.columns if SILVER_NAMES.get(name, name) in PERSONAL_FIELDS]
+    kept = {name: F.when(F.isnull("_erased"), F.col(name)) for name in personal}
+    lookup(rows, orders, "order_id").withColumns(kept).drop("_erased").write.parquet(target)
+    return rows.sparkSession.read.schema(rows.schema).parquet(target)

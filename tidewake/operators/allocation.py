@@ -36,7 +36,9 @@ def _share(amount: str) -> str:
 
     def running_cents(weight: str, items: str) -> str:
         part, whole = f"if(order_weight > 0, {weight}, {items})", "if(order_weight > 0, order_weight, order_items)"
-        return f"CAST(100 * {amount} AS DECIMAL(19)) * CAST({part} AS DECIMAL(19)) DIV {whole}"
+        # Wide decimals are slow, so they are used only where the product overflows 64 bits.
+        wide = f"CAST(100 * {amount} AS DECIMAL(19)) * CAST({part} AS DECIMAL(19))"
+        return f"coalesce(try_multiply(bigint(100 * {amount}), {part}) DIV {whole}, {wide} DIV {whole})"
 
     cents = f"{running_cents('reached', 'place')} - {running_cents('reached - weight', 'place - 1')}"
     return f"CAST(({cents}) * 0.01 AS {TOTAL_TYPE})"

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewake.functions.columns import Keys, key_list, quoted
-from tidewake.functions.events import event_order, last_where
+from tidewake.functions.events import event_order, last_where, op_of_images
 from tidewake.functions.search import count_at_most
 from tidewake.operators.state import keyed
 from tidewake.operators.versions import high_water_mark
@@ -79,7 +79,7 @@ def capture_changes(dumps: DataFrame, keys: Keys, table: str, with_snapshot: boo
         .where(~before.eqNullSafe(after))
         .withColumn(DUMPED_AT, times.instant(number))
     )
-    return _as_events(differences, F.when(number == 0, "r").otherwise(_op_of_difference()), table)
+    return _as_events(differences, F.when(number == 0, "r").otherwise(op_of_images()), table)
 
 
 def repair_events(events: DataFrame, dumps: DataFrame, keys: Keys, table: str) -> DataFrame:
@@ -108,11 +108,7 @@ def repair_events(events: DataFrame, dumps: DataFrame, keys: Keys, table: str) -
         .withColumn(DUMPED_AT, dumped_at)
         .dropna(subset=DUMPED_AT)
     )
-    return _as_events(differences, _op_of_difference(), table, not_before_ms=F.col("_last_ms") + 1)
-
-
-def _op_of_difference() -> Column:
-    return F.when(F.isnull("before"), "c").when(F.isnull("after"), "d").otherwise("u")
+    return _as_events(differences, op_of_images(), table, not_before_ms=F.col("_last_ms") + 1)
 
 
 def _image(dumps: DataFrame, inside: str = "") -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewake.functions.columns import Keys, key_list
-from tidewake.functions.events import POSITION, event_order, last_where
+from tidewake.functions.events import POSITION, event_order, last_where, op_of_images
 from tidewake.functions.instants import from_epoch_ms
 from tidewake.operators.ordered import following, last_known, order_within, previous, running_sum
 from tidewake.operators.state import flatten_after, keyed
@@ -35,6 +35,17 @@ def version_history(events: DataFrame, keys: Keys) -> DataFrame:
     return flatten_after(changes.rows, interval)
 
 
+def clean_changelog(events: DataFrame, keys: Keys) -> DataFrame:
+    """The events that change their row, each with the row's whole previous image as ``before`` and the ``op`` to match.
+
+    Many sources send only the key as ``before``, and repeat events. From this log, a consumer can keep any sum current
+    by taking back ``before`` and adding ``after``, without a copy of the table. Events without a key are left out.
+    """
+    in_order = order_within(keyed(events, keys).drop("before").dropna(subset=keys), keys, event_order(events))
+    changes = in_order.scan(before=previous("after")).rows.where("before IS DISTINCT FROM after")
+    return changes.withColumn("op", op_of_images()).select(events.columns)
+
+
 def field_changes(events: DataFrame, keys: Keys) -> DataFrame:
     """One row per event and field whose value it changed, with both values as text.
 

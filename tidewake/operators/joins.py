@@ -29,6 +29,9 @@ MIN_HOT_ROWS = 2_000
 # A hot key is cut into pieces of about a quarter of an average task, so that the pieces spread evenly.
 PIECES_PER_TASK = 4
 
+# How many of the heaviest keys are looked at, per shuffle partition.
+CANDIDATES_PER_TASK = 16
+
 
 @dataclass(frozen=True)
 class HotKey:
@@ -76,14 +79,13 @@ def find_hot_keys(sides: Sequence[DataFrame], hashed: str) -> list[HotKey]:
     rows = " * ".join(f"greatest(({hit} - 1) / {SAMPLE_RATE}D, 1D)" for hit in hits)
     sizes = expressions(f"array({', '.join(hits)}) AS hits", f"count(*) / {SAMPLE_RATE}D AS inputs", f"{rows} AS rows")
     large = sample.rollup("key_hash").agg(*sizes).where(f"rows >= {MIN_HOT_ROWS}")
-    measures = ["rows"] if len(sides) == 1 else ["rows", "inputs"]
-    tops = [large.orderBy(F.isnotnull("key_hash"), F.desc(measure)).limit(2 * tasks + 1) for measure in measures]
-    candidates = {key.key_hash: key for key in union_all(tops).collect()}
-    if not candidates:
+    # The rollup's total comes first. A key beyond this many has too little output to hold up any task.
+    heaviest = large.orderBy(F.isnotnull("key_hash"), F.desc("rows")).take(1 + CANDIDATES_PER_TASK * tasks)
+    if not heaviest:
         return []
-    all_inputs = candidates.pop(None).inputs
-    all_rows = max(all_inputs / len(sides), sum(key.rows for key in candidates.values()))
-    loads = [(key, tasks * max(key.inputs / all_inputs, key.rows / all_rows)) for key in candidates.values()]
+    overall, *candidates = heaviest
+    all_rows = max(overall.inputs / len(sides), sum(key.rows for key in candidates))
+    loads = [(key, tasks * max(key.inputs / overall.inputs, key.rows / all_rows)) for key in candidates]
     return [
         HotKey(key.key_hash, key.rows, key.hits.index(max(key.hits)), 2 ** math.ceil(math.log2(PIECES_PER_TASK * load)))
         for key, load in loads
@@ -143,12 +145,16 @@ def join_children(parents: DataFrame, keys: Keys, children: Sequence[Children])
         is_spread, salt = is_among(hashed, led_here), _salt(quoted(*child.rows.columns), pieces)
         salts = f"if({is_spread}, array({salt}), sequence(0, {pieces} - 1))"
         salted.append(child.rows.selectExpr("*", f"explode({salts}) AS _salt"))
-        if led_here:
-            salts_in_use.append(child.rows.where(is_spread).select(*keys, F.expr(f"{salt} AS _salt")))
-
-    # A parent is repeated only for salts that got a child, or a left join would add a childless row for the others.
-    # There is at most one such row per piece of a hot key, which bounds the broadcast.
-    joined = parents.join(F.broadcast(union_all(salts_in_use).distinct()), keys, "left").fillna({"_salt": 0})
+        if led_here and child.how != "inner":
+            salts_in_use.append(child.rows.where(is_spread).select(*keys, F.expr(f"{salt} AS _used")))
+
+    needing_a_child = [key for key in hot_keys if children[key.side].how == "inner"]
+    joined = parents.selectExpr("*", f"explode(sequence(0, {_pieces(hashed, needing_a_child)} - 1)) AS _salt")
+    if salts_in_use:
+        # A left join would add a childless row for each salt that got no child, so the parent goes only to the others.
+        # There is at most one such row per piece of a hot key, which bounds the broadcast.
+        joined = joined.join(F.broadcast(union_all(salts_in_use).distinct()), keys, "left")
+        joined = joined.withColumn("_salt", F.coalesce("_used", "_salt")).drop("_used")
     # A fixed number of partitions keeps adaptive execution from merging those whose few rows are about to multiply.
     joined = joined.repartition(shuffle_partitions(parents.sparkSession), *keys, "_salt")
     for child, rows in zip(children, salted):
@@ -170,7 +176,7 @@ def _pieces(hashed: str, hot_keys: Sequence[HotKey]) -> str:
         f"WHEN {is_among(hashed, [key for key in hot_keys if key.pieces == count])} THEN {count}"
         for count in sorted({key.pieces for key in hot_keys})
     ]
-    return f"CASE {' '.join(branches)} ELSE 1 END"
+    return f"CASE {' '.join(branches)} ELSE 1 END" if branches else "1"
 
 
 def _salt(values: str, pieces: str) -> str:

@@ -75,6 +75,13 @@ def keyed(events: DataFrame, keys: Keys, deletes: Deletes = "apply") -> DataFram
     raise ValueError(f"deletes must be 'ignore' or 'apply', not {deletes!r}")
 
 
+def essentials(events: DataFrame, keys: Keys) -> DataFrame:
+    """Events cut down to what decides the state: the new image, the key of the old one, and their order."""
+    order = ["struct(source.lsn) AS source" if name == "source.lsn" else name for name in event_order(events)]
+    old_key = ", ".join(f"before.{quoted(key)}" for key in key_list(keys))
+    return events.selectExpr(f"struct({old_key}) AS before", "after", *order)
+
+
 def current_state(
     events: DataFrame, keys: Keys, deletes: Deletes = "ignore", order: Sequence[str] = TIME_ORDER
 ) -> DataFrame:

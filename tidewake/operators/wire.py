@@ -4,6 +4,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.avro.functions import from_avro
 
 from tidewake.functions.avro_decode import decode_avro, is_valid_avro
 from tidewake.functions.avro_encode import encode_avro
@@ -12,6 +13,7 @@ from tidewake.functions.columns import expressions
 from tidewake.functions.events import POSITION, event_field
 from tidewake.functions.frames import HEADER_BYTES, frame, frame_kind, frame_schema_id, unframe
 from tidewake.operators.ordered import order_within, row_number
+from tidewake.session import materialize
 from tidewake.shop import SOURCE_SCHEMA, TOPIC_PREFIX, topic_of
 from tidewake.sources.feeds import MESSAGE_SCHEMA
 from tidewake.sources.registry import SchemaVersion, Subject
@@ -37,16 +39,22 @@ def drop_tombstones(messages: DataFrame) -> DataFrame:
     return messages.where("value IS NOT NULL")
 
 
-def decode_messages(messages: DataFrame, subject: Subject, strict: bool = False) -> DataFrame:
+def decode_messages(
+    messages: DataFrame, subject: Subject, strict: bool = False, spark_avro: bool = False
+) -> DataFrame:
     """Decode one topic's messages, each under the schema that its frame names, into the subject's newest shape.
 
     Tombstones are dropped. A good message gets an ``envelope`` and its ``writer_version``. A bad one gets a ``reason``:
     ``short_header``, ``wrong_magic``, ``unknown_schema`` or ``bad_body``. If ``strict``, it fails the job instead.
+
+    ``spark_avro`` decodes with ``from_avro``, which stays in the JVM but needs the package spark-avro on the cluster.
     """
     framed = _with_writer_version(messages, _version_under(subject))
     writers = {known.version: known.schema for known in subject.by_id().values()}
-    envelope = decode_avro(unframe("value"), F.col("writer_version"), writers, subject.newest.schema)
-    reason = _reason(F.isnotnull("envelope"))
+    decode = _from_avro_by_writer if spark_avro else decode_avro
+    envelope = decode(unframe("value"), F.col("writer_version"), writers, subject.newest.schema)
+    # For a bad body, ``from_avro`` gives a struct of nulls rather than null.
+    reason = _reason(F.isnotnull("envelope.op" if spark_avro else "envelope"))
     if strict:
         problem = F.format_string("%s in %s, partition %d, offset %d", reason, "topic", *POSITION)
         reason = F.when(reason.isNotNull(), F.raise_error(problem)).otherwise(reason)
@@ -134,6 +142,8 @@ def to_messages(
         .withColumn("kafka_partition", F.pmod(F.hash("_key"), F.lit(partitions)))
         .withColumn("_tombstone", F.explode(copies))
     )
+    # Numbering reads its input several times.
+    placed = materialize(placed, "unsent")
     numbered = order_within(placed, "kafka_partition", ["event_ts_ms", "kafka_ts", "_key", "_tombstone"])
     has_value = ~F.col("_tombstone")
     return encode_events(numbered.scan(_number=row_number()).rows, value_schema).select(
@@ -154,6 +164,11 @@ def _as_events(decoded: DataFrame, table: str, extra: Iterable[str]) -> DataFram
     return decoded.select(*event, F.lit(table).alias("table_name"), *expressions(*extra))
 
 
+def _from_avro_by_writer(body: Column, writer: Column, writers: Mapping[int, str], reader: str) -> Column:
+    options = {"mode": "PERMISSIVE", "avroSchema": reader}
+    return _choose(writer, {number: from_avro(body, schema, options) for number, schema in writers.items()})
+
+
 def _with_writer_version(messages: DataFrame, version: Column) -> DataFrame:
     framed = drop_tombstones(messages).select(*_MESSAGE_COLUMNS, frame_schema_id("value").alias("schema_id"))
     return framed.withColumn("writer_version", version)

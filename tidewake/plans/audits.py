@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewake.analytics import log_audits, table_audits
 from tidewake.operators.star import build_gold
+from tidewake.operators.wire import route_topics
 from tidewake.plans import sql
 from tidewake.plans.gold import FIRST_LOAD
 from tidewake.plans.warehouse import WAREHOUSE_NEWEST_VERSIONS_SQL
 from tidewake.shop import KEYS, ORDER_CHILDREN, PARENTS, TABLES, columns_of
 from tidewake.sources.dataset import Dataset
+from tidewake.streaming.ingest import ingest_tables
 
 
 def audit_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +26,15 @@ AUDIT_OFFSET_GAPS_SQL = """
 """
 
 
+def audit_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the five topics, then check per partition that each message is in bronze or quarantine exactly once."""
+    data = Dataset(spark, data_dir)
+    lake = data.scratch_lake(with_history=False)
+    ingest_tables(lake, data.feed(), data.registry(), TABLES)
+    routed = route_topics(data.read("change_messages"), TABLES)
+    return log_audits.reconcile_ingest(routed, lake.read_logs(), lake.read_quarantines())
+
+
 def audit_split_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message keys that occur in several partitions, whose changes may therefore be read out of order."""
     return log_audits.split_keys(Dataset(spark, data_dir).read("change_messages"))

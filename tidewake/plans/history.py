@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewake.analytics.log_audits import summarize_transactions
 from tidewake.functions.columns import fields_of
-from tidewake.functions.events import POSITION, arrived_before
+from tidewake.functions.events import POSITION, arrived_before, event_field
 from tidewake.functions.instants import from_epoch_ms, utc
 from tidewake.operators import history, state
 from tidewake.plans import sql
@@ -71,6 +71,27 @@ FIELD_CHANGE_LOG_SQL = f"""
 """
 
 
+def clean_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The real changes of payments with whole old images, which their source doesn't send."""
+    values = columns_of("payments")[1:]
+    changes = history.clean_changelog(Dataset(spark, data_dir).log("payments"), "payment_id")
+    payment_id = event_field("payment_id").alias("payment_id")
+    return changes.select(*POSITION, payment_id, "op", *fields_of("before", values), *fields_of("after", values))
+
+
+CLEAN_CHANGELOG_SQL = f"""
+    WITH steps AS (
+        SELECT *, lag(after) OVER (PARTITION BY payment_id ORDER BY {sql.OLDEST_FIRST}) AS old
+        FROM (SELECT *, {sql.event_id("payments")} AS payment_id FROM bronze_payments)
+    )
+    SELECT kafka_partition, kafka_offset, payment_id, if(old IS NULL, 'c', if(after IS NULL, 'd', 'u')) AS op,
+        old.order_id AS before_order_id, old.payment_amount AS before_payment_amount,
+        old.payment_method AS before_payment_method, after.order_id AS after_order_id,
+        after.payment_amount AS after_payment_amount, after.payment_method AS after_payment_method
+    FROM steps WHERE payment_id IS NOT NULL AND old IS DISTINCT FROM after
+"""
+
+
 def net_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The net effect on items of everything that arrived since a consumer's last sync, at the start of May 2024."""
     values = columns_of("items")[1:]

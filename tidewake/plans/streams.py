@@ -17,6 +17,7 @@ from tidewake.sources.merged import StateTable
 from tidewake.sources.registry import value_subject
 from tidewake.streaming.alerts import FeedMonitor
 from tidewake.streaming.delivery import TransactionGate, start_dropping_redeliveries
+from tidewake.streaming.history import LiveHistory
 from tidewake.streaming.metrics import EditSessions, HourlyChanges, LiveTotals
 from tidewake.streaming.orders import PaymentMatches, start_enriching_orders
 from tidewake.streaming.upsert import start_live_gold, start_silver_upsert
@@ -44,6 +45,13 @@ def stream_live_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.read()
 
 
+def stream_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every customer with the interval in which it held, as maintained from their stream."""
+    history = LiveHistory(spark, scratch_folder(spark, "customer-history"), "customer_id")
+    history.start(Dataset(spark, data_dir).log_stream("customers")).awaitTermination()
+    return history.read()
+
+
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders log with each change once, however often it was delivered."""
     data = Dataset(spark, data_dir)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewake.jobs.gold import upsert_gold
+from tidewake.jobs.retention import erase_from_gold
 from tidewake.operators.versions import newest_versions, replace_by_key
 from tidewake.plans import sql
 from tidewake.session import scratch_folder
@@ -72,3 +73,29 @@ WAREHOUSE_UPSERT_SQL = f"""
     WHERE NOT EXISTS (SELECT 1 FROM bronze_orders WHERE {sql.event_id("orders")} = w.order_id)
     UNION ALL SELECT * FROM {sql.gold(sql.live)}
 """
+
+
+def warehouse_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of the warehouse table without the personal data of the customers who have been deleted since."""
+    data, target = Dataset(spark, data_dir), scratch_folder(spark, "erased")
+    return erase_from_gold(data.read("warehouse_rows"), data.log("customers"), data.log("orders"), target)
+
+
+_UNLESS_ERASED = ", ".join(
+    f"CASE WHEN erased.order_id IS NULL THEN {name} END AS {name}"
+    for name in ORDER_LEVEL_COLUMNS
+    if name.startswith("customer_")
+)
+
+WAREHOUSE_ERASURE_SQL = f"""
+    WITH deleted AS (
+        SELECT {sql.event_id("customers")} AS customer_id FROM bronze_customers
+        EXCEPT SELECT customer_id FROM {sql.live("customers")}
+    ),
+    erased AS (
+        SELECT DISTINCT order_id
+        FROM (SELECT before.* FROM bronze_orders UNION SELECT after.* FROM bronze_orders)
+        JOIN deleted USING (customer_id)
+    )
+    SELECT w.* REPLACE ({_UNLESS_ERASED}) FROM warehouse_rows w LEFT JOIN erased ON erased.order_id = w.order_id
+"""

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,6 +20,8 @@ SESSION_OPTIONS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a skewed join partition even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task that writes to a few partition folders keeps them all open instead of sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # A stream repeats the same plans in every batch, and they take more generated classes than Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression dominates the time to build a plan.
@@ -82,6 +85,22 @@ def materialize_measured(rows: DataFrame, label: str, *measures: Column) -> tupl
     return stored, *[values[f"m{n}"] for n in range(len(measures))]
 
 
+@contextmanager
+def caching() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that computes rows once and keeps them until the block ends.
+
+    Streams use it in place of :func:`materialize`, which would leave a folder behind for each of their batches.
+    """
+    with ExitStack() as cleanup:
+
+        def cached(rows: DataFrame) -> DataFrame:
+            cleanup.callback(rows.persist().unpersist)
+            rows.write.format("noop").mode("overwrite").save()
+            return rows
+
+        yield cached
+
+
 def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
     """Run a Spark job for each item at once, so that one job's tail doesn't leave the cluster idle.
 

@@ -81,6 +81,11 @@ class CommittedFolder:
         reader = self.spark.read.schema(StructType.fromJson(commit.schema))
         return reader.parquet(*[f"{self.path}/{name}" for name in commit.subfolders(after)])
 
+    def read_last(self) -> DataFrame:
+        """The rows that the newest commit wrote."""
+        number = self.head().number
+        return self.read(after=number - 1, through=number)
+
     def append(self, rows: DataFrame, progress: Progress = None) -> Commit:
         """Add rows. Their schema may have gained or lost fields, nested ones too."""
         return self.publish(self.stage(rows), progress)

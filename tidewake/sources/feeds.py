@@ -19,6 +19,9 @@ class Feed(Protocol):
     def stream(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         """The messages of the topics in ``MESSAGE_SCHEMA``, from the earliest on."""
 
+    def read(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
+        """The messages that the topics hold now, as a batch."""
+
 
 @dataclass(frozen=True)
 class KafkaFeed:
@@ -34,6 +37,9 @@ class KafkaFeed:
     def stream(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         return from_kafka_columns(spark.readStream.format("kafka").options(**self.source_options(topics)).load())
 
+    def read(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
+        return from_kafka_columns(spark.read.format("kafka").options(**self.source_options(topics)).load())
+
 
 @dataclass(frozen=True)
 class FileFeed:
@@ -45,6 +51,9 @@ class FileFeed:
     def stream(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         return stream_parquet(spark, self.path, MESSAGE_SCHEMA, self.options).where(F.col("topic").isin(*topics))
 
+    def read(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
+        return spark.read.schema(MESSAGE_SCHEMA).parquet(self.path).where(F.col("topic").isin(*topics))
+
 
 def from_kafka_columns(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source in ``MESSAGE_SCHEMA``."""

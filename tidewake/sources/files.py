@@ -5,7 +5,6 @@ import uuid
 from collections.abc import Iterator, Mapping
 
 from py4j.java_gateway import JavaObject
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -24,14 +23,9 @@ class MissingTable(FileNotFoundError):
 
 def read_parquet(spark: SparkSession, path: str, merge_schemas: bool = False) -> DataFrame | None:
     """The rows of a Parquet folder or file; None if it is missing or has no data files. Any other failure raises."""
-    if not exists(spark, path):
+    if all(name.startswith(("_", ".")) for name in list_names(spark, path)):
         return None
-    try:
-        return spark.read.option("mergeSchema", merge_schemas).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return None
-        raise
+    return spark.read.option("mergeSchema", merge_schemas).parquet(path)
 
 
 def write_parquet(rows: DataFrame, path: str, mode: str = "error", partition_by: str | None = None) -> int:

@@ -44,6 +44,9 @@ class Lake:
     def read_logs(self, tables: Iterable[str] = TABLES) -> dict[str, DataFrame]:
         return side_by_side(self.spark, lambda table: self.bronze(table).read(), tables)
 
+    def read_quarantines(self, tables: Iterable[str] = TABLES) -> dict[str, DataFrame]:
+        return side_by_side(self.spark, lambda table: self.bronze(table).quarantined(), tables)
+
     def stream_logs(self, tables: Iterable[str] = TABLES) -> dict[str, DataFrame]:
         return side_by_side(self.spark, lambda table: self.bronze(table).stream(), tables)
 

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewake.functions.columns import Keys, key_list
-from tidewake.functions.events import GENERATION, POSITION, event_order
+from tidewake.functions.events import event_order
 from tidewake.operators.narrowing import SmallSide
-from tidewake.operators.state import keyed, last_per_key, silver_rows
+from tidewake.operators.state import essentials, keyed, last_per_key, silver_rows
 from tidewake.operators.tables import union_all
 from tidewake.sources.committed import CommittedFolder, Progress
 
@@ -57,9 +57,8 @@ class StateTable(MergedTable):
 
     def merge(self, events: DataFrame, progress: Progress = None) -> DataFrame:
         """Store the last of the given events for each key, and return those. The stored state isn't read."""
-        kept = [name for name in ("source", "event_ts_ms", *POSITION, GENERATION) if name in events.columns]
-        commit = self.folder.append(self.last_of(keyed(events, self.keys).select(*self.keys, "after", *kept)), progress)
-        return self.folder.read(after=commit.number - 1, through=commit.number)
+        self.folder.append(self.last_of(keyed(essentials(events, self.keys), self.keys).drop("before")), progress)
+        return self.folder.read_last()
 
     def last_of(self, stored: DataFrame) -> DataFrame:
         """The last event of each key among some stored events."""

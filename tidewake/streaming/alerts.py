@@ -12,7 +12,7 @@ from tidewake.functions.columns import expressions
 from tidewake.functions.instants import duration_ms
 from tidewake.operators.tables import from_records, stack, union_all
 from tidewake.operators.wire import route_topics
-from tidewake.shop import TABLES, topic_of
+from tidewake.shop import SOURCE_SCHEMA, TABLES, TOPIC_PREFIX, topic_of
 from tidewake.sources.committed import CommittedFolder
 from tidewake.sources.feeds import Feed
 from tidewake.sources.lake import Lake
@@ -49,9 +49,12 @@ class FeedMonitor:
         self.notify = notify
         self.alerts = CommittedFolder(lake.spark, lake.path("monitor", "alerts"))
 
-    def start(self, feed: Feed, interval: Interval = None) -> StreamingQuery:
+    def start(
+        self, feed: Feed, interval: Interval = None, prefix: str = TOPIC_PREFIX, schema: str = SOURCE_SCHEMA
+    ) -> StreamingQuery:
         spark, arrival = self.lake.spark, ["timestamp AS kafka_ts", "unix_millis(timestamp) AS arrival_ms"]
-        messages = route_topics(feed.stream(spark, [topic_of(table) for table in self.tables]), self.tables)
+        topics = [topic_of(table, prefix, schema) for table in self.tables]
+        messages = route_topics(feed.stream(spark, topics), self.tables, prefix, schema)
         ingested = {table: self.lake.bronze(table).stream_arrivals() for table in self.tables}
         # A message joins the backlog on the topic and leaves it in bronze. Tombstones are never stored.
         sightings = [

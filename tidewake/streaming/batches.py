@@ -45,13 +45,14 @@ def for_each_batch(
     checkpoint: str,
     interval: Interval = None,
     output_mode: str = "append",
+    cache: bool = True,
 ) -> StreamingQuery:
-    """Start a stream that passes each batch to ``handle``, cached so that it can be read several times."""
+    """Start a stream that passes each batch to ``handle``. Without ``cache``, it should read a batch only once."""
 
     def run(rows: DataFrame, number: int) -> None:
         stream_id = json.loads(read_text(rows.sparkSession, f"{checkpoint}/metadata"))["id"]
         try:
-            handle(Batch(rows.persist(), stream_id, number))
+            handle(Batch(rows.persist() if cache else rows, stream_id, number))
         finally:
             rows.unpersist()
 

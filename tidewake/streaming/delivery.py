@@ -1,21 +1,24 @@
 """Stronger delivery guarantees than a topic gives: each change once, and transactions whole."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidewake.functions.columns import expressions
 from tidewake.functions.events import POSITION, change_digest
 from tidewake.functions.instants import duration_ms
-from tidewake.operators.joins import lookup
 from tidewake.operators.narrowing import SmallSide
 from tidewake.operators.state import first_per_key
 from tidewake.operators.tables import Tables, stack, union_all
-from tidewake.session import materialize_measured
 from tidewake.sources.committed import CommittedFolder, Progress
 from tidewake.streaming.batches import Batch, Interval, for_each_batch, unbundle
 
+# When a change counts as committed. Without a commit time, its arrival is the best that is known.
+_TIME_MS = "coalesce(commit_ms, arrival_ms)"
+
 
 def start_dropping_redeliveries(
     events: DataFrame, target: CommittedFolder, checkpoint: str, interval: Interval = None
@@ -28,8 +31,7 @@ def start_dropping_redeliveries(
 
     def append_new(batch: Batch) -> None:
         if not batch.is_in(target):
-            firsts = first_per_key(batch.rows, "digest", ["kafka_ts", *POSITION])
-            target.append(_without_stored(firsts, batch.rows, target), batch.progress)
+            target.append(_first_deliveries(batch.rows, ["kafka_ts", *POSITION], target), batch.progress)
 
     identified = events.withColumns({"digest": change_digest(), "commit_ms": F.col("source.ts_ms")})
     return for_each_batch(identified, append_new, checkpoint, interval)
@@ -52,13 +54,9 @@ class TransactionGate:
 
     def start(self, streams: Tables, interval: Interval = None) -> StreamingQuery:
         def describe(table: str, events: DataFrame) -> DataFrame:
-            return events.select(
-                "source.txid",
-                F.col("source.ts_ms").alias("commit_ms"),
-                F.unix_millis("kafka_ts").alias("arrival_ms"),
-                F.concat(F.lit(table.encode()), change_digest()).alias("digest"),
-                F.struct("*").alias(table),
-            )
+            times = expressions("source.ts_ms AS commit_ms", "unix_millis(kafka_ts) AS arrival_ms")
+            digest = F.concat(change_digest(), F.lit(table.encode())).alias("digest")
+            return events.select("source.txid", *times, digest, F.struct("*").alias(table))
 
         def admit(batch: Batch) -> None:
             if batch.is_in(self.held):
@@ -67,7 +65,7 @@ class TransactionGate:
             for table, newest in batch.rows.groupBy("table_name").agg(F.max("arrival_ms")).collect():
                 reached[table] = max(newest, reached.get(table, newest))
             horizon = min(reached.values()) - duration_ms(self.max_delay) if len(reached) == len(streams) else None
-            waiting = union_all([batch.rows, *([self.held.read()] if self.held.exists() else [])])
+            waiting = union_all([batch.rows, self.held.read()]) if self.held.exists() else batch.rows
             self._release(waiting, horizon, {**batch.progress, "reached_ms": reached})
 
         return for_each_batch(stack(streams, describe), admit, self.checkpoint, interval)
@@ -76,7 +74,7 @@ class TransactionGate:
         """Release everything that is held. Call it only when the stream has stopped and no more input will come."""
         if self.held.exists():
             waiting = self.held.read()
-            self._release(waiting, waiting.select(F.max(F.coalesce("commit_ms", "arrival_ms"))).first()[0], None)
+            self._release(waiting, waiting.selectExpr(f"max({_TIME_MS})").first()[0], None)
 
     def read(self) -> dict[str, DataFrame]:
         """The published events of each table with ``release`` and ``overdue``, all as of the same release."""
@@ -86,33 +84,27 @@ class TransactionGate:
 
     def _release(self, waiting: DataFrame, horizon_ms: int | None, progress: Progress) -> None:
         """Publish the transactions that were committed by the horizon, and hold the rest."""
-        time_ms = F.coalesce("commit_ms", "arrival_ms")
-        changes = _without_stored(first_per_key(waiting, "digest", ["arrival_ms"]), waiting, self.published)
-        ends = waiting.groupBy("txid").agg(F.max(time_ms).alias("end_ms"))
-        end_ms = F.coalesce("end_ms", time_ms)
-        decided = lookup(changes, ends, "txid", sample_from=waiting).withColumns(
-            {"end_ms": end_ms, "due": F.coalesce(end_ms <= F.lit(horizon_ms), F.lit(False))}
-        )
-        decided, due = materialize_measured(decided, "transactions", F.count_if("due"))
+        head, time_ms = self.published.head(), F.expr(_TIME_MS)
+        passed_ms = head.progress.get("horizon_ms")
+        is_reached, was_passed = (F.coalesce(time_ms <= F.lit(ms), F.lit(False)) for ms in (horizon_ms, passed_ms))
+        unfinished = waiting.where(~is_reached).selectExpr("txid", "true AS is_open").dropna().distinct()
+        marked, is_due = SmallSide.measure(unfinished, "txid").join_to(waiting), is_reached & F.isnull("is_open")
+        due, held = (marked.where(condition).drop("is_open") for condition in (is_due, ~is_due))
 
         # Publishing comes first. If holding then fails, the retry finds these changes among the published ones.
-        if due or not self.published.exists():
-            head = self.published.head()
-            passed = head.progress.get("horizon_ms")
-            overdue = F.coalesce(F.col("end_ms") <= F.lit(passed), F.lit(False))
-            release = decided.where("due").withColumns({"release": F.lit(head.number + 1), "overdue": overdue})
-            horizons = [ms for ms in (passed, horizon_ms) if ms is not None]
-            self.published.append(release.drop("due", "end_ms"), {"horizon_ms": max(horizons, default=None)})
-        self.held.replace(decided.where("NOT due").drop("due", "end_ms"), progress)
-
-
-def _without_stored(changes: DataFrame, deliveries: DataFrame, folder: CommittedFolder) -> DataFrame:
-    """Drop the changes that a folder has. ``deliveries`` are cheap to read and include every one of the changes."""
+        release = _first_deliveries(due, ["arrival_ms"], self.published)
+        horizon_ms = max((ms for ms in (passed_ms, horizon_ms) if ms is not None), default=None)
+        stamps = {"release": F.lit(head.number + 1), "overdue": was_passed}
+        self.published.append(release.withColumns(stamps), {"horizon_ms": horizon_ms})
+        self.held.replace(held, progress)
+
+
+def _first_deliveries(deliveries: DataFrame, order: Sequence[str], folder: CommittedFolder) -> DataFrame:
+    """The first delivery of each change that a folder doesn't have yet."""
+    firsts = first_per_key(deliveries, "digest", order)
     if not folder.exists():
-        return changes
+        return firsts
     # All copies of a change share its commit time, so Parquet's statistics skip the files of other times.
-    commit_ms = F.col("commit_ms")
-    earliest, latest = deliveries.select(F.min(commit_ms), F.max(commit_ms)).first()
-    stored = folder.read().where(commit_ms.between(earliest, latest) | commit_ms.isNull()).select("digest")
-    repeated = SmallSide.measure(deliveries.select("digest")).pick(stored)
-    return changes.join(repeated, "digest", "anti").select(changes.columns)
+    identity = ["commit_ms", "digest"]
+    repeated = SmallSide.measure(deliveries.select(identity)).pick(folder.read().select(identity))
+    return firsts.join(repeated.select("digest"), "digest", "anti").select(firsts.columns)

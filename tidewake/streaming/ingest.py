@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Iterable, Mapping
+from typing import Any
 
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,18 +33,20 @@ def start_ingest(
     *,
     topic: str | None = None,
     strict: bool = False,
+    spark_avro: bool = False,
     interval: Interval = None,
 ) -> StreamingQuery:
     """Start appending a table's topic to its bronze folder, each message once.
 
     Bad messages go to the table's quarantine, or stop the stream if ``strict``. Schemas are looked up at the start, so
     a version that is registered later is quarantined too, until :func:`replay_quarantine` and a restart.
+    ``spark_avro`` is as in :func:`tidewake.operators.wire.decode_messages`.
     """
     if not table:
         raise ValueError("name the table to ingest")
     topic = topic or topic_of(table)
     subject, checkpoint = registry.subject(value_subject(topic)), lake.checkpoint("ingest", table)
-    judged = with_verdicts(decode_messages(feed.stream(lake.spark, [topic]), subject, strict), table)
+    judged = with_verdicts(decode_messages(feed.stream(lake.spark, [topic]), subject, strict, spark_avro), table)
     return start_stream(lake.bronze(table).sink(judged, subject.newest.version, checkpoint), checkpoint, interval)
 
 
@@ -54,10 +57,9 @@ def ingest_tables(
     tables: Iterable[str],
     *,
     topics: Mapping[str, str] | None = None,
-    strict: bool = False,
-    interval: Interval = None,
+    **options: Any,
 ) -> None:
-    """Run an independent stream for each table and wait until all have ended.
+    """Run an independent stream for each table and wait until all have ended. ``options`` go to :func:`start_ingest`.
 
     A failure is logged at once and doesn't disturb the other streams. At the end it raises :class:`IngestFailed`.
     """
@@ -65,7 +67,7 @@ def ingest_tables(
     def run(table: str) -> Exception | None:
         topic = (topics or {}).get(table)
         try:
-            start_ingest(lake, feed, registry, table, topic=topic, strict=strict, interval=interval).awaitTermination()
+            start_ingest(lake, feed, registry, table, topic=topic, **options).awaitTermination()
         except Exception as error:
             log.exception("the ingest of %s failed", table)
             return error

@@ -11,7 +11,7 @@ from tidewake.functions.columns import Keys, key_list, named
 from tidewake.functions.events import op_counts
 from tidewake.functions.instants import from_epoch_ms
 from tidewake.operators.sessions import merge_spans, to_spans
-from tidewake.operators.state import keyed, with_after_image
+from tidewake.operators.state import essentials, keyed, with_after_image
 from tidewake.operators.tables import Tables, stack, union_all
 from tidewake.sources.committed import CommittedFolder
 from tidewake.sources.merged import GroupTable, StateTable
@@ -31,7 +31,7 @@ class HourlyChanges:
         delay = F.unix_millis("kafka_ts") - F.col("event_ts_ms")
         # The state store keeps one row per table and hour, which is little enough never to be evicted.
         hours = events.groupBy("table_name", hour).agg(*named(op_counts()), F.max(delay).alias("max_delay_ms"))
-        return for_each_batch(hours, self._publish, self.checkpoint, interval, output_mode="update")
+        return for_each_batch(hours, self._publish, self.checkpoint, interval, output_mode="update", cache=False)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -87,7 +87,7 @@ class LiveTotals:
         self.amount = amount
 
     def start(self, events: DataFrame, interval: Interval = None) -> StreamingQuery:
-        return for_each_batch(events, self._apply, self.checkpoint, interval)
+        return for_each_batch(essentials(events, self.state.keys), self._apply, self.checkpoint, interval, cache=False)
 
     def read(self) -> DataFrame:
         """One row per group that has live rows: the field's value, ``live_rows`` and ``amount``."""
@@ -105,8 +105,7 @@ class LiveTotals:
 
     def _terms(self) -> list[DataFrame]:
         """The totals so far, and what the state's last commit takes from them and adds to them."""
-        before = self.state.folder.head().number - 1
-        incoming = self.state.folder.read(after=before)
+        before, incoming = self.state.folder.head().number - 1, self.state.folder.read_last()
         if not before:
             return [self._contributions(incoming, 1)]
         old = self.state.last_of(self.state.versions(self.state.keys_of(incoming), through=before))

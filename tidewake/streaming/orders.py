@@ -14,8 +14,8 @@ from tidewake.operators.narrowing import prefilter
 from tidewake.operators.state import inserts_with_commit_time, with_after_image
 from tidewake.operators.tables import union_all
 from tidewake.sources.committed import CommittedFolder
-from tidewake.sources.merged import GroupTable
 from tidewake.streaming.batches import Batch, Interval, for_each_batch
+from tidewake.streaming.regrouping import RecomputedGroups
 
 _ADDRESS = ("customer_name", "city", "state", "country")
 _PAYMENT = ("payment_id", "payment_amount", "paid_ms")
@@ -52,30 +52,21 @@ class PaymentMatches:
     """
 
     def __init__(self, spark: SparkSession, path: str, patience: timedelta = timedelta(days=1)):
-        self.inserts = CommittedFolder(spark, f"{path}/inserts")
-        self.table = GroupTable(spark, f"{path}/matches", "order_id")
-        self.checkpoint = f"{path}/checkpoint"
+        self.matches = RecomputedGroups(spark, path, "order_id", self._match)
         self.patience = patience
 
     def start(self, orders: DataFrame, payments: DataFrame, interval: Interval = None) -> StreamingQuery:
         placed = inserts_with_commit_time(orders, "placed_ms").select("order_id", "placed_ms")
         paid = inserts_with_commit_time(payments, "paid_ms").select("order_id", *_PAYMENT)
-        inserts = union_all([placed, paid]).dropna(subset="order_id")
-        return for_each_batch(inserts, self._match, self.checkpoint, interval)
+        return self.matches.start(union_all([placed, paid]).dropna(subset="order_id"), interval)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.matches.table.read()
 
-    def _match(self, batch: Batch) -> None:
-        if batch.is_in(self.table.folder):
-            return
-        if not batch.is_in(self.inserts):
-            self.inserts.append(batch.rows.distinct(), batch.progress)
-        known = self.table.keys_of(batch.rows).pick(self.inserts.read()) if self.table.exists() else self.inserts.read()
-        placements = known.select("order_id", "placed_ms").dropna().distinct()
-        payments = known.select("order_id", *_PAYMENT).dropna(subset="paid_ms").distinct()
-        self.table.replace_groups(match_payments(placements, payments, self.patience), progress=batch.progress)
-        self.table.compact_if_due()
+    def _match(self, inserts: DataFrame) -> DataFrame:
+        placements = inserts.select("order_id", "placed_ms").dropna().distinct()
+        payments = inserts.select("order_id", *_PAYMENT).dropna(subset="paid_ms").distinct()
+        return match_payments(placements, payments, self.patience)
 
 
 def match_payments(placements: DataFrame, payments: DataFrame, patience: timedelta) -> DataFrame:

@@ -1,0 +1,38 @@
+"""Keeping a per-key result current when any input row, however late, may change all of its key's rows."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from tidewake.functions.columns import Keys
+from tidewake.sources.committed import CommittedFolder
+from tidewake.sources.merged import GroupTable
+from tidewake.streaming.batches import Batch, Interval, for_each_batch
+
+
+class RecomputedGroups:
+    """Stores a stream's rows, and after each batch applies ``compute`` to all stored rows of the batch's keys.
+
+    ``compute`` is a batch transform that treats keys separately, and still has rows for a key once it has had any.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Keys, compute: Callable[[DataFrame], DataFrame]):
+        self.inputs = CommittedFolder(spark, f"{path}/inputs")
+        self.table = GroupTable(spark, f"{path}/result", keys)
+        self.checkpoint = f"{path}/checkpoint"
+        self.compute = compute
+
+    def start(self, rows: DataFrame, interval: Interval = None) -> StreamingQuery:
+        return for_each_batch(rows, self._apply, self.checkpoint, interval, cache=False)
+
+    def _apply(self, batch: Batch) -> None:
+        if batch.is_in(self.table.folder):
+            return
+        if not batch.is_in(self.inputs):
+            self.inputs.append(batch.rows, batch.progress)
+        known = self.inputs.read()
+        if self.table.exists():
+            known = self.table.keys_of(self.inputs.read_last()).pick(known)
+        self.table.replace_groups(self.compute(known), progress=batch.progress)
+        self.table.compact_if_due()

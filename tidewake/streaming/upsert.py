@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewake.jobs.live_gold import LiveGold
-from tidewake.operators.state import as_later_log
+from tidewake.operators.state import as_later_log, essentials
 from tidewake.operators.tables import Tables, has_rows
 from tidewake.operators.wire import decode_messages, to_bronze, to_quarantine
+from tidewake.shop import KEYS
 from tidewake.sources.committed import CommittedFolder
 from tidewake.sources.merged import StateTable
 from tidewake.sources.registry import Subject
@@ -41,4 +42,5 @@ def start_live_gold(streams: Tables, gold: LiveGold, checkpoint: str, interval:
         if not batch.is_in(gold.table.folder):
             gold.apply({table: unbundle(batch.rows, table) for table in streams}, batch.progress)
 
-    return for_each_batch(bundle(streams), apply, checkpoint, interval)
+    needed = {table: essentials(events, KEYS[table]) for table, events in streams.items()}
+    return for_each_batch(bundle(needed), apply, checkpoint, interval)
