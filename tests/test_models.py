@@ -102,7 +102,7 @@ def test_recommendations_are_unowned_ranked_and_hit_about_as_often_as_best_selle
     for customer, *offer in sorted(rows_of(models.product_recommendations(spark, sample.folder)).elements()):
         offered[customer].append(offer)
 
-    assert offered.keys() == owned.keys()
+    assert offered.keys() == {customer for customer, names in owned.items() if names != buyers.keys()}
     hits = baseline = 0
     for customer, offers in offered.items():
         slots, names, scores = zip(*offers)

@@ -71,7 +71,7 @@ REGISTRY = {
 WAREHOUSE = {
     "--warehouse": {"required": True, "help": f"a folder, or a JDBC URL with the password in ${PASSWORD_VARIABLE}"},
     "--jdbc-table": {"default": "gold_orders", "help": "the database table (default: %(default)s)"},
-    "--jdbc-option": pairs("NAME=VALUE", "an option of Spark's JDBC source, such as user or driver"),
+    "--jdbc-option": pairs("NAME=VALUE", "an option of Spark's JDBC source, such as user"),
     "--jdbc-connections": {"type": int, "default": Database.max_connections, "help": "default: %(default)s"},
 }
 
