@@ -6,13 +6,17 @@ from contextlib import redirect_stdout
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql, assert_same
 from tidewake.cli import analysis, main
 from tidewake.cli.streams import STREAMS
+from tidewake.functions.instants import utc
 from tidewake.operators.capture import latest_dump
 from tidewake.operators.tables import has_rows
 from tidewake.plans import sql
+from tidewake.plans.gold import GOLD_AS_OF_SQL, PAST_INSTANT
+from tidewake.plans.warehouse import WAREHOUSE_NEWEST_VERSIONS_SQL
 from tidewake.shop import TABLES, columns_of
 from tidewake.sources.csv import read_csv
 from tidewake.sources.dataset import WAREHOUSE_SCHEMA, Dataset
@@ -77,6 +81,29 @@ def test_published_dumps_can_be_ingested_and_need_no_repair(spark, data, tmp_pat
     assert run("repair", "orders", "--lake", tmp_path, *dumps) == {"repairs": 0}
 
 
+def test_a_log_can_start_from_a_dump_and_be_merged_as_it_grows(spark, data, tmp_path):
+    dumps = data.read("order_dumps")
+    dumps.where(F.col("dumped_at") < utc("2024-04-01")).write.parquet(str(tmp_path / "first"))
+    run("snapshot", "orders", "--lake", tmp_path, "--dumps", tmp_path / "first")
+    run("merge", "orders", "--lake", tmp_path)
+    run("repair", "orders", "--lake", tmp_path, "--dumps", data.path("order_dumps"))
+    run("merge", "orders", "--lake", tmp_path, "--output", tmp_path / "result")
+    orders = spark.read.parquet(str(tmp_path / "result")).select(columns_of("orders"))
+    assert_same(orders, latest_dump(dumps).drop("dumped_at"))
+
+
+def test_an_export_of_the_newest_versions(spark, awkward, data, tmp_path):
+    run("export", "--warehouse", data.path("warehouse_rows"), "--newest", "--output", tmp_path / "csv")
+    exported = read_csv(spark, str(tmp_path / "csv"), WAREHOUSE_SCHEMA)
+    assert_matches_sql(exported, awkward.duck, WAREHOUSE_NEWEST_VERSIONS_SQL)
+
+
+def test_gold_as_of_an_instant(spark, awkward, lake, tmp_path):
+    run("gold-as-of", PAST_INSTANT.date(), "--lake", lake, "--output", tmp_path / "gold")
+    expected = GOLD_AS_OF_SQL.replace("bronze_", "decoded_")
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "gold")), awkward.duck, expected)
+
+
 def test_upkeep(data, lake, tmp_path):
     assert run("replay", "items", "--lake", lake, "--registry", data.path("registry_replies")) == {"recovered": 0}
     assert run("compact", "items", "--lake", lake, "--keep-from", "2024-08-01", "--output", tmp_path / "a")["events"]

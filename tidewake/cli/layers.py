@@ -2,11 +2,14 @@
 
 from dataclasses import asdict
 
-from tidewake.cli.options import EVERY, FEED, KEY_MAP, LAKE, OUTPUT, REGISTRY, WAREHOUSE, Command, Run
+from tidewake.cli.options import EVERY, FEED, KEY_MAP, LAKE, OUTPUT, REGISTRY, RESULT, WAREHOUSE, Command, Run
 from tidewake.functions.instants import utc
 from tidewake.jobs.gold import load_gold, nightly_refresh
 from tidewake.jobs.silver import TableResult, refresh_silver
+from tidewake.operators.star import gold_at
+from tidewake.operators.versions import newest_versions
 from tidewake.sources.csv import export_csv
+from tidewake.sources.warehouse import VERSION_COLUMN
 from tidewake.streaming.ingest import ingest_tables
 
 _STATE = {
@@ -20,6 +23,10 @@ _STATE = {
 
 _KEEP_KEYS = {"--keep-keys": {"action": "store_true", "help": "add the ids of customer, item, payment and shipping"}}
 
+_NEWEST = {"--newest": {"action": "store_true", "help": "only the newest loaded version of each order"}}
+
+_INSTANT = {"instant": {"type": utc, "help": "a UTC date or time"}}
+
 _INGEST = {
     "tables": {"nargs": "+", "metavar": "table", "help": "names of the source tables"},
     "--strict": {"action": "store_true", "help": "stop at a bad message instead of quarantining it"},
@@ -52,11 +59,17 @@ def refresh(run: Run) -> dict:
 
 
 def export(run: Run) -> dict:
-    """Write the whole warehouse table as CSV with headers."""
-    export_csv(run.warehouse_rows(), run.args.output)
+    """Write the warehouse table as CSV with headers."""
+    rows = run.warehouse_rows()
+    export_csv(newest_versions(rows, "order_id", VERSION_COLUMN) if run.args.newest else rows, run.args.output)
     return {"output": run.args.output}
 
 
+def gold_as_of(run: Run) -> dict:
+    """Write the order table as the source database had it at a past instant."""
+    return run.deliver(gold_at(run.lake.read_logs(), run.args.instant))
+
+
 def _statuses(results: list[TableResult]) -> dict:
     return {r.table: {"status": r.status, "reason": r.reason, "rows": r.rows_written} for r in results}
 
@@ -66,5 +79,6 @@ COMMANDS = [
     Command(silver, LAKE | KEY_MAP | _STATE),
     Command(gold, LAKE | WAREHOUSE | _KEEP_KEYS),
     Command(refresh, LAKE | WAREHOUSE | _STATE | _KEEP_KEYS),
-    Command(export, WAREHOUSE | OUTPUT),
+    Command(export, WAREHOUSE | _NEWEST | OUTPUT),
+    Command(gold_as_of, _INSTANT | LAKE | RESULT),
 ]

@@ -17,7 +17,7 @@ from tidewake.streaming.delivery import TransactionGate, start_dropping_redelive
 from tidewake.streaming.history import LiveHistory
 from tidewake.streaming.metrics import EditSessions, HourlyChanges, LiveTotals
 from tidewake.streaming.orders import PaymentMatches, start_enriching_orders
-from tidewake.streaming.upsert import start_live_gold, start_silver_upsert
+from tidewake.streaming.upsert import start_live_gold, start_merging, start_silver_upsert
 
 # A running stream, and how to read what it has published so far.
 Started = tuple[StreamingQuery, Callable[[], DataFrame]]
@@ -103,6 +103,14 @@ def stream(run: Run) -> dict:
     return _await(run, path, *STREAMS[run.args.name](run, path))
 
 
+def merge(run: Run) -> dict:
+    """Keep a table's live rows current by merging only its new bronze events."""
+    table, path = run.args.table, run.lake.path("streams", f"merge-{run.args.table}")
+    state = StateTable(run.spark, f"{path}/state", run.keys[table])
+    query = start_merging(_changes(run, table), state, f"{path}/checkpoint", run.args.every)
+    return _await(run, path, query, state.read)
+
+
 def upsert(run: Run) -> dict:
     """Keep a table's live rows current straight from its topic."""
     table, topic = run.args.table, run.topic(run.args.table)
@@ -157,6 +165,7 @@ _LIMITS = {
 
 COMMANDS = [
     Command(stream, _STREAM | LAKE | EVERY | _SNAPSHOT, menu(STREAMS)),
+    Command(merge, TABLE | LAKE | KEY_MAP | EVERY | _SNAPSHOT),
     Command(upsert, TABLE | LAKE | KEY_MAP | FEED | REGISTRY | EVERY | _SEED | _SNAPSHOT),
     Command(monitor, LAKE | FEED | EVERY | _LIMITS),
 ]

@@ -4,7 +4,7 @@ from tidewake.cli.options import KEY_MAP, LAKE, OUTPUT, REGISTRY, TABLE, WAREHOU
 from tidewake.functions.instants import utc
 from tidewake.jobs.retention import PERSONAL_FIELDS, compact_bronze, erase_deleted, erase_from_gold
 from tidewake.jobs.validation import validate_silver
-from tidewake.operators.capture import capture_changes, repair_events
+from tidewake.operators.capture import capture_changes, latest_dump, repair_events, snapshot_as_changes
 from tidewake.operators.wire import to_messages
 from tidewake.sources.committed import CommittedFolder
 from tidewake.sources.registry import key_subject, value_subject
@@ -24,6 +24,12 @@ def replay(run: Run) -> dict:
     return {"recovered": replay_quarantine(run.lake, run.registry, run.args.table, run.topic(run.args.table))}
 
 
+def snapshot(run: Run) -> dict:
+    """Append the rows of a table's newest dump to its log as snapshot reads, to start the log from them."""
+    table, dump = run.args.table, latest_dump(run.spark.read.parquet(run.args.dumps))
+    return {"events": run.lake.bronze(table).append(snapshot_as_changes(dump, table))}
+
+
 def repair(run: Run) -> dict:
     """Append the events that bring a table's log in line with its newest dump."""
     table, dumps = run.args.table, run.spark.read.parquet(run.args.dumps)
@@ -73,6 +79,7 @@ def unused(run: Run) -> dict:
 
 COMMANDS = [
     Command(replay, TABLE | LAKE | REGISTRY),
+    Command(snapshot, TABLE | LAKE | _DUMPS),
     Command(repair, TABLE | LAKE | KEY_MAP | _DUMPS),
     Command(publish, TABLE | KEY_MAP | _DUMPS | REGISTRY | _PARTITIONS | OUTPUT),
     Command(compact, TABLE | LAKE | KEY_MAP | _KEEP_FROM | OUTPUT),

@@ -1,5 +1,7 @@
 """A gold table that follows every change to any of the five tables, rebuilding only the affected orders."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewake.operators.narrowing import SmallSide
@@ -36,8 +38,7 @@ class LiveGold:
         with caching() as cached:
             if self.table.exists():
                 affected = cached(self._affected_orders(merged))
-                orders = SmallSide.measure(affected)
-                tables = side_by_side(self.spark, lambda table: cached(self._rows_for(orders, table)), TABLES)
+                tables = self._rows_for(SmallSide.measure(affected), cached)
             else:
                 affected, tables = None, {table: state.read() for table, state in self.states.items()}
             rows = build_gold(Silver(tables), keep_keys=True, stamp_any_change=self.stamp_any_change)
@@ -60,15 +61,19 @@ class LiveGold:
 
         return union_all(side_by_side(self.spark, orders_of, merged).values()).dropna().distinct()
 
-    def _rows_for(self, orders: SmallSide, table: str) -> DataFrame:
-        """The live rows of a table that some orders need, and perhaps a few that have since moved elsewhere."""
-        if table == "orders":
-            wanted = orders
-        elif table in ORDER_CHILDREN:
-            wanted = SmallSide.measure(self._referring(table, orders))
-        else:
-            wanted = SmallSide.measure(self.states["orders"].versions(orders).select("after.customer_id"))
-        return self.states[table].read(wanted)
+    def _rows_for(self, orders: SmallSide, cached: Callable[[DataFrame], DataFrame]) -> Tables:
+        """The live rows that some orders need, and perhaps a few children that have since moved elsewhere."""
+
+        def live_rows(table: str) -> DataFrame:
+            if table == "orders":
+                wanted = orders
+            elif table in ORDER_CHILDREN:
+                wanted = SmallSide.measure(cached(self._referring(table, orders)))
+            else:
+                wanted = SmallSide.measure(cached(self.states["orders"].versions(orders).select("after.customer_id")))
+            return cached(self.states[table].read(wanted))
+
+        return side_by_side(self.spark, live_rows, TABLES)
 
     def _referring(self, table: str, parents: SmallSide) -> DataFrame:
         """Keys of a table's rows of which some stored event refers to one of the parents."""

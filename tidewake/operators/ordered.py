@@ -118,7 +118,7 @@ class OrderedRows:
         sliced = _SLICE in self.frame.columns
         group = [*self.keys, _SLICE] if sliced else self.keys
         frame = self._dealt_out() if sliced else self.frame
-        window = Window.partitionBy([*group, _TASK] if sliced else group).orderBy(*self._directed(self.order))
+        window = Window.partitionBy([_TASK, *group] if sliced else group).orderBy(*self._directed(self.order))
         frame = frame.withColumns({name: measure.within(window) for name, measure in measures.items()})
         carried = {name: F.col(f"_carried_{name}") if sliced else F.lit(None) for name in measures}
         if sliced:
@@ -165,36 +165,42 @@ def order_within(
     keys = key_list(keys)
     columns = {f"_order_{n}": F.col(part) if isinstance(part, str) else part for n, part in enumerate(order)}
     frame, names = rows.withColumns(columns), list(columns)
-    slice_number, tied = _cut(frame if sample_from is None else sample_from.withColumns(columns), keys, names)
+    stand_in = frame if sample_from is None else sample_from.withColumns(columns)
+    if (oversized := _oversized(stand_in, keys)) is None:
+        return OrderedRows(frame, keys, names, descending)
+    is_hot, sample_rate = oversized
+    slice_number, tied = _cut(stand_in.where(is_hot), [*keys, *names], sample_rate)
     if tied:
         # More rows tie than fit a slice. Stored serial numbers tell them apart in the same way on every pass.
         frame = materialize(frame.withColumn("_serial", F.monotonically_increasing_id()), "tied-rows")
         names.append("_serial")
-        slice_number, _ = _cut(frame, keys, names)
-    if slice_number is not None:
-        frame = frame.withColumn(_SLICE, slice_number)
-    return OrderedRows(frame, keys, names, descending)
+        slice_number, _ = _cut(frame.where(is_hot), [*keys, *names], sample_rate)
+    sliced = frame.withColumn(_SLICE, F.when(is_hot, slice_number).otherwise(_UNSLICED))
+    return OrderedRows(sliced, keys, names, descending)
 
 
-def _cut(frame: DataFrame, keys: list[str], order: list[str]) -> tuple[Column | None, bool]:
-    """An expression for each row's slice, or None if no key is hot, and whether two cuts fell on equal rows."""
+def _oversized(rows: DataFrame, keys: list[str]) -> tuple[Column, float] | None:
+    """A condition for the rows that need slicing, and the share of them to sample for cuts. None if no key is hot."""
     if keys:
-        hashed = key_hash(frame, keys)
-        hot_keys = find_hot_keys([frame], hashed)
-        if not hot_keys:
-            return None, False
+        hashed = key_hash(rows, keys)
+        if not (hot_keys := find_hot_keys([rows], hashed)):
+            return None
         is_hot = F.expr(is_among(hashed, hot_keys))
         hot_rows, slices = sum(key.rows for key in hot_keys), sum(key.pieces for key in hot_keys)
     else:
-        is_hot, hot_rows, slices = F.lit(True), frame.count(), PIECES_PER_TASK * shuffle_partitions(frame.sparkSession)
+        is_hot, hot_rows, slices = F.lit(True), rows.count(), PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    return is_hot, min(1.0, SAMPLES_PER_SLICE * min(slices, MAX_SLICES) / max(hot_rows, 1))
 
-    point = F.struct(*keys, *order)
-    rate = min(1.0, SAMPLES_PER_SLICE * min(slices, MAX_SLICES) / max(hot_rows, 1))
-    sample = frame.where(is_hot).select(point.alias("point")).sample(rate, SAMPLE_SEED)
+
+def _cut(rows: DataFrame, order: list[str], sample_rate: float) -> tuple[Column, bool]:
+    """An expression for each row's slice, and whether two cuts fell on equal rows."""
+    point = F.struct(*order)
+    # The rate keeps the sample at about ``SAMPLES_PER_SLICE`` points for each of at most ``MAX_SLICES`` slices.
+    sample = rows.select(point.alias("point")).sample(sample_rate, SAMPLE_SEED)
     cuts = F.filter(F.sort_array(F.collect_list("point")), lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0)
     text, count, distinct = sample.select(exact_json(cuts), F.size(cuts), F.size(F.array_distinct(cuts))).first()
     fixed_cuts = F.from_json(F.lit(text), ArrayType(sample.schema["point"].dataType))
-    return F.when(is_hot, count_at_most(fixed_cuts, count, point)).otherwise(_UNSLICED), distinct < count
+    return count_at_most(fixed_cuts, count, point), distinct < count
 
 
 def _up_to(window: WindowSpec, offset: int) -> WindowSpec:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from tidewake.functions.columns import expressions
 from tidewake.functions.instants import from_epoch_ms
 from tidewake.operators.joins import Children, join_children, lookup
 from tidewake.operators.narrowing import prefilter
-from tidewake.operators.state import Deletes, current_state, flatten_after
+from tidewake.operators.state import Deletes, committed_before, current_state, flatten_after
 from tidewake.operators.tables import Tables, union_all
 from tidewake.shop import KEYS, ORDER_CHILDREN, columns_of
 
@@ -113,6 +114,12 @@ def build_gold(silver: Silver, keep_keys: bool = False, stamp_any_change: bool =
     return project_gold(join_children(orders, "order_id", children), keep_keys)
 
 
+def gold_at(logs: Tables, instant: datetime) -> DataFrame:
+    """Gold with deletes applied and all ids as the source had it at an instant, however late its changes arrived."""
+    committed = {table: committed_before(log, instant) for table, log in logs.items()}
+    return build_gold(Silver.from_logs(committed, "apply"), keep_keys=True)
+
+
 def orders_with_items(silver: Silver) -> DataFrame:
     """The orders that appear in gold, each once."""
     return silver["orders"].join(silver["items"].select("order_id").distinct(), "order_id")

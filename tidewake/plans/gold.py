@@ -7,8 +7,7 @@ from tidewake.functions.instants import epoch_ms, utc
 from tidewake.jobs.gold import load_gold, nightly_refresh, rebuild_gold
 from tidewake.operators.allocation import item_facts
 from tidewake.operators.change_feed import gold_changes
-from tidewake.operators.star import Silver, build_gold, order_summary
-from tidewake.operators.state import committed_before
+from tidewake.operators.star import Silver, build_gold, gold_at, order_summary
 from tidewake.operators.tables import from_records
 from tidewake.plans import sql
 from tidewake.session import materialize
@@ -124,8 +123,7 @@ GOLD_LIVE_WITH_KEYS_SQL = f"SELECT * FROM {sql.gold(sql.live, keys=True)}"
 
 def gold_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order table as the source database had it in mid June 2024, including changes that arrived only later."""
-    logs = {table: committed_before(log, PAST_INSTANT) for table, log in Dataset(spark, data_dir).logs().items()}
-    return build_gold(Silver.from_logs(logs, "apply"), keep_keys=True)
+    return gold_at(Dataset(spark, data_dir).logs(), PAST_INSTANT)
 
 
 GOLD_AS_OF_SQL = f"SELECT * FROM {sql.gold(sql.live, f'source.ts_ms < {epoch_ms(PAST_INSTANT)}', keys=True)}"

@@ -93,7 +93,7 @@ def decode_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items log as framed Avro again, under the first version of its schema. Copies of an event count once."""
     data, topic = Dataset(spark, data_dir), topic_of("items")
-    events = first_per_key(data.log("items"), POSITION, ["kafka_ts"])
+    events = first_per_key(data.log("items"), ["kafka_offset", "kafka_partition"], ["kafka_ts"])
     return wire.encode_events(events, data.registry().subject(value_subject(topic)).version(1)).select(
         *POSITION,
         F.lit(topic).alias("topic"),

@@ -15,6 +15,8 @@ from tidewake.sources.files import read_text
 # How often a stream looks for new input, such as "30 seconds". With None it handles what is there and then stops.
 Interval = str | None
 
+_IMAGES = "_images"
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -60,9 +62,18 @@ def for_each_batch(
 
 
 def bundle(logs: Tables) -> DataFrame:
-    """Several logs as one, with each event in a struct column named after its table."""
-    return stack(logs, lambda table, events: events.select(F.struct("*").alias(table)))
+    """Several logs as one. Their images differ in type, so each table has its own column ``<table>_images``."""
+
+    def boxed(table: str, events: DataFrame) -> DataFrame:
+        return events.withColumn(table + _IMAGES, F.struct("before", "after")).drop("before", "after")
+
+    return stack(logs, boxed)
 
 
-def unbundle(bundled: DataFrame, table: str, *keep: str) -> DataFrame:
-    return bundled.where(F.col("table_name") == table).select(f"{table}.*", *keep)
+def unbundle(bundled: DataFrame) -> dict[str, DataFrame]:
+    """The logs in the result of :func:`bundle`."""
+    boxes = {name.removesuffix(_IMAGES): name for name in bundled.columns if name.endswith(_IMAGES)}
+    shared = [name for name in bundled.columns if name not in boxes.values()]
+    return {
+        table: bundled.where(F.col("table_name") == table).select(f"{box}.*", *shared) for table, box in boxes.items()
+    }

@@ -12,9 +12,9 @@ from tidewake.functions.events import POSITION, change_digest
 from tidewake.functions.instants import duration_ms
 from tidewake.operators.narrowing import SmallSide
 from tidewake.operators.state import first_per_key
-from tidewake.operators.tables import Tables, stack, union_all
+from tidewake.operators.tables import Tables, union_all
 from tidewake.sources.committed import CommittedFolder, Progress
-from tidewake.streaming.batches import Batch, Interval, for_each_batch, unbundle
+from tidewake.streaming.batches import Batch, Interval, bundle, for_each_batch, unbundle
 
 # When a change counts as committed. Without a commit time, its arrival is the best that is known.
 _TIME_MS = "coalesce(commit_ms, arrival_ms)"
@@ -56,7 +56,7 @@ class TransactionGate:
         def describe(table: str, events: DataFrame) -> DataFrame:
             times = expressions("source.ts_ms AS commit_ms", "unix_millis(kafka_ts) AS arrival_ms")
             digest = F.concat(change_digest(), F.lit(table.encode())).alias("digest")
-            return events.select("source.txid", *times, digest, F.struct("*").alias(table))
+            return events.select("*", "source.txid", *times, digest)
 
         def admit(batch: Batch) -> None:
             if batch.is_in(self.held):
@@ -68,7 +68,8 @@ class TransactionGate:
             waiting = union_all([batch.rows, self.held.read()]) if self.held.exists() else batch.rows
             self._release(waiting, horizon, {**batch.progress, "reached_ms": reached})
 
-        return for_each_batch(stack(streams, describe), admit, self.checkpoint, interval)
+        described = bundle({table: describe(table, events) for table, events in streams.items()})
+        return for_each_batch(described, admit, self.checkpoint, interval)
 
     def flush(self) -> None:
         """Release everything that is held. Call it only when the stream has stopped and no more input will come."""
@@ -78,9 +79,7 @@ class TransactionGate:
 
     def read(self) -> dict[str, DataFrame]:
         """The published events of each table with ``release`` and ``overdue``, all as of the same release."""
-        published = self.published.read()
-        tables = [field.name for field in published.schema if field.dataType.typeName() == "struct"]
-        return {table: unbundle(published, table, "release", "overdue") for table in tables}
+        return unbundle(self.published.read())
 
     def _release(self, waiting: DataFrame, horizon_ms: int | None, progress: Progress) -> None:
         """Publish the transactions that were committed by the horizon, and hold the rest."""

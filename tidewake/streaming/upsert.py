@@ -14,6 +14,17 @@ from tidewake.sources.registry import Subject
 from tidewake.streaming.batches import Batch, Interval, bundle, for_each_batch, unbundle
 
 
+def start_merging(events: DataFrame, state: StateTable, checkpoint: str, interval: Interval = None) -> StreamingQuery:
+    """Start merging a stream of events into a state table, so that no run has to read the whole history again."""
+
+    def apply(batch: Batch) -> None:
+        if not batch.is_in(state.folder):
+            state.merge(batch.rows, batch.progress)
+        state.compact_if_due()
+
+    return for_each_batch(essentials(events, state.keys), apply, checkpoint, interval, cache=False)
+
+
 def start_silver_upsert(
     messages: DataFrame,
     subject: Subject,
@@ -40,7 +51,7 @@ def start_live_gold(streams: Tables, gold: LiveGold, checkpoint: str, interval:
 
     def apply(batch: Batch) -> None:
         if not batch.is_in(gold.table.folder):
-            gold.apply({table: unbundle(batch.rows, table) for table in streams}, batch.progress)
+            gold.apply(unbundle(batch.rows), batch.progress)
 
     needed = {table: essentials(events, KEYS[table]) for table, events in streams.items()}
     return for_each_batch(bundle(needed), apply, checkpoint, interval)
