@@ -63,6 +63,13 @@ def test_any_spark_job_can_read_bronze(spark, lake, feed):
     assert_rows(stored, [("valid", 1, None), ("quarantine", None, "bad_body")])
 
 
+def test_a_batch_reports_how_many_messages_it_quarantined(spark, lake, feed):
+    send(spark, feed, order(1), order(2), cut_off(order(3)))
+    query = start_ingest(lake, feed, registry(), "orders")
+    query.awaitTermination()
+    assert query.recentProgress[0].observedMetrics["messages"].asDict() == {"valid": 2, "quarantine": 1}
+
+
 def test_a_new_checkpoint_is_refused_on_bronze_that_has_batches(spark, lake, feed, tmp_path):
     send(spark, feed, order(1))
     start_ingest(lake, feed, registry(), "orders").awaitTermination()

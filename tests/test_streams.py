@@ -4,6 +4,7 @@ from collections import Counter
 from collections.abc import Callable
 from datetime import timedelta
 from pathlib import Path
+from queue import Queue
 from random import Random
 
 import pyarrow.parquet as pq
@@ -227,3 +228,14 @@ def test_alerts_are_raised_once_and_resolved(spark, path):
     assert_rows(monitor.read().select("alert", "duration_ms"), [("stalled", 250), ("lagging", 350)])
     start_ingest(lake, feed, registry(), "items").awaitTermination()
     assert watch(order(350)) == []
+
+
+def test_a_running_monitor_notices_a_dead_feed_by_the_clock(spark, path):
+    feed, heard = FileFeed(f"{path}-feed"), Queue()
+    tombstone = {**message("orders", event("d", (1,), ms=0)), "value": None}
+    frame(spark, [tombstone], MESSAGE_SCHEMA).write.parquet(feed.path)
+    query = FeedMonitor(Lake(spark, path), ["orders"], notify=heard.put).start(feed, "1 second")
+    try:
+        assert heard.get(timeout=120).alert == "stalled"
+    finally:
+        query.stop()

@@ -6,6 +6,7 @@ from typing import Any
 
 from pyspark.sql.streaming import StreamingQuery
 
+from tidewake.functions.columns import expressions
 from tidewake.operators.wire import decode_messages, to_bronze, with_verdicts
 from tidewake.session import side_by_side
 from tidewake.shop import topic_of
@@ -41,12 +42,16 @@ def start_ingest(
     Bad messages go to the table's quarantine, or stop the stream if ``strict``. Schemas are looked up at the start, so
     a version that is registered later is quarantined too, until :func:`replay_quarantine` and a restart.
     ``spark_avro`` is as in :func:`tidewake.operators.wire.decode_messages`.
+
+    Each batch reports its ``valid`` and ``quarantine`` counts in the query's progress, as the metric ``messages``.
     """
     if not table:
         raise ValueError("name the table to ingest")
     topic = topic or topic_of(table)
     subject, checkpoint = registry.subject(value_subject(topic)), lake.checkpoint("ingest", table)
     judged = with_verdicts(decode_messages(feed.stream(lake.spark, [topic]), subject, strict, spark_avro), table)
+    counts = [f"count_if(verdict = '{verdict}') AS {verdict}" for verdict in ("valid", "quarantine")]
+    judged = judged.observe("messages", *expressions(*counts))
     return start_stream(lake.bronze(table).sink(judged, subject.newest.version, checkpoint), checkpoint, interval)
 
 
