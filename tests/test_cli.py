@@ -75,6 +75,10 @@ def test_published_dumps_can_be_ingested_and_need_no_repair(spark, data, tmp_pat
     dumps, registry = ["--dumps", data.path("order_dumps")], ["--registry", data.path("registry_replies")]
     run("publish", "orders", *dumps, *registry, "--output", tmp_path / "feed")
     run("ingest", "orders", "--strict", "--lake", tmp_path, "--feed", tmp_path / "feed", *registry)
+    places = ["--lake", tmp_path, "--feed", tmp_path / "feed", "--output", tmp_path / "balance"]
+    run("inspect", "reconcile-ingest", "--tables", "orders", *places)
+    balance = spark.read.parquet(str(tmp_path / "balance"))
+    assert balance.selectExpr("every(in_bronze = messages - tombstones)").first()[0]
     run("silver", "--lake", tmp_path, "--key", "orders=order_id", "--deletes", "apply")
     orders = spark.read.parquet(str(tmp_path / "silver" / "orders_current")).select(columns_of("orders"))
     assert_same(orders, latest_dump(data.read("order_dumps")).drop("dumped_at"))

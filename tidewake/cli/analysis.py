@@ -9,14 +9,25 @@ from pyspark.sql import functions as F
 from tidewake.analytics import estimates, log_audits, reports, table_audits
 from tidewake.analytics.customer_models import predict_repeat_purchases, segment_customers
 from tidewake.analytics.product_models import Recommender, forecast_demand, purchases
-from tidewake.cli.options import FEED, KEY_MAP, LAKE, RESULT, TABLE, Command, Options, Run, command_name, menu
+from tidewake.cli.options import (
+    FEED,
+    KEY_MAP,
+    LAKE,
+    RESULT,
+    TABLE,
+    TABLE_LIST,
+    Command,
+    Options,
+    Run,
+    command_name,
+    menu,
+)
 from tidewake.operators.allocation import item_facts
 from tidewake.operators.history import clean_changelog, field_changes, version_history
 from tidewake.operators.star import order_summary
 from tidewake.operators.state import state_by_log_position, state_with_deleted
 from tidewake.operators.wire import route_topics
 from tidewake.plans.catalog import all_plans
-from tidewake.shop import TABLES
 
 
 def _by_name(*functions: Callable[..., DataFrame]) -> dict[str, Callable[..., DataFrame]]:
@@ -71,11 +82,12 @@ def report(run: Run) -> dict:
 
 def inspect(run: Run) -> dict:
     """Audit the messages that the topics hold now."""
-    messages = run.feed.read(run.spark, [run.topic(table) for table in TABLES])
+    tables = run.args.tables
+    messages = run.feed.read(run.spark, [run.topic(table) for table in tables])
     if (audit := FROM_TOPICS[run.args.name]) is not log_audits.reconcile_ingest:
         return run.deliver(audit(messages))
-    routed = route_topics(messages, TABLES, run.args.topic_prefix, run.args.source_schema)
-    return run.deliver(audit(routed, run.lake.read_logs(), run.lake.read_quarantines()))
+    routed = route_topics(messages, tables, run.args.topic_prefix, run.args.source_schema)
+    return run.deliver(audit(routed, run.lake.read_logs(tables), run.lake.read_quarantines(tables)))
 
 
 def history(run: Run) -> dict:
@@ -117,7 +129,7 @@ _DATASET = {"--dataset": {"required": True, "help": "a folder with one Parquet f
 
 COMMANDS = [
     Command(report, _one_of(FROM_SILVER | FROM_LOGS) | LAKE | RESULT, menu(FROM_SILVER | FROM_LOGS)),
-    Command(inspect, _one_of(FROM_TOPICS) | LAKE | FEED | RESULT, menu(FROM_TOPICS)),
+    Command(inspect, _one_of(FROM_TOPICS) | TABLE_LIST | LAKE | FEED | RESULT, menu(FROM_TOPICS)),
     Command(history, _one_of(HISTORIES) | TABLE | LAKE | KEY_MAP | RESULT, menu(HISTORIES)),
     Command(predict, _MODEL | LAKE | RESULT),
     Command(query, _one_of(PLANS) | _DATASET | RESULT, menu(PLANS)),

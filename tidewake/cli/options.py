@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewake.functions.columns import Keys
-from tidewake.shop import KEYS, SOURCE_SCHEMA, TOPIC_PREFIX, topic_of
+from tidewake.shop import KEYS, SOURCE_SCHEMA, TABLES, TOPIC_PREFIX, topic_of
 from tidewake.sources.csv import export_csv
 from tidewake.sources.feeds import Feed, FileFeed, KafkaFeed
 from tidewake.sources.jdbc import Database
@@ -41,6 +41,8 @@ SESSION = {"--s3-endpoint": {"help": "URL of an S3-compatible store that serves
 
 TABLE = {"table": {"help": "name of the source table"}}
 
+TABLE_LIST = {"--tables": {"nargs": "+", "default": TABLES, "help": "default: the five tables of the shop"}}
+
 LAKE = {
     "--lake": {"required": True, "help": "root folder of the lake"},
     "--bronze-root": {"help": "folder of the bronze tables, if not <lake>/bronze"},

@@ -6,9 +6,21 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewake.cli.options import EVERY, FEED, KEY_MAP, LAKE, REGISTRY, RESULT, TABLE, Command, Run, command_name, menu
+from tidewake.cli.options import (
+    EVERY,
+    FEED,
+    KEY_MAP,
+    LAKE,
+    REGISTRY,
+    RESULT,
+    TABLE,
+    TABLE_LIST,
+    Command,
+    Run,
+    command_name,
+    menu,
+)
 from tidewake.jobs.live_gold import LiveGold
-from tidewake.shop import TABLES
 from tidewake.sources.committed import CommittedFolder
 from tidewake.sources.merged import StateTable
 from tidewake.sources.registry import value_subject
@@ -127,7 +139,7 @@ def upsert(run: Run) -> dict:
 def monitor(run: Run) -> dict:
     """Log an alert when a table stops receiving changes or its ingest falls behind."""
     limits = timedelta(minutes=run.args.max_silence), timedelta(minutes=run.args.max_lag)
-    watcher = FeedMonitor(run.lake, TABLES, *limits)
+    watcher = FeedMonitor(run.lake, run.args.tables, *limits)
     watcher.start(run.feed, run.args.every, run.args.topic_prefix, run.args.source_schema).awaitTermination()
     return {"open_alerts": watcher.open_alerts()}
 
@@ -167,5 +179,5 @@ COMMANDS = [
     Command(stream, _STREAM | LAKE | EVERY | _SNAPSHOT, menu(STREAMS)),
     Command(merge, TABLE | LAKE | KEY_MAP | EVERY | _SNAPSHOT),
     Command(upsert, TABLE | LAKE | KEY_MAP | FEED | REGISTRY | EVERY | _SEED | _SNAPSHOT),
-    Command(monitor, LAKE | FEED | EVERY | _LIMITS),
+    Command(monitor, TABLE_LIST | LAKE | FEED | EVERY | _LIMITS),
 ]
