@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Callable
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 from queue import Queue
 from random import Random
@@ -19,7 +20,7 @@ from tests.support.faults import crash_before_commit
 from tidewake.jobs.live_gold import LiveGold
 from tidewake.operators.tables import stack
 from tidewake.plans import gold, history, streams
-from tidewake.session import side_by_side
+from tidewake.session import shuffle_partitions, side_by_side
 from tidewake.shop import TABLES, topic_of
 from tidewake.sources.committed import CommittedFolder
 from tidewake.sources.dataset import SCHEMAS, Dataset
@@ -29,6 +30,7 @@ from tidewake.sources.lake import Lake
 from tidewake.sources.merged import MergedTable, StateTable
 from tidewake.sources.registry import value_subject
 from tidewake.streaming.alerts import FeedMonitor
+from tidewake.streaming.batches import SMALL_STATE_PARTITIONS
 from tidewake.streaming.delivery import TransactionGate, start_dropping_redeliveries
 from tidewake.streaming.history import LiveHistory
 from tidewake.streaming.ingest import start_ingest
@@ -98,6 +100,15 @@ def test_hourly_changes(spark, awkward, arrivals, path):
     assert_matches_sql(job.read(), awkward.duck, streams.STREAM_HOURLY_CHANGES_SQL)
 
 
+def test_hourly_state_has_few_partitions_even_on_a_large_cluster(spark, awkward, path, request):
+    request.addfinalizer(partial(spark.conf.set, "spark.sql.shuffle.partitions", shuffle_partitions(spark)))
+    spark.conf.set("spark.sql.shuffle.partitions", 4000)
+    job = HourlyChanges(spark, path)
+    job.start(Dataset(spark, awkward.folder).log_streams("orders")).awaitTermination()
+    assert len(list(Path(job.checkpoint).glob("state/0/[0-9]*"))) == SMALL_STATE_PARTITIONS
+    assert shuffle_partitions(spark) == 4000
+
+
 def test_edit_sessions(spark, awkward, arrivals, path):
     job = EditSessions(spark, path, "order_id")
     arrivals.run(lambda: job.start(arrivals.stream("orders")), job.table.folder)

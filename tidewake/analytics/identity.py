@@ -7,6 +7,7 @@ from tidewake.functions.text import fold_spelling, one_letter_shorter, similarit
 from tidewake.operators.graph import connected_components, follow_chains, link_members
 from tidewake.operators.joins import lookup
 from tidewake.operators.state import first_rows_per_key, last_per_key
+from tidewake.operators.tables import union_all
 from tidewake.session import materialize
 
 _DETAILS = ("customer_name", "city", "state", "country")
@@ -53,9 +54,12 @@ def duplicate_customers(customers: DataFrame) -> DataFrame:
         F.transform(one_letter_shorter(name), lambda variant: F.concat_ws("|", F.lit("name"), variant, city)),
         F.transform(one_letter_shorter(city), lambda variant: F.concat_ws("|", F.lit("city"), name, variant)),
     )
-    # Records that share a signature match by construction, so none are ever compared in pairs.
-    signatures = _with_region(records).select("customer_id", "region", F.explode(spellings).alias("spelling"))
-    groups = connected_components(link_members(signatures, ["region", "spelling"], "customer_id"))
+    # One record stands for all that are spelled alike. Those that share a variant match, so no pairs are compared.
+    placed, alike = _with_region(records), ["region", "folded_customer_name", "folded_city"]
+    distinct = placed.groupBy(alike).agg(F.min("customer_id").alias("customer_id"))
+    variants = materialize(distinct.select("customer_id", "region", F.explode(spellings).alias("variant")), "variants")
+    links = [link_members(placed, alike, "customer_id"), link_members(variants, ["variant", "region"], "customer_id")]
+    groups = connected_components(union_all(links))
 
     described = records.select("customer_id", *_DETAILS, F.concat_ws(" ", name, city).alias("text"))
     members = groups.toDF("customer_id", "person_id", "group_size").join(described, "customer_id")

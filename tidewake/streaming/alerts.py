@@ -16,7 +16,7 @@ from tidewake.shop import SOURCE_SCHEMA, TABLES, TOPIC_PREFIX, topic_of
 from tidewake.sources.committed import CommittedFolder
 from tidewake.sources.feeds import Feed
 from tidewake.sources.lake import Lake
-from tidewake.streaming.batches import Batch, Interval, for_each_batch
+from tidewake.streaming.batches import Batch, Interval, for_each_batch, small_state
 
 log = logging.getLogger(__name__)
 
@@ -68,7 +68,8 @@ class FeedMonitor:
         measures = expressions("min(arrival_ms) AS first_ms", "max(arrival_ms) AS last_ms", "sum(waiting) AS backlog")
         windows = union_all(sightings).groupBy("table_name", window).agg(*measures)
         checkpoint = self.lake.checkpoint("monitor", "once" if interval is None else "running")
-        return for_each_batch(windows, self._check, checkpoint, interval, output_mode="complete")
+        with small_state(spark):
+            return for_each_batch(windows, self._check, checkpoint, interval, output_mode="complete")
 
     def read(self) -> DataFrame:
         """``table_name``, ``alert``, ``since``, ``raised_at``, ``resolved_at``, ``duration_ms`` and ``backlog``."""

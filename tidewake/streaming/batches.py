@@ -1,20 +1,25 @@
 """Starting streams, and applying each of their batches exactly once."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidewake.operators.tables import Tables, stack
+from tidewake.session import shuffle_partitions
 from tidewake.sources.committed import CommittedFolder
 from tidewake.sources.files import read_text
 
 # How often a stream looks for new input, such as "30 seconds". With None it handles what is there and then stops.
 Interval = str | None
 
+# Every partition of a stream's state costs a task and a file in each batch, even if it is empty.
+SMALL_STATE_PARTITIONS = 8
+
 _IMAGES = "_images"
 
 
@@ -61,6 +66,17 @@ def for_each_batch(
     return start_stream(stream.writeStream.outputMode(output_mode).foreachBatch(run), checkpoint, interval)
 
 
+@contextmanager
+def small_state(spark: SparkSession) -> Iterator[None]:
+    """A stream that first starts within this block keeps its state in few partitions, however large the cluster."""
+    usual = shuffle_partitions(spark)
+    spark.conf.set("spark.sql.shuffle.partitions", min(usual, SMALL_STATE_PARTITIONS))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 def bundle(logs: Tables) -> DataFrame:
     """Several logs as one. Their images differ in type, so each table has its own column ``<table>_images``."""
 

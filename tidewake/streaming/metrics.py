@@ -15,7 +15,7 @@ from tidewake.operators.state import essentials, keyed, with_after_image
 from tidewake.operators.tables import Tables, stack, union_all
 from tidewake.sources.committed import CommittedFolder
 from tidewake.sources.merged import GroupTable, StateTable
-from tidewake.streaming.batches import Batch, Interval, for_each_batch
+from tidewake.streaming.batches import Batch, Interval, for_each_batch, small_state
 
 
 class HourlyChanges:
@@ -31,7 +31,8 @@ class HourlyChanges:
         delay = F.unix_millis("kafka_ts") - F.col("event_ts_ms")
         # The state store keeps one row per table and hour, which is little enough never to be evicted.
         hours = events.groupBy("table_name", hour).agg(*named(op_counts()), F.max(delay).alias("max_delay_ms"))
-        return for_each_batch(hours, self._publish, self.checkpoint, interval, output_mode="update", cache=False)
+        with small_state(hours.sparkSession):
+            return for_each_batch(hours, self._publish, self.checkpoint, interval, output_mode="update", cache=False)
 
     def read(self) -> DataFrame:
         return self.table.read()
