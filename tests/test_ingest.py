@@ -134,7 +134,10 @@ def test_messages_of_a_new_version_are_held_and_replayed_once_despite_a_crash(sp
 
     with patch.object(Bronze, "append", append_one_row_only), pytest.raises(Crash):
         replay_quarantine(lake, registry(), "orders")
-    assert [replay_quarantine(lake, registry(), "orders") for _ in range(2)] == [1, 0]
+    assert replay_quarantine(lake, registry(), "orders") == 1
+    stored = parquet_files(lake.root)
+    assert replay_quarantine(lake, registry(), "orders") == 0
+    assert parquet_files(lake.root) == stored
     assert_rows(bronze.read().select("after.order_id", "after.note"), [(1, None), (2, "ring twice"), (4, "")])
     assert_rows(bronze.quarantined().select("reason"), [("bad_body",)])
 

@@ -10,7 +10,7 @@ from tidewake.operators.joins import lookup
 from tidewake.operators.ordered import order_within, row_number
 from tidewake.operators.star import Silver
 from tidewake.operators.state import first_rows_per_key
-from tidewake.session import materialize_measured, side_by_side
+from tidewake.session import materialize_measured, shuffle_partitions, side_by_side
 
 # Each week of history counts this much of the week after it.
 WEEKLY_DECAY = 0.9
@@ -21,6 +21,9 @@ WEEKDAY_PRIOR_ITEMS = 500
 # A customer's own taste counts as much as general popularity once they have bought this many products.
 TASTE_PRIOR_PRODUCTS = 10
 
+# A customer's candidates are listed in blocks of this size, so that one who owns most products is spread over tasks.
+PLACES_PER_BLOCK = 200
+
 _WHOLE_RANGE = "all"
 
 
@@ -111,7 +114,12 @@ class Recommender:
         Within a shelf, scores fall with the place. So looking ``slots`` places beyond the number of products that a
         customer owns there finds the exact best, without scoring every product for every customer.
         """
-        places = self.tastes.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("owned_here") + slots)))
+        last = f"owned_here + {slots}"
+        places = (
+            self.tastes.selectExpr("*", f"explode(sequence(1, {last}, {PLACES_PER_BLOCK})) AS first")
+            .repartition(shuffle_partitions(self.tastes.sparkSession), "customer_id", "shelf", "first")
+            .selectExpr("*", f"explode(sequence(first, least(first + {PLACES_PER_BLOCK - 1}, {last}))) AS place")
+        )
         taste = F.when(F.col("shelf") == _WHOLE_RANGE, 0.0).otherwise(F.col("owned_here") * F.col("shelf_share"))
         score = (taste + TASTE_PRIOR_PRODUCTS * F.col("popularity")) / (F.col("owned_in_all") + TASTE_PRIOR_PRODUCTS)
         candidates = (

@@ -77,6 +77,6 @@ class LiveGold:
 
     def _referring(self, table: str, parents: SmallSide) -> DataFrame:
         """Keys of a table's rows of which some stored event refers to one of the parents."""
-        (reference,) = parents.keys
-        stored = self.states[table].folder.read().select(KEYS[table], f"after.{reference}")
-        return parents.pick(stored.dropna(subset=reference)).select(KEYS[table])
+        (parent_key,) = parents.keys
+        stored = self.states[table].folder.read().select(KEYS[table], f"after.{parent_key}")
+        return parents.pick(stored.dropna(subset=parent_key)).select(KEYS[table])

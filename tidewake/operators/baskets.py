@@ -56,8 +56,13 @@ def _bit_of(largest: list) -> Column:
 
 def _pairs_by_tile(entries: DataFrame) -> DataFrame:
     """Candidates ``a`` and ``b`` with their basket. A large basket's tiles are spread over all tasks."""
-    tiles = entries.groupBy("basket", "tiles", F.pmod(F.xxhash64("product"), "tiles").alias("tile")).agg(
-        F.collect_list(F.struct("product", "baskets", "mask")).alias("held")
+    # A fixed number of partitions keeps adaptive execution from merging those whose few rows are about to multiply.
+    tasks = shuffle_partitions(entries.sparkSession)
+    tiles = (
+        entries.withColumn("tile", F.pmod(F.xxhash64("product"), "tiles"))
+        .repartition(tasks, "basket", "tile")
+        .groupBy("basket", "tiles", "tile")
+        .agg(F.collect_list(F.struct("product", "baskets", "mask")).alias("held"))
     )
     within = tiles.selectExpr("basket", "held AS firsts", "held AS seconds")
 
@@ -65,7 +70,7 @@ def _pairs_by_tile(entries: DataFrame) -> DataFrame:
     firsts = tiles.where("tiles > 1").selectExpr("basket", "tile AS first", f"{others} AS second", "held AS firsts")
     seconds = tiles.where("tiles > 1").selectExpr("basket", f"{others} AS first", "tile AS second", "held AS seconds")
     square = ["basket", "first", "second"]
-    across = firsts.repartition(shuffle_partitions(entries.sparkSession), *square).join(seconds, square)
+    across = firsts.repartition(tasks, *square).join(seconds, square)
     return (
         within.unionByName(across.drop("first", "second"))
         .selectExpr("basket", "explode(firsts) AS a", "seconds")

@@ -4,8 +4,8 @@ A thin sample of the key column finds the keys that would overload a task. Their
 and their partners are repeated for each. All other keys join as usual, and without hot keys the plan is a plain
 join. The sample only decides where rows go, never which rows come out.
 
-Adaptive execution alone isn't enough here: it judges a partition by its input size, so it can't see a key whose
-few rows multiply, and it doesn't split a stage that holds several joins.
+Adaptive execution alone isn't enough here: it goes by the size of a partition's input, so it can't see a key
+whose few rows multiply, and it doesn't split a stage that holds several joins.
 """
 
 import math
@@ -85,9 +85,15 @@ def find_hot_keys(sides: Sequence[DataFrame], hashed: str) -> list[HotKey]:
         return []
     overall, *candidates = heaviest
     all_rows = max(overall.inputs / len(sides), sum(key.rows for key in candidates))
+    # A key's load is the number of average tasks that it would fill.
     loads = [(key, tasks * max(key.inputs / overall.inputs, key.rows / all_rows)) for key in candidates]
     return [
-        HotKey(key.key_hash, key.rows, key.hits.index(max(key.hits)), 2 ** math.ceil(math.log2(PIECES_PER_TASK * load)))
+        HotKey(
+            key.key_hash,
+            key.rows,
+            side=key.hits.index(max(key.hits)),
+            pieces=2 ** math.ceil(math.log2(PIECES_PER_TASK * load)),
+        )
         for key, load in loads
         if load >= 0.5
     ]

@@ -69,14 +69,14 @@ class Bronze:
         """Add events from a batch job and return their number. The ingest may keep running meanwhile."""
         return files.write_parquet(events, self.added_path, "append")
 
-    def sink(self, judged: DataFrame, schema_version: int, checkpoint: str) -> DataStreamWriter:
+    def sink(self, rows: DataFrame, schema_version: int, checkpoint: str) -> DataStreamWriter:
         """The writer for a stream of :func:`tidewake.operators.wire.with_verdicts`. It stores each message once."""
         if files.exists(self.spark, f"{self.path}/_spark_metadata") and not files.exists(self.spark, checkpoint):
             # Spark would take the first batches of a new checkpoint for those it has, and silently drop them.
             raise FileNotFoundError(f"{self.path} was written by a stream whose checkpoint is not at {checkpoint}")
         if not files.exists(self.spark, note := f"{self.path}/_schemas/{schema_version}"):
-            files.create_text(self.spark, note, judged.schema.json())
-        return judged.writeStream.format("parquet").partitionBy("verdict").option("path", self.path)
+            files.create_text(self.spark, note, rows.schema.json())
+        return rows.writeStream.format("parquet").partitionBy("verdict").option("path", self.path)
 
     def _history(self, load: Callable[[str], DataFrame | None]) -> DataFrame:
         logs = [valid_events(rows) for rows in map(load, (self.path, self.added_path)) if rows is not None]

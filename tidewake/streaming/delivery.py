@@ -12,7 +12,7 @@ from tidewake.functions.events import POSITION, change_digest
 from tidewake.functions.instants import duration_ms
 from tidewake.operators.narrowing import SmallSide
 from tidewake.operators.state import first_per_key
-from tidewake.operators.tables import Tables, union_all
+from tidewake.operators.tables import Tables, has_rows, union_all
 from tidewake.sources.committed import CommittedFolder, Progress
 from tidewake.streaming.batches import Batch, Interval, bundle, for_each_batch, unbundle
 
@@ -91,10 +91,11 @@ class TransactionGate:
         due, held = (marked.where(condition).drop("is_open") for condition in (is_due, ~is_due))
 
         # Publishing comes first. If holding then fails, the retry finds these changes among the published ones.
-        release = _first_deliveries(due, ["arrival_ms"], self.published)
-        horizon_ms = max((ms for ms in (passed_ms, horizon_ms) if ms is not None), default=None)
-        stamps = {"release": F.lit(head.number + 1), "overdue": was_passed}
-        self.published.append(release.withColumns(stamps), {"horizon_ms": horizon_ms})
+        if not head.number or has_rows(waiting.where(is_reached)):
+            release = _first_deliveries(due, ["arrival_ms"], self.published)
+            horizon_ms = max((ms for ms in (passed_ms, horizon_ms) if ms is not None), default=None)
+            stamps = {"release": F.lit(head.number + 1), "overdue": was_passed}
+            self.published.append(release.withColumns(stamps), {"horizon_ms": horizon_ms})
         self.held.replace(held, progress)
 
 

@@ -7,8 +7,9 @@ from typing import Any
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewake.functions.columns import expressions
+from tidewake.operators.tables import has_rows
 from tidewake.operators.wire import decode_messages, to_bronze, with_verdicts
-from tidewake.session import side_by_side
+from tidewake.session import caching, side_by_side
 from tidewake.shop import topic_of
 from tidewake.sources.feeds import Feed
 from tidewake.sources.lake import Lake
@@ -49,10 +50,10 @@ def start_ingest(
         raise ValueError("name the table to ingest")
     topic = topic or topic_of(table)
     subject, checkpoint = registry.subject(value_subject(topic)), lake.checkpoint("ingest", table)
-    judged = with_verdicts(decode_messages(feed.stream(lake.spark, [topic]), subject, strict, spark_avro), table)
+    rows = with_verdicts(decode_messages(feed.stream(lake.spark, [topic]), subject, strict, spark_avro), table)
     counts = [f"count_if(verdict = '{verdict}') AS {verdict}" for verdict in ("valid", "quarantine")]
-    judged = judged.observe("messages", *expressions(*counts))
-    return start_stream(lake.bronze(table).sink(judged, subject.newest.version, checkpoint), checkpoint, interval)
+    rows = rows.observe("messages", *expressions(*counts))
+    return start_stream(lake.bronze(table).sink(rows, subject.newest.version, checkpoint), checkpoint, interval)
 
 
 def ingest_tables(
@@ -89,4 +90,6 @@ def replay_quarantine(lake: Lake, registry: Registry, table: str, topic: str | N
     A message that is in bronze no longer counts as quarantined, so this can be repeated at will, also after a failure.
     """
     bronze, subject = lake.bronze(table), registry.subject(value_subject(topic or topic_of(table)))
-    return bronze.append(to_bronze(decode_messages(bronze.quarantined(), subject), table))
+    with caching() as cached:
+        recovered = cached(to_bronze(decode_messages(bronze.quarantined(), subject), table))
+        return bronze.append(recovered) if has_rows(recovered) else 0
