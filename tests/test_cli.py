@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql, assert_same
+from tests.support.decoded import with_messages
 from tidewake.cli import analysis, main
 from tidewake.cli.streams import STREAMS
 from tidewake.functions.instants import utc
@@ -96,6 +97,17 @@ def test_a_log_can_start_from_a_dump_and_be_merged_as_it_grows(spark, data, tmp_
     assert_same(orders, latest_dump(dumps).drop("dumped_at"))
 
 
+def test_a_compacted_log_can_be_the_archive_of_a_new_lake(spark, awkward, data, topics, tmp_path):
+    old = ["--lake", tmp_path / "old", "--archive", f"orders={data.path('bronze_orders')}"]
+    new = ["--lake", tmp_path / "new", "--archive", f"orders={tmp_path / 'compacted'}"]
+    run("compact", "orders", *old, "--keep-from", "2024-08-01", "--output", tmp_path / "compacted")
+    run("merge", "orders", *new)
+    run("ingest", "orders", *new, *topics)
+    run("merge", "orders", *new, "--output", tmp_path / "result")
+    expected = with_messages(f"FROM {sql.live('orders')}")
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), awkward.duck, expected)
+
+
 def test_an_export_of_the_newest_versions(spark, awkward, data, tmp_path):
     run("export", "--warehouse", data.path("warehouse_rows"), "--newest", "--output", tmp_path / "csv")
     exported = read_csv(spark, str(tmp_path / "csv"), WAREHOUSE_SCHEMA)

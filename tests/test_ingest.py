@@ -70,11 +70,13 @@ def test_a_batch_reports_how_many_messages_it_quarantined(spark, lake, feed):
     assert query.recentProgress[0].observedMetrics["messages"].asDict() == {"valid": 2, "quarantine": 1}
 
 
-def test_a_new_checkpoint_is_refused_on_bronze_that_has_batches(spark, lake, feed, tmp_path):
+def test_bronze_and_its_checkpoint_cannot_be_used_apart(spark, lake, feed, tmp_path):
     send(spark, feed, order(1))
     start_ingest(lake, feed, registry(), "orders").awaitTermination()
     with pytest.raises(FileNotFoundError, match="checkpoint"):
         start_ingest(Lake(spark, str(tmp_path / "other"), bronze_root=lake.path("bronze")), feed, registry(), "orders")
+    with pytest.raises(FileNotFoundError, match="batches"):
+        start_ingest(Lake(spark, lake.root, bronze_root=str(tmp_path / "other")), feed, registry(), "orders")
 
 
 def test_a_restart_appends_only_what_is_new(spark, lake, feed):

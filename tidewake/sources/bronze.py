@@ -71,13 +71,19 @@ class Bronze:
 
     def sink(self, rows: DataFrame, schema_version: int, checkpoint: str) -> DataStreamWriter:
         """The writer for a stream of :func:`tidewake.operators.wire.with_verdicts`. It stores each message once."""
-        if files.exists(self.spark, f"{self.path}/_spark_metadata") and not files.exists(self.spark, checkpoint):
-            # Spark would take the first batches of a new checkpoint for those it has, and silently drop them.
-            raise FileNotFoundError(f"{self.path} was written by a stream whose checkpoint is not at {checkpoint}")
+        self._check_belongs_to(checkpoint)
         if not files.exists(self.spark, note := f"{self.path}/_schemas/{schema_version}"):
             files.create_text(self.spark, note, rows.schema.json())
         return rows.writeStream.format("parquet").partitionBy("verdict").option("path", self.path)
 
+    def _check_belongs_to(self, checkpoint: str) -> None:
+        """With a new checkpoint Spark silently drops the first batches, and with a new folder it breaks its log."""
+        is_written = files.has_files(self.spark, f"{self.path}/_spark_metadata")
+        if is_written and not files.has_files(self.spark, f"{checkpoint}/offsets"):
+            raise FileNotFoundError(f"{self.path} was written by a stream whose checkpoint is not at {checkpoint}")
+        if not is_written and files.has_files(self.spark, f"{checkpoint}/commits"):
+            raise FileNotFoundError(f"the batches of the checkpoint {checkpoint} are not in {self.path}")
+
     def _history(self, load: Callable[[str], DataFrame | None]) -> DataFrame:
         logs = [valid_events(rows) for rows in map(load, (self.path, self.added_path)) if rows is not None]
         if self.archive:

@@ -23,9 +23,7 @@ class MissingTable(FileNotFoundError):
 
 def read_parquet(spark: SparkSession, path: str, merge_schemas: bool = False) -> DataFrame | None:
     """The rows of a Parquet folder or file; None if it is missing or has no data files. Any other failure raises."""
-    if all(name.startswith(("_", ".")) for name in list_names(spark, path)):
-        return None
-    return spark.read.option("mergeSchema", merge_schemas).parquet(path)
+    return spark.read.option("mergeSchema", merge_schemas).parquet(path) if has_files(spark, path) else None
 
 
 def write_parquet(rows: DataFrame, path: str, mode: str = "error", partition_by: str | None = None) -> int:
@@ -57,6 +55,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds anything besides the hidden names that Spark passes over."""
+    return any(not name.startswith(("_", ".")) for name in list_names(spark, path))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
