@@ -16,16 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tidewake.functions.columns import Keys, exact_json, key_list
-from tidewake.functions.search import count_at_most
 from tidewake.operators.joins import PIECES_PER_TASK, SAMPLE_SEED, find_hot_keys, is_among, join_on, key_hash
 from tidewake.session import materialize, shuffle_partitions
 
 MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 8
 
+_IS_HOT = "_is_hot"
 _SLICE = "_slice"
 _TASK = "_task"
-_UNSLICED = -1
 
 
 @dataclass(frozen=True)
@@ -108,7 +107,7 @@ class OrderedRows:
 
     @property
     def rows(self) -> DataFrame:
-        return self.frame.drop(_SLICE, _TASK, *self.order)
+        return self.frame.drop(_IS_HOT, _SLICE, _TASK, *self.order)
 
     def where(self, condition: Column) -> "OrderedRows":
         return replace(self, frame=self.frame.where(condition))
@@ -131,13 +130,13 @@ class OrderedRows:
         """The slices go to the tasks in turn; hashing them would give some tasks twice their share."""
         if _TASK in self.frame.columns:
             return self.frame
-        task = F.when(F.col(_SLICE) == _UNSLICED, F.hash(*self.keys, _SLICE)).otherwise(F.col(_SLICE))
+        task = F.when(F.col(_IS_HOT), F.col(_SLICE)).otherwise(F.hash(*self.keys, _SLICE))
         return self.frame.withColumn(_TASK, task).repartitionById(shuffle_partitions(self.frame.sparkSession), _TASK)
 
     def _carried(self, measures: dict[str, Measure]) -> DataFrame:
         ends = SliceEnds(F.struct(*self.order), self.descending)
         summaries = (
-            self.frame.where(F.col(_SLICE) != _UNSLICED)
+            self.frame.where(_IS_HOT)
             .groupBy(*self.keys, _SLICE)
             .agg(*[measure.summarize(ends).alias(name) for name, measure in measures.items()])
         )
@@ -169,14 +168,13 @@ def order_within(
     if (oversized := _oversized(stand_in, keys)) is None:
         return OrderedRows(frame, keys, names, descending)
     is_hot, sample_rate = oversized
-    slice_number, tied = _cut(stand_in.where(is_hot), [*keys, *names], sample_rate)
-    if tied:
+    cuts = _sample_cuts(stand_in.where(is_hot), [*keys, *names], sample_rate)
+    if len(set(cuts)) < len(cuts):
         # More rows tie than fit a slice. Stored serial numbers tell them apart in the same way on every pass.
         frame = materialize(frame.withColumn("_serial", F.monotonically_increasing_id()), "tied-rows")
         names.append("_serial")
-        slice_number, _ = _cut(frame.where(is_hot), [*keys, *names], sample_rate)
-    sliced = frame.withColumn(_SLICE, F.when(is_hot, slice_number).otherwise(_UNSLICED))
-    return OrderedRows(sliced, keys, names, descending)
+        cuts = _sample_cuts(frame.where(is_hot), [*keys, *names], sample_rate)
+    return OrderedRows(_with_slices(frame.withColumn(_IS_HOT, is_hot), [*keys, *names], cuts), keys, names, descending)
 
 
 def _oversized(rows: DataFrame, keys: list[str]) -> tuple[Column, float] | None:
@@ -192,15 +190,26 @@ def _oversized(rows: DataFrame, keys: list[str]) -> tuple[Column, float] | None:
     return is_hot, min(1.0, SAMPLES_PER_SLICE * min(slices, MAX_SLICES) / max(hot_rows, 1))
 
 
-def _cut(rows: DataFrame, order: list[str], sample_rate: float) -> tuple[Column, bool]:
-    """An expression for each row's slice, and whether two cuts fell on equal rows."""
-    point = F.struct(*order)
+def _sample_cuts(rows: DataFrame, order: list[str], sample_rate: float) -> list[str]:
+    """Ascending points of the order at which slices start, each as JSON."""
     # The rate keeps the sample at about ``SAMPLES_PER_SLICE`` points for each of at most ``MAX_SLICES`` slices.
-    sample = rows.select(point.alias("point")).sample(sample_rate, SAMPLE_SEED)
-    cuts = F.filter(F.sort_array(F.collect_list("point")), lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0)
-    text, count, distinct = sample.select(exact_json(cuts), F.size(cuts), F.size(F.array_distinct(cuts))).first()
-    fixed_cuts = F.from_json(F.lit(text), ArrayType(sample.schema["point"].dataType))
-    return count_at_most(fixed_cuts, count, point), distinct < count
+    points = F.sort_array(F.collect_list(F.struct(*order)))
+    cuts = F.filter(points, lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0)
+    return rows.select(order).sample(sample_rate, SAMPLE_SEED).select(F.transform(cuts, exact_json)).first()[0]
+
+
+def _with_slices(rows: DataFrame, order: list[str], cuts: list[str]) -> DataFrame:
+    """Give each hot row the number of cuts at or before it as its slice, and any other row 0.
+
+    This is a binary search with one projection per step, since Spark compiles those but would interpret a loop.
+    """
+    rows = rows.withColumns({"_point": F.when(F.col(_IS_HOT), F.struct(*order)), _SLICE: F.lit(0)})
+    points = ArrayType(rows.schema["_point"].dataType)
+    for step in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
+        middles = F.from_json(F.lit(f"[{','.join(cuts[step - 1 :: 2 * step])}]"), points)
+        is_beyond = F.get(middles, _SLICE) <= F.col("_point")
+        rows = rows.withColumn(_SLICE, 2 * F.col(_SLICE) + F.when(is_beyond, 1).otherwise(0))
+    return rows.drop("_point")
 
 
 def _up_to(window: WindowSpec, offset: int) -> WindowSpec:
