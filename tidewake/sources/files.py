@@ -83,12 +83,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
+    create_file(spark, path, text.encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a file that readers see whole or not at all."""
     file_system, location = _locate(spark, path)
     _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.tmp")
     stream = file_system.create(draft, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(draft, location):
