@@ -6,7 +6,9 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.support.events import event, log
 from tidewake.functions.instants import utc
+from tidewake.operators.narrowing import SmallSide
 from tidewake.operators.star import Silver
 from tidewake.operators.state import current_state, silver_rows
 from tidewake.operators.versions import newer_than
@@ -14,6 +16,7 @@ from tidewake.plans import gold, reports, topics
 from tidewake.session import materialize
 from tidewake.shop import topic_of
 from tidewake.sources.dataset import Dataset
+from tidewake.sources.merged import StateTable
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -61,3 +64,15 @@ def test_a_topic_is_picked_at_the_scan_and_decoded_once_without_a_shuffle(spark,
     plan = explain(topics.decode_schema_versions(spark, shop.folder))
     assert plan.count("ArrowEvalPython") == 1
     assert "Exchange" not in plan and f"EqualTo(topic,{topic_of('items')})" in plan
+
+
+def test_state_is_looked_up_only_in_the_ranges_of_the_wanted_keys(spark, tmp_path, explain):
+    state, run = StateTable(spark, str(tmp_path), "payment_id", parent_key="order_id"), 2**20
+    state.merge(log(spark, "payments", *[event("c", (n * run, (9 - n) * run), ms=1) for n in range(10)]))
+    oldest_and_newest = spark.range(0, 10 * run, 9 * run)
+    by_key = state.read(state.keys_of(oldest_and_newest.toDF("payment_id")))
+    by_parent = state.referring(SmallSide.measure(oldest_and_newest.toDF("order_id")))
+    for rows, column in ((by_key, "payment_id_range"), (by_parent, "order_id_range")):
+        (filters,) = re.findall(r"PartitionFilters: \[(.*?)\]", explain(rows))
+        assert sorted(re.findall(rf"{column}#\d+ = (\d+)", filters)) == ["0", "9"]
+        assert sorted(row.payment_id for row in rows.collect()) == [0, 9 * run]

@@ -1,5 +1,7 @@
 """Joins and windows over hot keys give the plain result, and spread the hot key's rows over tasks."""
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from tidewake.operators.ordered import (
     row_number,
     running_sum,
 )
+from tidewake.streaming.orders import match_payments
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -123,3 +126,15 @@ def test_a_prefilter_keeps_every_partner_even_when_it_is_overfull(spark, monkeyp
     partners = spark.range(0, 20_000, 20).selectExpr("int(id) AS id")
     kept = {row.id for row in prefilter(spark.range(20_000), partners, "id").collect()}
     assert kept >= set(range(0, 20_000, 20)) and len(kept) <= most_kept
+
+
+def test_the_payments_of_one_order_and_day_are_spread(spark):
+    placements = spark.range(6_000).selectExpr("id AS order_id", "0L AS placed_ms")
+    payments = spark.range(6_000).selectExpr(
+        "if(id % 3 = 0, 7, id) AS order_id", "id AS payment_id", "1 AS payment_amount", "id AS paid_ms"
+    )
+    matched = match_payments(placements, payments, timedelta(days=1))
+    expected = [(n if n % 3 else 7, "paid", n) for n in range(6_000)]
+    expected += [(n, "unpaid", None) for n in range(0, 6_000, 3)]
+    assert_rows(matched.select("order_id", "status", "wait_ms"), expected)
+    assert largest_task_share(matched.where("status = 'paid'")) < BALANCED

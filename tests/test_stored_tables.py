@@ -13,7 +13,7 @@ from tidewake.operators.tables import from_records
 from tidewake.sources.committed import CommittedFolder
 from tidewake.sources.csv import export_csv
 from tidewake.sources.files import MissingTable, read_parquet, write_parquet
-from tidewake.sources.merged import GroupTable, StateTable
+from tidewake.sources.merged import AppendTable, GroupTable, StateTable
 from tidewake.sources.monthly import MonthlyTable
 
 
@@ -116,6 +116,18 @@ def test_groups_are_replaced_and_removed_whole(spark, path, max_appends):
     assert_rows(table.read(table.keys_of(rows((2, None), (None, None)))), [(2, "g")])
 
 
+def test_small_appends_are_merged_without_rewriting_the_large_part(spark, path):
+    table = AppendTable(spark, path, "id")
+    table.max_appends, table.min_rows_to_compact = 3, 100
+    table.append(spark.range(1_000))
+    for number in range(1_000, 1_008):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+        table.compact_if_due()
+        parts = table.folder.head().parts
+        assert parts[0].number == 1 and len(parts) <= 3
+    assert ids(table.read()) == list(range(1_008))
+
+
 def test_a_refresh_rewrites_only_the_months_that_changed(spark, path):
     def rows(*values: tuple) -> DataFrame:
         return from_records(spark, [(n, month and date(2024, month, 1)) for n, month in values], "id INT, month DATE")
@@ -126,8 +138,10 @@ def test_a_refresh_rewrites_only_the_months_that_changed(spark, path):
     actions = {change.month and change.month.month: change.action for change in table.refresh(wanted)}
     assert actions == {1: "kept", 2: "replaced", 3: "removed", 4: "added", None: "kept"}
     assert_same(table.read(), wanted)
-    written = parquet_files(path).items() - before.items()
-    assert {file.parent.name for file, _ in written} == {"month=2024-02-01", "month=2024-04-01"}
+    assert_same(spark.read.parquet(path), wanted)
+    untouched = parquet_files(path).items() & before.items()
+    assert {file.parent.name for file, _ in untouched} == {"month=2024-01-01", "month=__HIVE_DEFAULT_PARTITION__"}
+    assert {change.action for change in table.refresh(wanted)} == {"kept"}
 
 
 def test_every_csv_file_has_a_header_and_tells_null_from_empty(spark, path):

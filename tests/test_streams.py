@@ -27,11 +27,11 @@ from tidewake.sources.dataset import SCHEMAS, Dataset
 from tidewake.sources.feeds import MESSAGE_SCHEMA, FileFeed
 from tidewake.sources.files import stream_parquet
 from tidewake.sources.lake import Lake
-from tidewake.sources.merged import MergedTable, StateTable
+from tidewake.sources.merged import AppendTable, MergedTable, StateTable
 from tidewake.sources.registry import value_subject
 from tidewake.streaming.alerts import FeedMonitor
 from tidewake.streaming.batches import SMALL_STATE_PARTITIONS
-from tidewake.streaming.delivery import TransactionGate, start_dropping_redeliveries
+from tidewake.streaming.delivery import DistinctChanges, TransactionGate
 from tidewake.streaming.history import LiveHistory
 from tidewake.streaming.ingest import start_ingest
 from tidewake.streaming.metrics import EditSessions, HourlyChanges, LiveTotals
@@ -90,7 +90,7 @@ def test_live_gold(spark, awkward, arrivals, path):
 
 def test_live_history(spark, awkward, arrivals, path):
     job = LiveHistory(spark, path, "customer_id")
-    arrivals.run(lambda: job.start(arrivals.stream("customers")), job.versions.table.folder)
+    arrivals.run(lambda: job.start(arrivals.stream("customers")), job.table.folder)
     assert_matches_sql(job.read(), awkward.duck, history.CUSTOMER_HISTORY_SQL)
 
 
@@ -124,23 +124,24 @@ def test_live_totals(spark, awkward, arrivals, path):
 
 def test_payment_matches(spark, awkward, arrivals, path):
     job = PaymentMatches(spark, path)
-    arrivals.run(lambda: job.start(arrivals.stream("orders"), arrivals.stream("payments")), job.matches.table.folder)
+    arrivals.run(lambda: job.start(arrivals.stream("orders"), arrivals.stream("payments")), job.matches.folder)
     assert_matches_sql(job.read(), awkward.duck, streams.STREAM_ORDER_PAYMENT_MATCH_SQL)
 
 
 def test_dropping_redeliveries(spark, awkward, arrivals, path):
-    target, change = CommittedFolder(spark, path), ["before", "after", "op", "source"]
-    arrivals.run(lambda: start_dropping_redeliveries(arrivals.stream("orders"), target, f"{path}-checkpoint"), target)
-    assert_same(target.read().select(change), Dataset(spark, awkward.folder).log("orders").select(change).distinct())
+    job, change = DistinctChanges(spark, path), ["before", "after", "op", "source"]
+    arrivals.run(lambda: job.start(arrivals.stream("orders")), job.table.folder)
+    assert_same(job.read().select(change), Dataset(spark, awkward.folder).log("orders").select(change).distinct())
 
 
 def test_enriching_orders(spark, awkward, arrivals, path):
-    target, customers = CommittedFolder(spark, path), Dataset(spark, awkward.folder).silver("customers")["customers"]
+    target = AppendTable(spark, path, "order_id")
+    customers = Dataset(spark, awkward.folder).silver("customers")["customers"]
 
     def start() -> StreamingQuery:
         return start_enriching_orders(arrivals.stream("orders"), lambda: customers, target, f"{path}-checkpoint")
 
-    arrivals.run(start, target)
+    arrivals.run(start, target.folder)
     assert_matches_sql(target.read(), awkward.duck, streams.STREAM_ENRICH_ORDERS_SQL)
 
 
@@ -194,18 +195,57 @@ def test_a_transaction_is_held_until_all_streams_have_passed_it(spark, path):
     def arrive(**events: list[dict]) -> set[tuple]:
         for table in tables:
             log(spark, table, *events.get(table, [])).coalesce(1).write.mode("append").parquet(f"{path}-{table}")
-        gate.start({t: stream_parquet(spark, f"{path}-{t}", SCHEMAS[f"bronze_{t}"]) for t in tables}).awaitTermination()
+        gate.catch_up({t: stream_parquet(spark, f"{path}-{t}", SCHEMAS[f"bronze_{t}"]) for t in tables})
         published = rows_of(stack(gate.read(), lambda _, rows: rows.select("source.txid", "overdue")))
         assert set(published.values()) <= {1}
         return set(published)
 
     placed, resent = (event("c", (1,), ms, commit_ms=10, txid=1) for ms in (10, 510))
     assert arrive(orders=[placed, event("c", (2,), 500, txid=2)], items=[event("c", ("x", 9), 5, txid=0)]) == set()
-    with crash_before_commit(gate.held):
+    with crash_before_commit(gate.published.folder):
         arrive(items=[event("c", ("a", 1), 90, commit_ms=10, txid=1), event("c", ("b", 2), 500, txid=2)])
     whole = {("items", 0, False), ("orders", 1, False), ("items", 1, False)}
     assert arrive(orders=[resent]) == whole
     assert arrive(items=[event("c", ("c", 1), 520, commit_ms=10, txid=1)]) == {*whole, ("items", 1, True)}
+    assert_rows(gate.published.read().where("transaction = 1").select("release"), [(3,)] * 3)
+
+
+def test_a_backlog_of_one_file_per_partition_and_batch_splits_no_transaction(spark, path):
+    """The third partition has come only as far as transaction 3, and holds back the later ones."""
+    gate = TransactionGate(spark, path, timedelta(milliseconds=100))
+    for partition, end in enumerate([10, 10, 4]):
+        events = [event("c", (f"{n}/{partition}",), 1_000 * n, txid=n, kafka_partition=partition) for n in range(end)]
+        log(spark, "items", *events).coalesce(1).write.mode("append").parquet(f"{path}-items")
+    items = stream_parquet(spark, f"{path}-items", SCHEMAS["bronze_items"], {"maxFilesPerTrigger": "1"})
+    gate.catch_up({"items": items})
+    published = gate.read()["items"].select("source.txid", "release", "overdue")
+    assert_rows(published, [(n, 1, False) for n in range(3)] * 3)
+    assert [part.rows for part in gate.held.folder.head().parts] == [10, 10, 4]
+
+
+def test_stale_and_repeated_events_write_no_gold_row(spark, path):
+    job, renamed = LiveGold(spark, path), event("u", (1, "Bo"), ms=5)
+    order, item = event("c", (1, 1), ms=5), event("c", ("a", 1), ms=5)
+    first = {"customers": [renamed], "orders": [order], "items": [item]}
+    job.apply({table: log(spark, table, *first.get(table, [])) for table in TABLES})
+    again = {"customers": [event("c", (1, "Ana"), ms=1)], "orders": [order], "items": [event("u", ("a", 1), ms=9)]}
+    job.apply({table: log(spark, table, *events) for table, events in again.items()})
+    assert [part.rows for part in job.table.folder.head().parts] == [1, 0]
+
+
+def test_a_batch_writes_what_it_changes_however_long_the_history_of_its_key(spark, path):
+    history, payments = LiveHistory(spark, f"{path}/history", "customer_id"), PaymentMatches(spark, f"{path}/payments")
+
+    def stream(table: str, *events: dict) -> DataFrame:
+        log(spark, table, *events).coalesce(1).write.mode("append").parquet(f"{path}-{table}")
+        return stream_parquet(spark, f"{path}-{table}", SCHEMAS[f"bronze_{table}"])
+
+    for times in (range(50), [50]):
+        history.start(stream("customers", *[event("u", (1, f"name {ms}"), ms) for ms in times])).awaitTermination()
+        paid = stream("payments", *[event("c", (ms, 1), ms) for ms in times])
+        payments.start(stream("orders", event("c", (1,), ms=0)), paid).awaitTermination()
+    assert [part.rows for part in history.table.folder.head().parts] == [50, 2]
+    assert [part.rows for part in payments.matches.folder.head().parts] == [50, 1]
 
 
 def test_every_change_is_published_once_and_no_transaction_spans_releases(spark, sample):

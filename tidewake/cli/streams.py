@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from datetime import timedelta
+from time import sleep
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -22,17 +23,17 @@ from tidewake.cli.options import (
 )
 from tidewake.jobs.live_gold import LiveGold
 from tidewake.sources.committed import CommittedFolder
-from tidewake.sources.merged import StateTable
+from tidewake.sources.merged import AppendTable, StateTable
 from tidewake.sources.registry import value_subject
 from tidewake.streaming.alerts import FeedMonitor
-from tidewake.streaming.delivery import TransactionGate, start_dropping_redeliveries
+from tidewake.streaming.delivery import DistinctChanges, TransactionGate
 from tidewake.streaming.history import LiveHistory
 from tidewake.streaming.metrics import EditSessions, HourlyChanges, LiveTotals
 from tidewake.streaming.orders import PaymentMatches, start_enriching_orders
 from tidewake.streaming.upsert import start_live_gold, start_merging, start_silver_upsert
 
-# A running stream, and how to read what it has published so far.
-Started = tuple[StreamingQuery, Callable[[], DataFrame]]
+# A stream, unless it has already ended, and how to read what it has published so far.
+Started = tuple[StreamingQuery | None, Callable[[], DataFrame]]
 
 
 def live_gold(run: Run, path: str) -> Started:
@@ -77,20 +78,26 @@ def enriched_orders(run: Run, path: str) -> Started:
     def customers() -> DataFrame:
         return run.lake.read_silver(["customers"])["customers"]
 
-    target, events = CommittedFolder(run.spark, f"{path}/orders"), _changes(run, "orders")
+    target, events = AppendTable(run.spark, f"{path}/orders", "order_id"), _changes(run, "orders")
     return start_enriching_orders(events, customers, target, f"{path}/checkpoint", run.args.every), target.read
 
 
 def distinct_order_changes(run: Run, path: str) -> Started:
     """The orders log with each change once."""
-    target, events = CommittedFolder(run.spark, f"{path}/changes"), _changes(run, "orders")
-    return start_dropping_redeliveries(events, target, f"{path}/checkpoint", run.args.every), target.read
+    changes = DistinctChanges(run.spark, path)
+    return changes.start(_changes(run, "orders"), run.args.every), changes.read
 
 
 def whole_transactions(run: Run, path: str) -> Started:
     """The changes of all tables, published in whole source transactions."""
     gate = TransactionGate(run.spark, path, timedelta(minutes=run.args.max_delay))
-    return gate.start(run.lake.stream_logs(), run.args.every), gate.published.read
+    gate.catch_up(run.lake.stream_logs())
+    # Only a stream that has ended is known to have no backlog, so this one is run again and again.
+    while run.args.every:
+        pause = "SELECT double(timestamp_seconds(0) + CAST(? AS INTERVAL))"
+        sleep(run.spark.sql(pause, [run.args.every]).first()[0])
+        gate.catch_up(run.lake.stream_logs())
+    return None, gate.published.read
 
 
 STREAMS = {
@@ -144,8 +151,9 @@ def monitor(run: Run) -> dict:
     return {"open_alerts": watcher.open_alerts()}
 
 
-def _await(run: Run, path: str, query: StreamingQuery, read: Callable[[], DataFrame]) -> dict:
-    query.awaitTermination()
+def _await(run: Run, path: str, query: StreamingQuery | None, read: Callable[[], DataFrame]) -> dict:
+    if query:
+        query.awaitTermination()
     return run.deliver(read()) if run.args.output else {"state": path}
 
 

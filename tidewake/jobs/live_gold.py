@@ -8,7 +8,7 @@ from tidewake.operators.narrowing import SmallSide
 from tidewake.operators.star import Silver, build_gold
 from tidewake.operators.tables import Tables, union_all
 from tidewake.session import caching, side_by_side
-from tidewake.shop import KEYS, ORDER_CHILDREN, TABLES
+from tidewake.shop import KEYS, ORDER_CHILDREN, PARENTS, TABLES
 from tidewake.sources.committed import Progress
 from tidewake.sources.merged import GroupTable, StateTable
 
@@ -16,15 +16,19 @@ from tidewake.sources.merged import GroupTable, StateTable
 class LiveGold:
     """Gold with deletes applied and all ids kept, together with the state of the five tables that it is built from.
 
-    After any sequence of batches it equals a full build from all their events. A batch scans the stored state for
-    the rows it needs, but shuffles and writes only those. ``stamp_any_change`` is as in :func:`build_gold`.
+    After any sequence of batches it equals a full build from all their events. The state is partitioned by ranges of
+    each table's own key and of its parent's, and a batch reads only the ranges that it touches. Events that change no
+    row, such as stale and repeated ones, rebuild nothing. ``stamp_any_change`` is as in :func:`build_gold`.
     """
 
     def __init__(self, spark: SparkSession, path: str, stamp_any_change: bool = False):
         self.spark = spark
         self.stamp_any_change = stamp_any_change
         self.table = GroupTable(spark, f"{path}/gold", "order_id")
-        self.states = {table: StateTable(spark, f"{path}/state/{table}", key) for table, key in KEYS.items()}
+        self.states = {
+            table: StateTable(spark, f"{path}/state/{table}", key, KEYS.get(PARENTS.get(table)))
+            for table, key in KEYS.items()
+        }
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -34,32 +38,36 @@ class LiveGold:
 
         Applying a batch again, after a failure at any point or after success, gives the same table.
         """
-        merged = side_by_side(self.spark, lambda table: self.states[table].merge(changes[table]), changes)
+        side_by_side(self.spark, lambda table: self.states[table].merge(changes[table]), changes)
+        built_from = {table: state.folder.head().number for table, state in self.states.items()}
         with caching() as cached:
             if self.table.exists():
-                affected = cached(self._affected_orders(merged))
+                affected = cached(self._affected_orders(cached))
                 tables = self._rows_for(SmallSide.measure(affected), cached)
             else:
                 affected, tables = None, {table: state.read() for table, state in self.states.items()}
             rows = build_gold(Silver(tables), keep_keys=True, stamp_any_change=self.stamp_any_change)
-            self.table.replace_groups(rows, affected, progress)
+            self.table.replace_groups(rows, affected, {**(progress or {}), "built_from": built_from})
         # Only now: until gold is committed, a retry needs the superseded events to find the orders that rows left.
         for table in (self.table, *self.states.values()):
             table.compact_if_due()
 
-    def _affected_orders(self, merged: Tables) -> DataFrame:
+    def _affected_orders(self, cached: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Orders that changed, whose customer did, or that a changed child belongs or used to belong to."""
+        built_from = self.table.folder.head().progress["built_from"]
 
         def orders_of(table: str) -> DataFrame:
+            changed = self.states[table].changes(since=built_from[table])
             if table == "orders":
-                return merged[table].select("order_id")
-            changed = self.states[table].keys_of(merged[table])
+                return changed.select("order_id")
+            if not self.stamp_any_change:
+                changed = changed.where("old.after IS DISTINCT FROM new.after")
             if table == "customers":
-                return self._referring("orders", changed)
+                return self.states["orders"].referring(SmallSide.measure(cached(changed.select("customer_id"))))
             # The stored events know a child's former order even where ``before`` doesn't.
-            return self.states[table].versions(changed).select("after.order_id")
+            return changed.selectExpr("explode(array(old.after.order_id, new.after.order_id)) AS order_id")
 
-        return union_all(side_by_side(self.spark, orders_of, merged).values()).dropna().distinct()
+        return union_all(side_by_side(self.spark, orders_of, TABLES).values()).dropna().distinct()
 
     def _rows_for(self, orders: SmallSide, cached: Callable[[DataFrame], DataFrame]) -> Tables:
         """The live rows that some orders need, and perhaps a few children that have since moved elsewhere."""
@@ -68,15 +76,9 @@ class LiveGold:
             if table == "orders":
                 wanted = orders
             elif table in ORDER_CHILDREN:
-                wanted = SmallSide.measure(cached(self._referring(table, orders)))
+                wanted = SmallSide.measure(cached(self.states[table].referring(orders)))
             else:
-                wanted = SmallSide.measure(cached(self.states["orders"].versions(orders).select("after.customer_id")))
+                wanted = SmallSide.measure(cached(self.states["orders"].stored(orders).select("after.customer_id")))
             return cached(self.states[table].read(wanted))
 
         return side_by_side(self.spark, live_rows, TABLES)
-
-    def _referring(self, table: str, parents: SmallSide) -> DataFrame:
-        """Keys of a table's rows of which some stored event refers to one of the parents."""
-        (parent_key,) = parents.keys
-        stored = self.states[table].folder.read().select(KEYS[table], f"after.{parent_key}")
-        return parents.pick(stored.dropna(subset=parent_key)).select(KEYS[table])

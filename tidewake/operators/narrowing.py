@@ -1,10 +1,13 @@
 """Joining a large table to the rows of one increment without shuffling the table."""
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType
+from pyspark.sql.types import DateType, IntegralType, StringType
 
 from tidewake.functions.columns import Keys, key_list, quoted
 from tidewake.operators.joins import join_on, key_hash, lookup
@@ -12,11 +15,45 @@ from tidewake.session import is_tiny
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
+KEY_RANGES = 32
+
 # Size of a Bloom filter in 64-bit words. With 25 million keys in it, it lets through about 2% of the other rows.
 FILTER_WORDS = 4 * 1024 * 1024
 FILTER_BITS_PER_KEY = 3
 
 
+def range_column(key: str) -> str:
+    """The name of the column by which a stored table is partitioned on a key."""
+    return f"{key}_range"
+
+
+def key_range(rows: DataFrame, key: Column) -> Column:
+    """Which of ``KEY_RANGES`` partitions a key belongs to. Neighbouring keys share one, since changes cluster there.
+
+    A run is about a million integers, a day, or the texts that differ only in their last six characters. Runs are dealt
+    out in turn, so that the number of partitions stays the same however many keys there are.
+    """
+    match rows.select(key).schema[0].dataType:
+        case IntegralType():
+            run = F.shiftright(key.cast("long"), 20)
+        case DateType():
+            run = F.unix_date(key)
+        case StringType():
+            run = F.xxhash64(F.left(key, F.length(key) - 6))
+        case _:
+            run = F.lit(0)
+    return F.pmod(F.coalesce(run, F.lit(0)), F.lit(KEY_RANGES)).cast("int")
+
+
+class KeySpan(NamedTuple):
+    """The keys that some rows have in one range."""
+
+    number: int
+    has_null: bool
+    least: Any
+    greatest: Any
+
+
 @dataclass(frozen=True)
 class SmallSide:
     """A side of joins that is usually small, such as the keys of one batch. Null keys match.
@@ -27,25 +64,37 @@ class SmallSide:
     rows: DataFrame
     keys: list[str]
     fits: bool
-    bounds: tuple[int, int] | tuple[str, str] | None
+    spans: list[KeySpan] | None
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Keys | None = None) -> "SmallSide":
         """``keys`` default to all columns."""
         keys = key_list(keys or rows.columns)
+        key = F.col(quoted(keys[0]))
         row_bytes = " + ".join(f"coalesce(octet_length(string({quoted(name)})), 0) + 16" for name in rows.columns)
-        has_range = isinstance(rows.schema[keys[0]].dataType, IntegralType | StringType)
-        extremes = [f"{extreme}({quoted(keys[0])})" for extreme in ("min", "max") if has_range]
-        size, *bounds = rows.selectExpr(f"coalesce(sum({row_bytes}), 0)", *extremes).first()
-        return cls(rows, keys, size <= MAX_BROADCAST_BYTES, tuple(bounds) or None)
+        has_spans = isinstance(rows.schema[keys[0]].dataType, IntegralType | StringType | DateType)
+        extremes = [F.bool_or(key.isNull()), F.min(key), F.max(key)] if has_spans else []
+        by_range = rows.groupBy(key_range(rows, key).alias("_range"))
+        ranges = by_range.agg(*extremes, F.expr(f"sum({row_bytes})")).collect()
+        fits = sum(measured[-1] for measured in ranges) <= MAX_BROADCAST_BYTES
+        return cls(rows, keys, fits, [KeySpan(*measured[:-1]) for measured in ranges] if has_spans else None)
 
     def pick(self, table: DataFrame) -> DataFrame:
         """The rows of a table that have one of the keys."""
-        if self.bounds:
-            # Changes cluster on recent keys, so their range lets Parquet's statistics skip much of the table.
-            key = F.col(self.keys[0])
-            table = table.where(key.between(*self.bounds) | F.isnull(key))
-        return self.join_to(table, "semi")
+        return self.join_to(self.narrow(table), "semi")
+
+    def narrow(self, table: DataFrame) -> DataFrame:
+        """Skip a table's partitions in which no key lies, and let Parquet's statistics skip much of the others."""
+        if self.spans is None:
+            return table
+        key, partition = F.col(quoted(self.keys[0])), range_column(self.keys[0])
+        is_partitioned = partition in table.columns
+
+        def covers(span: KeySpan) -> Column:
+            is_inside = key.between(span.least, span.greatest) | (key.isNull() & span.has_null)
+            return is_inside & (F.col(partition) == span.number) if is_partitioned else is_inside
+
+        return table.where(reduce(or_, map(covers, self.spans), F.lit(False)))
 
     def omit(self, table: DataFrame) -> DataFrame:
         """The rows of a table that have none of the keys."""

@@ -1,7 +1,5 @@
 """Streaming jobs, each run until it has caught up with the dataset. The result is what the job has published."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,18 +11,16 @@ from tidewake.session import materialize, scratch_folder
 from tidewake.shop import KEYS, columns_of, topic_of
 from tidewake.sources.committed import CommittedFolder
 from tidewake.sources.dataset import Dataset
-from tidewake.sources.merged import StateTable
+from tidewake.sources.merged import AppendTable, StateTable
 from tidewake.sources.registry import value_subject
-from tidewake.streaming.alerts import FeedMonitor
-from tidewake.streaming.delivery import TransactionGate, start_dropping_redeliveries
+from tidewake.streaming.alerts import FeedMonitor, silence_limits
+from tidewake.streaming.delivery import DistinctChanges, TransactionGate
 from tidewake.streaming.history import LiveHistory
+from tidewake.streaming.ingest import ingest_tables
 from tidewake.streaming.metrics import EditSessions, HourlyChanges, LiveTotals
 from tidewake.streaming.orders import PaymentMatches, start_enriching_orders
 from tidewake.streaming.upsert import start_live_gold, start_silver_upsert
 
-# The shop's changes have been seen to arrive up to 45 days after their commit.
-MAX_DELAY = timedelta(days=46)
-
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live orders, seeded from their log and then kept current straight from the topic."""
@@ -54,12 +50,11 @@ def stream_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders log with each change once, however often it was delivered."""
-    data = Dataset(spark, data_dir)
-    target = data.scratch_table("changes")
-    start_dropping_redeliveries(data.log_stream("orders"), target, f"{target.path}/_checkpoint").awaitTermination()
+    changes = DistinctChanges(spark, scratch_folder(spark, "changes"))
+    changes.start(Dataset(spark, data_dir).log_stream("orders")).awaitTermination()
     values = [f"after.{name}" for name in columns_of("orders")[1:]]
-    order_id = event_field("order_id").alias("order_id")
-    return target.read().select(order_id, "op", "source.lsn", "source.txid", "commit_ms", *values)
+    order_id, commit_ms = event_field("order_id").alias("order_id"), F.col("source.ts_ms").alias("commit_ms")
+    return changes.read().select(order_id, "op", "source.lsn", "source.txid", commit_ms, *values)
 
 
 STREAM_DROP_REDELIVERIES_SQL = f"""
@@ -74,8 +69,8 @@ def stream_whole_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The dataset is a closed extract, so what is still held when the streams end goes out in a last release.
     """
-    gate = TransactionGate(spark, scratch_folder(spark, "transactions"), MAX_DELAY)
-    gate.start(Dataset(spark, data_dir).log_streams()).awaitTermination()
+    gate = TransactionGate(spark, scratch_folder(spark, "transactions"))
+    gate.catch_up(Dataset(spark, data_dir).log_streams())
     gate.flush()
 
     def listed(table: str, events: DataFrame) -> DataFrame:
@@ -135,9 +130,10 @@ STREAM_CATEGORY_REVENUE_SQL = f"""
 
 def stream_enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order image that streams by, with its customer's current name and address."""
-    data = Dataset(spark, data_dir)
-    customers, target = materialize(data.silver("customers")["customers"], "customers"), data.scratch_table("enriched")
-    events, checkpoint = data.log_stream("orders"), f"{target.path}/_checkpoint"
+    data, path = Dataset(spark, data_dir), scratch_folder(spark, "enriched")
+    customers = materialize(data.silver("customers")["customers"], "customers")
+    target = AppendTable(spark, f"{path}/orders", "order_id")
+    events, checkpoint = data.log_stream("orders"), f"{path}/checkpoint"
     start_enriching_orders(events, lambda: customers, target, checkpoint).awaitTermination()
     return target.read()
 
@@ -170,13 +166,18 @@ STREAM_ORDER_PAYMENT_MATCH_SQL = f"""
 """
 
 
+_INGESTED = ("customers", "payments", "shippings")
+
+
 def stream_stall_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts from watching the topics: every silence of more than four hours, and each table's ingest backlog.
+    """Alerts from watching the topics: every silence that is unusual for its table, and each ingest that is behind.
 
-    The dataset's messages are those that aren't in bronze yet, so all of them count as backlog.
+    Three of the tables are ingested first. The ingests of orders and items aren't running, so those two lag.
     """
     data = Dataset(spark, data_dir)
-    monitor = FeedMonitor(data.scratch_lake(with_history=False))
+    lake = data.scratch_lake(with_history=False)
+    ingest_tables(lake, data.feed(), data.registry(), _INGESTED)
+    monitor = FeedMonitor(lake, max_silence=silence_limits(data.read("change_messages")))
     monitor.start(data.feed()).awaitTermination()
     return monitor.read()
 
@@ -191,14 +192,15 @@ STREAM_STALL_ALERTS_SQL = f"""
         SELECT table_name, ms FROM arrivals
         UNION SELECT * FROM {sql.each_table(lambda _: "SELECT min(ms) FROM arrivals")}
     ),
+    limits AS (SELECT table_name, 10 * (max(ms) - min(ms)) // count(*) AS usual_ms FROM arrivals GROUP BY table_name),
     alerts AS (
-        SELECT table_name, 'stalled' AS alert, ms, 4 * 3600000 AS limit_ms,
+        SELECT table_name, 'stalled' AS alert, ms, greatest(usual_ms, 3600000) AS limit_ms,
             lead(ms) OVER (PARTITION BY table_name ORDER BY ms) AS until_ms, NULL AS backlog
-        FROM beats
+        FROM beats LEFT JOIN limits USING (table_name)
         UNION ALL
         SELECT table_name, 'lagging', min(last_ms), 15 * 60000, NULL, count(*)
         FROM (SELECT *, max(ms) OVER (PARTITION BY table_name, floor(ms / (15 * 60000))) AS last_ms FROM arrivals)
-        WHERE value IS NOT NULL GROUP BY table_name
+        WHERE value IS NOT NULL AND table_name NOT IN {_INGESTED} GROUP BY table_name
     )
     SELECT table_name, alert, epoch_ms(ms) AS since, epoch_ms(ms + limit_ms) AS raised_at,
         epoch_ms(until_ms) AS resolved_at, duration_ms, backlog

@@ -11,10 +11,10 @@ so a reader is never cut off. A folder has one writer at a time.
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from itertools import count
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -27,29 +27,35 @@ Progress = Mapping[str, Any] | None
 _DATA_PREFIX = "commit="
 
 
+class Part(NamedTuple):
+    """What one commit wrote, and in which attempt."""
+
+    number: int
+    attempt: int
+    rows: int
+
+    @property
+    def subfolder(self) -> str:
+        return f"{_DATA_PREFIX}{self.number}-{self.attempt}"
+
+
 @dataclass(frozen=True)
 class Commit:
-    """What a marker says. Commits are numbered from 1 without gaps.
-
-    The table consists of the commits from ``base``, its last replacement, on. ``base_rows`` counts the rows of that
-    one, ``table_rows`` those of all and ``rows`` this commit's own. ``retries`` names the attempt that succeeded for
-    each commit whose first one didn't.
-    """
+    """What a marker says: the ``parts`` that make up the table, oldest first. Commits count from 1 without gaps."""
 
     number: int = 0
-    base: int = 1
-    rows: int = 0
-    base_rows: int = 0
-    table_rows: int = 0
-    retries: dict[str, int] = field(default_factory=dict)
+    parts: tuple[Part, ...] = ()
     schema: dict | None = None
     progress: dict[str, Any] = field(default_factory=dict)
 
-    def subfolder(self, number: int) -> str:
-        return f"{_DATA_PREFIX}{number}-{self.retries.get(str(number), 0)}"
+    @classmethod
+    def parse(cls, marker: str) -> "Commit":
+        fields = json.loads(marker)
+        return cls(**{**fields, "parts": tuple(Part(*part) for part in fields["parts"])})
 
-    def subfolders(self, after: int = 0) -> list[str]:
-        return [self.subfolder(number) for number in range(max(self.base, after + 1), self.number + 1)]
+    @property
+    def table_rows(self) -> int:
+        return sum(part.rows for part in self.parts)
 
 
 class CommittedFolder:
@@ -78,8 +84,9 @@ class CommittedFolder:
         commit = self.head() if through is None else self._load(through)
         if not commit.number:
             raise MissingTable(self.path)
-        reader = self.spark.read.schema(StructType.fromJson(commit.schema))
-        return reader.parquet(*[f"{self.path}/{name}" for name in commit.subfolders(after)])
+        reader = self.spark.read.schema(StructType.fromJson(commit.schema)).option("basePath", self.path)
+        subfolders = [f"{self.path}/{part.subfolder}" for part in commit.parts if part.number > after]
+        return reader.parquet(*subfolders).drop("commit")
 
     def read_last(self) -> DataFrame:
         """The rows that the newest commit wrote."""
@@ -92,22 +99,18 @@ class CommittedFolder:
 
     def replace(self, rows: DataFrame, progress: Progress = None) -> Commit:
         """Replace all rows. The new ones may be computed from the old."""
-        return self.publish(self.stage(rows, replacing=True), progress)
+        return self.publish(self.stage(rows, kept_parts=0), progress)
 
-    def stage(self, rows: DataFrame, replacing: bool = False, partition_by: str | None = None) -> Commit:
-        """Write the files of the next commit, without showing them to readers yet."""
+    def stage(self, rows: DataFrame, kept_parts: int | None = None, partition_by: Sequence[str] = ()) -> Commit:
+        """Write the next commit's files without showing them yet. They replace all but the first ``kept_parts``."""
         head = self.head()
-        number = head.number + 1
-        commit = Commit(number, base=number, progress=head.progress) if replacing else replace(head, number=number)
-        attempt = next(n for n in count() if not exists(self.spark, f"{self.path}/{_DATA_PREFIX}{number}-{n}"))
-        if attempt:
-            commit = replace(commit, retries={**commit.retries, str(number): attempt})
-
-        stored = [StructType.fromJson(commit.schema)] if commit.schema else []
+        number, kept = head.number + 1, head.parts[:kept_parts]
+        drafts = (Part(number, attempt, 0) for attempt in count())
+        part = next(draft for draft in drafts if not exists(self.spark, f"{self.path}/{draft.subfolder}"))
+        stored = [StructType.fromJson(head.schema)] if kept else []
         schema = covering_schema(self.spark, [*stored, rows.schema.toNullable()]).jsonValue()
-        written = write_parquet(rows, f"{self.path}/{commit.subfolder(number)}", partition_by=partition_by)
-        base_rows = written if commit.base == number else commit.base_rows
-        return replace(commit, rows=written, base_rows=base_rows, table_rows=commit.table_rows + written, schema=schema)
+        written = write_parquet(rows, f"{self.path}/{part.subfolder}", partition_by=list(partition_by) or None)
+        return Commit(number, (*kept, part._replace(rows=written)), schema, head.progress)
 
     def publish(self, staged: Commit, progress: Progress = None) -> Commit:
         """Make a staged commit count. ``progress`` is merged into that of the commit before.
@@ -116,12 +119,12 @@ class CommittedFolder:
         """
         marker = json.dumps(asdict(replace(staged, progress={**staged.progress, **(progress or {})})))
         create_text(self.spark, self._marker(staged.number), marker)
-        self._head = Commit(**json.loads(marker))
+        self._head = Commit.parse(marker)
         return self._head
 
     def unused_folders(self) -> list[str]:
         """Subfolders of superseded and failed writes. They can be cleared away while no job is running."""
-        live, names = set(self.head().subfolders()), list_names(self.spark, self.path)
+        live, names = {part.subfolder for part in self.head().parts}, list_names(self.spark, self.path)
         return sorted(f"{self.path}/{name}" for name in names if name.startswith(_DATA_PREFIX) and name not in live)
 
     def _marker(self, number: int) -> str:
@@ -130,4 +133,4 @@ class CommittedFolder:
     def _load(self, number: int) -> Commit:
         if number == self._head.number:
             return self._head
-        return Commit(**json.loads(read_text(self.spark, self._marker(number)))) if number else Commit()
+        return Commit.parse(read_text(self.spark, self._marker(number))) if number else Commit()

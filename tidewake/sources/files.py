@@ -3,12 +3,15 @@
 import secrets
 import uuid
 from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidewake.functions.columns import Keys
+
 # A stream that starts on a long history takes it in batches of this size, so a failure doesn't undo all of the work.
 MAX_BATCH_BYTES = 256 * 1024**3
 
@@ -26,7 +29,7 @@ def read_parquet(spark: SparkSession, path: str, merge_schemas: bool = False) ->
     return spark.read.option("mergeSchema", merge_schemas).parquet(path) if has_files(spark, path) else None
 
 
-def write_parquet(rows: DataFrame, path: str, mode: str = "error", partition_by: str | None = None) -> int:
+def write_parquet(rows: DataFrame, path: str, mode: str = "error", partition_by: Keys | None = None) -> int:
     """Write rows under one of Spark's save modes and return their number, counted in the same pass."""
     written = Observation()
     writer = rows.observe(written, F.expr("count(*) AS rows")).write
@@ -65,6 +68,16 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+@contextmanager
+def work_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder under a new name, and remove it again if the block ends well. After a failure it stays."""
+    path = f"{parent}/work-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    yield path
+    file_system.delete(location, True)
+
+
 def list_names(spark: SparkSession, path: str) -> Iterator[str]:
     """The names of what lies in a folder; none if it is missing. A file lists itself."""
     file_system, location = _locate(spark, path)

@@ -1,32 +1,33 @@
-"""Stored tables that take small changes without being rewritten.
+"""Stored tables that take small changes without being rewritten, and answer lookups without being scanned.
 
-A change is appended as one commit, and readers resolve the appended rows against the last full copy. Once enough
-has piled up, a new full copy is written, so each row is rewritten a constant number of times on average.
+A change is appended as one commit, partitioned by ranges of the key and sorted by it. Readers resolve the appended rows
+against the last full copy. Small commits are merged as they pile up, so the number of folders stays bounded, and a row
+is rewritten only when the rows after it have grown to match its own folder.
 """
 
-from abc import ABC, abstractmethod
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewake.functions.columns import Keys, key_list
-from tidewake.functions.events import event_order
-from tidewake.operators.narrowing import SmallSide
+from tidewake.functions.columns import Keys, key_list, quoted
+from tidewake.functions.events import event_order, last_where
+from tidewake.operators.narrowing import SmallSide, key_range, range_column
 from tidewake.operators.state import essentials, keyed, last_per_key, silver_rows
 from tidewake.operators.tables import union_all
 from tidewake.sources.committed import CommittedFolder, Progress
 
 
-class MergedTable(ABC):
-    """What :class:`StateTable` and :class:`GroupTable` share: a folder, a key and the rule for compaction."""
+class MergedTable:
+    """What the tables here share: a folder, a key, the layout of their files and the rule for compaction."""
 
-    # Compact when the appended rows outnumber the full copy and are worth a job, or when they lie in too many folders.
+    # Below this size, a new full copy is as cheap as any other job.
     min_rows_to_compact = 10_000_000
-    max_appends = 200
+    max_appends = 16
 
     def __init__(self, spark: SparkSession, path: str, keys: Keys):
         self.folder = CommittedFolder(spark, path)
         self.keys = key_list(keys)
+        # The values whose ranges partition the files, by the name under which they are looked up.
+        self._ranged: dict[str, Column] = {self.keys[0]: F.col(quoted(self.keys[0]))}
 
     def exists(self) -> bool:
         return self.folder.exists()
@@ -35,53 +36,105 @@ class MergedTable(ABC):
         """The values of this table's key in some rows, measured for looking them up."""
         return SmallSide.measure(rows.select(self.keys))
 
+    def stored(self, keys: SmallSide | None = None, after: int = 0, through: int | None = None) -> DataFrame:
+        """The rows as they were written, superseded ones too: all of them, or those of some keys and commits."""
+        rows = self.folder.read(after, through)
+        return (rows if keys is None else keys.pick(rows)).drop(*map(range_column, self._ranged))
+
     def compact_if_due(self) -> bool:
+        """Write a full copy once the table has doubled. If it only has too many folders, merge the newest."""
         head = self.folder.head()
-        has_doubled = head.table_rows - head.base_rows >= max(head.base_rows, self.min_rows_to_compact)
-        due = has_doubled or head.number - head.base >= self.max_appends
-        if due:
-            self.folder.replace(self._resolved())
-        return due
+        sizes = [part.rows for part in head.parts]
+        has_doubled = sum(sizes[1:]) >= max([*sizes[:1], self.min_rows_to_compact])
+        if not has_doubled and len(sizes) <= self.max_appends:
+            return False
+        kept = 0
+        while sum(sizes) >= self.min_rows_to_compact and kept < len(sizes) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
+            kept += 1
+        rows = self.stored(after=head.parts[kept - 1].number) if kept else self._resolved()
+        self._write(rows, {"compacted": head.number + 1}, kept)
+        return True
+
+    def _write(self, rows: DataFrame, progress: Progress, kept_parts: int | None = None) -> None:
+        ranges = {range_column(name): key_range(rows, value) for name, value in self._ranged.items()}
+        # Rebalancing gives each range few files, and splits a range that is too large for one task.
+        arranged = rows.withColumns(ranges).hint("rebalance", *ranges).sortWithinPartitions(*ranges, *self.keys)
+        self.folder.publish(self.folder.stage(arranged, kept_parts, list(ranges)), progress)
 
-    @abstractmethod
     def _resolved(self) -> DataFrame:
         """The stored rows without those that were superseded."""
+        return self.stored()
+
+
+class AppendTable(MergedTable):
+    """Rows that are only ever added, any number of them per key."""
+
+    def append(self, rows: DataFrame, progress: Progress = None) -> None:
+        self._write(rows, progress)
+
+    def read(self, keys: SmallSide | None = None) -> DataFrame:
+        return self.stored(keys)
+
+    def read_last(self) -> DataFrame:
+        """The rows that the newest commit wrote."""
+        return self.stored(after=self.folder.head().number - 1)
 
 
 class StateTable(MergedTable):
-    """The last event of each key of a change log.
+    """The last event of each key of a change log. Rows can also be looked up by the field ``parent_key``.
 
     Deletes are kept as events without an image, so that a late, older event can't revive their rows. Merging is
     idempotent and doesn't depend on the order of batches.
     """
 
-    def merge(self, events: DataFrame, progress: Progress = None) -> DataFrame:
-        """Store the last of the given events for each key, and return those. The stored state isn't read."""
-        self.folder.append(self.last_of(keyed(essentials(events, self.keys), self.keys).drop("before")), progress)
-        return self.folder.read_last()
+    def __init__(self, spark: SparkSession, path: str, keys: Keys, parent_key: str | None = None):
+        super().__init__(spark, path, keys)
+        if parent_key:
+            self._ranged[parent_key] = F.col("after")[parent_key]
+
+    def merge(self, events: DataFrame, progress: Progress = None) -> None:
+        """Store the last of the given events for each key. The stored state isn't read."""
+        self._write(self.last_of(keyed(essentials(events, self.keys), self.keys).drop("before")), progress)
 
     def last_of(self, stored: DataFrame) -> DataFrame:
         """The last event of each key among some stored events."""
         return last_per_key(stored, self.keys, event_order(stored))
 
-    def versions(self, keys: SmallSide, through: int | None = None) -> DataFrame:
-        """Every stored event of some keys: the last one, and those it has superseded since the last compaction."""
-        return keys.pick(self.folder.read(through=through))
-
     def read(self, keys: SmallSide | None = None) -> DataFrame:
         """The live rows, as silver rows: all of them, or those of some keys."""
-        return silver_rows(self._resolved() if keys is None else self.last_of(self.versions(keys)))
+        return silver_rows(self._resolved() if keys is None else self.last_of(self.stored(keys)))
+
+    def changes(self, since: int) -> DataFrame:
+        """The keys whose state differs from that at a commit, with ``old`` and ``new``: ``after`` and ``event_ts_ms``.
+
+        Either is null where the row isn't live. Stale and repeated events change nothing. A compaction forgets the
+        states before it, so take the changes first.
+        """
+        since = max(since, self.folder.head().progress.get("compacted", 0))
+        events = self.stored(after=since).withColumn("_is_old", F.lit(False))
+        if since:
+            earlier = self.stored(self.keys_of(events), through=since)
+            events = union_all([events, earlier.withColumn("_is_old", F.lit(True))])
+        state, order = F.when(F.isnotnull("after"), F.struct("after", "event_ts_ms")), event_order(events)
+        states = last_where(state, order, F.col("_is_old")).alias("old"), last_where(state, order).alias("new")
+        return events.groupBy(self.keys).agg(*states).where("old IS DISTINCT FROM new")
+
+    def referring(self, parents: SmallSide) -> DataFrame:
+        """The keys of which some stored event refers to one of the parents."""
+        (name,) = parents.keys
+        stored = self.folder.read().select(*self.keys, self._ranged[name].alias(name), range_column(name))
+        return parents.pick(stored.dropna(subset=name)).select(self.keys)
 
     def _resolved(self) -> DataFrame:
         head = self.folder.head()
-        stored = self.folder.read(through=head.number)
-        if head.table_rows == head.base_rows:
+        stored, base = self.stored(through=head.number), head.parts[0]
+        if head.table_rows == base.rows:
             return stored
         # Sparing the untouched rows the shuffle is worth a second scan only while they are the large majority.
-        if head.base_rows > 0.8 * head.table_rows:
-            touched = self.keys_of(self.folder.read(after=head.base, through=head.number))
+        if base.rows > 0.8 * head.table_rows:
+            touched = self.keys_of(self.stored(after=base.number, through=head.number))
             if touched.fits:
-                return touched.omit(stored).unionByName(self.last_of(touched.pick(stored)))
+                return touched.omit(stored).unionByName(self.last_of(self.stored(touched, through=head.number)))
         return self.last_of(stored)
 
 
@@ -94,7 +147,7 @@ class GroupTable(MergedTable):
         parts = [rows.selectExpr("*", stamp, "false AS _removed")]
         if groups is not None:
             parts.append(groups.select(self.keys).selectExpr("*", stamp, "true AS _removed"))
-        self.folder.append(union_all(parts), progress)
+        self._write(union_all(parts), progress)
 
     def read(self, keys: SmallSide | None = None) -> DataFrame:
         """All rows, or those of some keys."""
@@ -102,14 +155,10 @@ class GroupTable(MergedTable):
 
     def _resolved(self, keys: SmallSide | None = None) -> DataFrame:
         head = self.folder.head()
-
-        def wanted(after: int) -> DataFrame:
-            rows = self.folder.read(after, through=head.number)
-            return rows if keys is None else keys.pick(rows)
-
-        stored = wanted(after=0).where("NOT _removed")
-        if head.table_rows == head.base_rows:
+        stored, base = self.stored(keys, through=head.number).where("NOT _removed"), head.parts[0]
+        if head.table_rows == base.rows:
             return stored
-        newest = wanted(after=head.base).groupBy(self.keys).agg(F.expr("max(_commit) AS _newest"))
+        appended = self.stored(keys, base.number, head.number)
+        newest = appended.groupBy(self.keys).agg(F.expr("max(_commit) AS _newest"))
         dated = SmallSide.measure(newest, self.keys).join_to(stored)
         return dated.where("_newest IS NULL OR _commit = _newest").drop("_newest")

@@ -1,15 +1,14 @@
-"""A table partitioned by month, in which a refresh rewrites only the months that changed."""
+"""A plain Parquet table partitioned by month, in which a refresh rewrites only the months that changed."""
 
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tidewake.functions.columns import exact_text
-from tidewake.sources.committed import CommittedFolder
-from tidewake.sources.files import MissingTable
+from tidewake.sources.files import MissingTable, has_files
 
 # The folder name that Spark gives to the null value of a partition column.
 _NULL_MONTH = "__HIVE_DEFAULT_PARTITION__"
@@ -25,50 +24,56 @@ class MonthChange:
     rows_after: int
 
 
+class _Contents(NamedTuple):
+    rows: int
+    fingerprint: str
+
+
+@dataclass(frozen=True)
 class MonthlyTable:
-    """Each commit lists the months of the table, with a fingerprint of their rows and the commit that holds them.
+    """One ``<month_column>=`` folder per month, which any Spark job can read.
 
-    So finding the changed months doesn't read the stored rows, and all months switch at once. A month that has become
-    empty leaves the list, which Spark's dynamic partition overwrite would miss.
+    Months are replaced one by one, so don't read the table during a refresh. The stored rows alone say what has to
+    change, so a refresh that failed is simply run again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, month_column: str):
-        self.folder = CommittedFolder(spark, path)
-        self.month_column = month_column
+    spark: SparkSession
+    path: str
+    month_column: str
 
     def refresh(self, rows: DataFrame) -> list[MonthChange]:
-        """Make the table equal to ``rows``, which are read twice."""
-        label = F.coalesce(F.col(self.month_column).cast("string"), F.lit(_NULL_MONTH))
-        text = exact_text(*rows.columns)
-        sums = [F.sum(F.xxhash64(F.lit(seed), text).cast("decimal(20,0)")) for seed in (0, 1)]
-        measured = rows.groupBy(label).agg(F.count("*"), F.concat_ws(" ", *sums)).collect()
-        new = {month: {"rows": count, "fingerprint": fingerprint} for month, count, fingerprint in measured}
-        head = self.folder.head()
-        old, homes = head.progress.get("months", {}), head.progress.get("homes", {})
-
-        if new != old or not head.number:
-            changed = [month for month in new if new[month] != old.get(month)]
+        """Make the table equal to ``rows``, which are read twice and must not come from the table itself."""
+        new, old = self._contents(rows), self._contents(self.read()) if has_files(self.spark, self.path) else {}
+        if changed := [month for month in new if new[month] != old.get(month)]:
             # Rebalancing gives each month files of a good size, and splits a month that is too large for one task.
-            rewritten = rows.where(label.isin(changed)).hint("rebalance", self.month_column)
-            staged = self.folder.stage(rewritten, partition_by=self.month_column)
-            homes = {month: staged.subfolder(staged.number) if month in changed else homes[month] for month in new}
-            self.folder.publish(staged, {"months": new, "homes": homes})
+            rewritten = rows.where(self._folder_name().isin(changed)).hint("rebalance", self.month_column)
+            writer = rewritten.write.option("partitionOverwriteMode", "dynamic")
+            writer.parquet(self.path, "overwrite", self.month_column)
+        # Dynamic overwrite passes over months without rows, so each is overwritten with no rows. An empty month also
+        # keeps the columns of a table that has no rows at all.
+        for month in old.keys() - new.keys() if old or new else [_NULL_MONTH]:
+            nothing = rows.drop(self.month_column).limit(0)
+            nothing.write.parquet(f"{self.path}/{self.month_column}={month}", "overwrite")
         return [_change(month, old.get(month), new.get(month)) for month in sorted({*old, *new})]
 
-    def month_folders(self) -> list[str]:
-        """The folders that make up the table now. Those of other months can be cleared away while no job is running."""
-        homes = self.folder.head().progress.get("homes", {})
-        return [f"{self.folder.path}/{home}/{self.month_column}={month}" for month, home in homes.items()]
-
     def read(self) -> DataFrame:
-        if not (head := self.folder.head()).number:
-            raise MissingTable(self.folder.path)
-        schema = StructType.fromJson(head.schema)
-        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*self.month_folders()).select(schema.names)
+        if not has_files(self.spark, self.path):
+            raise MissingTable(self.path)
+        # The month's type can't be inferred from the null month alone.
+        columns = self.spark.read.parquet(self.path).drop(self.month_column).schema
+        return self.spark.read.schema(columns.add(self.month_column, "date")).parquet(self.path)
+
+    def _folder_name(self) -> Column:
+        return F.coalesce(F.col(self.month_column).cast("string"), F.lit(_NULL_MONTH))
+
+    def _contents(self, rows: DataFrame) -> dict[str, _Contents]:
+        text = exact_text(*sorted(rows.columns))
+        sums = [F.sum(F.xxhash64(F.lit(seed), text).cast("decimal(20,0)")) for seed in (0, 1)]
+        months = rows.groupBy(self._folder_name()).agg(F.count("*"), F.concat_ws(" ", *sums))
+        return {month: _Contents(*measures) for month, *measures in months.collect()}
 
 
-def _change(month: str, old: dict | None, new: dict | None) -> MonthChange:
+def _change(month: str, old: _Contents | None, new: _Contents | None) -> MonthChange:
     action = "added" if not old else "removed" if not new else "kept" if old == new else "replaced"
     first_day = None if month == _NULL_MONTH else date.fromisoformat(month)
-    return MonthChange(first_day, action, old["rows"] if old else 0, new["rows"] if new else 0)
+    return MonthChange(first_day, action, old.rows if old else 0, new.rows if new else 0)

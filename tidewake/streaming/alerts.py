@@ -1,7 +1,7 @@
 """Alerts for a table that stops receiving changes, or whose ingest falls behind its topic."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Row, Window
@@ -13,10 +13,10 @@ from tidewake.functions.instants import duration_ms
 from tidewake.operators.tables import from_records, stack, union_all
 from tidewake.operators.wire import route_topics
 from tidewake.shop import SOURCE_SCHEMA, TABLES, TOPIC_PREFIX, topic_of
-from tidewake.sources.committed import CommittedFolder
 from tidewake.sources.feeds import Feed
 from tidewake.sources.lake import Lake
-from tidewake.streaming.batches import Batch, Interval, for_each_batch, small_state
+from tidewake.sources.merged import GroupTable
+from tidewake.streaming.batches import Batch, Interval, for_each_batch, with_small_state
 
 log = logging.getLogger(__name__)
 
@@ -25,29 +25,40 @@ def log_alert(alert: Row) -> None:
     log.warning("%s is %s since %s", alert.table_name, alert.alert, alert.since)
 
 
+def silence_limits(
+    messages: DataFrame, tables: Sequence[str] = TABLES, gaps: int = 10, least: timedelta = timedelta(hours=1)
+) -> dict[str, timedelta]:
+    """For each table, a silence that is unusual for it: so many of the average ``gaps`` between some past messages."""
+    limit = F.expr(f"{gaps} * (max(unix_millis(timestamp)) - min(unix_millis(timestamp))) DIV count(*)")
+    usual = dict(route_topics(messages, tables).groupBy("table_name").agg(limit).collect())
+    return {table: max(timedelta(milliseconds=usual.get(table, 0)), least) for table in tables}
+
+
 class FeedMonitor:
     """Watches the topics and the bronze folders of a lake's tables, and keeps a table of alerts.
 
-    A table is ``stalled`` while its topic has had no message for more than ``max_silence``. It is ``lagging`` while a
-    message that arrived more than ``max_lag`` ago is neither in bronze nor in quarantine. Time is that of the newest
-    message of any table, and in a stream that keeps running also the wall clock, so a dead feed is noticed too.
-    Stalls stay listed once they are over. ``notify`` hears of each alert when it is first found open.
+    A table is ``stalled`` while its topic has had no message for more than ``max_silence``, which may be given per
+    table. It is ``lagging`` while a message that arrived more than ``max_lag`` ago is neither in bronze nor in
+    quarantine. Time is that of the newest message of any table, and in a stream that keeps running also the wall clock,
+    so a dead feed is noticed too. Stalls stay listed once they are over. ``notify`` hears of each alert when it is
+    first found open.
     """
 
     def __init__(
         self,
         lake: Lake,
         tables: Sequence[str] = TABLES,
-        max_silence: timedelta = timedelta(hours=4),
+        max_silence: timedelta | Mapping[str, timedelta] = timedelta(hours=4),
         max_lag: timedelta = timedelta(minutes=15),
         notify: Callable[[Row], None] = log_alert,
     ):
         self.lake = lake
         self.tables = tables
-        self.max_silence_ms = duration_ms(max_silence)
+        limits = max_silence if isinstance(max_silence, Mapping) else dict.fromkeys(tables, max_silence)
+        self.max_silence_ms = {table: duration_ms(limits[table]) for table in tables}
         self.max_lag_ms = duration_ms(max_lag)
         self.notify = notify
-        self.alerts = CommittedFolder(lake.spark, lake.path("monitor", "alerts"))
+        self.alerts = GroupTable(lake.spark, lake.path("monitor", "alerts"), ["table_name", "alert", "since"])
 
     def start(
         self, feed: Feed, interval: Interval = None, prefix: str = TOPIC_PREFIX, schema: str = SOURCE_SCHEMA
@@ -64,12 +75,11 @@ class FeedMonitor:
         if interval is not None:
             sightings.append(spark.readStream.format("rate").option("numPartitions", 1).load().selectExpr(*arrival))
         # The state is one row per table and window, and no window is long enough to hide a silence.
-        window = F.window("kafka_ts", f"{min(self.max_silence_ms, self.max_lag_ms)} milliseconds")
+        window = F.window("kafka_ts", f"{min(*self.max_silence_ms.values(), self.max_lag_ms)} milliseconds")
         measures = expressions("min(arrival_ms) AS first_ms", "max(arrival_ms) AS last_ms", "sum(waiting) AS backlog")
         windows = union_all(sightings).groupBy("table_name", window).agg(*measures)
         checkpoint = self.lake.checkpoint("monitor", "once" if interval is None else "running")
-        with small_state(spark):
-            return for_each_batch(windows, self._check, checkpoint, interval, output_mode="complete")
+        return for_each_batch(with_small_state(windows), self._check, checkpoint, interval, output_mode="complete")
 
     def read(self) -> DataFrame:
         """``table_name``, ``alert``, ``since``, ``raised_at``, ``resolved_at``, ``duration_ms`` and ``backlog``."""
@@ -77,7 +87,7 @@ class FeedMonitor:
 
     def open_alerts(self) -> list[str]:
         """The alerts that aren't resolved, each as ``<table> <alert>``."""
-        return self.alerts.head().progress.get("open", [])
+        return self.alerts.folder.head().progress.get("open", [])
 
     def _check(self, batch: Batch) -> None:
         began_ms, now_ms = batch.rows.selectExpr("coalesce(min(first_ms), 0)", "coalesce(max(last_ms), 0)").first()
@@ -100,14 +110,21 @@ class FeedMonitor:
         still_open = {f"{row.table_name} {row.alert}": row for row in alerts.where("resolved_at IS NULL").collect()}
         for name in sorted(still_open.keys() - self.open_alerts()):
             self.notify(still_open[name])
-        self.alerts.replace(alerts, {"open": sorted(still_open)})
+        withdrawn = None
+        if self.alerts.exists():
+            stored = self.alerts.read()
+            alerts, withdrawn = alerts.subtract(stored), stored.subtract(alerts)
+        self.alerts.replace_groups(alerts, withdrawn, {"open": sorted(still_open)})
+        self.alerts.compact_if_due()
 
     def _pauses(self, windows: DataFrame, began_ms: int) -> DataFrame:
         # An empty window at the start of the watch makes a table that never had a message silent since then.
         origins = [(table, began_ms, began_ms) for table in self.tables]
         origins = from_records(windows.sparkSession, origins, "table_name STRING, first_ms BIGINT, last_ms BIGINT")
         until_ms = F.lead("first_ms").over(Window.partitionBy("table_name").orderBy("first_ms", "last_ms"))
-        pause = expressions("'stalled' AS alert", f"{self.max_silence_ms} AS limit_ms", "last_ms AS since_ms")
+        limits = F.create_map(*(F.lit(part) for limit in self.max_silence_ms.items() for part in limit))
+        limit_ms = limits[F.col("table_name")].alias("limit_ms")
+        pause = [*expressions("'stalled' AS alert", "last_ms AS since_ms"), limit_ms]
         return union_all([windows, origins]).select("table_name", *pause, until_ms.alias("until_ms"))
 
     def _backlogs(self, windows: DataFrame) -> DataFrame:

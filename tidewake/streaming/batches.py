@@ -1,11 +1,11 @@
 """Starting streams, and applying each of their batches exactly once."""
 
 import json
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -66,15 +66,19 @@ def for_each_batch(
     return start_stream(stream.writeStream.outputMode(output_mode).foreachBatch(run), checkpoint, interval)
 
 
-@contextmanager
-def small_state(spark: SparkSession) -> Iterator[None]:
-    """A stream that first starts within this block keeps its state in few partitions, however large the cluster."""
-    usual = shuffle_partitions(spark)
-    spark.conf.set("spark.sql.shuffle.partitions", min(usual, SMALL_STATE_PARTITIONS))
+def with_small_state(stream: DataFrame) -> DataFrame:
+    """The stream in a session of its own, which keeps state in few partitions however large the cluster."""
+    shared, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    own = shared.newSession()
+    for key, value in shared.conf.getAll.items():
+        if own.conf.isModifiable(key):
+            own.conf.set(key, value)
+    own.conf.set("spark.sql.shuffle.partitions", min(shuffle_partitions(shared), SMALL_STATE_PARTITIONS))
+    stream.createGlobalTempView(view)
     try:
-        yield
+        return own.readStream.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", usual)
+        shared.catalog.dropGlobalTempView(view)
 
 
 def bundle(logs: Tables) -> DataFrame:

@@ -1,110 +1,142 @@
 """Stronger delivery guarantees than a topic gives: each change once, and transactions whole."""
 
-from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewake.functions.columns import expressions
 from tidewake.functions.events import POSITION, change_digest
-from tidewake.functions.instants import duration_ms
+from tidewake.functions.instants import duration_ms, from_epoch_ms, utc_day
 from tidewake.operators.narrowing import SmallSide
 from tidewake.operators.state import first_per_key
-from tidewake.operators.tables import Tables, has_rows, union_all
-from tidewake.sources.committed import CommittedFolder, Progress
+from tidewake.operators.tables import Tables, from_records, has_rows, union_all
+from tidewake.session import caching
+from tidewake.sources.merged import AppendTable, GroupTable
 from tidewake.streaming.batches import Batch, Interval, bundle, for_each_batch, unbundle
 
-# When a change counts as committed. Without a commit time, its arrival is the best that is known.
-_TIME_MS = "coalesce(commit_ms, arrival_ms)"
+_NO_TIME, _ALL_TIME = -(2**63), 2**63 - 1
 
 
-def start_dropping_redeliveries(
-    events: DataFrame, target: CommittedFolder, checkpoint: str, interval: Interval = None
-) -> StreamingQuery:
-    """Start appending the first delivery of each change to ``target``, however much later the others arrive.
+class DistinctChanges:
+    """The first delivery of each change of a stream, however much later the others arrive.
 
-    The output is its own memory: a batch is checked against the digests stored with it. Spark's ``dropDuplicates``
-    would instead keep every change in its state store forever, or with a watermark let late copies through.
+    The output is its own memory. All copies of a change share its commit time, so a batch is checked against the stored
+    digests of its own commit days only. Spark's ``dropDuplicates`` would instead keep every change in its state store
+    forever, or with a watermark let late copies through.
     """
 
-    def append_new(batch: Batch) -> None:
-        if not batch.is_in(target):
-            target.append(_first_deliveries(batch.rows, ["kafka_ts", *POSITION], target), batch.progress)
+    def __init__(self, spark: SparkSession, path: str):
+        self.table = AppendTable(spark, f"{path}/changes", ["commit_day", "digest"])
+        self.checkpoint = f"{path}/checkpoint"
+
+    def start(self, events: DataFrame, interval: Interval = None) -> StreamingQuery:
+        identity = {"digest": change_digest(), "commit_day": utc_day(from_epoch_ms("source.ts_ms"))}
+        return for_each_batch(events.withColumns(identity), self._append_new, self.checkpoint, interval)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
 
-    identified = events.withColumns({"digest": change_digest(), "commit_ms": F.col("source.ts_ms")})
-    return for_each_batch(identified, append_new, checkpoint, interval)
+    def _append_new(self, batch: Batch) -> None:
+        if not batch.is_in(self.table.folder):
+            firsts = first_per_key(batch.rows, "digest", ["kafka_ts", *POSITION])
+            if self.table.exists():
+                known = self.table.read(self.table.keys_of(batch.rows)).select("digest")
+                firsts = firsts.join(known, "digest", "anti").select(firsts.columns)
+            self.table.append(firsts, batch.progress)
+        self.table.compact_if_due()
 
 
 class TransactionGate:
     """Publishes the changes of several tables only in whole source transactions, each change once.
 
-    The logs don't say where a transaction ends. So changes are held until every table's stream has advanced
-    ``max_delay`` past their commit, and all that are due go out in one atomic commit: a release. Readers therefore
-    always see all tables as of one commit time. A change that is later still can't join its transaction any more; it
-    goes out in a later release, marked as ``overdue``. A stream that stands still holds back all tables.
+    The logs don't say where a transaction ends. So a stream only collects changes, by commit day, and nothing is
+    released while any input is unread. Then the transactions go out that every partition of every table has passed by
+    ``max_delay``, in one atomic commit: a release. A partition that stands still holds back all tables.
+
+    A change that is later still is marked as ``overdue``, and its transaction is published again, whole, in place of
+    the earlier one. So readers never find a transaction in two releases. Changes without a transaction id count as one
+    transaction per commit time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_delay: timedelta):
-        self.published = CommittedFolder(spark, f"{path}/published")
-        self.held = CommittedFolder(spark, f"{path}/held")
+    def __init__(self, spark: SparkSession, path: str, max_delay: timedelta = timedelta(hours=1)):
+        self.published = GroupTable(spark, f"{path}/published", "transaction")
+        self.held = AppendTable(spark, f"{path}/held", "commit_day")
         self.checkpoint = f"{path}/checkpoint"
         self.max_delay = max_delay
 
-    def start(self, streams: Tables, interval: Interval = None) -> StreamingQuery:
+    def catch_up(self, streams: Tables) -> None:
+        """Collect all that the streams have, however they are cut into batches, and release what is due."""
+        self.start(streams).awaitTermination()
+        reached = self.held.folder.head().progress.get("reached_ms", {})
+        slowest = [min(reached.get(table, {}).values(), default=None) for table in streams]
+        self._release(_NO_TIME if None in slowest else min(slowest) - duration_ms(self.max_delay))
+
+    def start(self, streams: Tables) -> StreamingQuery:
+        """Start collecting all that the streams have, without releasing anything."""
+
         def describe(table: str, events: DataFrame) -> DataFrame:
-            times = expressions("source.ts_ms AS commit_ms", "unix_millis(kafka_ts) AS arrival_ms")
-            digest = F.concat(change_digest(), F.lit(table.encode())).alias("digest")
-            return events.select("*", "source.txid", *times, digest)
-
-        def admit(batch: Batch) -> None:
-            if batch.is_in(self.held):
-                return
-            reached = dict(self.held.head().progress.get("reached_ms", {}))
-            for table, newest in batch.rows.groupBy("table_name").agg(F.max("arrival_ms")).collect():
-                reached[table] = max(newest, reached.get(table, newest))
-            horizon = min(reached.values()) - duration_ms(self.max_delay) if len(reached) == len(streams) else None
-            waiting = union_all([batch.rows, self.held.read()]) if self.held.exists() else batch.rows
-            self._release(waiting, horizon, {**batch.progress, "reached_ms": reached})
+            # Without a commit time, a change's arrival is the best that is known.
+            time_ms = F.coalesce("source.ts_ms", F.unix_millis("kafka_ts"), F.lit(0))
+            return events.select(
+                "*",
+                time_ms.alias("time_ms"),
+                utc_day(from_epoch_ms(time_ms)).alias("commit_day"),
+                F.coalesce("source.txid", F.bitwise_not(time_ms)).alias("transaction"),
+                F.concat(change_digest(), F.lit(table.encode())).alias("digest"),
+            )
 
         described = bundle({table: describe(table, events) for table, events in streams.items()})
-        return for_each_batch(described, admit, self.checkpoint, interval)
+        return for_each_batch(described, self._collect, self.checkpoint)
 
     def flush(self) -> None:
-        """Release everything that is held. Call it only when the stream has stopped and no more input will come."""
-        if self.held.exists():
-            waiting = self.held.read()
-            self._release(waiting, waiting.selectExpr(f"max({_TIME_MS})").first()[0], None)
+        """Release everything that is held. Call it only when no more input will come."""
+        self._release(_ALL_TIME)
 
     def read(self) -> dict[str, DataFrame]:
         """The published events of each table with ``release`` and ``overdue``, all as of the same release."""
         return unbundle(self.published.read())
 
-    def _release(self, waiting: DataFrame, horizon_ms: int | None, progress: Progress) -> None:
-        """Publish the transactions that were committed by the horizon, and hold the rest."""
-        head, time_ms = self.published.head(), F.expr(_TIME_MS)
-        passed_ms = head.progress.get("horizon_ms")
-        is_reached, was_passed = (F.coalesce(time_ms <= F.lit(ms), F.lit(False)) for ms in (horizon_ms, passed_ms))
-        unfinished = waiting.where(~is_reached).selectExpr("txid", "true AS is_open").dropna().distinct()
-        marked, is_due = SmallSide.measure(unfinished, "txid").join_to(waiting), is_reached & F.isnull("is_open")
-        due, held = (marked.where(condition).drop("is_open") for condition in (is_due, ~is_due))
-
-        # Publishing comes first. If holding then fails, the retry finds these changes among the published ones.
-        if not head.number or has_rows(waiting.where(is_reached)):
-            release = _first_deliveries(due, ["arrival_ms"], self.published)
-            horizon_ms = max((ms for ms in (passed_ms, horizon_ms) if ms is not None), default=None)
-            stamps = {"release": F.lit(head.number + 1), "overdue": was_passed}
-            self.published.append(release.withColumns(stamps), {"horizon_ms": horizon_ms})
-        self.held.replace(held, progress)
-
-
-def _first_deliveries(deliveries: DataFrame, order: Sequence[str], folder: CommittedFolder) -> DataFrame:
-    """The first delivery of each change that a folder doesn't have yet."""
-    firsts = first_per_key(deliveries, "digest", order)
-    if not folder.exists():
-        return firsts
-    # All copies of a change share its commit time, so Parquet's statistics skip the files of other times.
-    identity = ["commit_ms", "digest"]
-    repeated = SmallSide.measure(deliveries.select(identity)).pick(folder.read().select(identity))
-    return firsts.join(repeated.select("digest"), "digest", "anti").select(firsts.columns)
+    def _collect(self, batch: Batch) -> None:
+        """Store a batch, and note how far each partition has come and which commit last added to each day."""
+        if not batch.is_in(self.held.folder):
+            head = self.held.folder.head()
+            reached = {table: dict(partitions) for table, partitions in head.progress.get("reached_ms", {}).items()}
+            days = dict(head.progress.get("days", {}))
+            partition = "kafka_partition" if "kafka_partition" in batch.rows.columns else F.lit("all")
+            measures = F.max(F.unix_millis("kafka_ts")), F.collect_set(F.col("commit_day").cast("string"))
+            for table, number, newest, own in batch.rows.groupBy("table_name", partition).agg(*measures).collect():
+                days.update(dict.fromkeys(own, head.number + 1))
+                # Events from batch jobs have no partition, and say nothing about a topic's progress.
+                if number is not None and newest is not None:
+                    partitions = reached.setdefault(table, {})
+                    partitions[str(number)] = max(newest, partitions.get(str(number), newest))
+            self.held.append(batch.rows, {**batch.progress, "reached_ms": reached, "days": days})
+        self.held.compact_if_due()
+
+    def _release(self, horizon_ms: int) -> None:
+        """Publish the transactions committed by the horizon. Only days that may hold unpublished changes are read."""
+        held, head = self.held.folder.head(), self.published.folder.head()
+        if not held.number:
+            return
+        passed_ms, seen = head.progress.get("horizon_ms", _NO_TIME), head.progress.get("held_commit", 0)
+        horizon_ms = max(horizon_ms, passed_ms)
+        days = {day for day, last in held.progress["days"].items() if last > seen}
+        days.update(head.progress.get("open_days", []))
+        wanted = from_records(self.held.folder.spark, [(date.fromisoformat(day),) for day in days], "commit_day DATE")
+        waiting, is_reached = self.held.read(SmallSide.measure(wanted)), F.col("time_ms") <= horizon_ms
+        unfinished = waiting.where(~is_reached).selectExpr("transaction", "true AS is_open").distinct()
+        with caching() as cached:
+            marked = SmallSide.measure(cached(unfinished), "transaction").join_to(waiting)
+            due = first_per_key(marked.where("is_open IS NULL").drop("is_open"), "digest", ["kafka_ts"])
+            due = due.withColumn("overdue", F.col("time_ms") <= passed_ms)
+            if head.number:
+                known = self.published.stored(self.published.keys_of(waiting.where(is_reached))).select("digest")
+                due = cached(due.join(known, "digest", "anti"))
+                if not has_rows(due):
+                    return
+                due = union_all([self.published.read(self.published.keys_of(due)), due])
+            open_days = [str(row[0]) for row in marked.where("is_open").select("commit_day").distinct().collect()]
+            progress = {"horizon_ms": horizon_ms, "held_commit": held.number, "open_days": open_days}
+            self.published.replace_groups(due.withColumn("release", F.lit(head.number + 1)), progress=progress)
+        self.published.compact_if_due()

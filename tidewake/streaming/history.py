@@ -1,27 +1,70 @@
 """A slowly changing dimension kept current by a stream."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidewake.functions.columns import Keys
+from tidewake.functions.columns import Keys, key_list
 from tidewake.operators.history import version_history
-from tidewake.operators.state import essentials, keyed
-from tidewake.streaming.batches import Interval
-from tidewake.streaming.regrouping import RecomputedGroups
+from tidewake.operators.narrowing import SmallSide
+from tidewake.operators.state import as_later_log, essentials, keyed, last_per_key
+from tidewake.operators.tables import union_all
+from tidewake.session import caching
+from tidewake.sources.merged import AppendTable, GroupTable
+from tidewake.streaming.batches import Batch, Interval, for_each_batch
+
+_VALIDITY = ("version", "valid_from", "valid_to", "is_current")
 
 
 class LiveHistory:
-    """The result of :func:`tidewake.operators.history.version_history`, rebuilt only for the keys that a batch has.
+    """The result of :func:`tidewake.operators.history.version_history`, rebuilt from each key's earliest new event on.
 
     A late event is put in its place, so it may split a version that was published long ago and renumber later ones.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Keys):
-        self.keys = keys
-        self.versions = RecomputedGroups(spark, path, keys, lambda events: version_history(events, keys))
+        self.keys = key_list(keys)
+        self.events = AppendTable(spark, f"{path}/events", keys)
+        self.table = GroupTable(spark, f"{path}/versions", [*self.keys, "version"])
+        self.checkpoint = f"{path}/checkpoint"
 
     def start(self, events: DataFrame, interval: Interval = None) -> StreamingQuery:
-        return self.versions.start(keyed(essentials(events, self.keys), self.keys), interval)
+        timed = keyed(essentials(events, self.keys), self.keys).dropna(subset=[*self.keys, "event_ts_ms"])
+        return for_each_batch(timed, self._apply, self.checkpoint, interval, cache=False)
 
     def read(self) -> DataFrame:
-        return self.versions.table.read()
+        return self.table.read()
+
+    def _apply(self, batch: Batch) -> None:
+        if not batch.is_in(self.table.folder):
+            if not batch.is_in(self.events.folder):
+                self.events.append(batch.rows, batch.progress)
+            new = self.events.read_last()
+            with caching() as cached:
+                versions = self._revised(new, cached) if self.table.exists() else version_history(new, self.keys)
+                # Further events never lower a key's number of versions, so none has to be removed.
+                self.table.replace_groups(versions, progress=batch.progress)
+        # Only now: until the versions are committed, a retry has to find the batch as the last commit of the events.
+        self.events.compact_if_due()
+        self.table.compact_if_due()
+
+    def _revised(self, new: DataFrame, cached: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Each key's versions from the last one before its new events on. That one stands in for all earlier events."""
+        earliest = new.groupBy(self.keys).agg(F.min("event_ts_ms").alias("_since_ms"))
+        touched = SmallSide.measure(cached(earliest), self.keys)
+        later = touched.join_to(self.events.read(touched)).where("event_ts_ms >= _since_ms").drop("_since_ms")
+        published = self.table.read(touched)
+        earlier = touched.join_to(published).where("unix_millis(valid_from) < _since_ms")
+        anchors = cached(last_per_key(earlier, self.keys, ["version"]))
+
+        image = F.struct(*published.drop(*_VALIDITY).columns).alias("after")
+        begun = anchors.select(image, F.unix_millis("valid_from").alias("event_ts_ms"))
+        deleted = anchors.where("unix_millis(valid_to) < _since_ms").select(
+            F.struct(*self.keys).alias("before"), F.unix_millis("valid_to").alias("event_ts_ms")
+        )
+        versions = version_history(cached(union_all([later, begun, as_later_log(deleted)])), self.keys)
+        skipped = SmallSide.measure(anchors.select(*self.keys, F.expr("version - 1 AS _skipped")), self.keys)
+        numbered = skipped.join_to(versions).withColumn("version", F.expr("version + coalesce(_skipped, 0)"))
+        return numbered.drop("_skipped")

@@ -15,7 +15,7 @@ from tidewake.operators.state import essentials, keyed, with_after_image
 from tidewake.operators.tables import Tables, stack, union_all
 from tidewake.sources.committed import CommittedFolder
 from tidewake.sources.merged import GroupTable, StateTable
-from tidewake.streaming.batches import Batch, Interval, for_each_batch, small_state
+from tidewake.streaming.batches import Batch, Interval, for_each_batch, with_small_state
 
 
 class HourlyChanges:
@@ -31,8 +31,8 @@ class HourlyChanges:
         delay = F.unix_millis("kafka_ts") - F.col("event_ts_ms")
         # The state store keeps one row per table and hour, which is little enough never to be evicted.
         hours = events.groupBy("table_name", hour).agg(*named(op_counts()), F.max(delay).alias("max_delay_ms"))
-        with small_state(hours.sparkSession):
-            return for_each_batch(hours, self._publish, self.checkpoint, interval, output_mode="update", cache=False)
+        hours = with_small_state(hours)
+        return for_each_batch(hours, self._publish, self.checkpoint, interval, output_mode="update", cache=False)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -106,13 +106,8 @@ class LiveTotals:
 
     def _terms(self) -> list[DataFrame]:
         """The totals so far, and what the state's last commit takes from them and adds to them."""
-        before, incoming = self.state.folder.head().number - 1, self.state.folder.read_last()
-        if not before:
-            return [self._contributions(incoming, 1)]
-        old = self.state.last_of(self.state.versions(self.state.keys_of(incoming), through=before))
-        new = self.state.last_of(union_all([old, incoming]))
-        return [self.totals.read(), self._contributions(old, -1), self._contributions(new, 1)]
-
-    def _contributions(self, events: DataFrame, sign: int) -> DataFrame:
-        amount = (F.col("after")[self.amount] * sign).alias("amount")
-        return with_after_image(events).select(f"after.{self.group_by}", F.lit(sign).alias("live_rows"), amount)
+        changes = self.state.changes(since=self.state.folder.head().number - 1)
+        signed = with_after_image(changes.selectExpr("stack(2, old.after, -1, new.after, 1) AS (after, live_rows)"))
+        amount = (F.col("after")[self.amount] * F.col("live_rows")).alias("amount")
+        contributions = signed.select(f"after.{self.group_by}", "live_rows", amount)
+        return [contributions, self.totals.read()] if self.totals.exists() else [contributions]

@@ -3,28 +3,28 @@
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewake.functions.events import POSITION
 from tidewake.functions.instants import duration_ms
-from tidewake.operators.joins import lookup
+from tidewake.operators.joins import Children, join_children, lookup
 from tidewake.operators.narrowing import prefilter
 from tidewake.operators.state import inserts_with_commit_time, with_after_image
 from tidewake.operators.tables import union_all
-from tidewake.sources.committed import CommittedFolder
+from tidewake.sources.merged import AppendTable
 from tidewake.streaming.batches import Batch, Interval, for_each_batch
-from tidewake.streaming.regrouping import RecomputedGroups
 
 _ADDRESS = ("customer_name", "city", "state", "country")
+_PLACEMENT = ["order_id", "placed_ms"]
 _PAYMENT = ("payment_id", "payment_amount", "paid_ms")
 
 
 def start_enriching_orders(
     events: DataFrame,
     read_customers: Callable[[], DataFrame],
-    target: CommittedFolder,
+    target: AppendTable,
     checkpoint: str,
     interval: Interval = None,
 ) -> StreamingQuery:
@@ -34,11 +34,12 @@ def start_enriching_orders(
     """
 
     def enrich(batch: Batch) -> None:
-        if batch.is_in(target):
+        if batch.is_in(target.folder):
             return
         customers = read_customers().selectExpr("customer_id", "true AS customer_found", *_ADDRESS)
         buyers = prefilter(customers, batch.rows, "customer_id")
         target.append(lookup(batch.rows, buyers, "customer_id").fillna({"customer_found": False}), batch.progress)
+        target.compact_if_due()
 
     images = with_after_image(events).select(*POSITION, "op", "event_ts_ms", "after.*")
     return for_each_batch(images, enrich, checkpoint, interval)
@@ -48,36 +49,76 @@ class PaymentMatches:
     """New orders with the payments that were committed within ``patience`` of them, or else marked as unpaid.
 
     Spark's outer join of two streams reports an unpaid order only once a watermark has passed it, and drops later
-    payments. Here an order shows as unpaid at once, and its row is replaced whenever a payment turns up.
+    payments. Here an order shows as unpaid at once, and no longer does when a payment turns up. A batch matches only
+    its new rows, against the stored ones of the same orders and neighbouring time slots, and appends what it finds.
     """
 
     def __init__(self, spark: SparkSession, path: str, patience: timedelta = timedelta(days=1)):
-        self.matches = RecomputedGroups(spark, path, "order_id", self._match)
+        self.inserts = AppendTable(spark, f"{path}/inserts", ["order_id", "slot"])
+        self.matches = AppendTable(spark, f"{path}/matches", _PLACEMENT)
+        self.checkpoint = f"{path}/checkpoint"
         self.patience = patience
 
     def start(self, orders: DataFrame, payments: DataFrame, interval: Interval = None) -> StreamingQuery:
-        placed = inserts_with_commit_time(orders, "placed_ms").select("order_id", "placed_ms")
+        placed = inserts_with_commit_time(orders, "placed_ms").select(_PLACEMENT)
         paid = inserts_with_commit_time(payments, "paid_ms").select("order_id", *_PAYMENT)
-        return self.matches.start(union_all([placed, paid]).dropna(subset="order_id"), interval)
+        inserts = union_all([placed, paid]).dropna(subset="order_id")
+        slotted = inserts.withColumn("slot", _slot(F.coalesce("placed_ms", "paid_ms"), self.patience))
+        return for_each_batch(slotted, self._apply, self.checkpoint, interval)
 
     def read(self) -> DataFrame:
-        return self.matches.table.read()
-
-    def _match(self, inserts: DataFrame) -> DataFrame:
-        placements = inserts.select("order_id", "placed_ms").dropna().distinct()
-        payments = inserts.select("order_id", *_PAYMENT).dropna(subset="paid_ms").distinct()
-        return match_payments(placements, payments, self.patience)
+        stored = self.matches.read()
+        return _with_unpaid(stored.where("status = 'paid'"), stored.where("status = 'unpaid'"))
+
+    def _apply(self, batch: Batch) -> None:
+        if not batch.is_in(self.matches.folder):
+            if not batch.is_in(self.inserts.folder):
+                fresh = batch.rows.distinct()
+                if self.inserts.exists():
+                    fresh = fresh.subtract(self.inserts.read(self.inserts.keys_of(batch.rows)))
+                self.inserts.append(fresh, batch.progress)
+            self.matches.append(self._new_matches(), batch.progress)
+        # Only now: until the matches are committed, a retry has to find the batch as the last commit of the inserts.
+        self.inserts.compact_if_due()
+        self.matches.compact_if_due()
+
+    def _new_matches(self) -> DataFrame:
+        new, before = self.inserts.read_last(), self.inserts.folder.head().number - 1
+        if not before:
+            return match_payments(_placements(new), _payments(new), self.patience)
+        nearby = self.inserts.keys_of(new.withColumn("slot", F.expr("explode(sequence(slot - 1, slot + 1))")))
+        old = self.inserts.stored(nearby, through=before)
+        of_new_orders = match_payments(_placements(new), _payments(new.unionByName(old)), self.patience)
+        return of_new_orders.unionByName(_paid(_placements(old), _payments(new), self.patience))
 
 
 def match_payments(placements: DataFrame, payments: DataFrame, patience: timedelta) -> DataFrame:
     """One row per placement and payment of its order within ``patience`` after it, or one ``unpaid`` row."""
-    width = duration_ms(patience)
-    # Time slots are part of the join key: they spread a busy order, and keep its far-apart rows from being compared.
-    placed = placements.withColumn("slot", F.col("placed_ms") - F.pmod("placed_ms", F.lit(width)))
-    own_slot = F.col("paid_ms") - F.pmod("paid_ms", F.lit(width))
-    paid = payments.withColumn("paid_slot", F.explode(F.array(own_slot, own_slot - width)))
-    wait = F.col("paid_ms") - F.col("placed_ms")
-    condition = [F.col("order_id") == F.col("paid_order"), F.col("slot") == F.col("paid_slot"), wait.between(0, width)]
-    status = F.when(F.col("paid_ms").isNull(), "unpaid").otherwise("paid")
-    matched = placed.join(paid.withColumnRenamed("order_id", "paid_order"), condition, "left")
-    return matched.select("order_id", "placed_ms", status.alias("status"), *_PAYMENT, wait.alias("wait_ms"))
+    return _with_unpaid(_paid(placements, payments, patience), placements)
+
+
+def _paid(placements: DataFrame, payments: DataFrame, patience: timedelta) -> DataFrame:
+    # Time slots keep an order's far-apart rows from being compared. A slot that is hot on either side is salted.
+    keys, paid_slot = ["order_id", "slot"], _slot(F.col("paid_ms"), patience)
+    placed = placements.withColumn("slot", _slot(F.col("placed_ms"), patience))
+    paid = payments.withColumn("slot", F.explode(F.array(paid_slot, paid_slot - 1)))
+    pairs = join_children(placed.select(keys).distinct(), keys, [Children(placed, "inner"), Children(paid, "inner")])
+    waits = pairs.selectExpr(*_PLACEMENT, "'paid' AS status", *_PAYMENT, "paid_ms - placed_ms AS wait_ms")
+    return waits.where(F.col("wait_ms").between(0, duration_ms(patience)))
+
+
+def _with_unpaid(paid: DataFrame, placements: DataFrame) -> DataFrame:
+    unpaid = placements.join(paid.select(_PLACEMENT).distinct(), _PLACEMENT, "anti")
+    return union_all([paid, unpaid.withColumn("status", F.lit("unpaid"))])
+
+
+def _placements(inserts: DataFrame) -> DataFrame:
+    return inserts.select(_PLACEMENT).dropna()
+
+
+def _payments(inserts: DataFrame) -> DataFrame:
+    return inserts.select("order_id", *_PAYMENT).dropna(subset="paid_ms")
+
+
+def _slot(time_ms: Column, patience: timedelta) -> Column:
+    return F.floor(time_ms / duration_ms(patience))
