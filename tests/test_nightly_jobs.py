@@ -6,13 +6,13 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql, assert_rows, assert_same, rows_of
 from tests.support.events import at, event, log
 from tests.support.faults import Crash, crash_before_commit, parquet_files
-from tidewake.jobs.gold import LoadResult, load_gold, upsert_gold
+from tidewake.jobs.gold import LoadResult, load_gold, nightly_refresh, upsert_gold
 from tidewake.jobs.silver import refresh_silver
 from tidewake.jobs.validation import valid_rows, validate_silver
 from tidewake.operators.star import Silver, build_gold
@@ -136,6 +136,40 @@ def test_a_retry_neither_skips_nor_doubles_rows_even_if_they_are_equal(spark, la
     assert loaded(warehouse) == {(1, 10): 2, (2, 20): 2, (3, 30): 2}
 
 
+@pytest.mark.parametrize("keep_keys", [False, True])
+def test_a_retry_finishes_the_failed_load_as_it_was_built_even_if_silver_has_changed(spark, lake, warehouse, keep_keys):
+    def arrive(**events: list[dict]) -> None:
+        side_by_side(spark, lambda table: lake.bronze(table).append(log(spark, table, *events[table])), events)
+
+    # The names are made up.
+    orders, items = [event("c", (n, 1), ms=n) for n in (1, 2)], [event("c", (f"i{n}", n), ms=1) for n in (1, 2, 3)]
+    arrive(customers=[event("c", (1, "Ana"), ms=1)], orders=orders, items=items, payments=[], shippings=[])
+    append = type(warehouse).append
+
+    def append_newest_row_only(self: Warehouse, rows: DataFrame) -> int:
+        append(self, rows.where("order_id = 2"))
+        raise Crash
+
+    with patch.object(type(warehouse), "append", append_newest_row_only), pytest.raises(Crash):
+        nightly_refresh(lake, warehouse, keep_keys=keep_keys)
+    assert not Path(lake.silver_path("payments")).exists()
+    paid = event("c", (1, 2, Decimal(5), "card"), ms=5)
+    arrive(customers=[event("u", (1, "Bo"), ms=5)], payments=[paid], orders=[event("c", (3, 1), ms=5)])
+    assert nightly_refresh(lake, warehouse, keep_keys=keep_keys).load == LoadResult("full", None, 3, 2, resumed=True)
+    stored = warehouse.read().select("order_id", "customer_name", "payment_method")
+    assert_rows(stored, [(1, "Ana", None), (2, "Ana", None), (3, "Bo", None)])
+
+
+@pytest.mark.parametrize("given, expected", [({}, (10_000, 4)), ({"batchSize": "50", "numPartitions": "2"}, (50, 2))])
+def test_inserts_come_in_batches_over_few_connections(spark, database_url, given, expected):
+    database = Database(database_url, given)
+    with patch.object(DataFrameWriter, "options", autospec=True, side_effect=DataFrameWriter.options) as options:
+        database.append(spark.range(100, numPartitions=16), "numbers")
+    (writer,), passed = options.call_args
+    assert (int(passed["batchsize"]), writer._df.rdd.getNumPartitions()) == expected
+    assert database.read(spark, "numbers", "id").count() == 100
+
+
 def test_an_unreadable_folder_is_an_error_and_not_a_full_load(spark, lake, tmp_path):
     (tmp_path / "warehouse").mkdir()
     (tmp_path / "warehouse" / "part-0.parquet").write_text("damaged on purpose")

@@ -2,7 +2,7 @@
 
 import hashlib
 import json
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from tidewake.operators.state import Deletes
 from tidewake.operators.tables import Tables
 from tidewake.operators.versions import newer_than, replace_groups
 from tidewake.sources.committed import CommittedFolder
-from tidewake.sources.files import create_text, list_names, read_text
+from tidewake.sources.files import create_text, list_names, read_text, work_folder, write_parquet
 from tidewake.sources.lake import Lake
 from tidewake.sources.warehouse import VERSION_COLUMN, Warehouse
 
@@ -42,26 +42,43 @@ def load_gold(lake: Lake, warehouse: Warehouse, keep_keys: bool = False) -> Load
     Only a change to the order itself counts, and an order that arrives late, at or below the mark, is never loaded.
     :class:`tidewake.jobs.live_gold.LiveGold` has neither gap.
 
-    A load that fails halfway may already have raised the mark. So its starting mark is kept in a journal, and the next
-    load starts from there again and appends only the rows that the warehouse still lacks.
+    A load's rows are staged beside its journal before the first is written. If it fails halfway, the next load first
+    appends those of the staged rows that the warehouse lacks, whatever has become of silver since, and only then loads
+    what is new. So each version of an order is stored once, as one load built it.
     """
     journal = _Journal(lake, warehouse)
-    resumed = journal.is_open
-    mark = journal.starting_mark() if resumed else warehouse.high_water_mark()
-    silver = lake.read_silver()
-    orders = newer_than(silver["orders"], VERSION_COLUMN, mark)
-    new_orders = orders.count()
-    if mark is not None and not resumed and not new_orders:
-        return LoadResult("nothing_new", mark)
-
-    rows = build_gold(silver if mark is None else silver.narrowed_to(orders), keep_keys)
-    if not resumed:
-        journal.open(mark)
-    elif (stored := warehouse.read()) is not None:
-        rows = rows.exceptAll(newer_than(stored, VERSION_COLUMN, mark).select(rows.columns))
-    appended = warehouse.append(rows)
+    if not journal.is_open:
+        return _load_new(lake, warehouse, keep_keys, journal)
+    load = journal.unfinished_load()
+    rows = lake.spark.read.parquet(load.staged)
+    if (stored := warehouse.read()) is not None:
+        rows = rows.exceptAll(newer_than(stored, VERSION_COLUMN, load.mark).select(rows.columns))
+    new_orders, appended = load.new_orders, warehouse.append(rows)
     journal.close()
-    return LoadResult("full" if mark is None else "increment", mark, new_orders, appended, resumed)
+    # Without a mark, a further load would be a second full one.
+    if warehouse.high_water_mark() is not None:
+        further = _load_new(lake, warehouse, keep_keys, _Journal(lake, warehouse))
+        new_orders, appended = new_orders + further.new_orders, appended + further.rows_appended
+    return LoadResult("full" if load.mark is None else "increment", load.mark, new_orders, appended, resumed=True)
+
+
+def _load_new(lake: Lake, warehouse: Warehouse, keep_keys: bool, journal: "_Journal") -> LoadResult:
+    mark, silver = warehouse.high_water_mark(), lake.read_silver()
+    orders = newer_than(silver["orders"], VERSION_COLUMN, mark)
+    with work_folder(lake.spark, journal.path) as folder:
+        if mark is None:
+            new_orders = orders.count()
+        elif new_orders := write_parquet(orders, f"{folder}/orders"):
+            # The filters on the other four tables and the search for hot keys all read the new orders.
+            silver = silver.narrowed_to(lake.spark.read.schema(orders.schema).parquet(f"{folder}/orders"))
+        else:
+            return LoadResult("nothing_new", mark)
+        rows, load = build_gold(silver, keep_keys), _Load(mark, new_orders, f"{folder}/rows")
+        write_parquet(rows, load.staged)
+        journal.open(load)
+        appended = warehouse.append(lake.spark.read.schema(rows.schema).parquet(load.staged))
+        journal.close()
+    return LoadResult("full" if mark is None else "increment", mark, new_orders, appended)
 
 
 def nightly_refresh(
@@ -78,7 +95,7 @@ def nightly_refresh(
 
 def rebuild_gold(logs: Tables, target: CommittedFolder) -> int:
     """Replace a gold table whole, with deletes applied and all ids kept. Returns the number of rows."""
-    return target.replace(build_gold(Silver.from_logs(logs, "apply"), keep_keys=True)).rows
+    return target.replace(build_gold(Silver.from_logs(logs, "apply"), keep_keys=True)).table_rows
 
 
 def upsert_gold(existing: DataFrame, logs: Tables, target: CommittedFolder) -> int:
@@ -88,11 +105,21 @@ def upsert_gold(existing: DataFrame, logs: Tables, target: CommittedFolder) -> i
     read from ``target`` itself. Returns the number of rows.
     """
     known_orders = logs["orders"].select(event_field("order_id").alias("order_id"))
-    return target.replace(replace_groups(existing, known_orders, build_gold(Silver.from_logs(logs, "apply")))).rows
+    live_rows = build_gold(Silver.from_logs(logs, "apply"))
+    return target.replace(replace_groups(existing, known_orders, live_rows)).table_rows
+
+
+@dataclass(frozen=True)
+class _Load:
+    """The mark that a load started from, and the folder in which its rows are ``staged``."""
+
+    mark: datetime | None
+    new_orders: int
+    staged: str
 
 
 class _Journal:
-    """Numbered files that say when a load into a warehouse started, from which mark, and when it finished."""
+    """Numbered files that say which load into a warehouse started, and whether it finished."""
 
     def __init__(self, lake: Lake, warehouse: Warehouse):
         self.spark = lake.spark
@@ -101,12 +128,12 @@ class _Journal:
         self.number = max((int(name.partition(".")[0]) for name in names if name.endswith(".finished")), default=0) + 1
         self.is_open = f"{self.number}.started" in names
 
-    def starting_mark(self) -> datetime | None:
-        mark = json.loads(read_text(self.spark, f"{self.path}/{self.number}.started"))["mark"]
-        return mark and datetime.fromisoformat(mark)
+    def unfinished_load(self) -> _Load:
+        noted = json.loads(read_text(self.spark, f"{self.path}/{self.number}.started"))
+        return _Load(**{**noted, "mark": noted["mark"] and datetime.fromisoformat(noted["mark"])})
 
-    def open(self, mark: datetime | None) -> None:
-        create_text(self.spark, f"{self.path}/{self.number}.started", json.dumps({"mark": mark and mark.isoformat()}))
+    def open(self, load: _Load) -> None:
+        create_text(self.spark, f"{self.path}/{self.number}.started", json.dumps(asdict(load), default=str))
 
     def close(self) -> None:
         create_text(self.spark, f"{self.path}/{self.number}.finished", "{}")

@@ -55,9 +55,7 @@ def _refresh_table(lake: Lake, table: str, keys: Keys, deletes: Deletes, until:
 
     path = lake.silver_path(table)
     if not has_rows(with_after_image(events)):
-        if not exists(lake.spark, path):
-            # A table that has never had a row must not keep gold from being built.
-            write_parquet(silver_rows(events), path)
+        lake.note_empty(table, silver_rows(events).schema)
         return TableResult(table, reason="no_after_images")
     if not set(key_list(keys)) <= set(events.schema["after"].dataType.names):
         return TableResult(table, reason="missing_key")

@@ -1,14 +1,18 @@
 """Where the layers of a lake lie."""
 
+import json
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tidewake.operators.star import Silver
+from tidewake.operators.tables import no_rows
 from tidewake.session import side_by_side
 from tidewake.shop import TABLES
 from tidewake.sources.bronze import Bronze
+from tidewake.sources.files import create_text, exists, read_text
 
 
 @dataclass(frozen=True)
@@ -51,4 +55,20 @@ class Lake:
         return side_by_side(self.spark, lambda table: self.bronze(table).stream(), tables)
 
     def read_silver(self, tables: Iterable[str] = TABLES) -> Silver:
-        return Silver(side_by_side(self.spark, lambda table: self.spark.read.parquet(self.silver_path(table)), tables))
+        """A table without silver is an error, unless a refresh has found that it has had no rows so far."""
+
+        def read(table: str) -> DataFrame:
+            path, note = self.silver_path(table), self._empty_note(table)
+            if not exists(self.spark, path) and exists(self.spark, note):
+                return no_rows(self.spark, StructType.fromJson(json.loads(read_text(self.spark, note))))
+            return self.spark.read.parquet(path)
+
+        return Silver(side_by_side(self.spark, read, tables))
+
+    def note_empty(self, table: str, schema: StructType) -> None:
+        """Record the columns of a table that has had no rows, so that it doesn't keep gold from being built."""
+        if not exists(self.spark, self.silver_path(table)) and not exists(self.spark, self._empty_note(table)):
+            create_text(self.spark, self._empty_note(table), schema.json())
+
+    def _empty_note(self, table: str) -> str:
+        return self.checkpoint("empty-tables", table)
