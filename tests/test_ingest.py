@@ -10,16 +10,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.support.compare import assert_rows
-from tests.support.events import event, frame, message, registry, reply_for
+from tests.support.events import event, frame, log, message, registry, reply_for
 from tests.support.faults import Crash, parquet_files
 from tidewake.analytics.log_audits import reconcile_ingest
+from tidewake.functions import spark_avro
 from tidewake.functions.avro_decode import decode_avro
+from tidewake.functions.avro_encode import encode_avro
+from tidewake.operators import wire
 from tidewake.operators.tables import no_rows
 from tidewake.operators.wire import route_topics
 from tidewake.shop import topic_of
 from tidewake.sources.bronze import Bronze
 from tidewake.sources.feeds import MESSAGE_SCHEMA, FileFeed, KafkaFeed, from_kafka_columns
 from tidewake.sources.lake import Lake
+from tidewake.sources.registry import value_subject
 from tidewake.streaming.ingest import IngestFailed, ingest_tables, replay_quarantine, start_ingest
 
 
@@ -162,18 +166,37 @@ def test_reconciling_finds_messages_that_are_missing_or_doubled(spark, lake, fee
     assert_rows(balance, [("orders", 0, 5, 1, 2, 1, 1, 1, waiting["kafka_offset"])])
 
 
-def test_sparks_avro_reader_gets_each_version_with_the_newest_shape(spark, lake, feed):
-    def stand_in(body: Column, schema: str, options: dict[str, str]) -> Column:
-        """``from_avro`` as it is documented, since its package doesn't come with PySpark."""
+def test_old_rows_get_the_default_of_a_field_that_was_added_later(spark, lake, feed):
+    send(spark, feed, message("items", event("c", ("a",), ms=1)))
+    start_ingest(lake, feed, registry([reply_for("items")]), "items").awaitTermination()
+    send(spark, feed, message("items", event("c", ("b",), ms=2), version=2, gift=True))
+    start_ingest(lake, feed, registry(), "items").awaitTermination()
+    stored = lake.bronze("items").read().select("after.item_id", "after.gift", "before")
+    assert_rows(stored, [("a", False, None), ("b", True, None)])
+
+
+def test_every_caller_takes_sparks_avro_codec_where_it_is_installed(spark, lake, feed):
+    """The package doesn't come with PySpark, so stand-ins play its two functions as they are documented."""
+
+    def from_avro(body: Column, schema: str, options: dict[str, str]) -> Column:
         assert options["mode"] == "PERMISSIVE"
         value = decode_avro(body, F.lit(0), {0: schema}, options["avroSchema"])
         return F.struct(*[value[name].alias(name) for name in ("before", "after", "source", "op", "ts_ms")])
 
-    send(spark, feed, order(1), order(2, version=2, note="ring twice"), cut_off(order(3)))
-    with patch("tidewake.operators.wire.from_avro", stand_in):
-        start_ingest(lake, feed, registry(), "orders", spark_avro=True).awaitTermination()
+    sent = [order(1), order(2, version=2, note="ring twice"), cut_off(order(3))]
+    send(spark, feed, *sent)
+    subject = registry().subject(value_subject(topic_of("orders")))
+    with (
+        patch.multiple(spark_avro, _CODEC_CLASS="java.lang.String", from_avro=from_avro, to_avro=encode_avro),
+        patch.multiple(wire, decode_avro=None, is_valid_avro=None, encode_avro=None),
+    ):
+        start_ingest(lake, feed, registry(), "orders").awaitTermination()
+        bad = wire.find_bad_messages(feed.read(spark, [topic_of("orders")]), {topic_of("orders"): subject})
+        encoded = wire.encode_events(log(spark, "orders", event("c", (1,), 1), event("c", (None,), 1)), subject.newest)
     assert_rows(lake.bronze("orders").read().select("after.order_id", "after.note"), [(1, None), (2, "ring twice")])
     assert_rows(lake.bronze("orders").quarantined().select("reason"), [("bad_body",)])
+    assert_rows(bad.select("reason"), [("bad_body",)])
+    assert_rows(encoded.select("value"), [(order(1, version=2, note=None)["value"],), (None,)])
 
 
 def test_a_running_stream_picks_up_new_messages(spark, lake, feed):

@@ -36,6 +36,13 @@ def test_a_registry_that_comes_up_late_is_waited_for(pauses):
     assert Registry(fetch).subject("orders-value").newest.schema_id == 7
 
 
+def test_malformed_replies_of_a_starting_registry_are_retried(pauses):
+    # The first replies are made up, and damaged on purpose.
+    answers = iter([reply(1, 7)[:20], "<html>starting</html>", '{"error_code": 50001}', "null", reply(1, 7)])
+    assert Registry(lambda _: [next(answers)]).subject("orders-value").newest.schema_id == 7
+    assert len(pauses) == 4
+
+
 def test_a_schema_that_is_registered_again_counts_as_its_greatest_version():
     subject = parse_subject("orders-value", [reply(10, 7), reply(1, 7), reply(2, 8)])
     assert subject.newest.version == 10

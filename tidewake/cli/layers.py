@@ -30,14 +30,13 @@ _INSTANT = {"instant": {"type": utc, "help": "a UTC date or time"}}
 _INGEST = {
     "tables": {"nargs": "+", "metavar": "table", "help": "names of the source tables"},
     "--strict": {"action": "store_true", "help": "stop at a bad message instead of quarantining it"},
-    "--spark-avro": {"action": "store_true", "help": "decode in the JVM; needs the package spark-avro"},
 }
 
 
 def ingest(run: Run) -> dict:
     """Append the topics of some tables to bronze, each with its own stream and checkpoint."""
     args, topics = run.args, {table: run.topic(table) for table in run.args.tables}
-    options = {"strict": args.strict, "spark_avro": args.spark_avro, "interval": args.every}
+    options = {"strict": args.strict, "interval": args.every}
     ingest_tables(run.lake, run.feed, run.registry, topics, topics=topics, **options)
     return {table: run.lake.bronze(table).path for table in topics}
 

@@ -1,11 +1,12 @@
-"""Between raw messages and change events."""
+"""Between raw messages and change events. Avro stays in the JVM where spark-avro is installed, else it takes Python."""
 
 from collections.abc import Iterable, Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.avro.functions import from_avro
 
+from tidewake.functions import spark_avro
 from tidewake.functions.avro_decode import decode_avro, is_valid_avro
 from tidewake.functions.avro_encode import encode_avro
 from tidewake.functions.avro_schema import parse_schema
@@ -39,28 +40,34 @@ def drop_tombstones(messages: DataFrame) -> DataFrame:
     return messages.where("value IS NOT NULL")
 
 
-def decode_messages(
-    messages: DataFrame, subject: Subject, strict: bool = False, spark_avro: bool = False
-) -> DataFrame:
+def decode_messages(messages: DataFrame, subject: Subject, strict: bool = False) -> DataFrame:
     """Decode one topic's messages, each under the schema that its frame names, into the subject's newest shape.
 
     Tombstones are dropped. A good message gets an ``envelope`` and its ``writer_version``. A bad one gets a ``reason``:
     ``short_header``, ``wrong_magic``, ``unknown_schema`` or ``bad_body``. If ``strict``, it fails the job instead.
-
-    ``spark_avro`` decodes with ``from_avro``, which stays in the JVM but needs the package spark-avro on the cluster.
     """
     framed = _with_writer_version(messages, _version_under(subject))
     writers = {known.version: known.schema for known in subject.by_id().values()}
-    decode = _from_avro_by_writer if spark_avro else decode_avro
+    decode = spark_avro.decode_envelope if spark_avro.is_available(messages.sparkSession) else decode_avro
     envelope = decode(unframe("value"), F.col("writer_version"), writers, subject.newest.schema)
-    # For a bad body, ``from_avro`` gives a struct of nulls rather than null.
-    reason = _reason(F.isnotnull("envelope.op" if spark_avro else "envelope"))
+    reason = _reason(F.isnotnull("envelope.op"))
     if strict:
         problem = F.format_string("%s in %s, partition %d, offset %d", reason, "topic", *POSITION)
         reason = F.when(reason.isNotNull(), F.raise_error(problem)).otherwise(reason)
     return framed.withColumn("envelope", envelope).withColumn("reason", reason)
 
 
+def image_defaults(schema: str) -> dict[str, bool | float | str]:
+    """The defaults of the plain image fields that can't be null under an envelope's schema."""
+    image = next(field.type for field in parse_schema(schema).fields if field.name == "after")
+    plain = ("boolean", "int", "long", "float", "double", "string", "enum")
+    return {
+        field.name: field.default
+        for field in (image.inner or image).fields
+        if field.type.kind in plain and field.default is not None and not pa.types.is_temporal(field.type.arrow)
+    }
+
+
 def to_bronze(decoded: DataFrame, table: str, keep: Iterable[str] = ()) -> DataFrame:
     """The good ones among decoded messages, as the change events of a table."""
     return _as_events(decoded.where("reason IS NULL"), table, keep)
@@ -103,7 +110,8 @@ def find_bad_messages(messages: DataFrame, subjects: Mapping[str, Subject]) -> D
         numbers[topic] = _choose(F.col("writer_version"), {version: F.lit(number) for version, number in own.items()})
     topic = F.col("topic")
     framed = _with_writer_version(messages.where(topic.isin(*subjects)), _version_by_topic(subjects))
-    checked = framed.withColumn("is_valid", is_valid_avro(unframe("value"), _choose(topic, numbers), writers))
+    is_valid = spark_avro.is_valid_envelope if spark_avro.is_available(messages.sparkSession) else is_valid_avro
+    checked = framed.withColumn("is_valid", is_valid(unframe("value"), _choose(topic, numbers), writers))
     return to_quarantine(checked.withColumn("reason", _reason(F.col("is_valid"))))
 
 
@@ -124,7 +132,7 @@ def count_frames(messages: DataFrame, subjects: Mapping[str, Subject]) -> DataFr
 def encode_events(events: DataFrame, schema: SchemaVersion) -> DataFrame:
     """Add each event's framed envelope as ``value``; null where the schema requires a field that is null."""
     envelope = F.struct("before", "after", "source", "op", F.col("event_ts_ms").alias("ts_ms"))
-    return events.withColumn("value", frame(schema.schema_id, encode_avro(envelope, schema.schema)))
+    return events.withColumn("value", _encoded(events, envelope, schema))
 
 
 def to_messages(
@@ -150,7 +158,7 @@ def to_messages(
         (F.col("_number") - 1).alias("kafka_offset"),
         "kafka_partition",
         F.lit(topic).alias("topic"),
-        frame(key_schema.schema_id, encode_avro("_key", key_schema.schema)).alias("key"),
+        _encoded(placed, F.col("_key"), key_schema).alias("key"),
         F.when(has_value, F.col("value")).alias("value"),
         F.col("kafka_ts").alias("timestamp"),
         "_key.*",
@@ -164,9 +172,10 @@ def _as_events(decoded: DataFrame, table: str, extra: Iterable[str]) -> DataFram
     return decoded.select(*event, F.lit(table).alias("table_name"), *expressions(*extra))
 
 
-def _from_avro_by_writer(body: Column, writer: Column, writers: Mapping[int, str], reader: str) -> Column:
-    options = {"mode": "PERMISSIVE", "avroSchema": reader}
-    return _choose(writer, {number: from_avro(body, schema, options) for number, schema in writers.items()})
+def _encoded(rows: DataFrame, value: Column, schema: SchemaVersion) -> Column:
+    if spark_avro.is_available(rows.sparkSession):
+        return frame(schema.schema_id, spark_avro.encode(value, rows.select(value).schema[0].dataType, schema.schema))
+    return frame(schema.schema_id, encode_avro(value, schema.schema))
 
 
 def _with_writer_version(messages: DataFrame, version: Column) -> DataFrame:

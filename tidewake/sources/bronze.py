@@ -2,7 +2,7 @@
 
     orders/verdict=valid/         events from the topic, appended by Spark's streaming file sink
     orders/verdict=quarantine/    the messages that couldn't be decoded, from the same atomic batches
-    orders/_schemas/<version>     the columns that the ingest writes under each version of the topic's schema
+    orders/_schemas/<version>     the columns and defaults of each version of the topic's schema
     orders_added/                 events from batch jobs: snapshots, backfills, replays and repairs
 
 Readers of a file sink's folder see only what the sink itself has committed, so batch jobs need a folder of their own.
@@ -11,11 +11,14 @@ Readers of a file sink's folder see only what the sink itself has committed, so
 import json
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tidewake.functions.columns import quoted
 from tidewake.functions.events import GENERATION, POSITION
 from tidewake.operators.state import as_later_log
 from tidewake.operators.tables import covering_schema, no_rows, union_all
@@ -69,11 +72,11 @@ class Bronze:
         """Add events from a batch job and return their number. The ingest may keep running meanwhile."""
         return files.write_parquet(events, self.added_path, "append")
 
-    def sink(self, rows: DataFrame, schema_version: int, checkpoint: str) -> DataStreamWriter:
+    def sink(self, rows: DataFrame, schema_version: int, defaults: dict, checkpoint: str) -> DataStreamWriter:
         """The writer for a stream of :func:`tidewake.operators.wire.with_verdicts`. It stores each message once."""
         self._check_belongs_to(checkpoint)
         if not files.exists(self.spark, note := f"{self.path}/_schemas/{schema_version}"):
-            files.create_text(self.spark, note, rows.schema.json())
+            files.create_text(self.spark, note, rows.withMetadata("after", {"defaults": defaults}).schema.json())
         return rows.writeStream.format("parquet").partitionBy("verdict").option("path", self.path)
 
     def _check_belongs_to(self, checkpoint: str) -> None:
@@ -92,13 +95,26 @@ class Bronze:
             logs = [valid_events(earlier), *map(as_later_log, logs)]
         if not logs:
             raise files.MissingTable(self.path)
-        return union_all(logs)
+        return self._with_defaults(union_all(logs))
+
+    def _with_defaults(self, events: DataFrame) -> DataFrame:
+        """Images that were stored before a field was added get its default. The field can't be null otherwise."""
+        schemas = self._schemas(self.path)
+        defaults = schemas[0]["after"].metadata.get("defaults", {}) if schemas else {}
+        for image, name in product(("before", "after"), defaults):
+            default = F.lit(defaults[name]).cast(events.schema[image].dataType[name].dataType)
+            filled = F.col(image).withField(quoted(name), F.coalesce(F.col(image)[name], default))
+            events = events.withColumn(image, filled)
+        return events
+
+    def _schemas(self, path: str) -> list[StructType]:
+        """The noted schemas, newest first."""
+        notes = f"{path}/_schemas"
+        versions = sorted(filter(str.isdigit, files.list_names(self.spark, notes)), key=int, reverse=True)
+        return [StructType.fromJson(json.loads(files.read_text(self.spark, f"{notes}/{v}"))) for v in versions]
 
     def _stored(self, path: str) -> DataFrame | None:
         """With noted schemas, no file's footer has to be read, and a topic that is still empty has its columns."""
-        notes = f"{path}/_schemas"
-        versions = sorted(filter(str.isdigit, files.list_names(self.spark, notes)), key=int, reverse=True)
-        if not versions:
+        if not (schemas := self._schemas(path)):
             return files.read_parquet(self.spark, path, merge_schemas=True)
-        schemas = [StructType.fromJson(json.loads(files.read_text(self.spark, f"{notes}/{v}"))) for v in versions]
         return self.spark.read.schema(covering_schema(self.spark, schemas)).parquet(path)

@@ -14,6 +14,9 @@ MESSAGE_SCHEMA = "kafka_offset BIGINT, kafka_partition INT, topic STRING, key BI
 # Kafka's source gives each partition one task unless told to split it, and one partition may hold most of a topic.
 _KAFKA_DEFAULTS = {"startingOffsets": "earliest", "maxRecordsPerPartition": "1000000"}
 
+# Without a limit, a stream's first batch would be the whole topic, and a failure would undo all of it.
+_KAFKA_STREAM_DEFAULTS = {"maxOffsetsPerTrigger": "1000000000"}
+
 
 class Feed(Protocol):
     def stream(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
@@ -35,7 +38,8 @@ class KafkaFeed:
         return {**_KAFKA_DEFAULTS, **self.options, **required}
 
     def stream(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
-        return from_kafka_columns(spark.readStream.format("kafka").options(**self.source_options(topics)).load())
+        options = {**_KAFKA_STREAM_DEFAULTS, **self.source_options(topics)}
+        return from_kafka_columns(spark.readStream.format("kafka").options(**options).load())
 
     def read(self, spark: SparkSession, topics: Sequence[str]) -> DataFrame:
         return from_kafka_columns(spark.read.format("kafka").options(**self.source_options(topics)).load())

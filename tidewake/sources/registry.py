@@ -4,6 +4,7 @@ import json
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from http.client import HTTPException
 from time import sleep
 from urllib.parse import quote
 from urllib.request import urlopen
@@ -55,8 +56,8 @@ def key_subject(topic: str) -> str:
 class Registry:
     """Looks up subjects through ``fetch``, which returns the registry's JSON reply for each version of a subject.
 
-    A connector registers a subject with its first message, which may come after the ingest has started. So a
-    missing subject is tried again, like a registry that is down.
+    A connector registers a subject with its first message, which may come after the ingest has started. So a missing
+    subject is tried again, like a registry that is down, or one that is still starting and replies with nonsense.
     """
 
     fetch: Callable[[str], list[str]]
@@ -91,7 +92,7 @@ class Registry:
             try:
                 if replies := self.fetch(name):
                     return parse_subject(name, replies)
-            except OSError as error:
+            except (OSError, HTTPException, ValueError, KeyError, TypeError) as error:
                 problem = error
             log.warning("subject %s is not available (try %d of %d)", name, attempt, self.tries)
         raise SchemaUnavailable(f"no schema for {name} after {self.tries} tries") from problem

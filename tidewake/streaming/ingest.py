@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewake.functions.columns import expressions
 from tidewake.operators.tables import has_rows
-from tidewake.operators.wire import decode_messages, to_bronze, with_verdicts
+from tidewake.operators.wire import decode_messages, image_defaults, to_bronze, with_verdicts
 from tidewake.session import caching, side_by_side
 from tidewake.shop import topic_of
 from tidewake.sources.feeds import Feed
@@ -35,14 +35,12 @@ def start_ingest(
     *,
     topic: str | None = None,
     strict: bool = False,
-    spark_avro: bool = False,
     interval: Interval = None,
 ) -> StreamingQuery:
     """Start appending a table's topic to its bronze folder, each message once.
 
     Bad messages go to the table's quarantine, or stop the stream if ``strict``. Schemas are looked up at the start, so
     a version that is registered later is quarantined too, until :func:`replay_quarantine` and a restart.
-    ``spark_avro`` is as in :func:`tidewake.operators.wire.decode_messages`.
 
     Each batch reports its ``valid`` and ``quarantine`` counts in the query's progress, as the metric ``messages``.
     """
@@ -50,10 +48,11 @@ def start_ingest(
         raise ValueError("name the table to ingest")
     topic = topic or topic_of(table)
     subject, checkpoint = registry.subject(value_subject(topic)), lake.checkpoint("ingest", table)
-    rows = with_verdicts(decode_messages(feed.stream(lake.spark, [topic]), subject, strict, spark_avro), table)
+    rows = with_verdicts(decode_messages(feed.stream(lake.spark, [topic]), subject, strict), table)
     counts = [f"count_if(verdict = '{verdict}') AS {verdict}" for verdict in ("valid", "quarantine")]
     rows = rows.observe("messages", *expressions(*counts))
-    return start_stream(lake.bronze(table).sink(rows, subject.newest.version, checkpoint), checkpoint, interval)
+    sink = lake.bronze(table).sink(rows, subject.newest.version, image_defaults(subject.newest.schema), checkpoint)
+    return start_stream(sink, checkpoint, interval)
 
 
 def ingest_tables(
