@@ -1,6 +1,7 @@
 """The iterative and combinatorial operators, held to brute force."""
 
 from collections import Counter
+from datetime import date
 from itertools import combinations, pairwise
 from random import Random
 
@@ -11,6 +12,7 @@ from tidewake.analytics.identity import duplicate_customers
 from tidewake.operators import baskets
 from tidewake.operators.graph import connected_components, follow_chains
 from tidewake.operators.tables import from_records
+from tidewake.shop import ROW_SCHEMAS
 
 
 def test_long_chains_are_followed_and_cycles_have_no_end(spark):
@@ -72,6 +74,24 @@ def test_duplicate_customers_match_across_spellings_but_not_across_people(spark)
         (10, " ", "Eastwick", "North", "Arden"),
     ]
     schema = "customer_id BIGINT, customer_name STRING, city STRING, state STRING, country STRING"
-    matches = duplicate_customers(from_records(spark, people, schema))
+    registered = from_records(spark, people, schema).selectExpr("*", "DATE'2024-01-01' AS registration_date")
+    matches = duplicate_customers(registered)
     found = matches.selectExpr("customer_id", "person_id", "group_size", "similarity = 1")
     assert_rows(found, [(1, 1, 4, True), (2, 1, 4, True), (3, 1, 4, False), (4, 1, 4, False)])
+
+
+def test_typos_match_at_any_length_and_word_order_but_namesakes_do_not(spark):
+    # The people are made up.
+    day, long_name = date(2024, 1, 1), " ".join(f"name{n}" for n in range(40))
+    pairs = [
+        [("Ana Roux", "Paris", day), ("Ana Roux", "Pariz", day)],
+        [(long_name, "Lyon", day), (long_name.replace("name7", "nmae7"), "Lyon", day)],
+        [("Kate Jones", "Lyon", day), ("Cate Jones", "Lyon", day)],
+        [("Ivo Brandt", "Lyon", day), ("Ivo Brandt", None, day)],
+        [("Lea Stein", "Lyon", day), ("Lea Stein", "Lyon", None)],
+        [("Max Weil", None, day), ("Max Weill", None, day)],
+        [("Sam Holt", "Lyon", day), ("Sam Holt", "Lyon", date(2023, 5, 5))],
+    ]
+    people = [(n, name, city, None, "France", since) for n, (name, city, since) in enumerate(sum(pairs, []))]
+    matches = duplicate_customers(from_records(spark, people, ROW_SCHEMAS["customers"]))
+    assert_rows(matches.select("customer_id", "person_id"), [(n, n - n % 2) for n in range(12)])

@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewake.functions.text import fold_spelling, one_letter_shorter, similarity
+from tidewake.functions.text import folded_words, similarity, typo_changes, words_hash
 from tidewake.operators.graph import connected_components, follow_chains, link_members
 from tidewake.operators.joins import lookup
 from tidewake.operators.state import first_rows_per_key, last_per_key
-from tidewake.operators.tables import union_all
 from tidewake.session import materialize
 
 _DETAILS = ("customer_name", "city", "state", "country")
+_FOLDED = tuple(f"folded_{name}" for name in _DETAILS)
 
 
 def key_lineage(events: DataFrame, key: str) -> DataFrame:
@@ -36,45 +36,52 @@ def account_groups(order_events: DataFrame) -> DataFrame:
     return groups.toDF("customer_id", "group_id", "group_size")
 
 
-def duplicate_customers(customers: DataFrame) -> DataFrame:
+def duplicate_customers(customers: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """Customers that seem to be the same person as another, with the least id of their group as ``person_id``.
 
-    Spelling is compared without case, accents, punctuation and word order. Two records match if their state and
-    country agree, and so do name and city but for one typo in one of the two. A missing state or country is taken from
-    the city where that is unambiguous. Records without a name or city match nothing.
+    Spelling is compared without case, accents, punctuation and word order. Two records are candidates if they were
+    registered on the same day and their name, city, state and country differ by one typo at most. They match if the
+    whole records have at least ``min_similarity``. Namesakes who registered on different days stay apart.
 
-    ``similarity`` runs from 0 to 1 and compares a record's name and city with those of the record ``person_id``.
-    Namesakes in one city can't be told apart, so treat the groups as candidates to be confirmed.
+    A missing city or date is taken from the records that agree in the name and in the other of the two, and a missing
+    state or country from those of the city, wherever that is unambiguous. A record without a name, or with neither city
+    nor date, identifies nobody. ``similarity`` runs from 0 to 1 and compares a record with the record ``person_id``.
     """
-    records = customers.select("customer_id", *_DETAILS, *[fold_spelling(c).alias(f"folded_{c}") for c in _DETAILS])
-    records = materialize(records.dropna(subset=["customer_id", "folded_customer_name", "folded_city"]), "customers")
-
-    name, city = F.col("folded_customer_name"), F.col("folded_city")
-    spellings = F.concat(
-        F.transform(one_letter_shorter(name), lambda variant: F.concat_ws("|", F.lit("name"), variant, city)),
-        F.transform(one_letter_shorter(city), lambda variant: F.concat_ws("|", F.lit("city"), name, variant)),
-    )
-    # One record stands for all that are spelled alike. Those that share a variant match, so no pairs are compared.
-    placed, alike = _with_region(records), ["region", "folded_customer_name", "folded_city"]
-    distinct = placed.groupBy(alike).agg(F.min("customer_id").alias("customer_id"))
-    variants = materialize(distinct.select("customer_id", "region", F.explode(spellings).alias("variant")), "variants")
-    links = [link_members(placed, alike, "customer_id"), link_members(variants, ["variant", "region"], "customer_id")]
-    groups = connected_components(union_all(links))
-
-    described = records.select("customer_id", *_DETAILS, F.concat_ws(" ", name, city).alias("text"))
-    members = groups.toDF("customer_id", "person_id", "group_size").join(described, "customer_id")
-    members = materialize(members, "matches")
-    leaders = members.where("customer_id = person_id").selectExpr("person_id", "text AS leader_text")
-    return lookup(members, leaders, "person_id").select(
-        "customer_id", "person_id", "group_size", similarity("text", "leader_text").alias("similarity"), *_DETAILS
+    folded = [folded_words(name).alias(alias) for name, alias in zip(_DETAILS, _FOLDED)]
+    records = customers.select("customer_id", *_DETAILS, "registration_date", *folded)
+    records = records.dropna(subset=["customer_id", "folded_customer_name"])
+    records = materialize(records.dropna("all", subset=["folded_city", "registration_date"]), "customers")
+    name, city, state, country = _FOLDED
+    filled = _fill(records, records, [city, state, country], by=[name, "registration_date"])
+    filled = _fill(filled, records, ["registration_date"], by=[name, city])
+    filled = _fill(filled, records, [state, country], by=[city])
+    day = F.array_compact(F.array(F.col("registration_date").cast("string")))
+    words = F.flatten(F.array_compact(F.array(*_FOLDED, day)))
+    spelling = sum(words_hash(field, field) for field in _FOLDED)
+    filled = materialize(filled.withColumns({"words": words, "spelling": spelling}), "customers")
+
+    # Records that share a variant are linked to the least of them, so no group's pairs are compared.
+    changes = F.array_distinct(F.concat(F.array(F.lit(0)), *(typo_changes(field, field) for field in _FOLDED)))
+    variants = filled.withColumn("change", F.explode(changes))
+    variants = variants.select("customer_id", F.expr("xxhash64(spelling + change, registration_date) AS variant"))
+    candidates = link_members(materialize(variants, "variants"), "variant", "customer_id").distinct()
+    confirmed = _compared(materialize(candidates, "candidates"), filled).where(F.col("similarity") >= min_similarity)
+
+    groups = connected_components(confirmed).toDF("high", "low", "group_size")
+    return _compared(materialize(groups, "matches"), filled).selectExpr(
+        "high AS customer_id", "low AS person_id", "group_size", "similarity", *_DETAILS
     )
 
 
-def _with_region(records: DataFrame) -> DataFrame:
-    """Add ``region``, the folded state and country, with gaps filled where all records of the city agree."""
-    parts = ("folded_state", "folded_country")
-    usual = records.groupBy("folded_city").agg(
-        *[F.when(F.min(part) == F.max(part), F.min(part)).alias(f"usual_{part}") for part in parts]
-    )
-    region = F.concat_ws("|", *[F.coalesce(part, f"usual_{part}", F.lit("")) for part in parts])
-    return lookup(records, usual, "folded_city").withColumn("region", region)
+def _fill(records: DataFrame, known: DataFrame, fields: list[str], by: list[str]) -> DataFrame:
+    """Fill the gaps in some fields where all ``known`` records with the same values ``by`` agree."""
+    agreed = [F.when(F.min(field) == F.max(field), F.min(field)).alias(f"usual_{field}") for field in fields]
+    joined = lookup(records, known.dropna(subset=by).groupBy(by).agg(*agreed), by, sample_from=known)
+    return joined.withColumns({field: F.coalesce(field, f"usual_{field}") for field in fields}).select(records.columns)
+
+
+def _compared(pairs: DataFrame, records: DataFrame) -> DataFrame:
+    """Pairs of the ids ``high`` and ``low``, with the details of the first and the ``similarity`` of the two."""
+    own = lookup(pairs, records.selectExpr("customer_id AS high", "words", *_DETAILS), "high")
+    both = lookup(own, records.selectExpr("customer_id AS low", "words AS others"), "low", sample_from=pairs)
+    return both.withColumn("similarity", similarity("words", "others"))

@@ -1,31 +1,61 @@
 """Comparing names however they are spelled."""
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# In a shorter text one letter tells different names apart. A longer one is no name, and has to match as it is.
-TYPO_LENGTHS = (6, 100)
+# Latin letters with a stroke and the like, which Unicode doesn't split into a letter and a mark.
+_UNSPLIT = {"đ": "d", "ħ": "h", "ı": "i", "ł": "l", "ø": "o"}
+
+# The accented Latin, Greek and Cyrillic letters lie below this code point.
+_END_OF_ACCENTED = 0x2000
+
+
+def _plain_letters() -> dict[str, str]:
+    split = {letter: unicodedata.normalize("NFD", letter) for letter in map(chr, range(_END_OF_ACCENTED))}
+    return {letter: parts[0] for letter, parts in split.items() if letter.islower() and len(parts) > 1} | _UNSPLIT
 
 
-def fold_spelling(text: Column | str) -> Column:
+_PLAIN_LETTERS = _plain_letters()
+
+
+def folded_words(text: Column | str) -> Column:
     """The words of a text in lower case, without accents or punctuation, in sorted order; null if it has none."""
-    strip_accents = F.lit("org.apache.commons.lang3.StringUtils"), F.lit("stripAccents")
-    plain = F.lower(F.upper(F.reflect(*strip_accents, F.coalesce(text, F.lit("")))))
-    words = F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return F.nullif(F.array_join(F.sort_array(words), " "), F.lit(""))
+    unmarked = F.regexp_replace(F.lower(F.upper(text)), r"\p{InCombiningDiacriticalMarks}", "")
+    plain = F.translate(unmarked, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    words = F.sort_array(F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
+    return F.nullif(words, F.array().cast("array<string>"))
+
 
+def words_hash(words: Column | str, field: str) -> Column:
+    """A hash of a field's words that doesn't depend on their order. The hashes of several fields can be added."""
+    total = F.aggregate(words, F.lit(0).cast("long"), lambda so_far, word: so_far + _word_hash(word, field))
+    return F.coalesce(total, F.lit(0))
 
-def one_letter_shorter(text: Column) -> Column:
-    """The text itself and each way to drop one of its letters.
 
-    Two texts share one of these if a letter was added, dropped, replaced or moved.
+def typo_changes(words: Column | str, field: str) -> Column:
+    """What :func:`words_hash` changes by for each way to drop one letter, whatever the length of the words.
+
+    Two texts reach the same hash, by one such change each at most, if a letter was added, dropped, replaced or moved.
     """
-    places = F.sequence(F.lit(0), F.length(text))
-    variants = F.transform(places, lambda place: F.concat(F.left(text, place), F.substr(text, place + 2)))
-    return F.when(F.length(text).between(*TYPO_LENGTHS), F.array_distinct(variants)).otherwise(F.array(text))
+
+    def changes(word: Column) -> Column:
+        def without(place: Column) -> Column:
+            return _word_hash(F.overlay(word, F.lit(""), place, F.lit(1)), field) - _word_hash(word, field)
+
+        return F.transform(F.sequence(F.lit(1), F.length(word)), without)
+
+    return F.coalesce(F.flatten(F.transform(words, changes)), F.array())
+
+
+def similarity(left: Column | str, right: Column | str) -> Column:
+    """For two arrays of words: 1 minus the edit distance of those they don't share, relative to the longer text."""
+    own = [F.array_join(F.array_except(one, other), " ") for one, other in ((left, right), (right, left))]
+    lengths = [F.length(F.array_join(words, " ")) for words in (left, right)]
+    return 1 - F.levenshtein(*own) / F.greatest(*lengths, F.lit(1))
 
 
-def similarity(left: str, right: str) -> Column:
-    """1 minus the edit distance of two texts relative to the longer one."""
-    distance = F.levenshtein(left, right) / F.greatest(F.length(left), F.length(right))
-    return F.when(F.col(left) == F.col(right), 1.0).otherwise(1 - distance)
+def _word_hash(word: Column, field: str) -> Column:
+    """Small enough that the hashes of a million words add up without overflow. A word without letters is 0."""
+    return F.when(word == "", 0).otherwise(F.shiftright(F.xxhash64(F.lit(field), word), 21))
