@@ -178,14 +178,10 @@ def reconcile_with_dumps(events: DataFrame, dumps: DataFrame, keys: Keys) -> Dat
     """
     keys, times = key_list(keys), DumpTimes.of(dumps)
     values = [name for name in dumps.columns if name not in (*keys, DUMPED_AT)]
-    committed = events.where(F.col("source.ts_ms").isNotNull())
-    logged = (
-        states_by_period(committed, keys, times.first_after(from_epoch_ms("source.ts_ms")))
-        .dropna(subset=keys)
-        .where(F.col("since") < len(times))
-        .select("after.*", F.explode(F.sequence("since", F.coalesce("until", F.lit(len(times))) - 1)).alias("_dump"))
-        .select(times.instant(F.col("_dump")).alias(DUMPED_AT), *keys, F.struct(*values).alias("log"))
-    )
+    committed = times.with_following(events, from_epoch_ms("source.ts_ms"))
+    states = states_by_period(committed, keys, F.col("_following")).dropna(subset=keys)
+    at_dumps = states.selectExpr("after.*", f"explode(sequence(since, coalesce(until, {times.count}) - 1)) AS _dump")
+    logged = times.join_to(at_dumps, "_dump").select(DUMPED_AT, *keys, F.struct(*values).alias("log"))
     source, log = F.col("source"), F.col("log")
     problem = F.when(log.isNull(), "missing_in_log").when(source.isNull(), "missing_in_source").otherwise("different")
     return (

@@ -1,48 +1,57 @@
 """Change events from full dumps of a table, for sources whose log can't be read or has lost changes."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewake.functions.columns import Keys, key_list, quoted
 from tidewake.functions.events import event_order, last_where, op_of_images
-from tidewake.functions.search import count_at_most
+from tidewake.functions.instants import instant_of_micros, utc_day
+from tidewake.operators.narrowing import MAX_BROADCAST_BYTES, SmallSide
+from tidewake.operators.ordered import following, order_within, row_number
 from tidewake.operators.state import keyed
 from tidewake.operators.versions import high_water_mark
+from tidewake.session import materialize_measured
 from tidewake.shop import SOURCE_DATABASE, SOURCE_SCHEMA
 
 DUMPED_AT = "dumped_at"
 
-# Hourly dumps for more than a century. Beyond that, the column is a row time rather than the time of a dump.
-MAX_DUMPS = 1_000_000
+# What a dump's time, number and successor take up in a broadcast table.
+_ROW_BYTES = 64
 
 
 @dataclass(frozen=True)
 class DumpTimes:
-    """The instants at which a table was dumped, as ascending epoch microseconds. Dumps are numbered from 0."""
+    """The instants at which a table was dumped: a row for each, with its number ``_dump`` from 0 and the ``_next``."""
 
-    micros: list[int]
+    rows: DataFrame
+    count: int
+    first: datetime | None
 
     @classmethod
     def of(cls, dumps: DataFrame) -> "DumpTimes":
-        times = dumps.select(F.unix_micros(DUMPED_AT)).distinct().take(MAX_DUMPS + 1)
-        if len(times) > MAX_DUMPS:
-            raise ValueError(f"{DUMPED_AT} has more than {MAX_DUMPS} values; all rows of a dump must share one")
-        return cls(sorted(row[0] for row in times))
-
-    def __len__(self) -> int:
-        return len(self.micros)
-
-    def first_after(self, instant: Column | str) -> Column:
-        """Number of the first dump after an instant; the number of dumps if there is none."""
-        return count_at_most(self._array(), len(self), F.unix_micros(instant))
-
-    def instant(self, number: Column) -> Column:
-        return F.timestamp_micros(F.get(self._array(), number))
-
-    def _array(self) -> Column:
-        return F.from_json(F.lit(str(self.micros)), "array<bigint>")
+        measures = F.count("*"), F.min(F.unix_micros(DUMPED_AT))
+        times, count, first = materialize_measured(dumps.select(DUMPED_AT).distinct(), "dump-times", *measures)
+        # A constant key gives one order over all times, which is cut into slices only if they are very many.
+        ordered = order_within(times.withColumn("_all", F.lit(0)), "_all", [DUMPED_AT])
+        numbered = ordered.scan(_place=row_number(), _next=following(DUMPED_AT)).rows
+        return cls(numbered.selectExpr(DUMPED_AT, "_place - 1 AS _dump", "_next"), count, instant_of_micros(first))
+
+    def join_to(self, table: DataFrame, key: str) -> DataFrame:
+        """The rows that name a dump by its time or number, with its other columns."""
+        fits = self.count * _ROW_BYTES <= MAX_BROADCAST_BYTES
+        return SmallSide(self.rows, [key], fits, spans=None).join_to(table, "inner")
+
+    def with_following(self, table: DataFrame, instant: Column) -> DataFrame:
+        """The rows whose instant lies before some dump, with the number of the first such dump as ``_following``."""
+        # The time between two dumps is listed under each of its days, so a row is compared with one day's dumps only.
+        days = F.explode(F.sequence(utc_day(DUMPED_AT), utc_day("_next"))).alias("_day")
+        periods = self.rows.select(days, F.col(DUMPED_AT).alias("_since"), "_next", F.expr("_dump + 1 AS _following"))
+        dated = SmallSide.measure(periods, "_day").join_to(table.withColumn("_day", utc_day(instant)), "inner")
+        between = dated.where((instant >= F.col("_since")) & (instant < F.col("_next"))).drop("_day", "_since", "_next")
+        return between.unionByName(table.where(instant < F.lit(self.first)).withColumn("_following", F.lit(0)))
 
 
 def latest_dump(dumps: DataFrame) -> DataFrame:
@@ -63,23 +72,22 @@ def capture_changes(dumps: DataFrame, keys: Keys, table: str, with_snapshot: boo
     adds the rows of the first dump as snapshot reads. All pairs of dumps are compared in a single shuffle.
     """
     times, image = DumpTimes.of(dumps), _image(dumps)
-    nothing, following = F.when(F.lit(False), image), F.col("_following")
+    nothing = F.when(F.lit(False), image)
     # Each row is the new image in its own dump and the old image in the following one.
     roles = F.array(
-        F.struct((following - 1).alias("_dump"), nothing.alias("before"), image.alias("after")),
-        F.struct(following.alias("_dump"), image.alias("before"), nothing.alias("after")),
+        F.struct(F.col(DUMPED_AT), nothing.alias("before"), image.alias("after")),
+        F.struct(F.col("_next").alias(DUMPED_AT), image.alias("before"), nothing.alias("after")),
     )
-    number, before, after = F.col("_dump"), F.col("before"), F.col("after")
+    is_first = F.col(DUMPED_AT) == F.lit(times.first)
     differences = (
-        dumps.withColumn("_following", times.first_after(DUMPED_AT))
+        times.join_to(dumps, DUMPED_AT)
         .select(*key_list(keys), F.inline(roles))
-        .where(number.between(0 if with_snapshot else 1, len(times) - 1))
-        .groupBy(*key_list(keys), number)
+        .where(F.isnotnull(DUMPED_AT) if with_snapshot else ~is_first)
+        .groupBy(*key_list(keys), DUMPED_AT)
         .agg(*[F.first(name, ignorenulls=True).alias(name) for name in ("before", "after")])
-        .where(~before.eqNullSafe(after))
-        .withColumn(DUMPED_AT, times.instant(number))
+        .where("before IS DISTINCT FROM after")
     )
-    return _as_events(differences, F.when(number == 0, "r").otherwise(op_of_images()), table)
+    return _as_events(differences, F.when(is_first, "r").otherwise(op_of_images()), table)
 
 
 def repair_events(events: DataFrame, dumps: DataFrame, keys: Keys, table: str) -> DataFrame:
