@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from tidewake.functions.amounts import as_total, total
 from tidewake.functions.columns import expressions
+from tidewake.functions.events import event_order, last_where
 from tidewake.functions.instants import from_epoch_ms, month_of, utc_day, utc_month
 from tidewake.operators.baskets import frequent_pairs
 from tidewake.operators.joins import lookup
 from tidewake.operators.ordered import order_within, row_number, running_sum
 from tidewake.operators.star import Silver, orders_with_items
-from tidewake.operators.state import inserts_with_commit_time, states_by_period
+from tidewake.operators.state import inserts_with_commit_time, keyed, states_by_period
 from tidewake.operators.tables import Tables, null_row, union_all, with_null_row
 from tidewake.session import materialize, materialize_measured
 
@@ -151,6 +152,7 @@ def customer_growth(silver: Silver) -> DataFrame:
     """Where each month's buyers come from, and how many of the previous month's didn't come back.
 
     A buyer is new in their first month, retained if they also bought the month before, and otherwise returning.
+    Every month from the first order to the last has a row, also one in which nobody bought.
     """
     months = orders_with_items(silver).select("customer_id", _order_month()).dropna().distinct()
     # A customer has one row per month by now, however many orders they place.
@@ -166,13 +168,14 @@ def customer_growth(silver: Silver) -> DataFrame:
         ) AS (order_month, move)
     """
     counts = [f"count_if(move = '{move}') AS {move}_customers" for move in ("new", "retained", "returning", "lost")]
-    return (
+    moved = (
         months.withColumns(neighbours)
         .selectExpr(moves)
         .groupBy("order_month")
         .agg(*expressions("count_if(move != 'lost') AS active_customers", *counts))
-        .where("active_customers > 0")
     )
+    # The month after the last order hasn't happened yet, so nobody is lost in it.
+    return _without_gaps(moved, [], "order_month", "MONTH", counted=F.col("active_customers") > 0)
 
 
 def customer_value(silver: Silver) -> DataFrame:
@@ -244,19 +247,31 @@ def fulfilment_times(logs: Tables) -> DataFrame:
 def order_backlog(logs: Tables) -> DataFrame:
     """How many new orders were still waiting for each ``step``, to ``pay`` or to ``ship``, at the end of a day.
 
-    There is a row for every day on which an order joined or left the queue.
+    Each step has a row for every day from the first order to the last movement. An order that ends up deleted leaves
+    the queue as cancelled when the delete is committed, unless the step was done by then.
+    """
+    events = logs["orders"]
+    deleted_ms = F.when(F.isnull("after"), F.coalesce("source.ts_ms", F.unix_millis("kafka_ts")))
+    deleted = last_where(deleted_ms, event_order(events)).alias("deleted")
+    ends = keyed(events, "order_id").groupBy("order_id").agg(deleted)
+    moves = """
+        stack(2,
+            placed, 'placed',
+            if(least(done, deleted) < placed, placed, least(done, deleted)),
+            if(done = least(done, deleted), 'done', 'cancelled')
+        ) AS (time_ms, move)
     """
-    moves = "stack(2, placed, 1, 0, if(done < placed, placed, done), 0, 1) AS (time_ms, joins, leaves)"
     days = (
         _order_steps(logs)
+        .join(ends, "order_id", "left")
         .selectExpr("step", moves)
         .dropna(subset="time_ms")
         .groupBy("step", utc_day(from_epoch_ms("time_ms")).alias("day"))
-        .agg(F.sum("joins").alias("orders_placed"), F.sum("leaves").alias("orders_done"))
+        .agg(*[F.expr(f"count_if(move = '{move}') AS orders_{move}") for move in ("placed", "done", "cancelled")])
     )
     # The window sees one row per day.
-    so_far = Window.partitionBy("step").orderBy("day")
-    return days.withColumn("backlog", F.sum(F.expr("orders_placed - orders_done")).over(so_far))
+    backlog = F.expr("sum(orders_placed - orders_done - orders_cancelled) OVER (PARTITION BY step ORDER BY day)")
+    return _without_gaps(days, ["step"], "day", "DAY").withColumn("backlog", backlog)
 
 
 def revenue_restatement(order_events: DataFrame) -> DataFrame:
@@ -289,10 +304,24 @@ def _order_steps(logs: Tables) -> DataFrame:
         .groupBy("order_id")
         .agg(*[F.min(step).alias(step) for step in steps.values()])
         .dropna(subset=["order_id", "placed"])
-        .unpivot("placed", ["pay", "ship"], "step", "done")
+        .unpivot(["order_id", "placed"], ["pay", "ship"], "step", "done")
     )
 
 
+def _without_gaps(
+    counts: DataFrame, keys: list[str], period: str, unit: str, counted: Column | bool = True
+) -> DataFrame:
+    """Counts per key and period, with zeros for the periods in between, up to the last period that is ``counted``."""
+    # The windows see one row per key and period.
+    step, last = F.expr(f"INTERVAL 1 {unit}"), F.max(F.when(F.lit(counted), F.col(period))).over(Window.partitionBy())
+    until = F.least((F.lead(period).over(Window.partitionBy(*keys).orderBy(period)) - step).cast("date"), last)
+    spans = counts.withColumn("_until", until).where(F.col(period) <= F.col("_until"))
+    filled = spans.withColumn("_period", F.explode(F.sequence(period, "_until", step)))
+    is_own = F.col("_period") == F.col(period)
+    measures = [F.when(is_own, F.col(name)).otherwise(0).alias(name) for name in counts.drop(*keys, period).columns]
+    return filled.select(*keys, F.col("_period").alias(period), *measures)
+
+
 def _sold_items(silver: Silver, *columns: str) -> DataFrame:
     """``order_id`` and the given columns of the items that appear in gold, each once."""
     items, orders = silver["items"].select("order_id", *columns), silver["orders"].select("order_id")

@@ -6,7 +6,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewake.functions.columns import Keys, key_list
+from tidewake.analytics.identity import key_lineage
+from tidewake.functions.columns import Keys, exact_text, key_list
 from tidewake.functions.events import arrived_before, event_order
 from tidewake.functions.instants import utc_month
 from tidewake.operators.joins import lookup
@@ -68,13 +69,34 @@ def erase_deleted(events: DataFrame, keys: Keys, fields: Sequence[str], target:
 def erase_from_gold(rows: DataFrame, customer_events: DataFrame, order_events: DataFrame, target: str) -> DataFrame:
     """Copy gold rows to a new folder without the personal data of deleted customers, and return the copy as stored.
 
-    The warehouse keeps old versions of an order but no customer id. So the data is erased from every order that the
-    log has ever shown with such a customer, even if it belongs to another one now.
+    A customer whose id was only changed isn't deleted. The warehouse has no customer id and may be older than the logs,
+    so a row is erased if at least two of three signs point to a deleted customer: its name and registration date are in
+    a past image of one; they are in no image of a living one; the log has shown its order with a deleted one.
     """
-    deleted = key_status(customer_events, "customer_id").where("NOT is_live")
+    status = key_status(customer_events, "customer_id")
+    living_ids = status.where("is_live").selectExpr("customer_id AS final_id")
+    renamed = lookup(key_lineage(customer_events, "customer_id"), living_ids, "final_id", "semi")
+    gone = status.join(renamed, "customer_id", "left").selectExpr("customer_id", "NOT is_live AND hops IS NULL AS gone")
+
+    images = customer_events.selectExpr("inline(array(before, after))")
+    known = images.select("customer_id", _identity("customer_name", "city", "registration_date")).dropna().distinct()
+    people = lookup(known, gone, "customer_id").groupBy("_identity")
+    people = people.agg(F.bool_or("gone").alias("_of_deleted"), F.bool_or(~F.col("gone")).alias("_of_living"))
     owners = order_events.selectExpr("inline(array(before, after))").select("order_id", "customer_id")
-    orders = lookup(owners, deleted, "customer_id", "semi").selectExpr("order_id", "true AS _erased").distinct()
+    owned = lookup(owners, gone.where("gone"), "customer_id", "semi")
+    orders = owned.selectExpr("order_id", "true AS _owned").distinct()
+
+    identified = rows.select("*", _identity("customer_name", "customer_city", "customer_registration_date"))
+    marked = lookup(lookup(identified, people, "_identity"), orders, "order_id", sample_from=rows)
+    signs = F.expr("int(_of_deleted IS TRUE) + int(_of_living IS NOT TRUE) + int(_owned IS TRUE)")
     personal = [name for name in rows.columns if SILVER_NAMES.get(name, name) in PERSONAL_FIELDS]
-    kept = {name: F.when(F.isnull("_erased"), F.col(name)) for name in personal}
-    lookup(rows, orders, "order_id").withColumns(kept).drop("_erased").write.parquet(target)
+    kept = {name: F.when(signs < 2, F.col(name)) for name in personal}
+    marked.withColumns(kept).select(rows.columns).write.parquet(target)
     return rows.sparkSession.read.schema(rows.schema).parquet(target)
+
+
+def _identity(name: str, city: str, registered: str) -> Column:
+    """What tells customers apart without their id. People move, so the city counts only where the date is missing."""
+    place = F.when(F.isnull(registered), F.lower(F.trim(city)))
+    parts = F.lower(F.trim(name)).alias("name"), F.col(registered).alias("registered"), place.alias("city")
+    return F.when(F.isnotnull(name), exact_text(*parts)).alias("_identity")

@@ -123,15 +123,20 @@ REPORT_CUSTOMER_GROWTH_SQL = f"""
         SELECT DISTINCT customer_id, {_ORDER_MONTH} AS order_month,
             min(order_month) OVER (PARTITION BY customer_id) AS first_month
         FROM {sql.GOLD_ORDERS} WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+    ),
+    months AS (
+        SELECT CAST(unnest(generate_series(first, last, INTERVAL 1 MONTH)) AS DATE) AS order_month
+        FROM (SELECT min(order_month) AS first, max(order_month) AS last FROM active)
     )
-    SELECT a.order_month, count(*) AS active_customers,
+    SELECT m.order_month, count(a.customer_id) AS active_customers,
         count(*) FILTER (a.order_month = a.first_month) AS new_customers, count(b.customer_id) AS retained_customers,
         active_customers - new_customers - retained_customers AS returning_customers,
-        (SELECT count(*) FROM active c WHERE c.order_month + INTERVAL 1 MONTH = a.order_month) - count(b.customer_id)
+        (SELECT count(*) FROM active c WHERE c.order_month + INTERVAL 1 MONTH = m.order_month) - count(b.customer_id)
             AS lost_customers
-    FROM active a
+    FROM months m
+    LEFT JOIN active a ON a.order_month = m.order_month
     LEFT JOIN active b ON b.customer_id = a.customer_id AND b.order_month + INTERVAL 1 MONTH = a.order_month
-    GROUP BY a.order_month
+    GROUP BY m.order_month
 """
 
 
@@ -209,18 +214,30 @@ def report_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def _queue(step: str, table: str) -> str:
     return f"""
         SELECT '{step}' AS step, CAST(epoch_ms(placed.ms) AS DATE) AS placed_on,
-            CASE WHEN done.ms IS NOT NULL THEN CAST(epoch_ms(greatest(placed.ms, done.ms)) AS DATE) END AS done_on
-        FROM {_first_insert("orders")} placed LEFT JOIN {_first_insert(table)} done USING (order_id)
+            CASE WHEN least(done.ms, deleted.ms) IS NOT NULL
+                THEN CAST(epoch_ms(greatest(placed.ms, least(done.ms, deleted.ms))) AS DATE) END AS left_on,
+            (done.ms = least(done.ms, deleted.ms)) IS TRUE AS is_done
+        FROM {_first_insert("orders")} placed
+        LEFT JOIN {_first_insert(table)} done USING (order_id) LEFT JOIN deleted USING (order_id)
     """
 
 
 REPORT_ORDER_BACKLOG_SQL = f"""
-    WITH queues AS ({_queue("pay", "payments")} UNION ALL {_queue("ship", "shippings")}),
-    days AS (SELECT step, placed_on AS day FROM queues UNION SELECT step, done_on FROM queues WHERE done_on IS NOT NULL)
+    WITH deleted AS (
+        SELECT before.order_id, coalesce(source.ts_ms, {sql.millis("kafka_ts")}) AS ms FROM bronze_orders
+        QUALIFY row_number() OVER (PARTITION BY {sql.event_id("orders")} ORDER BY {sql.NEWEST_FIRST}) = 1
+            AND after IS NULL
+    ),
+    queues AS ({_queue("pay", "payments")} UNION ALL {_queue("ship", "shippings")}),
+    days AS (
+        SELECT CAST(unnest(generate_series(first, last, INTERVAL 1 DAY)) AS DATE) AS day
+        FROM (SELECT min(placed_on) AS first, max(greatest(placed_on, left_on)) AS last FROM queues)
+    )
     SELECT step, day, count(*) FILTER (placed_on = day) AS orders_placed,
-        count(*) FILTER (done_on = day) AS orders_done,
-        count(*) FILTER (placed_on <= day AND (done_on IS NULL OR done_on > day)) AS backlog
-    FROM days JOIN queues USING (step) GROUP BY step, day
+        count(*) FILTER (left_on = day AND is_done) AS orders_done,
+        count(*) FILTER (left_on = day AND NOT is_done) AS orders_cancelled,
+        count(*) FILTER (left_on IS NULL OR left_on > day) AS backlog
+    FROM days JOIN queues ON placed_on <= day GROUP BY step, day
 """
 
 

@@ -6,6 +6,7 @@ from tidewake.jobs.gold import upsert_gold
 from tidewake.jobs.retention import erase_from_gold
 from tidewake.operators.versions import newest_versions, replace_by_key
 from tidewake.plans import sql
+from tidewake.plans.customers import CUSTOMER_KEY_LINEAGE_SQL
 from tidewake.session import scratch_folder
 from tidewake.sources.csv import export_csv, read_csv
 from tidewake.sources.dataset import WAREHOUSE_SCHEMA, Dataset
@@ -81,21 +82,36 @@ def warehouse_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     return erase_from_gold(data.read("warehouse_rows"), data.log("customers"), data.log("orders"), target)
 
 
+def _described_by(customers: str) -> str:
+    return f"""EXISTS (
+        FROM images i JOIN {customers} USING (customer_id)
+        WHERE lower(trim(i.customer_name, ' ')) = lower(trim(w.customer_name, ' '))
+            AND registration_date IS NOT DISTINCT FROM customer_registration_date
+            AND (registration_date IS NOT NULL
+                OR lower(trim(city, ' ')) IS NOT DISTINCT FROM lower(trim(customer_city, ' ')))
+    )"""
+
+
 _UNLESS_ERASED = ", ".join(
-    f"CASE WHEN erased.order_id IS NULL THEN {name} END AS {name}"
+    f"CASE WHEN signs < 2 THEN {name} END AS {name}"
     for name in ORDER_LEVEL_COLUMNS
     if name.startswith("customer_")
 )
 
 WAREHOUSE_ERASURE_SQL = f"""
-    WITH deleted AS (
-        SELECT {sql.event_id("customers")} AS customer_id FROM bronze_customers
-        EXCEPT SELECT customer_id FROM {sql.live("customers")}
+    WITH living AS (
+        SELECT customer_id FROM {sql.live("customers")}
+        UNION SELECT customer_id FROM ({CUSTOMER_KEY_LINEAGE_SQL})
+        WHERE final_id IN (SELECT customer_id FROM {sql.live("customers")})
     ),
-    erased AS (
-        SELECT DISTINCT order_id
-        FROM (SELECT before.* FROM bronze_orders UNION SELECT after.* FROM bronze_orders)
-        JOIN deleted USING (customer_id)
+    deleted AS (SELECT {sql.event_id("customers")} AS customer_id FROM bronze_customers EXCEPT FROM living),
+    images AS (SELECT before.* FROM bronze_customers UNION SELECT after.* FROM bronze_customers),
+    owners AS (SELECT before.* FROM bronze_orders UNION SELECT after.* FROM bronze_orders),
+    judged AS (
+        SELECT *, CAST({_described_by("deleted")} AS INT) + CAST(NOT {_described_by("living")} AS INT)
+            + CAST(EXISTS (FROM owners o JOIN deleted USING (customer_id) WHERE o.order_id = w.order_id) AS INT)
+            AS signs
+        FROM warehouse_rows w
     )
-    SELECT w.* REPLACE ({_UNLESS_ERASED}) FROM warehouse_rows w LEFT JOIN erased ON erased.order_id = w.order_id
+    SELECT * EXCLUDE (signs) REPLACE ({_UNLESS_ERASED}) FROM judged
 """
