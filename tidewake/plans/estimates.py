@@ -7,9 +7,12 @@ from tidewake.session import materialize
 from tidewake.sources.dataset import Dataset
 
 
-def approx_changed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many different rows change per table by day, month and overall, derived from stored daily sketches."""
-    sketches = materialize(estimates.daily_id_sketches(Dataset(spark, data_dir).logs()), "id-sketches")
+def approx_changed_rows(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """How many different rows change per table by day, month and overall, derived from stored daily sketches.
+
+    The sketches go to the new folder ``target``, where later runs can merge them, or else to scratch space.
+    """
+    sketches = materialize(estimates.daily_id_sketches(Dataset(spark, data_dir).logs()), "id-sketches", target)
     return estimates.changed_rows(sketches)
 
 

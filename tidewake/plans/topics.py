@@ -80,12 +80,16 @@ def decode_schema_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def decode_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check all captured topics, store every undecodable message with its bytes and a reason, and list them."""
+def decode_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Check all captured topics, store every undecodable message with its bytes and a reason, and list them.
+
+    The messages go to the new folder ``target``, or else to scratch space.
+    """
     data = Dataset(spark, data_dir)
     registry = data.registry()
     subjects = {topic: registry.subject(value_subject(topic)) for topic in map(topic_of, TABLES)}
-    return materialize(wire.find_bad_messages(data.read("change_messages"), subjects), "quarantine").selectExpr(
+    bad = wire.find_bad_messages(data.read("change_messages"), subjects)
+    return materialize(bad, "quarantine", target).selectExpr(
         "topic", *POSITION, "reason", "schema_id", "hex(value) AS value_hex", "timestamp AS kafka_ts"
     )
 

@@ -70,9 +70,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute rows once into shared scratch space. That cuts their lineage and tells the planner their true size."""
-    path = scratch_folder(rows.sparkSession, label)
+def materialize(rows: DataFrame, label: str, target: str | None = None) -> DataFrame:
+    """Compute rows once into a new folder: ``target``, or else one in shared scratch space.
+
+    That cuts their lineage and tells the planner their true size.
+    """
+    path = target or scratch_folder(rows.sparkSession, label)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
