@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from tests.llm.corpus import CLASHING, documents, prose, unordered
+from tests.llm.corpus import CLASHING, documents, plan_of, prose, unordered
 from tidewake.llm.bin_completion import best_fit, complete_bins, lower_bound
 from tidewake.llm.packing import assemble, cut_pieces, pack
 from tidewake.llm.tokenizing import Encoder
@@ -68,7 +68,7 @@ def test_sequences_hold_every_id_of_odd_documents_once(spark):
 
 def test_other_columns_stay_and_impossible_lengths_raise(spark):
     packed = pack(documents(spark, [(5, 9)] * 4, "length INT, offset INT"), capacity=10)
-    assert packed.columns == ["length", *CLASHING, "sequence_id", "offset"]
+    assert packed.columns == ["length", *CLASHING, "sequence_id", "offset"] and "Broadcast" not in plan_of(packed)
     assert unordered(packed.select("sequence_id", "offset").collect()) == [(0, 0), (0, 5), (1, 0), (1, 5)]
     with pytest.raises(ValueError, match="3 pieces"):
         pack(documents(spark, [(None,), (0,), (11,), (10,)], "length INT"), capacity=10)

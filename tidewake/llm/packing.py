@@ -61,7 +61,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, shard_size: int = 100_000,
     histograms = grouped(dealt.groupBy("shard", "length").count(), "shard")
     slots = map_batches(histograms, partial(_plan_slots, capacity, max_steps), _SLOTS)
     ranked = dealt.withColumn("rank", F.row_number().over(Window.partitionBy("shard", "length").orderBy("n")))
-    return ranked.join(slots, ["shard", "length", "rank"]).select("row.*", "sequence_id", "offset")
+    # The planner takes the slots to be as few as the histograms' rows and would broadcast them; there is one per piece.
+    return ranked.join(slots.hint("merge"), ["shard", "length", "rank"]).select("row.*", "sequence_id", "offset")
 
 
 def assemble(packed: DataFrame) -> DataFrame:
