@@ -165,7 +165,7 @@ def test_inserts_come_in_batches_over_few_connections(spark, database_url, given
     database = Database(database_url, given)
     with patch.object(DataFrameWriter, "options", autospec=True, side_effect=DataFrameWriter.options) as options:
         database.append(spark.range(100, numPartitions=16), "numbers")
-    (writer,), passed = options.call_args
+    (writer,), passed = options.call_args_list[0]
     assert (int(passed["batchsize"]), writer._df.rdd.getNumPartitions()) == expected
     assert database.read(spark, "numbers", "id").count() == 100
 

@@ -103,8 +103,9 @@ class Bronze:
         defaults = schemas[0]["after"].metadata.get("defaults", {}) if schemas else {}
         for image, name in product(("before", "after"), defaults):
             default = F.lit(defaults[name]).cast(events.schema[image].dataType[name].dataType)
-            filled = F.col(image).withField(quoted(name), F.coalesce(F.col(image)[name], default))
-            events = events.withColumn(image, filled)
+            # The field stays nullable, as all fields of an image are.
+            filled = F.when(F.isnotnull(image), F.coalesce(F.col(image)[name], default))
+            events = events.withColumn(image, F.col(image).withField(quoted(name), filled))
         return events
 
     def _schemas(self, path: str) -> list[StructType]:
