@@ -12,6 +12,7 @@ from tidewake.analytics.identity import duplicate_customers
 from tidewake.operators import baskets
 from tidewake.operators.graph import connected_components, follow_chains
 from tidewake.operators.tables import from_records
+from tidewake.plans import customers
 from tidewake.shop import ROW_SCHEMAS
 
 
@@ -95,3 +96,11 @@ def test_typos_match_at_any_length_and_word_order_but_namesakes_do_not(spark):
     people = [(n, name, city, None, "France", since) for n, (name, city, since) in enumerate(sum(pairs, []))]
     matches = duplicate_customers(from_records(spark, people, ROW_SCHEMAS["customers"]))
     assert_rows(matches.select("customer_id", "person_id"), [(n, n - n % 2) for n in range(12)])
+
+
+def test_matching_finds_the_people_whose_id_is_known_to_have_changed(spark, shop):
+    matches = customers.customer_duplicate_matching(spark, shop.folder)
+    person = dict(matches.select("customer_id", "person_id").collect())
+    changes = [row[:2] for row in shop.duck.sql(customers.CUSTOMER_KEY_LINEAGE_SQL).fetchall()]
+    assert sum(person.get(old, old) == person.get(new, new) for old, new in changes) >= 0.7 * len(changes) > 0
+    assert len(person.keys() & set(sum(changes, ()))) >= 0.8 * len(person)

@@ -48,5 +48,8 @@ CUSTOMER_ACCOUNT_GROUPS_SQL = """
 
 
 def customer_duplicate_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live customers whose name and place match another's despite different spelling, grouped by person."""
-    return identity.duplicate_customers(Dataset(spark, data_dir).silver("customers", deletes="apply")["customers"])
+    """Silver customers whose name and place match another's despite different spelling, grouped by person.
+
+    Silver keeps a person's former ids beside the present one, so those are among the duplicates.
+    """
+    return identity.duplicate_customers(Dataset(spark, data_dir).silver("customers")["customers"])
