@@ -120,6 +120,23 @@ def test_gold_as_of_an_instant(spark, awkward, lake, tmp_path):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "gold")), awkward.duck, expected)
 
 
+def test_a_star_schema_with_plain_copies(spark, lake, tmp_path):
+    sizes = run("star", "--lake", lake, "--output", tmp_path)
+    assert sizes["facts"] and sizes == {name: spark.read.parquet(str(tmp_path / name)).count() for name in sizes}
+
+
+def test_undoing_all_of_history_removes_every_row(spark, lake, tmp_path):
+    window = ["--start", "1900-01-01", "--end", "2100-01-01"]
+    undone = run("undo", "payments", "--lake", lake, *window, "--output", tmp_path)
+    assert undone["corrections"].keys() == {"d"} and not has_rows(spark.read.parquet(str(tmp_path / "table")))
+
+
+def test_the_drift_of_one_table(spark, topics, tmp_path):
+    run("drift", "--tables", "orders", *topics, "--output", tmp_path / "drift")
+    fields = [row.field_name for row in spark.read.parquet(str(tmp_path / "drift")).collect()]
+    assert sorted(fields) == sorted([*columns_of("orders"), "note"])
+
+
 def test_upkeep(data, lake, tmp_path):
     assert run("replay", "items", "--lake", lake, "--registry", data.path("registry_replies")) == {"recovered": 0}
     assert run("compact", "items", "--lake", lake, "--keep-from", "2024-08-01", "--output", tmp_path / "a")["events"]

@@ -27,10 +27,11 @@ def test_a_missing_subject_fails_after_ten_tries_five_seconds_apart(pauses):
     assert (asked, pauses) == (["orders-value"] * 10, [5.0] * 9)
 
 
-def test_a_registry_that_comes_up_late_is_waited_for(pauses):
+@pytest.mark.parametrize("failure", [ConnectionRefusedError, EOFError, RuntimeError])
+def test_a_registry_that_comes_up_late_is_waited_for(pauses, failure):
     def fetch(_: str) -> list[str]:
         if len(pauses) < 3:
-            raise ConnectionRefusedError
+            raise failure
         return [reply(1, 7)]
 
     assert Registry(fetch).subject("orders-value").newest.schema_id == 7

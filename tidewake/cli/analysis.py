@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from tidewake.analytics import estimates, log_audits, reports, table_audits
 from tidewake.analytics.customer_models import predict_repeat_purchases, segment_customers
 from tidewake.analytics.product_models import Recommender, forecast_demand, purchases
+from tidewake.analytics.schema_drift import schema_drift
 from tidewake.cli.options import (
     FEED,
     KEY_MAP,
     LAKE,
+    REGISTRY,
     RESULT,
     TABLE,
     TABLE_LIST,
@@ -90,6 +92,12 @@ def inspect(run: Run) -> dict:
     return run.deliver(audit(routed, run.lake.read_logs(tables), run.lake.read_quarantines(tables)))
 
 
+def drift(run: Run) -> dict:
+    """Show which schema versions have each source column, and how far the topics' messages carry and fill it."""
+    topics = {table: run.topic(table) for table in run.args.tables}
+    return run.deliver(schema_drift(run.feed.read(run.spark, list(topics.values())), run.registry, topics))
+
+
 def history(run: Run) -> dict:
     """Compute what one table's log knows beyond its current state."""
     table = run.args.table
@@ -130,6 +138,7 @@ _DATASET = {"--dataset": {"required": True, "help": "a folder with one Parquet f
 COMMANDS = [
     Command(report, _one_of(FROM_SILVER | FROM_LOGS) | LAKE | RESULT, menu(FROM_SILVER | FROM_LOGS)),
     Command(inspect, _one_of(FROM_TOPICS) | TABLE_LIST | LAKE | FEED | RESULT, menu(FROM_TOPICS)),
+    Command(drift, TABLE_LIST | FEED | REGISTRY | RESULT),
     Command(history, _one_of(HISTORIES) | TABLE | LAKE | KEY_MAP | RESULT, menu(HISTORIES)),
     Command(predict, _MODEL | LAKE | RESULT),
     Command(query, _one_of(PLANS) | _DATASET | RESULT, menu(PLANS)),

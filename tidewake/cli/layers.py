@@ -4,6 +4,7 @@ from dataclasses import asdict
 
 from tidewake.cli.options import EVERY, FEED, KEY_MAP, LAKE, OUTPUT, REGISTRY, RESULT, WAREHOUSE, Command, Run
 from tidewake.functions.instants import utc
+from tidewake.jobs.dimensional import SOURCE_TABLES, StarSchema
 from tidewake.jobs.gold import load_gold, nightly_refresh
 from tidewake.jobs.silver import TableResult, refresh_silver
 from tidewake.operators.star import gold_at
@@ -27,6 +28,11 @@ _NEWEST = {"--newest": {"action": "store_true", "help": "only the newest loaded
 
 _INSTANT = {"instant": {"type": utc, "help": "a UTC date or time"}}
 
+_STAR = {
+    "--star": {"help": "folder of the facts and dimensions, if not <lake>/star"},
+    "--output": {"help": "a new folder for plain Parquet copies of the three tables"},
+}
+
 _INGEST = {
     "tables": {"nargs": "+", "metavar": "table", "help": "names of the source tables"},
     "--strict": {"action": "store_true", "help": "stop at a bad message instead of quarantining it"},
@@ -57,6 +63,16 @@ def refresh(run: Run) -> dict:
     return {"silver": _statuses(result.tables), "gold": asdict(result.load)}
 
 
+def star(run: Run) -> dict:
+    """Load the silver tables into item facts with customer and product dimensions, whose keys never change."""
+    schema = StarSchema(run.spark, run.args.star or run.lake.path("star"))
+    sizes = schema.load(run.lake.read_silver(SOURCE_TABLES))
+    if run.args.output:
+        for name, table in schema.tables.items():
+            table.read().write.parquet(f"{run.args.output}/{name}")
+    return sizes
+
+
 def export(run: Run) -> dict:
     """Write the warehouse table as CSV with headers."""
     rows = run.warehouse_rows()
@@ -78,6 +94,7 @@ COMMANDS = [
     Command(silver, LAKE | KEY_MAP | _STATE),
     Command(gold, LAKE | WAREHOUSE | _KEEP_KEYS),
     Command(refresh, LAKE | WAREHOUSE | _STATE | _KEEP_KEYS),
+    Command(star, LAKE | _STAR),
     Command(export, WAREHOUSE | _NEWEST | OUTPUT),
     Command(gold_as_of, _INSTANT | LAKE | RESULT),
 ]

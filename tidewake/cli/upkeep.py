@@ -3,6 +3,7 @@
 from tidewake.cli.options import KEY_MAP, LAKE, OUTPUT, REGISTRY, TABLE, WAREHOUSE, Command, Run
 from tidewake.functions.instants import utc
 from tidewake.jobs.retention import PERSONAL_FIELDS, compact_bronze, erase_deleted, erase_from_gold
+from tidewake.jobs.undo import undo_window
 from tidewake.jobs.validation import validate_silver
 from tidewake.operators.capture import capture_changes, latest_dump, repair_events, snapshot_as_changes
 from tidewake.operators.wire import to_messages
@@ -16,6 +17,11 @@ _KEEP_FROM = {"--keep-from": {"required": True, "type": utc, "help": "keep all t
 
 _FIELDS = {"--fields": {"nargs": "+", "default": PERSONAL_FIELDS, "help": "default: the personal data of customers"}}
 
+_WINDOW = {
+    "--start": {"required": True, "type": utc, "help": "undo what was committed from this UTC time on"},
+    "--end": {"required": True, "type": utc, "help": "and before this one"},
+}
+
 _PARTITIONS = {"--partitions": {"type": int, "default": 4, "help": "partitions of the topic (default: %(default)s)"}}
 
 
@@ -37,6 +43,13 @@ def repair(run: Run) -> dict:
     return {"repairs": run.lake.bronze(table).append(repairs)}
 
 
+def undo(run: Run) -> dict:
+    """Write a table without what was committed to it in a time window, and the corrections that lead there."""
+    args = run.args
+    undone = undo_window(run.lake.bronze(args.table).read(), run.keys[args.table], args.start, args.end, args.output)
+    return {"output": args.output, "corrections": dict(undone.corrections.groupBy("op").count().collect())}
+
+
 def publish(run: Run) -> dict:
     """Turn dumps of a table into a feed of change messages: a snapshot, then inserts, updates and deletes."""
     table, topic = run.args.table, run.topic(run.args.table)
@@ -81,6 +94,7 @@ COMMANDS = [
     Command(replay, TABLE | LAKE | REGISTRY),
     Command(snapshot, TABLE | LAKE | _DUMPS),
     Command(repair, TABLE | LAKE | KEY_MAP | _DUMPS),
+    Command(undo, TABLE | LAKE | KEY_MAP | _WINDOW | OUTPUT),
     Command(publish, TABLE | KEY_MAP | _DUMPS | REGISTRY | _PARTITIONS | OUTPUT),
     Command(compact, TABLE | LAKE | KEY_MAP | _KEEP_FROM | OUTPUT),
     Command(erase, TABLE | LAKE | KEY_MAP | _FIELDS | OUTPUT),

@@ -1,6 +1,6 @@
 """Between raw messages and change events. Avro stays in the JVM where spark-avro is installed, else it takes Python."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidewake.functions import spark_avro
 from tidewake.functions.avro_decode import decode_avro, is_valid_avro
 from tidewake.functions.avro_encode import encode_avro
-from tidewake.functions.avro_schema import parse_schema
+from tidewake.functions.avro_schema import AvroField, parse_schema
 from tidewake.functions.columns import expressions
 from tidewake.functions.events import POSITION, event_field
 from tidewake.functions.frames import HEADER_BYTES, frame, frame_kind, frame_schema_id, unframe
@@ -48,8 +48,7 @@ def decode_messages(messages: DataFrame, subject: Subject, strict: bool = False)
     """
     framed = _with_writer_version(messages, _version_under(subject))
     writers = {known.version: known.schema for known in subject.by_id().values()}
-    decode = spark_avro.decode_envelope if spark_avro.is_available(messages.sparkSession) else decode_avro
-    envelope = decode(unframe("value"), F.col("writer_version"), writers, subject.newest.schema)
+    envelope = _decoder(messages)(unframe("value"), F.col("writer_version"), writers, subject.newest.schema)
     reason = _reason(F.isnotnull("envelope.op"))
     if strict:
         problem = F.format_string("%s in %s, partition %d, offset %d", reason, "topic", *POSITION)
@@ -57,13 +56,18 @@ def decode_messages(messages: DataFrame, subject: Subject, strict: bool = False)
     return framed.withColumn("envelope", envelope).withColumn("reason", reason)
 
 
+def image_fields(schema: str) -> tuple[AvroField, ...]:
+    """The fields of a row's image under an envelope's schema."""
+    image = next(field.type for field in parse_schema(schema).fields if field.name == "after")
+    return (image.inner or image).fields
+
+
 def image_defaults(schema: str) -> dict[str, bool | float | str]:
     """The defaults of the plain image fields that can't be null under an envelope's schema."""
-    image = next(field.type for field in parse_schema(schema).fields if field.name == "after")
     plain = ("boolean", "int", "long", "float", "double", "string", "enum")
     return {
         field.name: field.default
-        for field in (image.inner or image).fields
+        for field in image_fields(schema)
         if field.type.kind in plain and field.default is not None and not pa.types.is_temporal(field.type.arrow)
     }
 
@@ -115,6 +119,27 @@ def find_bad_messages(messages: DataFrame, subjects: Mapping[str, Subject]) -> D
     return to_quarantine(checked.withColumn("reason", _reason(F.col("is_valid"))))
 
 
+def filled_fields(messages: DataFrame, subjects: Mapping[str, Subject]) -> DataFrame:
+    """The good messages that have a new image, with the names of the fields that are ``filled`` in it.
+
+    All topics take one pass. A message is read in the shape of its own ``writer_version``, so it gets no defaults and
+    keeps the fields that later versions have dropped. ``subjects`` are by topic.
+    """
+    topic, version, decode = F.col("topic"), F.col("writer_version"), _decoder(messages)
+    framed = _with_writer_version(messages.where(topic.isin(*subjects)), _version_by_topic(subjects))
+    envelopes, lists = {}, []
+    for name, subject in subjects.items():
+        for known in subject.by_id().values():
+            is_own, column = (topic == name) & (version == known.version), f"_envelope_{len(envelopes)}"
+            body, writer = F.when(is_own, unframe("value")), F.when(is_own, version)
+            envelopes[column] = decode(body, writer, {known.version: known.schema}, known.schema)
+            after = F.col(f"{column}.after")
+            names = [F.when(after[field.name].isNotNull(), field.name) for field in image_fields(known.schema)]
+            lists.append(F.when(after.isNotNull(), F.array(*names)))
+    listed = framed.withColumns(envelopes).select(topic, version, "timestamp", F.coalesce(*lists).alias("filled"))
+    return listed.where("filled IS NOT NULL").withColumn("filled", F.array_compact("filled"))
+
+
 def count_frames(messages: DataFrame, subjects: Mapping[str, Subject]) -> DataFrame:
     """Volume and time span of each topic's messages by kind of frame and schema. Bodies aren't decoded."""
     kind = frame_kind("value")
@@ -172,6 +197,10 @@ def _as_events(decoded: DataFrame, table: str, extra: Iterable[str]) -> DataFram
     return decoded.select(*event, F.lit(table).alias("table_name"), *expressions(*extra))
 
 
+def _decoder(rows: DataFrame) -> Callable[[Column, Column, Mapping[int, str], str], Column]:
+    return spark_avro.decode_envelope if spark_avro.is_available(rows.sparkSession) else decode_avro
+
+
 def _encoded(rows: DataFrame, value: Column, schema: SchemaVersion) -> Column:
     if spark_avro.is_available(rows.sparkSession):
         return frame(schema.schema_id, spark_avro.encode(value, rows.select(value).schema[0].dataType, schema.schema))

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewake.analytics import log_audits, table_audits
+from tidewake.analytics.schema_drift import schema_drift
 from tidewake.operators.star import build_gold
 from tidewake.operators.wire import route_topics
 from tidewake.plans import sql
 from tidewake.plans.gold import FIRST_LOAD
 from tidewake.plans.warehouse import WAREHOUSE_NEWEST_VERSIONS_SQL
-from tidewake.shop import KEYS, ORDER_CHILDREN, PARENTS, TABLES, columns_of
+from tidewake.shop import KEYS, ORDER_CHILDREN, PARENTS, TABLES, columns_of, topic_of
 from tidewake.sources.dataset import Dataset
 from tidewake.streaming.ingest import ingest_tables
 
@@ -35,6 +36,12 @@ def audit_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_audits.reconcile_ingest(routed, lake.read_logs(), lake.read_quarantines())
 
 
+def audit_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source column, the schema versions that have it and how far the messages carry and fill it."""
+    data = Dataset(spark, data_dir)
+    return schema_drift(data.read("change_messages"), data.registry(), {table: topic_of(table) for table in TABLES})
+
+
 def audit_split_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The message keys that occur in several partitions, whose changes may therefore be read out of order."""
     return log_audits.split_keys(Dataset(spark, data_dir).read("change_messages"))

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewake.functions.events import arrived_before
 from tidewake.functions.instants import epoch_ms, utc
+from tidewake.jobs.dimensional import SOURCE_TABLES, StarSchema
 from tidewake.jobs.gold import load_gold, nightly_refresh, rebuild_gold
 from tidewake.operators.allocation import item_facts
 from tidewake.operators.change_feed import gold_changes
 from tidewake.operators.star import Silver, build_gold, gold_at, order_summary
 from tidewake.operators.tables import from_records
 from tidewake.plans import sql
-from tidewake.session import materialize
+from tidewake.session import materialize, scratch_folder
 from tidewake.shop import TABLES
 from tidewake.sources.dataset import Dataset
 from tidewake.sources.lake import Lake
@@ -189,5 +190,42 @@ GOLD_CHANGE_FEED_SQL = f"""
 """
 
 
+def star_schema_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The item facts with their products and customers, after a load in June 2024 and another with all events."""
+    logs, star = Dataset(spark, data_dir).logs(*SOURCE_TABLES), StarSchema(spark, scratch_folder(spark, "star"))
+    star.load(Silver.from_logs({table: log.where(arrived_before(FIRST_LOAD)) for table, log in logs.items()}))
+    star.load(Silver.from_logs(logs))
+    return star.read()
+
+
+def _sales(load: int, seen: str) -> str:
+    return f"""
+        SELECT {load} AS load, item_id, order_id, order_date, price, item_name, category, customer_id
+        FROM {sql.silver("items", seen)} JOIN {sql.silver("orders", seen)} USING (order_id)
+    """
+
+
+STAR_SCHEMA_LOAD_SQL = f"""
+    WITH sales AS MATERIALIZED ({_sales(1, sql.arrived_before(FIRST_LOAD))} UNION ALL {_sales(2, "true")}),
+    products AS (
+        SELECT item_name, category,
+            row_number() OVER (ORDER BY min(load), item_name NULLS FIRST, category NULLS FIRST) AS product_key
+        FROM sales GROUP BY item_name, category
+    ),
+    buyers AS (
+        SELECT customer_id, row_number() OVER (ORDER BY min(load), customer_id) AS customer_key
+        FROM sales WHERE customer_id IS NOT NULL GROUP BY customer_id
+    )
+    SELECT item_id, order_id, order_date, price AS item_price, product_key, s.item_name, s.category AS item_category,
+        coalesce(customer_key, 0) AS customer_key, s.customer_id, customer_name, country AS customer_country,
+        c.customer_id IS NULL AS is_placeholder
+    FROM sales s
+    JOIN products p ON p.item_name IS NOT DISTINCT FROM s.item_name AND p.category IS NOT DISTINCT FROM s.category
+    LEFT JOIN buyers b ON b.customer_id = s.customer_id
+    LEFT JOIN {sql.silver("customers")} c ON c.customer_id = s.customer_id
+    WHERE load = 2
+"""
+
+
 def _warehouse(lake: Lake) -> FolderWarehouse:
     return FolderWarehouse(lake.spark, lake.path("warehouse"))

@@ -5,14 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewake.analytics.log_audits import summarize_transactions
 from tidewake.functions.columns import fields_of
 from tidewake.functions.events import POSITION, arrived_before, event_field
-from tidewake.functions.instants import from_epoch_ms, utc
+from tidewake.functions.instants import epoch_ms, from_epoch_ms, utc
+from tidewake.jobs.undo import undo_window
 from tidewake.operators import history, state
 from tidewake.plans import sql
-from tidewake.session import materialize
+from tidewake.session import materialize, scratch_folder
 from tidewake.shop import columns_of
 from tidewake.sources.dataset import Dataset
 
 LAST_SYNC = utc("2024-05-01")
+FAULTY_WINDOW = (utc("2024-05-14"), utc("2024-05-15"))
 
 
 def version_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,3 +153,44 @@ TRANSACTION_SUMMARY_SQL = f"""
         min(arrival) AS first_arrival, max(arrival) AS complete_at
     FROM {_CHANGES} WHERE op <> 'r' AND source.txid IS NOT NULL GROUP BY source.txid
 """
+
+
+_ITEM_FIELDS = columns_of("items")[1:]
+
+
+def undo_faulty_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the items without what was committed to them on 14 May 2024, and list the corrections."""
+    events = Dataset(spark, data_dir).log("items")
+    undone = undo_window(events, "item_id", *FAULTY_WINDOW, scratch_folder(spark, "corrected-items"))
+    images = *fields_of("before", _ITEM_FIELDS), *fields_of("after", _ITEM_FIELDS)
+    return undone.corrections.select("item_id", "op", "edited_since", *images)
+
+
+def _item_images(seen: str) -> str:
+    return f"(SELECT item_id, struct_pack({', '.join(_ITEM_FIELDS)}) AS image FROM {sql.live('items', seen)})"
+
+
+_EARLIER, _FAULTY = (_item_images(f"coalesce(source.ts_ms < {epoch_ms(edge)}, true)") for edge in FAULTY_WINDOW)
+
+_MENDED = ", ".join(f"{f} := if(now.{f} IS NOT DISTINCT FROM faulty.{f}, earlier.{f}, now.{f})" for f in _ITEM_FIELDS)
+
+UNDO_FAULTY_CHANGES_SQL = f"""
+    WITH states AS (
+        SELECT i.item_id, e.image AS earlier, f.image AS faulty, n.image AS now
+        FROM (SELECT DISTINCT {sql.event_id("items")} AS item_id FROM bronze_items) i
+        LEFT JOIN {_EARLIER} e ON e.item_id IS NOT DISTINCT FROM i.item_id
+        LEFT JOIN {_FAULTY} f ON f.item_id IS NOT DISTINCT FROM i.item_id
+        LEFT JOIN {_item_images("true")} n ON n.item_id IS NOT DISTINCT FROM i.item_id
+    ),
+    targets AS (
+        SELECT item_id, now IS DISTINCT FROM faulty AS edited_since, now AS before,
+            CASE WHEN NOT edited_since THEN earlier WHEN earlier IS NULL OR faulty IS NULL OR now IS NULL THEN now
+                ELSE struct_pack({_MENDED}) END AS after
+        FROM states WHERE earlier IS DISTINCT FROM faulty
+    )
+    SELECT item_id,
+        CASE WHEN before IS NOT DISTINCT FROM after THEN 'none' WHEN before IS NULL THEN 'c'
+            WHEN after IS NULL THEN 'd' ELSE 'u' END AS op,
+        edited_since, {", ".join(f"{side}.{f} AS {side}_{f}" for side in ("before", "after") for f in _ITEM_FIELDS)}
+    FROM targets
+"""
