@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import documents, least_connected, unordered
+from tidewake.llm import embedding_dedup
 from tidewake.llm.embedding_dedup import Search, link_embeddings
+from tidewake.llm.workers import grouped
 
 SCHEMA = "vec_id BIGINT, embedding ARRAY<DOUBLE>"
 
@@ -49,6 +51,22 @@ def test_recall_at_the_threshold_is_as_calibrated(spark):
     assert 0.985 <= np.mean([row.n_links for row in found]) <= 1
 
 
+def test_vectors_travel_only_to_tiles_in_which_they_have_a_candidate(spark, monkeypatch):
+    random = np.random.default_rng(3)
+    vectors = list(random.standard_normal((2_000, 64)))
+    vectors += [turned(vector, 0.99, random) for vector in vectors[:50]]
+    moved = {}
+
+    def counting(rows, key):
+        moved["vector" in rows.columns] = rows.count()
+        return grouped(rows, key)
+
+    monkeypatch.setattr(embedding_dedup, "grouped", counting)
+    found = link_embeddings(documents(spark, enumerate(v.tolist() for v in vectors), SCHEMA), cell_size=50)
+    assert found.where("n_links = 1").count() == 100
+    assert moved[False] > 5 * len(vectors) and 100 <= moved[True] < 300
+
+
 def test_work_grows_little_faster_than_the_table():
     small, large = (Search.calibrated(count, 0.95, 0.995, 32, 2_000, seed=1) for count in (10**6, 10**9))
     assert large.sign_bits == small.sign_bits + 10 and large.deals < 4 * small.deals

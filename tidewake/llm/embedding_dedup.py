@@ -4,6 +4,9 @@ Two vectors collide in a projection if one falls into a window centred on the ot
 verified by their exact cosine. Since any two vectors collide now and then, counting over a whole table would take
 quadratic work. So vectors are first dealt, several times over, into *cells* by the signs of a few more projections, and
 collisions are counted within cells. A cell that is too large for a task is cut into tiles.
+
+Only a vector's *sketch*, one byte per projection, goes to all its tiles. The vector itself follows to those in which it
+has a candidate, so the shuffle of the vectors doesn't grow with the number of deals.
 """
 
 import hashlib
@@ -20,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewake.llm.arrays import run_bounds
+from tidewake.llm.arrays import bytes_of, run_bounds
 from tidewake.llm.linking import block_count, block_of, classify, fold_copies, merge_labels, tile_of
 from tidewake.llm.rows import KEY_TYPE, row_key
 from tidewake.llm.workers import Batches, Columns, grouped, map_batches, whole_groups
@@ -30,15 +33,22 @@ from tidewake.session import materialize
 # Half the width of a window, in multiples of the distance between unit vectors at the threshold.
 _WINDOW = 1.75
 
+# A sketch counts projections of unit vectors in steps of this size, so that a byte spans four standard deviations.
+_STEP = 1 / 32
+
 # How many vectors' windows are tested at a time.
 _QUERIES_AT_ONCE = 64
 
 _MAX_SIGN_BITS = 31
 
+_SKETCHES = f"key {KEY_TYPE}, digest BINARY, dimensions INT, signs ARRAY<INT>, sketch BINARY"
+_SEATS = "tile BIGINT, side INT, node BIGINT, earlier ARRAY<INT>"
+_LINKS = "node BIGINT, other BIGINT, links BIGINT"
+
 
 @dataclass(frozen=True)
 class Search:
-    """The settings under which a pair at the threshold is found with a given probability."""
+    """The settings under which a pair at the threshold is found with a given probability. Widths are in steps."""
 
     threshold: float
     sign_bits: int
@@ -62,7 +72,8 @@ class Search:
         hit = math.erf(_WINDOW / math.sqrt(2))
         chances = [math.comb(projections, n) * hit**n * (1 - hit) ** (projections - n) for n in range(projections + 1)]
         collisions = int(np.searchsorted(np.cumsum(chances), misses, "right"))
-        half_width = _WINDOW * math.sqrt(2 - 2 * threshold) + 1e-9
+        # The window is rounded up to whole steps, so that sketches lose no collision of the exact projections.
+        half_width = math.ceil(_WINDOW * math.sqrt(2 - 2 * threshold) / _STEP) + 0.5
         return cls(threshold, bits, deals, projections, half_width, collisions, seed)
 
 
@@ -86,16 +97,17 @@ def link_embeddings(
     vector_type = "ARRAY<FLOAT>" if embeddings.select("embedding").dtypes[0][1] == "array<float>" else "ARRAY<DOUBLE>"
     vector = F.col("embedding").cast(vector_type)
     keyed = embeddings.select(row_key("vec_id", vector), vector.alias("vector"))
-    schema = f"key {KEY_TYPE}, vector {vector_type}, digest BINARY, signs ARRAY<INT>"
-    rows = materialize(map_batches(keyed, partial(_sign_vectors, search), schema), "vectors")
-    nodes = fold_copies(rows, "vector", "signs")
-    tiled = _tiles(nodes, 2 * cell_size)
-    found = map_batches(grouped(tiled, "tile"), partial(_link_tiles, search), "node BIGINT, other BIGINT, links BIGINT")
-    found = materialize(found, "links")
+    rows = materialize(map_batches(keyed, partial(_sketch_vectors, search), _SKETCHES), "sketches")
+    nodes = fold_copies(rows, "dimensions", "signs", "sketch")
+    seats = map_batches(grouped(_tiles(nodes, 2 * cell_size), "tile"), partial(_seat_candidates, search), _SEATS)
+    seats = materialize(seats, "seats").join(nodes.select("node", "key", "copies", "sketch"), "node")
+    seats = materialize(seats, "candidates")
+    seated = keyed.join(seats, "key", "semi").dropDuplicates(["key"]).join(seats, "key").drop("key")
+    found = materialize(map_batches(grouped(seated, "tile"), partial(_link_tiles, search), _LINKS), "links")
 
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
-    counted = nodes.withColumn("can_link", F.isnotnull("signs")).drop("vector", "signs").join(degrees, "node", "left")
-    return classify(rows, counted, found).selectExpr(
+    counted = nodes.select("digest", "key", "copies", "node", F.isnotnull("signs").alias("can_link"))
+    return classify(rows, counted.join(degrees, "node", "left"), found).selectExpr(
         "key.id AS vec_id",
         "coalesce(links, 0) + if(can_link, copies - 1, 0) AS n_links",
         "leader.id AS component_id",
@@ -104,13 +116,16 @@ def link_embeddings(
 
 
 def _tiles(nodes: DataFrame, block_size: int) -> DataFrame:
-    """Repeat each node for each ``tile`` of its cells. Its ``side`` is 0 where a block meets itself, else -1 or 1."""
+    """Repeat each node for each ``tile`` of its cells, with its codes in the ``earlier`` deals.
+
+    Its ``side`` is 0 where a block meets itself, else -1 or 1.
+    """
 
     def in_cells(rows: DataFrame) -> DataFrame:
         dealt = rows.select("*", F.posexplode("signs").alias("deal", "code"))
-        return dealt.withColumn("cell", F.xxhash64("deal", "code", F.size("vector")))
+        return dealt.withColumn("cell", F.xxhash64("deal", "code", "dimensions"))
 
-    # Overfull cells are found without moving the vectors, which are repeated only on their way to the tiles.
+    # Overfull cells are found without moving the sketches, which are repeated only on their way to the tiles.
     members = in_cells(nodes).select("node", "deal", "cell")
     sizes = members.groupBy("cell").agg(block_count(F.count("*"), block_size).alias("blocks"))
     crowded = lookup(members, sizes.where("blocks > 1"), "cell", "inner")
@@ -119,7 +134,8 @@ def _tiles(nodes: DataFrame, block_size: int) -> DataFrame:
     placed = in_cells(nodes.join(cuts, "node", "left")).withColumn("block", block_of(blocks))
     paired = placed.withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
     side = F.sign(F.col("block") - F.col("partner")).cast("int").alias("side")
-    return paired.select(tile_of("cell").alias("tile"), side, "node", "copies", "vector", "signs", "deal")
+    earlier = F.slice("signs", 1, "deal").alias("earlier")
+    return paired.select(tile_of("cell").alias("tile"), side, "node", earlier, "sketch")
 
 
 @lru_cache(maxsize=8)
@@ -136,55 +152,87 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
 
 
-def _sign_vectors(search: Search, batches: Batches) -> Iterator[Columns]:
-    """A digest and the cell codes of each vector. One that can't link has no codes, and a digest of its row's key."""
+def _sketch_vectors(search: Search, batches: Batches) -> Iterator[Columns]:
+    """The digest, cell codes and sketch of each vector. One that can't link has only a digest, of its row's key."""
     for batch in batches:
         lengths = pc.list_value_length(batch["vector"]).fill_null(0).to_numpy()
-        digests, signs = [None] * len(lengths), [None] * len(lengths)
+        digests, signs, sketches = ([None] * len(lengths) for _ in range(3))
         for length in np.unique(lengths[lengths > 0]).tolist():
             rows = np.flatnonzero(lengths == length)
             matrix = _matrix(batch["vector"].take(rows))
             is_usable = np.isfinite(matrix).all(axis=1) & matrix.any(axis=1)
             rows, matrix = rows[is_usable], matrix[is_usable]
-            bits = (matrix @ _directions(search, length)[0] > 0).reshape(len(rows), search.deals, search.sign_bits)
-            for row, vector, codes in zip(rows, matrix, (bits @ (1 << np.arange(search.sign_bits))).tolist()):
-                digests[row], signs[row] = hashlib.blake2b(vector, digest_size=16).digest(), codes
+            for_signs, for_windows = _directions(search, length)
+            bits = (matrix @ for_signs > 0).reshape(len(rows), search.deals, search.sign_bits)
+            codes = (bits @ (1 << np.arange(search.sign_bits))).tolist()
+            projected = matrix @ for_windows / np.linalg.norm(matrix, axis=1, keepdims=True)
+            steps = np.floor(projected / _STEP).clip(-128, 127).astype(np.int8)
+            for row, vector, own_codes, own_steps in zip(rows, matrix, codes, steps):
+                digests[row] = hashlib.blake2b(vector, digest_size=16).digest()
+                signs[row], sketches[row] = own_codes, own_steps.tobytes()
         digests = [digest or repr(batch["key"][row].as_py()).encode() for row, digest in enumerate(digests)]
-        yield {"key": batch["key"], "vector": batch["vector"], "digest": digests, "signs": signs}
+        yield {"key": batch["key"], "digest": digests, "dimensions": lengths, "signs": signs, "sketch": sketches}
 
 
-def _link_tiles(search: Search, batches: Batches) -> Iterator[Columns]:
-    """For each vector with links in a tile: how many rows they reach, and a vector that stands for its component."""
+def _each_tile(batches: Batches) -> Iterator[pa.RecordBatch]:
     for tiles in whole_groups(batches, "tile"):
         for first, end in pairwise(run_bounds(tiles["tile"].to_numpy())):
-            tile = tiles[first:end]
-            nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-            labels, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-            for one, other in _linked_pairs(search, tile):
-                np.add.at(links, one, copies[other])
-                np.add.at(links, other, copies[one])
-                labels = merge_labels(labels, one, other)
-            yield {"node": nodes[links > 0], "other": nodes[labels][links > 0], "links": links[links > 0]}
+            yield tiles[first:end]
+
+
+def _seat_candidates(search: Search, batches: Batches) -> Iterator[Columns]:
+    """The members of each tile that are in any of its candidate pairs. The pairs themselves never leave the task."""
+    for tile in _each_tile(batches):
+        is_needed = np.zeros(tile.num_rows, bool)
+        for one, other, _ in _candidates(search, tile):
+            is_needed[one] = is_needed[other] = True
+        yield {name: tile[name].filter(is_needed) for name in ("tile", "side", "node", "earlier")}
+
+
+def _link_tiles(search: Search, batches: Batches) -> Iterator[Columns]:
+    """For each vector with links in a tile: how many rows they reach, and a vector that stands for its component."""
+    for tile in _each_tile(batches):
+        nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+        labels, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
+        for one, other in _linked_pairs(search, tile):
+            np.add.at(links, one, copies[other])
+            np.add.at(links, other, copies[one])
+            labels = merge_labels(labels, one, other)
+        yield {"node": nodes[links > 0], "other": nodes[labels][links > 0], "links": links[links > 0]}
 
 
 def _linked_pairs(search: Search, tile: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The verified pairs of a tile that shared no cell in an earlier deal, so that each pair counts once."""
-    vectors, sides = _matrix(tile["vector"]), tile["side"].to_numpy()
+    """The candidate pairs of a tile whose exact cosine reaches the threshold."""
+    vectors = _matrix(tile["vector"])
     norms = np.sqrt((vectors * vectors).sum(axis=1))
-    projected = (vectors @ _directions(search, vectors.shape[1])[1]).T / norms
-    earlier = tile["signs"].flatten().to_numpy().reshape(len(vectors), -1).T[: tile["deal"][0].as_py()]
-    queries, others = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
-    for first, collides in _collisions(search, projected[:, queries], projected[:, others], is_same=not sides[0]):
-        rows, columns = np.flatnonzero(collides.any(axis=1)), np.flatnonzero(collides.any(axis=0))
-        one, other = queries[first + rows], others[columns]
+    for one, other, is_candidate in _candidates(search, tile):
         cosines = vectors[one] @ vectors[other].T / np.outer(norms[one], norms[other])
-        is_link = collides[np.ix_(rows, columns)] & (cosines >= search.threshold)
-        for codes in earlier:
-            is_link &= codes[one, None] != codes[other]
-        rows, columns = np.nonzero(is_link)
+        rows, columns = np.nonzero(is_candidate & (cosines >= search.threshold))
         yield one[rows], other[columns]
 
 
+def _candidates(search: Search, tile: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Two sets of a tile's members, and which of their pairs collide often enough.
+
+    A pair that shared a cell in an earlier deal is left out, so that each pair counts once.
+    """
+    sides = tile["side"].to_numpy()
+    steps = bytes_of(tile["sketch"])[0].view(np.int8).reshape(len(sides), -1).T.astype(np.float32)
+    earlier = tile["earlier"].flatten().to_numpy().reshape(len(sides), len(tile["earlier"][0])).T
+    queries, others = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
+    for first, collides in _collisions(search, steps[:, queries], steps[:, others], is_same=not sides[0]):
+        one, other, is_new = _without_loners(queries[first:], others, collides)
+        for codes in earlier:
+            is_new &= codes[one, None] != codes[other]
+        yield _without_loners(one, other, is_new)
+
+
+def _without_loners(one: np.ndarray, other: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A matrix of pairs, and the members that its rows and columns stand for, without those that are in no pair."""
+    rows, columns = np.flatnonzero(pairs.any(axis=1)), np.flatnonzero(pairs.any(axis=0))
+    return one[rows], other[columns], pairs[np.ix_(rows, columns)]
+
+
 def _collisions(
     search: Search, queries: np.ndarray, others: np.ndarray, is_same: bool
 ) -> Iterator[tuple[int, np.ndarray]]:
