@@ -120,11 +120,11 @@ def test_a_small_side_is_broadcast_only_if_it_fits(many, monkeypatch, limit, fit
     assert_same(side.omit(many), many.where(f"NOT {is_wanted}"))
 
 
-@pytest.mark.parametrize("words, most_kept", [(1, 20_000), (200, 1_500)])
-def test_a_prefilter_keeps_every_partner_even_when_it_is_overfull(spark, monkeypatch, words, most_kept):
-    monkeypatch.setattr(narrowing, "FILTER_WORDS", words)
+@pytest.mark.parametrize("limit, most_kept", [(100, 19_981), (1_000_000, 1_000)])
+def test_a_prefilter_keeps_every_partner_even_when_they_are_too_many_to_broadcast(spark, monkeypatch, limit, most_kept):
+    monkeypatch.setattr(narrowing, "MAX_BROADCAST_BYTES", limit)
     partners = spark.range(0, 20_000, 20).selectExpr("int(id) AS id")
-    kept = {row.id for row in prefilter(spark.range(20_000), partners, "id").collect()}
+    kept = {row.id for row in prefilter({"table": spark.range(20_000)}, partners, "id")["table"].collect()}
     assert kept >= set(range(0, 20_000, 20)) and len(kept) <= most_kept
 
 

@@ -10,17 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType
 
 from tidewake.functions.columns import Keys, key_list, quoted
-from tidewake.operators.joins import join_on, key_hash, lookup
+from tidewake.operators.joins import join_on, lookup
+from tidewake.operators.tables import Tables
 from tidewake.session import is_tiny
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 KEY_RANGES = 32
 
-# Size of a Bloom filter in 64-bit words. With 25 million keys in it, it lets through about 2% of the other rows.
-FILTER_WORDS = 4 * 1024 * 1024
-FILTER_BITS_PER_KEY = 3
-
 
 def range_column(key: str) -> str:
     """The name of the column by which a stored table is partitioned on a key."""
@@ -107,16 +104,13 @@ class SmallSide:
         return lookup(table, partners, self.keys, how, null_safe=True)
 
 
-def prefilter(table: DataFrame, partners: DataFrame, keys: Keys) -> DataFrame:
-    """Drop most rows of a table that have no partner, before a join has to shuffle them. All others stay.
+def prefilter(tables: Tables, partners: DataFrame, keys: Keys) -> Tables:
+    """Drop rows of some tables that have no partner, before a join has to shuffle them. All others stay.
 
-    The partners' keys are broadcast as a Bloom filter of at most ``FILTER_WORDS`` rows. However many partners there
-    are, it doesn't grow beyond that; it only drops less. Spark's own runtime filter gives up on partners above 10 MB.
+    The partners' keys are measured once. If they fit a broadcast, exactly their rows are left; otherwise only the rows
+    outside their ranges are skipped. Spark's own runtime filter gives up on partners above 10 MB.
     """
-    if is_tiny(table):
-        return table
-    hashed = key_hash(partners, keys)
-    word = f"pmod({hashed}, {FILTER_WORDS})"
-    bits = " | ".join(f"shiftleft(1L, hash({hashed}, {seed}))" for seed in range(FILTER_BITS_PER_KEY))
-    bloom = partners.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
-    return table.join(F.broadcast(bloom), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0"), "semi")
+    if all(map(is_tiny, tables.values())):
+        return tables
+    wanted = SmallSide.measure(partners.select(key_list(keys)).dropna().distinct())
+    return {name: wanted.pick(rows) if wanted.fits else wanted.narrow(rows) for name, rows in tables.items()}

@@ -76,9 +76,9 @@ class Silver:
 
     def narrowed_to(self, orders: DataFrame) -> "Silver":
         """A few of the orders, with most of the other tables' rows that they don't need dropped at the scan."""
-        links = {"customers": "customer_id", **dict.fromkeys(ORDER_CHILDREN, "order_id")}
-        relatives = {table: prefilter(self[table], orders, key) for table, key in links.items()}
-        return replace(self, tables={**relatives, "orders": orders})
+        buyers = prefilter({"customers": self["customers"]}, orders, "customer_id")
+        children = prefilter({table: self[table] for table in ORDER_CHILDREN}, orders, "order_id")
+        return replace(self, tables={**buyers, **children, "orders": orders})
 
 
 def project_gold(joined: DataFrame, keep_keys: bool = False) -> DataFrame:

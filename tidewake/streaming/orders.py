@@ -37,7 +37,7 @@ def start_enriching_orders(
         if batch.is_in(target.folder):
             return
         customers = read_customers().selectExpr("customer_id", "true AS customer_found", *_ADDRESS)
-        buyers = prefilter(customers, batch.rows, "customer_id")
+        buyers = prefilter({"customers": customers}, batch.rows, "customer_id")["customers"]
         target.append(lookup(batch.rows, buyers, "customer_id").fillna({"customer_found": False}), batch.progress)
         target.compact_if_due()
 
