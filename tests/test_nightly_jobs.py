@@ -120,6 +120,12 @@ def test_a_full_load_then_an_increment_then_nothing_new(lake, warehouse):
     assert loaded(warehouse) == {(1, 1_001): 2, (1, 1_002): 2, (3, 1_003): 2}
 
 
+def test_an_earlier_mark_never_changes_the_high_water_mark(lake, warehouse):
+    store_silver(lake, {1: 10, 2: 20})
+    load_gold(lake, warehouse)
+    assert {warehouse.high_water_mark(earlier) for earlier in (None, at(10), at(20), at(99))} == {at(20)}
+
+
 def test_a_retry_neither_skips_nor_doubles_rows_even_if_they_are_equal(spark, lake, warehouse):
     store_silver(lake, {1: 10})
     load_gold(lake, warehouse)

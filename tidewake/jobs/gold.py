@@ -49,21 +49,21 @@ def load_gold(lake: Lake, warehouse: Warehouse, keep_keys: bool = False) -> Load
     journal = _Journal(lake, warehouse)
     if not journal.is_open:
         return _load_new(lake, warehouse, keep_keys, journal)
-    load = journal.unfinished_load()
+    load = journal.load(journal.number)
     rows = lake.spark.read.parquet(load.staged)
     if (stored := warehouse.read()) is not None:
         rows = rows.exceptAll(newer_than(stored, VERSION_COLUMN, load.mark).select(rows.columns))
     new_orders, appended = load.new_orders, warehouse.append(rows)
     journal.close()
     # Without a mark, a further load would be a second full one.
-    if warehouse.high_water_mark() is not None:
+    if warehouse.high_water_mark(load.mark) is not None:
         further = _load_new(lake, warehouse, keep_keys, _Journal(lake, warehouse))
         new_orders, appended = new_orders + further.new_orders, appended + further.rows_appended
     return LoadResult("full" if load.mark is None else "increment", load.mark, new_orders, appended, resumed=True)
 
 
 def _load_new(lake: Lake, warehouse: Warehouse, keep_keys: bool, journal: "_Journal") -> LoadResult:
-    mark, silver = warehouse.high_water_mark(), lake.read_silver()
+    mark, silver = warehouse.high_water_mark(journal.earlier_mark()), lake.read_silver()
     orders = newer_than(silver["orders"], VERSION_COLUMN, mark)
     with work_folder(lake.spark, journal.path) as folder:
         if mark is None:
@@ -128,8 +128,12 @@ class _Journal:
         self.number = max((int(name.partition(".")[0]) for name in names if name.endswith(".finished")), default=0) + 1
         self.is_open = f"{self.number}.started" in names
 
-    def unfinished_load(self) -> _Load:
-        noted = json.loads(read_text(self.spark, f"{self.path}/{self.number}.started"))
+    def earlier_mark(self) -> datetime | None:
+        """The mark that the last finished load started from."""
+        return self.load(self.number - 1).mark if self.number > 1 else None
+
+    def load(self, number: int) -> _Load:
+        noted = json.loads(read_text(self.spark, f"{self.path}/{number}.started"))
         return _Load(**{**noted, "mark": noted["mark"] and datetime.fromisoformat(noted["mark"])})
 
     def open(self, load: _Load) -> None:
