@@ -128,6 +128,12 @@ def test_a_prefilter_keeps_every_partner_even_when_they_are_too_many_to_broadcas
     assert kept >= set(range(0, 20_000, 20)) and len(kept) <= most_kept
 
 
+def test_a_hot_key_is_spread_even_if_its_rows_hold_maps_or_variants(spark):
+    columns = "0 AS key", "id", "struct(map(id, id)) AS tags", "parse_json('1') AS extra"
+    joined = lookup(spark.range(4000).selectExpr(*columns), spark.range(1).toDF("key"), "key").select("id")
+    assert joined.count() == 4000 and largest_task_share(joined) < 2 * BALANCED
+
+
 def test_the_payments_of_one_order_and_day_are_spread(spark):
     placements = spark.range(6_000).selectExpr("id AS order_id", "0L AS placed_ms")
     payments = spark.range(6_000).selectExpr(
