@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, least_connected, prose, reworded, unordered
-from tidewake.llm.near_dedup import near_duplicate_classes
+from tidewake.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from tidewake.llm.probminhash import Shingles, probability_jaccard, signatures
 
 
@@ -73,3 +73,12 @@ def test_odd_rows_chains_and_crowded_buckets_match_brute_force(spark):
     ]
     rows = [*enumerate(texts), (None, chain[0]), (None, prose(8, 20)), *[(900, prose(9, 20))] * 2]
     assert unordered(near_duplicate_classes(documents(spark, rows), block_size=2).collect()) == brute_force(rows)
+
+
+def test_hot_repeated_rows_stay_once_or_not_at_all(spark, as_if_large):
+    others = [(n, prose(n, 20)) for n in range(10, 40)]
+    rows = [*others, *[(1, prose(1, 20))] * 30, *[(2, prose(1, 20))] * 30, *[(None, None)] * 2]
+    docs = documents(spark, rows).selectExpr("*", "map('origin', 'test') AS tags")
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert unordered(kept.select("doc_id", "text").collect()) == unordered([*others, (1, prose(1, 20)), (None, None)])

@@ -62,9 +62,16 @@ def near_duplicate_classes(
 
 def drop_near_duplicates(docs: DataFrame, **settings: float) -> DataFrame:
     """The kept row of each of the :func:`near_duplicate_classes`, once, with all its columns."""
-    leaders = _classes(docs, **settings).select(F.col("leader").alias("key")).distinct()
+    verdicts = materialize(_classes(docs, **settings).selectExpr("key", "key = leader AS kept"), "verdicts")
+    surplus = verdicts.groupBy("key", "kept").count().where("count > 1 OR NOT kept").drop("count")
+    surplus, repeated = materialize_measured(surplus, "surplus", F.count_if("kept"))
     rows = docs.select(F.struct("*").alias("row"), row_key("doc_id", whole_text()))
-    return rows.join(materialize(leaders, "leaders"), "key", "semi").dropDuplicates(["key"]).select("row.*")
+    kept = lookup(rows, surplus.select("key"), "key", "anti", sample_from=verdicts)
+    if repeated:
+        # Only a kept row that occurs more than once has to meet its copies.
+        copies = lookup(rows, surplus.where("kept").select("key"), "key", "semi", sample_from=verdicts)
+        kept = kept.unionByName(copies.dropDuplicates(["key"]))
+    return kept.select("row.*")
 
 
 def _classes(
