@@ -16,6 +16,7 @@ from tests.llm.corpus import documents, plan_of, prose, unordered
 from tidewake.llm import plans, tokenizing
 from tidewake.llm.token_files import Layout, read_shards, read_tokens, write_tokens
 from tidewake.llm.tokenizing import Encoder
+from tidewake.llm.word_cache import WordCache
 
 FRAGMENTS = [*"aZ1.,!$'s \n\t\x00é中Σİ\U0001f600\u0301\xa0\x85\u2028\u3000", "<|endoftext|>", "\x01x \x02"]
 
@@ -47,11 +48,31 @@ def test_encoding_by_words_gives_the_ids_of_whole_texts(codec):
 
 
 def test_forgetting_words_changes_no_ids(codec, monkeypatch):
-    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_WORDS", 64)
+    monkeypatch.setattr(tokenizing._word_encoder(codec[0].definition), "cache", WordCache(1_000))
     for seed in range(6):
         assert encoded(codec[0], [prose(seed, 20 * seed)]) == [expected(codec[1], prose(seed, 20 * seed))]
 
 
+@given(st.lists(st.sets(st.text("ab\x00", min_size=1, max_size=4).map(str.encode), max_size=8)), st.integers(0, 120))
+@settings(deadline=None, max_examples=300)
+def test_the_cache_keeps_to_its_bytes_and_never_mixes_up_words(blocks, capacity):
+    # Words that differ only in trailing zero bytes have the same hash.
+    cache, everything = WordCache(capacity), sorted(set().union(*blocks))
+    for words in map(sorted, blocks):
+        cache.add(pa.array(words, pa.binary()), pa.array([word * 2 for word in words], pa.binary()))
+        found = zip(everything, cache.get(pa.array(everything, pa.binary())).to_pylist())
+        known = {word: ids for word, ids in found if ids is not None}
+        assert all(ids == word * 2 for word, ids in known.items())
+        assert 3 * sum(map(len, known)) <= capacity
+
+
+def test_a_full_cache_forgets_its_latest_words_and_refuses_oversize_ones():
+    cache, words = WordCache(20), [b"first", b"second", b"third", b"long" * 10]
+    for number, word in enumerate(words):
+        cache.add(pa.array([word]), pa.array([b"id%d" % number]))
+    assert cache.get(pa.array(words)).to_pylist() == [b"id0", None, b"id2", None]
+
+
 def test_a_tokenizer_of_unknown_kind_gets_whole_texts():
     definition = json.loads(Encoder.from_file("byte_bpe_50k.json", 1).definition)
     definition["pre_tokenizer"]["add_prefix_space"] = True

@@ -7,22 +7,25 @@ token can cross, and each distinct word is encoded once per Python worker. The i
 import json
 import os
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import batched, chain, islice
+from itertools import batched, chain
 from pathlib import Path
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
 from tidewake.llm.arrays import binary_array, bytes_of, shifted
+from tidewake.llm.word_cache import WordCache
 
 BLOCK_BYTES = 1 << 21
 
-# About 100 MB in each Python worker.
-MAX_REMEMBERED_WORDS = 680_000
+# Room in each Python worker for the ids of about 800,000 ordinary words.
+CACHE_BYTES = 24 << 20
 
 # Patterns under which white space after a visible character, and punctuation after a letter, start a new word.
 _WORD_PATTERNS = (r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+",)
@@ -73,7 +76,7 @@ class _WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.is_word_local = _is_word_local(json.loads(definition))
-        self.remembered: dict[bytes, bytes] = {}
+        self.cache = WordCache(CACHE_BYTES)
         if self.is_word_local:
             self.tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
 
@@ -84,31 +87,28 @@ class _WordEncoder:
         data, text_bounds = bytes_of(texts)
         cuts = _word_bounds(data, text_bounds)
         words = binary_array(data, cuts).dictionary_encode()
-        known = pa.array(self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.binary())
-        packed, word_bounds = bytes_of(known.take(words.indices))
+        packed, word_bounds = bytes_of(self._look_up(words.dictionary).take(words.indices))
         return packed.view("<u4"), word_bounds[np.searchsorted(cuts, text_bounds)] // 4
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
+    def _look_up(self, words: pa.Array) -> pa.Array:
         """The packed ids of distinct words."""
-        found = list(map(self.remembered.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        if len(self.remembered) + len(missing) > MAX_REMEMBERED_WORDS:
-            # Frequent words turn up early, so the latest ones are the least loss.
-            for word in list(islice(reversed(self.remembered), max(len(missing), MAX_REMEMBERED_WORDS // 8))):
-                del self.remembered[word]
-        for place, ids in zip(missing, self._encode_words([words[place] for place in missing])):
-            found[place] = self.remembered[words[place]] = ids
-        return found
-
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        found = self.cache.get(words)
+        if not found.null_count:
+            return found
+        missing = words.filter(found.is_null())
+        ids = self._encode_words(missing.to_numpy(zero_copy_only=False).tolist())
+        self.cache.add(missing, ids)
+        return pc.replace_with_mask(found, found.is_null(), ids)
+
+    def _encode_words(self, words: list[bytes]) -> pa.Array:
         lines = [_SEPARATOR.encode().join([*some, b""]).decode() for some in batched(words, _WORDS_PER_CALL)]
         ids = np.fromiter(chain.from_iterable(self._ids(lines)), "<u4")
         is_separator = ids == self.tokenizer.token_to_id(_SEPARATOR)
         bounds = np.concatenate([[0], np.flatnonzero(is_separator) - np.arange(len(words))])
-        return binary_array(ids[~is_separator], bounds).to_numpy(zero_copy_only=False).tolist()
+        return binary_array(ids[~is_separator], bounds)
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+    def _ids(self, texts: list[str]) -> Iterator[list[int]]:
+        return (self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts)
 
 
 @lru_cache(maxsize=1)
