@@ -5,6 +5,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -12,7 +13,7 @@ from tests.llm.corpus import least_connected
 from tidewake.llm.arrays import HashIndex, bytes_of, mix, sliding_argmin
 from tidewake.llm.linking import merge_labels
 from tidewake.llm.words import Characters, Words
-from tidewake.llm.workers import blocks, whole_groups
+from tidewake.llm.workers import BATCH_BYTES, BATCH_BYTES_SETTING, blocks, limit_batches, whole_groups
 
 TEXTS = st.lists(st.text("aB1é .\n", max_size=12), max_size=6)
 
@@ -46,6 +47,25 @@ def test_recut_batches_part_no_group(keys, step, size):
     assert sum(len(set(part)) for part in parts) == len(list(groupby(keys)))
 
 
+@pytest.mark.parametrize("chosen", [None, 1 << 20])
+def test_batches_keep_to_the_sessions_size_or_else_to_the_librarys(spark, chosen):
+    def measure(batches):
+        for batch in batches:
+            yield pa.record_batch({"rows": [batch.num_rows], "size": [batch.nbytes]})
+
+    spark.conf.unset(BATCH_BYTES_SETTING)
+    if chosen:
+        spark.conf.set(BATCH_BYTES_SETTING, chosen)
+    texts = spark.range(300, numPartitions=1).selectExpr("repeat('x', 100000) AS text")
+    try:
+        limit_batches(spark)
+        rows, sizes = zip(*texts.mapInArrow(measure, "rows BIGINT, size BIGINT").collect())
+    finally:
+        spark.conf.unset(BATCH_BYTES_SETTING)
+    assert sum(rows) == 300
+    assert max(sizes) == pytest.approx(chosen or BATCH_BYTES, abs=110_000)
+
+
 @given(st.lists(st.integers(0, 3), min_size=7), st.integers(1, 7))
 @settings(deadline=None)
 def test_sliding_argmin_takes_the_first_least(values, width):

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -20,6 +21,9 @@ from tidewake.sources.files import create_file
 BLOCK_BYTES = 1 << 19
 BLOCK_ROWS = 1 << 11
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 1 << 23
+
 _ARCHIVE = "tidewake-library.zip"
 
 Batches = Iterable[pa.RecordBatch]
@@ -41,6 +45,16 @@ def ship_library(spark: SparkSession) -> None:
     context.addPyFile(path)
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python in batches of ``BATCH_BYTES``, unless the session names a size of its own.
+
+    The JVM and the worker each hold several copies of a batch, all outside the heap. Spark reads the setting when a
+    plan runs, so it has to stay set.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[slice]:
     """Runs of whole texts of at most ``size`` bytes and ``BLOCK_ROWS`` rows. A longer text is a block of its own."""
     bounds, first = bytes_of(texts)[1], 0
@@ -60,13 +74,13 @@ def per_text(
     spark: SparkSession, text: Column, compute: Callable[[pa.Array], pa.Array], schema: str, size: int = BLOCK_BYTES
 ) -> Column:
     """A column computed from blocks of texts. ``compute`` is broadcast, together with any model that it is bound to."""
-    ship_library(spark)
-    shared = spark.sparkContext.broadcast(compute)
+    shared = _send_to_workers(spark, compute)
 
     def over_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for block in blocks(texts, size):
                 yield shared.value(texts[block])
+        _release_memory()
 
     # The result is deterministic, but the mark keeps the optimizer from computing it again for a filter.
     return F.arrow_udf(over_blocks, schema).asNondeterministic()(text)
@@ -74,14 +88,14 @@ def per_text(
 
 def map_batches(rows: DataFrame, compute: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """``mapInArrow`` for a function that yields its columns by name."""
-    ship_library(rows.sparkSession)
-    shared = rows.sparkSession.sparkContext.broadcast(compute)
+    shared = _send_to_workers(rows.sparkSession, compute)
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 
     def over_batches(batches: Batches) -> Iterator[pa.RecordBatch]:
         for columns in shared.value(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_pydict(columns, layout)
+        _release_memory()
 
     over_batches.__name__ = getattr(compute, "func", compute).__name__.lstrip("_")
     return rows.mapInArrow(over_batches, fields)
@@ -110,3 +124,14 @@ def whole_groups(batches: Batches, key: str, size: int = BLOCK_BYTES) -> Iterato
             pending.append(part[last_group:])
     if pending:
         yield pa.concat_batches(pending)
+
+
+def _send_to_workers(spark: SparkSession, compute: Callable) -> Broadcast:
+    ship_library(spark)
+    limit_batches(spark)
+    return spark.sparkContext.broadcast(compute)
+
+
+def _release_memory() -> None:
+    """A worker outlives its task, and while it is idle Arrow would keep all that the task has freed."""
+    pa.default_memory_pool().release_unused()
