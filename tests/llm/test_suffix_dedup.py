@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, plan_of, prose, reworded, unordered
+from tests.support.faults import written_plans
 from tidewake.llm import plans
 from tidewake.llm.suffix_dedup import remove_repeats
 from tidewake.llm.suffix_sort import BASES, sort_suffixes
@@ -81,6 +82,28 @@ def test_overfull_groups_are_split_without_changing_the_result(spark):
     assert computed(remove_repeats(documents(spark, rows), min_length=24, max_group=6)) == brute_force(rows, 24)
 
 
+def test_boilerplate_costs_no_second_shuffle_of_the_texts(spark, tmp_path, as_if_large):
+    footer = prose(1, 150)
+    rows = [(n, f"{prose(10 + n, 100)} {footer[n:]}") for n in range(40)]
+    rows += [*[(None, footer)] * 2, (40, None), *[(50 + n, prose(60 + n, 20) + "ab" * (200 + n)) for n in range(12)]]
+    documents(spark, rows).write.parquet(folder := str(tmp_path / "documents"))
+    with written_plans() as steps:
+        result = remove_repeats(spark.read.parquet(folder), max_group=10)
+    assert computed(result) == brute_force(rows, 400)
+    scans = [plan for plan in steps.values() if "text#" in plan]
+    assert scans and not any("Exchange" in plan for plan in scans)
+    assert "ReusedExchange" in plan_of(result)
+
+
+def test_plan_reports_the_input_size_and_removes_passages_from_400_bytes_on(spark, tmp_path):
+    long, short, clean = prose(1, 100)[:400], prose(2, 100)[:399], prose(3, 100)[:450]
+    rows = [(1, f"<{long}>"), (2, f"[{long}]"), (3, f"<{short}>"), (4, f"[{short}]"), (5, clean)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    result = plans.suffix_dedup(spark, str(tmp_path)).select("doc_id", "n_bytes", "n_removed", "n_spans")
+    expected = [(1, 402, 400, 1), (2, 402, 400, 1), (3, 401, 0, 0), (4, 401, 0, 0), (5, 450, 0, 0)]
+    assert unordered(result.collect()) == expected
+
+
 def test_no_documents_give_no_rows(no_documents):
     assert remove_repeats(no_documents).collect() == []
 

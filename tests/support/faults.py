@@ -7,7 +7,7 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tidewake.operators import joins
@@ -53,6 +53,19 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(tasks.values()) / tasks.total()
 
 
+@contextmanager
+def written_plans() -> Iterator[dict[str, str]]:
+    """Gives the physical plan of each Parquet write in the block, by its path."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def noted(self: DataFrameWriter, path: str, *arguments, **options) -> None:
+        plans[path] = self._df._jdf.queryExecution().executedPlan().toString()
+        write(self, path, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", noted):
+        yield plans
+
+
 def parquet_files(folder: Path | str) -> dict[Path, int]:
     """The Parquet files under a folder, with the times at which they were last changed."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}
