@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tests.support.compare import assert_matches_sql, assert_rows, assert_same, records_of, rows_of
 from tests.support.events import event, frame, log, message, registry
-from tests.support.faults import crash_before_commit
+from tests.support.faults import crash_before_commit, parquet_files, written_plans
 from tidewake.jobs.live_gold import LiveGold
 from tidewake.operators.tables import stack
 from tidewake.plans import gold, history, streams
@@ -223,6 +223,45 @@ def test_a_backlog_of_one_file_per_partition_and_batch_splits_no_transaction(spa
     assert [part.rows for part in gate.held.folder.head().parts] == [10, 10, 4]
 
 
+def test_the_gate_stores_little_beside_the_changes_and_drops_copies_in_the_shuffle_of_its_write(spark, path):
+    gate, count = TransactionGate(spark, path), 5_000
+    events = [event("c", (n % count,), n, commit_ms=1, txid=n % count // 50) for n in range(count + 100)]
+    log(spark, "orders", *events).coalesce(1).write.parquet(f"{path}-orders")
+    gate.start({"orders": stream_parquet(spark, f"{path}-orders", SCHEMAS["bronze_orders"])}).awaitTermination()
+    with written_plans() as plans:
+        gate.flush()
+    published = gate.read()["orders"].select("after.order_id", "event_ts_ms")
+    assert_rows(published, [(n, n) for n in range(count)])
+
+    def size(folder: str) -> int:
+        return sum(file.stat().st_size for file in parquet_files(folder))
+
+    assert max(size(f"{path}/held"), size(f"{path}/published")) < 1.5 * size(f"{path}-orders")
+    (plan,) = plans.values()
+    assert plan.partition("Window")[2].partition("Exchange ")[2].startswith("hashpartitioning(transaction_range")
+    assert "Exchange" not in plan.partition("Window")[0]
+
+
+def test_frequent_and_timeless_changes_are_published_once_also_after_a_field_is_added(spark, path, as_if_large):
+    gate = TransactionGate(spark, path)
+
+    def publish(*events: dict, widen: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        log(spark, "orders", *events).write.mode("append").parquet(f"{path}-orders")
+        orders = stream_parquet(spark, f"{path}-orders", SCHEMAS["bronze_orders"])
+        gate.start({"orders": widen(orders)}).awaitTermination()
+        gate.flush()
+        return gate.read()["orders"].select("after.order_id", "event_ts_ms", "release")
+
+    def with_labels(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("after", F.col("after").withField("labels", F.lit(None).cast("map<string,string>")))
+
+    frequent = [event("c", (1,), ms, commit_ms=1, txid=1) for ms in range(10, 200)]
+    timeless = [event("c", (2,), ms, commit_ms=None) for ms in (20, 30)]
+    assert_rows(publish(*frequent, *timeless), [(1, 10, 1), (2, 20, 1)])
+    again = publish(frequent[-1], event("c", (3,), 300, commit_ms=1, txid=1), widen=with_labels)
+    assert_rows(again, [(1, 10, 2), (2, 20, 1), (3, 300, 2)])
+
+
 def test_stale_and_repeated_events_write_no_gold_row(spark, path):
     job, renamed = LiveGold(spark, path), event("u", (1, "Bo"), ms=5)
     order, item = event("c", (1, 1), ms=5), event("c", ("a", 1), ms=5)

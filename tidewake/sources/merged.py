@@ -5,6 +5,8 @@ against the last full copy. Small commits are merged as they pile up, so the num
 is rewritten only when the rows after it have grown to match its own folder.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,14 @@ from tidewake.operators.state import essentials, keyed, last_per_key, silver_row
 from tidewake.operators.tables import union_all
 from tidewake.sources.committed import CommittedFolder, Progress
 
+# Deals rows out to the tasks that write them, given the columns that partition the files and those that sort them.
+Deal = Callable[[DataFrame, list[str], list[str]], DataFrame]
+
+
+def _rebalance(rows: DataFrame, ranges: list[str], keys: list[str]) -> DataFrame:
+    """Give each range few files, and split a range that is too large for one task."""
+    return rows.hint("rebalance", *ranges)
+
 
 class MergedTable:
     """What the tables here share: a folder, a key, the layout of their files and the rule for compaction."""
@@ -55,10 +65,11 @@ class MergedTable:
         self._write(rows, {"compacted": head.number + 1}, kept)
         return True
 
-    def _write(self, rows: DataFrame, progress: Progress, kept_parts: int | None = None) -> None:
+    def _write(
+        self, rows: DataFrame, progress: Progress, kept_parts: int | None = None, deal: Deal = _rebalance
+    ) -> None:
         ranges = {range_column(name): key_range(rows, value) for name, value in self._ranged.items()}
-        # Rebalancing gives each range few files, and splits a range that is too large for one task.
-        arranged = rows.withColumns(ranges).hint("rebalance", *ranges).sortWithinPartitions(*ranges, *self.keys)
+        arranged = deal(rows.withColumns(ranges), list(ranges), self.keys).sortWithinPartitions(*ranges, *self.keys)
         self.folder.publish(self.folder.stage(arranged, kept_parts, list(ranges)), progress)
 
     def _resolved(self) -> DataFrame:
@@ -141,13 +152,18 @@ class StateTable(MergedTable):
 class GroupTable(MergedTable):
     """A table in which all rows of a key are replaced together."""
 
-    def replace_groups(self, rows: DataFrame, groups: DataFrame | None = None, progress: Progress = None) -> None:
-        """Make ``rows`` the only rows of their keys. Keys in ``groups`` that get no rows are removed."""
+    def replace_groups(
+        self, rows: DataFrame, groups: DataFrame | None = None, progress: Progress = None, deal: Deal = _rebalance
+    ) -> None:
+        """Make ``rows`` the only rows of their keys. Keys in ``groups`` that get no rows are removed.
+
+        ``deal`` takes the place of the shuffle that lays out the files, so that a caller can do other work in it too.
+        """
         stamp = f"{self.folder.head().number + 1}L AS _commit"
         parts = [rows.selectExpr("*", stamp, "false AS _removed")]
         if groups is not None:
             parts.append(groups.select(self.keys).selectExpr("*", stamp, "true AS _removed"))
-        self._write(union_all(parts), progress)
+        self._write(union_all(parts), progress, deal=deal)
 
     def read(self, keys: SmallSide | None = None) -> DataFrame:
         """All rows, or those of some keys."""

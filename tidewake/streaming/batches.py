@@ -90,9 +90,14 @@ def bundle(logs: Tables) -> DataFrame:
     return stack(logs, boxed)
 
 
+def image_columns(bundled: DataFrame) -> dict[str, str]:
+    """The column that holds each table's images in the result of :func:`bundle`."""
+    return {name.removesuffix(_IMAGES): name for name in bundled.columns if name.endswith(_IMAGES)}
+
+
 def unbundle(bundled: DataFrame) -> dict[str, DataFrame]:
     """The logs in the result of :func:`bundle`."""
-    boxes = {name.removesuffix(_IMAGES): name for name in bundled.columns if name.endswith(_IMAGES)}
+    boxes = image_columns(bundled)
     shared = [name for name in bundled.columns if name not in boxes.values()]
     return {
         table: bundled.where(F.col("table_name") == table).select(f"{box}.*", *shared) for table, box in boxes.items()

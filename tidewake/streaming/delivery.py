@@ -2,21 +2,26 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidewake.functions.columns import exact_text, quoted
 from tidewake.functions.events import POSITION, change_digest
 from tidewake.functions.instants import duration_ms, from_epoch_ms, utc_day
-from tidewake.operators.narrowing import SmallSide
+from tidewake.operators.joins import find_hot_keys, hashable_columns, is_among, key_hash
+from tidewake.operators.narrowing import KEY_RANGES, SmallSide
 from tidewake.operators.state import first_per_key
-from tidewake.operators.tables import Tables, from_records, has_rows, union_all
+from tidewake.operators.tables import Tables, from_records, has_rows, no_rows, union_all
 from tidewake.session import caching
 from tidewake.sources.merged import AppendTable, GroupTable
-from tidewake.streaming.batches import Batch, Interval, bundle, for_each_batch, unbundle
+from tidewake.streaming.batches import Batch, Interval, bundle, for_each_batch, image_columns, unbundle
 
 _NO_TIME, _ALL_TIME = -(2**63), 2**63 - 1
 
+# A task sorts several slices of this many changes in memory.
+_ROWS_PER_SLICE = 200_000
+
 
 class DistinctChanges:
     """The first delivery of each change of a stream, however much later the others arrive.
@@ -78,12 +83,13 @@ class TransactionGate:
         def describe(table: str, events: DataFrame) -> DataFrame:
             # Without a commit time, a change's arrival is the best that is known.
             time_ms = F.coalesce("source.ts_ms", F.unix_millis("kafka_ts"), F.lit(0))
+            hashed = f"xxhash64({hashable_columns(events.select('before', 'after', 'op', 'source'))})"
             return events.select(
                 "*",
                 time_ms.alias("time_ms"),
                 utc_day(from_epoch_ms(time_ms)).alias("commit_day"),
                 F.coalesce("source.txid", F.bitwise_not(time_ms)).alias("transaction"),
-                F.concat(change_digest(), F.lit(table.encode())).alias("digest"),
+                F.expr(f"smallint(shiftright({hashed}, 52)) AS _fingerprint"),
             )
 
         described = bundle({table: describe(table, events) for table, events in streams.items()})
@@ -128,15 +134,62 @@ class TransactionGate:
         unfinished = waiting.where(~is_reached).selectExpr("transaction", "true AS is_open").distinct()
         with caching() as cached:
             marked = SmallSide.measure(cached(unfinished), "transaction").join_to(waiting)
-            due = first_per_key(marked.where("is_open IS NULL").drop("is_open"), "digest", ["kafka_ts"])
+            due = _thin_out_copies(marked.where("is_open IS NULL").drop("is_open"), sample_from=waiting)
             due = due.withColumn("overdue", F.col("time_ms") <= passed_ms)
             if head.number:
-                known = self.published.stored(self.published.keys_of(waiting.where(is_reached))).select("digest")
-                due = cached(due.join(known, "digest", "anti"))
+                known = cached(self.published.read(self.published.keys_of(waiting.where(is_reached))))
+                due = cached(_other_than(due, known))
                 if not has_rows(due):
                     return
-                due = union_all([self.published.read(self.published.keys_of(due)), due])
+                due = union_all([self.published.keys_of(due).pick(known), due])
             open_days = [str(row[0]) for row in marked.where("is_open").select("commit_day").distinct().collect()]
             progress = {"horizon_ms": horizon_ms, "held_commit": held.number, "open_days": open_days}
-            self.published.replace_groups(due.withColumn("release", F.lit(head.number + 1)), progress=progress)
+            released = due.withColumn("release", F.lit(head.number + 1))
+            self.published.replace_groups(released, progress=progress, deal=_deal_first_deliveries)
         self.published.compact_if_due()
+
+
+def _identity(changes: DataFrame) -> list[str]:
+    """The columns of bundled changes that all deliveries of a change share."""
+    return ["table_name", "op", "source", *map(quoted, sorted(image_columns(changes).values()))]
+
+
+def _digest(changes: DataFrame) -> Column:
+    """Tells changes apart. It is about as large as a compressed change, so it is computed at need and never stored."""
+    return F.unhex(F.sha2(exact_text(*_identity(changes)), 256)).alias("digest")
+
+
+def _first_deliveries(changes: DataFrame, *within: str) -> DataFrame:
+    identified = changes.withColumn("digest", _digest(changes))
+    return first_per_key(identified, [*within, "digest"], ["kafka_ts"]).drop("digest")
+
+
+def _thin_out_copies(changes: DataFrame, sample_from: DataFrame) -> DataFrame:
+    """Drop the copies that can't be left to :func:`_deal_first_deliveries`.
+
+    Those of a change with neither transaction id nor commit time count as different transactions, and wouldn't meet.
+    Those of a change that was delivered very often would overload a task. The few bits of ``_fingerprint`` show them
+    without a scan of the images.
+    """
+    hashed = key_hash(changes, [name for name in ("transaction", "_fingerprint") if name in changes.columns])
+    is_frequent = is_among(hashed, find_hot_keys([sample_from], hashed))
+    is_special = F.expr(f"source.txid IS NULL AND source.ts_ms IS NULL OR {is_frequent}")
+    return union_all([changes.where(~is_special), _first_deliveries(changes.where(is_special))]).drop("_fingerprint")
+
+
+def _deal_first_deliveries(changes: DataFrame, ranges: list[str], keys: list[str]) -> DataFrame:
+    """One shuffle that both lays out the files and brings copies together: a hash cuts each range into slices."""
+    (number,) = ranges
+    sizes = dict(changes.groupBy(number).count().collect())
+    slices = F.lit([sizes.get(n, 0) // _ROWS_PER_SLICE + 1 for n in range(KEY_RANGES)])[F.col(number)]
+    hashed = F.expr(f"xxhash64({hashable_columns(changes.select(_identity(changes)))})")
+    dealt = changes.withColumn("_slice", F.pmod(hashed, slices)).repartition(number, "_slice")
+    return _first_deliveries(dealt, number, *keys, "_slice").drop("_slice")
+
+
+def _other_than(changes: DataFrame, known: DataFrame) -> DataFrame:
+    """The changes that aren't among the known ones, which may have been stored before a field was added."""
+    blank = no_rows(changes.sparkSession, changes.schema)
+    known = union_all([blank, known])
+    identified = changes.withColumn("digest", _digest(changes))
+    return identified.join(known.select(_digest(known)), "digest", "anti").drop("digest")
