@@ -62,6 +62,16 @@ def test_children_that_multiply_are_spread_and_childless_parents_appear_once(spa
     assert largest_task_share(joined) < BALANCED
 
 
+def test_spread_and_repeated_children_get_the_greatest_value_of_their_whole_parent(spark):
+    parents = spark.range(300).toDF("key")
+    first = spark.range(900).selectExpr("if(id < 300, 1, if(id < 303, 2, nullif(id % 280, 5))) AS key", "id AS a")
+    second = spark.range(700).selectExpr("if(id < 4, 1, if(id < 400, 2, id % 250)) AS key", "nullif(id, 460) AS b")
+    joined = join_children(parents, "key", [Children(first, "inner", greatest="a"), Children(second, greatest="b")])
+    plain = parents.join(first, "key").join(second, "key", "left")
+    assert_same(joined, plain.selectExpr("key", *[f"max({name}) OVER (PARTITION BY key) AS {name}" for name in "ab"]))
+    assert largest_task_share(joined) < BALANCED
+
+
 def test_children_without_a_parent_do_not_hide_a_hot_one(spark):
     parents = spark.range(300).toDF("key")
     first = spark.range(1000).selectExpr("if(id < 100, NULL, if(id < 400, 1, id % 280)) AS key", "id AS a")

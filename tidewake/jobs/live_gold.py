Stop live gold from reading the same state twice in a batch

Symptom: gold_any_change_load read 15.8 million rows for 2.2 million events, and was stopped at 1,527 MB of Spark driver memory.
Evidence: The any-change stamp scanned the three child tables a second time (1.13 million rows). An increment looked its orders up twice, read each cache once just to fill it, and nested its caches into a plan of 2 MB.
Fix: Reuse what the batch already has. The newest child time is found in the join's own shuffle, customers come from the orders already read, the first reader fills each cache, and the affected order ids are stored once in a work folder.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1613 -> 1580 s, shuffle 3.99 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 29.29 -> 21.27 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 8625 -> 8495 s, shuffle 36.68 -> 35.01 GB, spill 1.48 -> 1.57 GB, read 138.58 -> 96.83 GB, longest task 49 -> 50 s, peak JVM execution memory of a task 537 -> 570 MB; with hot keys, at 1 GB of input CPU 1729 -> 1664 s, shuffle 3.99 -> 3.72 GB, spill 0.00 -> 0.00 GB, read 28.50 -> 21.26 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewake.operators.narrowing import SmallSide
 from tidewake.operators.star import Silver, build_gold
 from tidewake.operators.tables import Tables, union_all
-from tidewake.session import caching, side_by_side
+from tidewake.session import caching, materialize, side_by_side
 from tidewake.shop import KEYS, ORDER_CHILDREN, PARENTS, TABLES
 from tidewake.sources.committed import Progress
+from tidewake.sources.files import work_folder
 from tidewake.sources.merged import GroupTable, StateTable
 
 
@@ -23,6 +24,7 @@ class LiveGold:
 
     def __init__(self, spark: SparkSession, path: str, stamp_any_change: bool = False):
         self.spark = spark
+        self.path = path
         self.stamp_any_change = stamp_any_change
         self.table = GroupTable(spark, f"{path}/gold", "order_id")
         self.states = {
@@ -40,9 +42,11 @@ class LiveGold:
         """
         side_by_side(self.spark, lambda table: self.states[table].merge(changes[table]), changes)
         built_from = {table: state.folder.head().number for table, state in self.states.items()}
-        with caching() as cached:
+        # Each cache is filled by the one job that measures it or searches it for hot keys.
+        with work_folder(self.spark, self.path) as folder, caching(lazily=True) as cached:
             if self.table.exists():
-                affected = cached(self._affected_orders(cached))
+                # Stored rather than cached: a cache would repeat its plan, over all five tables, in every lookup.
+                affected = materialize(self._affected_orders(cached), "affected", f"{folder}/affected")
                 tables = self._rows_for(SmallSide.measure(affected), cached)
             else:
                 affected, tables = None, {table: state.read() for table, state in self.states.items()}
@@ -71,14 +75,12 @@ class LiveGold:
 
     def _rows_for(self, orders: SmallSide, cached: Callable[[DataFrame], DataFrame]) -> Tables:
         """The live rows that some orders need, and perhaps a few children that have since moved elsewhere."""
+        live_orders = cached(self.states["orders"].read(orders))
 
         def live_rows(table: str) -> DataFrame:
-            if table == "orders":
-                wanted = orders
-            elif table in ORDER_CHILDREN:
-                wanted = SmallSide.measure(cached(self.states[table].referring(orders)))
-            else:
-                wanted = SmallSide.measure(cached(self.states["orders"].stored(orders).select("after.customer_id")))
-            return cached(self.states[table].read(wanted))
+            state = self.states[table]
+            if table == "customers":
+                return state.read(state.keys_of(live_orders))
+            return cached(state.read(SmallSide.measure(cached(state.referring(orders)))))
 
-        return side_by_side(self.spark, live_rows, TABLES)
+        return {"orders": live_orders, **side_by_side(self.spark, live_rows, ("customers", *ORDER_CHILDREN))}

@@ -12,9 +12,8 @@ import math
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewake.functions.columns import Keys, expressions, key_list, quoted
@@ -50,11 +49,15 @@ class Children:
 
     ``sample_from`` stands in for ``rows`` in the search for hot keys. Pass a plain scan with about the same keys
     where ``rows`` is expensive to compute.
+
+    ``greatest`` names a column in which each row gets the greatest value among all rows of its parent. It is found in
+    the join's own shuffle.
     """
 
     rows: DataFrame
     how: str = "left"
     sample_from: DataFrame | None = None
+    greatest: str | None = None
 
 
 def key_hash(typed_like: DataFrame, keys: Keys) -> str:
@@ -143,7 +146,10 @@ def join_children(parents: DataFrame, keys: Keys, children: Sequence[Children])
     # Null keys match nothing, so however many there are, they neither multiply nor reach the shuffle.
     hot_keys = find_hot_keys([sample.dropna(subset=keys) for sample in samples], hashed)
     if not hot_keys:
-        return reduce(lambda joined, child: joined.join(child.rows, keys, child.how), children, parents)
+        joined = parents
+        for child in children:
+            joined = joined.join(_with_greatest(child.rows, keys, child.greatest), keys, child.how)
+        return joined
 
     pieces = _pieces(hashed, hot_keys)
     salted, salts_in_use = [], []
@@ -151,7 +157,13 @@ def join_children(parents: DataFrame, keys: Keys, children: Sequence[Children])
         led_here = [key for key in hot_keys if key.side == side]
         is_spread, salt = is_among(hashed, led_here), _salt(hashable_columns(child.rows), pieces)
         salts = f"if({is_spread}, array({salt}), sequence(0, {pieces} - 1))"
-        salted.append(child.rows.selectExpr("*", f"explode({salts}) AS _salt"))
+        rows = child.rows.selectExpr("*", f"explode({salts}) AS _salt")
+        if led_here and child.greatest:
+            # No salt has all rows of a spread key, so its greatest value is broadcast: one row per hot key.
+            overall = child.rows.where(is_spread).groupBy(*keys).agg(F.max(child.greatest).alias("_overall"))
+            rows = rows.join(F.broadcast(overall), keys, "left")
+            rows = rows.withColumn(child.greatest, F.coalesce("_overall", child.greatest)).drop("_overall")
+        salted.append(_with_greatest(rows, [*keys, "_salt"], child.greatest))
         if led_here and child.how != "inner":
             salts_in_use.append(child.rows.where(is_spread).select(*keys, F.expr(f"{salt} AS _used")))
 
@@ -177,6 +189,13 @@ def join_on(left: DataFrame, right: DataFrame, keys: Keys, how: str, null_safe:
     return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
 
 
+def _with_greatest(rows: DataFrame, keys: list[str], column: str | None) -> DataFrame:
+    """Replace a column, if one is named, by its greatest value per key. Null keys, which join nothing, are left out."""
+    if column is None:
+        return rows
+    return rows.dropna(subset=keys).withColumn(column, F.max(column).over(Window.partitionBy(*keys)))
+
+
 def _pieces(hashed: str, hot_keys: Sequence[HotKey]) -> str:
     """SQL for the number of salts of a row's key."""
     branches = [

@@ -13,7 +13,7 @@ from tidewake.functions.instants import from_epoch_ms
 from tidewake.operators.joins import Children, join_children, lookup
 from tidewake.operators.narrowing import prefilter
 from tidewake.operators.state import Deletes, committed_before, current_state, flatten_after
-from tidewake.operators.tables import Tables, union_all
+from tidewake.operators.tables import Tables
 from tidewake.shop import KEYS, ORDER_CHILDREN, columns_of
 
 # Columns of the warehouse's order table, in its order.
@@ -98,20 +98,23 @@ def build_gold(silver: Silver, keep_keys: bool = False, stamp_any_change: bool =
     def needed(table: str) -> list[str]:
         return [name for name in columns_of(table) if name in wanted]
 
+    def children(table: str) -> Children:
+        columns, time = needed(table), f"{table}_ms" if stamp_any_change else None
+        if time:
+            columns.append(f"event_ts_ms AS {time}")
+        how = "inner" if table == "items" else "left"
+        return Children(silver[table].selectExpr(*columns), how, silver.sample_of(table), greatest=time)
+
     customer_columns = [name for name in needed("customers") if name != "customer_id"]
     customers = silver["customers"].selectExpr("customer_id", *customer_columns, "event_ts_ms AS customer_ms")
     # Customers are joined while there is still one row per order, so the multiplied rows are never shuffled.
     orders = silver["orders"].select(*columns_of("orders"), "event_ts_ms", "updated_at")
     orders = lookup(orders, customers, "customer_id", sample_from=silver.sample_of("orders"))
+    joined = join_children(orders, "order_id", [children(table) for table in ORDER_CHILDREN])
     if stamp_any_change:
-        times = union_all(silver[table].select("order_id", "event_ts_ms") for table in ORDER_CHILDREN)
-        orders = orders.join(times.groupBy("order_id").agg(F.max("event_ts_ms").alias("child_ms")), "order_id", "left")
-        orders = orders.withColumn("updated_at", from_epoch_ms(F.greatest("event_ts_ms", "customer_ms", "child_ms")))
-    children = [
-        Children(silver[table].select(needed(table)), "inner" if table == "items" else "left", silver.sample_of(table))
-        for table in ORDER_CHILDREN
-    ]
-    return project_gold(join_children(orders, "order_id", children), keep_keys)
+        latest = F.greatest("event_ts_ms", "customer_ms", *[f"{table}_ms" for table in ORDER_CHILDREN])
+        joined = joined.withColumn("updated_at", from_epoch_ms(latest))
+    return project_gold(joined, keep_keys)
 
 
 def gold_at(logs: Tables, instant: datetime) -> DataFrame:

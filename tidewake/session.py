@@ -89,16 +89,19 @@ def materialize_measured(rows: DataFrame, label: str, *measures: Column) -> tupl
 
 
 @contextmanager
-def caching() -> Iterator[Callable[[DataFrame], DataFrame]]:
+def caching(lazily: bool = False) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Gives a function that computes rows once and keeps them until the block ends.
 
     Streams use it in place of :func:`materialize`, which would leave a folder behind for each of their batches.
+    ``lazily`` leaves the computing to the first job that reads the rows. That saves a pass over them, but suits only
+    rows on which no two jobs start at once.
     """
     with ExitStack() as cleanup:
 
         def cached(rows: DataFrame) -> DataFrame:
             cleanup.callback(rows.persist().unpersist)
-            rows.write.format("noop").mode("overwrite").save()
+            if not lazily:
+                rows.write.format("noop").mode("overwrite").save()
             return rows
 
         yield cached
