@@ -10,8 +10,12 @@ from tests.support.compare import assert_rows
 from tests.support.events import event, log
 from tests.support.faults import written_plans
 from tidewake.jobs.live_gold import LiveGold
+from tidewake.operators import joins
 from tidewake.shop import TABLES
+from tidewake.sources.dataset import Dataset
 from tidewake.sources.files import list_names
+from tidewake.sources.merged import StateTable
+from tidewake.streaming.upsert import start_live_gold
 
 FIRST = {
     "customers": [event("c", (1, "Ana"), ms=2), event("c", (None, "Nobody"), ms=90)],
@@ -72,3 +76,39 @@ def test_the_search_for_affected_orders_is_not_repeated_in_the_plan_of_their_reb
     assert "max_by" not in plans[f"{job.table.folder.path}/commit=2-0"]
     assert sorted(list_names(job.spark, job.path)) == ["gold", "state"]
     assert_rows(stamps(job), [(1, "a", "Bo", 8), (1, "b", "Bo", 8), (2, None, None, 1)])
+
+
+def test_a_stream_reads_its_batch_in_one_pass_that_also_serves_the_search_for_hot_keys(spark, job, tmp_path):
+    for table, events in FIRST.items():
+        log(spark, table, *events).write.parquet(f"{tmp_path}/bronze_{table}.parquet")
+    streams, merge, is_loaded = Dataset(spark, str(tmp_path)).log_streams(), StateTable.merge, []
+
+    def noting_the_cache(state: StateTable, events: DataFrame) -> None:
+        cache = events._jdf.queryExecution().optimizedPlan().collectLeaves().head().cacheBuilder()
+        is_loaded.append(cache.isCachedColumnBuffersLoaded())
+        merge(state, events)
+
+    with (
+        patch.object(StateTable, "merge", noting_the_cache),
+        patch.object(joins, "find_hot_keys", wraps=joins.find_hot_keys) as search,
+    ):
+        start_live_gold(streams, job, f"{tmp_path}/checkpoint").awaitTermination()
+    assert is_loaded == [True] * len(TABLES)
+    assert [side.inputFiles() for call in search.call_args_list for side in call.args[0]] == [[]] * 4
+    assert_rows(stamps(job), [(1, "a", "Ana", 7), (1, "b", "Ana", 7), (2, None, None, 1)])
+
+
+def test_a_sample_that_was_drawn_ahead_shows_a_hot_key_at_its_true_size(spark):
+    rows = spark.range(100_000).selectExpr("if(id % 5 = 0, 7, id) AS key")
+    (hot,) = joins.find_hot_keys([joins.draw_sample(rows)], joins.key_hash(rows, "key"))
+    assert hot.rows == pytest.approx(20_000, rel=0.25)
+
+
+def test_a_stream_spreads_an_order_with_many_items(spark, job, tmp_path):
+    items = [event("c", (f"i{n}", 1 if n % 5 == 0 else n + 2), ms=n) for n in range(30_000)]
+    for table, events in {**FIRST, "items": items}.items():
+        log(spark, table, *events).write.parquet(f"{tmp_path}/bronze_{table}.parquet")
+    with written_plans() as plans:
+        start_live_gold(Dataset(spark, str(tmp_path)).log_streams(), job, f"{tmp_path}/checkpoint").awaitTermination()
+    assert "_salt" in plans[f"{job.table.folder.path}/commit=1-0"]
+    assert_rows(stamps(job).drop("item_id"), [(1, "Ana", 29_995)] * 6_000)

Read a live gold batch in one pass that also samples it

Symptom: stream_live_gold read 6.3 million rows for 2.2 million events and started the stage that reads the logs five times.
Evidence: The five merges raced to fill the batch's cache, so some files were read by more than one executor. The first build then scanned four state tables (1.55 million rows) only to keep 1% of them in its search for hot keys.
Fix: One pass fills the cache before the merges start and draws that sample on the way. The first build searches it in place of the stored state. The sample only decides where rows go; every event is still merged and joined.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 869 -> 822 s, shuffle 3.09 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 26.29 -> 18.40 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3019 -> 2987 s, shuffle 18.40 -> 18.41 GB, spill 0.41 -> 0.52 GB, read 110.15 -> 77.00 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 791 -> 830 s, shuffle 3.09 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 26.50 -> 18.40 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -4,8 +4,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewake.operators.joins import SAMPLED
 from tidewake.operators.narrowing import SmallSide
 from tidewake.operators.star import Silver, build_gold
+from tidewake.operators.state import flatten_after
 from tidewake.operators.tables import Tables, union_all
 from tidewake.session import caching, materialize, side_by_side
 from tidewake.shop import KEYS, ORDER_CHILDREN, PARENTS, TABLES
@@ -35,10 +37,12 @@ class LiveGold:
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def apply(self, changes: Tables, progress: Progress = None) -> None:
+    def apply(self, changes: Tables, progress: Progress = None, sampled: Tables | None = None) -> None:
         """Bring gold up to date with new events. The first batch needs an entry for every table, later ones don't.
 
         Applying a batch again, after a failure at any point or after success, gives the same table.
+
+        ``sampled`` is what :func:`draw_sample` left of the events. It spares the first build a scan for hot keys.
         """
         side_by_side(self.spark, lambda table: self.states[table].merge(changes[table]), changes)
         built_from = {table: state.folder.head().number for table, state in self.states.items()}
@@ -47,10 +51,11 @@ class LiveGold:
             if self.table.exists():
                 # Stored rather than cached: a cache would repeat its plan, over all five tables, in every lookup.
                 affected = materialize(self._affected_orders(cached), "affected", f"{folder}/affected")
-                tables = self._rows_for(SmallSide.measure(affected), cached)
+                silver = Silver(self._rows_for(SmallSide.measure(affected), cached))
             else:
-                affected, tables = None, {table: state.read() for table, state in self.states.items()}
-            rows = build_gold(Silver(tables), keep_keys=True, stamp_any_change=self.stamp_any_change)
+                samples = {table: flatten_after(events, [SAMPLED]) for table, events in (sampled or {}).items()}
+                affected, silver = None, Silver({table: state.read() for table, state in self.states.items()}, samples)
+            rows = build_gold(silver, keep_keys=True, stamp_any_change=self.stamp_any_change)
             self.table.replace_groups(rows, affected, {**(progress or {}), "built_from": built_from})
         # Only now: until gold is committed, a retry needs the superseded events to find the orders that rows left.
         for table in (self.table, *self.states.values()):

@@ -23,6 +23,9 @@ from tidewake.session import is_tiny, shuffle_partitions
 SAMPLE_RATE = 0.01
 SAMPLE_SEED = 1
 
+# The column by which :func:`draw_sample` marks its rows.
+SAMPLED = "_sampled"
+
 # Keys with fewer rows than this are never worth splitting.
 MIN_HOT_ROWS = 2_000
 
@@ -66,18 +69,28 @@ def key_hash(typed_like: DataFrame, keys: Keys) -> str:
     return f"xxhash64({', '.join(casts)})"
 
 
+def draw_sample(rows: DataFrame) -> DataFrame:
+    """Draw the sample for the search for hot keys ahead of time, in a pass over the rows that is needed anyway.
+
+    Rows that keep the column ``SAMPLED`` can be passed as ``sample_from``, and aren't thinned again.
+    """
+    return rows.sample(SAMPLE_RATE, SAMPLE_SEED).withColumn(SAMPLED, F.lit(True))
+
+
 def find_hot_keys(sides: Sequence[DataFrame], hashed: str) -> list[HotKey]:
     """The keys that fill half an average task or more, by their rows or by those multiplied across ``sides``.
 
     There are at most four times as many as shuffle partitions, and they have at most sixteen pieces per partition.
     """
-    if len(sides) == 1 and is_tiny(sides[0]):
+    if len(sides) == 1 and SAMPLED not in sides[0].columns and is_tiny(sides[0]):
         return []
+
+    def sample_of(side: DataFrame, number: int) -> DataFrame:
+        hashes = side.selectExpr(f"{hashed} AS key_hash", f"{number} AS side")
+        return hashes if SAMPLED in side.columns else hashes.sample(SAMPLE_RATE, SAMPLE_SEED + number)
+
     tasks = shuffle_partitions(sides[0].sparkSession)
-    sample = union_all(
-        side.selectExpr(f"{hashed} AS key_hash", f"{number} AS side").sample(SAMPLE_RATE, SAMPLE_SEED + number)
-        for number, side in enumerate(sides)
-    )
+    sample = union_all(sample_of(side, number) for number, side in enumerate(sides))
     hits = [f"count_if(side = {number})" for number in range(len(sides))]
     # A single hit says nothing about a key's size: any row can be drawn.
     rows = " * ".join(f"greatest(({hit} - 1) / {SAMPLE_RATE}D, 1D)" for hit in hits)

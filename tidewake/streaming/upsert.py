@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewake.jobs.live_gold import LiveGold
+from tidewake.operators.joins import draw_sample
 from tidewake.operators.state import as_later_log, essentials
 from tidewake.operators.tables import Tables, has_rows
 from tidewake.operators.wire import decode_messages, to_bronze, to_quarantine
+from tidewake.session import caching
 from tidewake.shop import KEYS
 from tidewake.sources.committed import CommittedFolder
 from tidewake.sources.merged import StateTable
@@ -51,7 +53,10 @@ def start_live_gold(streams: Tables, gold: LiveGold, checkpoint: str, interval:
 
     def apply(batch: Batch) -> None:
         if not batch.is_in(gold.table.folder):
-            gold.apply(unbundle(batch.rows), batch.progress)
+            with caching() as cached:
+                # This pass also fills the batch's cache. Left to the five merges, each would start to read all logs.
+                sampled = cached(draw_sample(batch.rows))
+                gold.apply(unbundle(batch.rows), batch.progress, unbundle(sampled))
 
     needed = {table: essentials(events, KEYS[table]) for table, events in streams.items()}
     return for_each_batch(bundle(needed), apply, checkpoint, interval)
