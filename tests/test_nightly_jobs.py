@@ -2,23 +2,27 @@
 
 from collections import Counter
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql, assert_rows, assert_same, rows_of
 from tests.support.events import at, event, log
-from tests.support.faults import Crash, crash_before_commit, parquet_files
+from tests.support.faults import Crash, crash_before_commit, parquet_files, written_plans
 from tidewake.jobs.gold import LoadResult, load_gold, nightly_refresh, upsert_gold
 from tidewake.jobs.silver import refresh_silver
 from tidewake.jobs.validation import valid_rows, validate_silver
+from tidewake.operators import joins, narrowing
 from tidewake.operators.star import Silver, build_gold
 from tidewake.operators.state import silver_rows
+from tidewake.operators.tables import has_rows
 from tidewake.plans.warehouse import WAREHOUSE_UPSERT_SQL
-from tidewake.session import side_by_side
+from tidewake.session import is_tiny, side_by_side
 from tidewake.shop import TABLES
 from tidewake.sources.committed import CommittedFolder
 from tidewake.sources.dataset import Dataset
@@ -126,6 +130,74 @@ def test_an_earlier_mark_never_changes_the_high_water_mark(lake, warehouse):
     assert {warehouse.high_water_mark(earlier) for earlier in (None, at(10), at(20), at(99))} == {at(20)}
 
 
+def test_the_mark_is_looked_for_where_the_last_load_left_it(spark, lake):
+    warehouse, find = FolderWarehouse(spark, lake.path("warehouse")), FolderWarehouse.high_water_mark
+    with patch.object(FolderWarehouse, "high_water_mark", autospec=True, side_effect=find) as looked:
+        # Order 9 has no items, so it never moves the mark, and the later loads append nothing.
+        store_silver(lake, {1: 10, 2: 20, 3: None, 9: 30})
+        assert [load_gold(lake, warehouse).mark for _ in range(3)] == [None, at(20), at(20)]
+    assert [call.args[1] for call in looked.call_args_list] == [None, at(20), at(20)]
+
+
+def test_a_folder_warehouse_has_time_statistics_in_an_untuned_session_too(spark, lake, request):
+    option, warehouse = "spark.sql.parquet.outputTimestampType", FolderWarehouse(spark, lake.path("warehouse"))
+    request.addfinalizer(partial(spark.conf.set, option, spark.conf.get(option)))
+    spark.conf.unset(option)
+    warehouse.append(spark.sql("SELECT timestamp_millis(10) AS updated_at"))
+    (file,) = parquet_files(warehouse.path)
+    assert pq.read_metadata(file).row_group(0).column(0).statistics.max == at(10)
+    assert spark.conf.get(option, None) is None
+    write_parquet(spark.sql("SELECT timestamp_millis(20) AS updated_at"), warehouse.path, "append")
+    assert warehouse.high_water_mark(at(10)) == at(20)
+
+
+@pytest.mark.parametrize("keys_fit", [True, False])
+def test_an_increment_of_odd_rows_picks_its_children_once_if_they_are_few(lake, as_if_large, monkeypatch, keys_fit):
+    if not keys_fit:
+        monkeypatch.setattr(narrowing, "MAX_BROADCAST_BYTES", 0)
+    warehouse = FolderWarehouse(lake.spark, lake.path("warehouse"))
+    store_silver(lake, {1: 10})
+    load_gold(lake, warehouse)
+    store_silver(lake, {1: 10, 2: 20, 3: None, 4: 20, None: 30})
+    payments = [event("c", (1, 2, None, "card"), ms=1)] * 2 + [event("c", (None, None, None, "cash"), ms=1)]
+    write_parquet(silver_rows(log(lake.spark, "payments", *payments)), lake.silver_path("payments"), "overwrite")
+    with written_plans() as plans, patch.object(joins, "find_hot_keys", wraps=joins.find_hot_keys) as search:
+        assert load_gold(lake, warehouse) == LoadResult("increment", at(10), new_orders=3, rows_appended=6)
+    assert rows_of(warehouse.read(), "order_id", "payment_method") == {(1, None): 2, (2, "card"): 4, (4, None): 2}
+    searched = [file for side in search.call_args.args[0] for file in side.inputFiles()]
+    assert any("/silver/" in file for file in searched) != keys_fit
+    assert any(path.endswith("/children") for path in plans) == keys_fit
+
+
+def test_the_many_equal_items_of_a_new_order_are_not_taken_for_few_and_broadcast(spark, lake, request):
+    warehouse, option = FolderWarehouse(spark, lake.path("warehouse")), "spark.sql.autoBroadcastJoinThreshold"
+    store_silver(lake, {1: 10})
+    load_gold(lake, warehouse)
+    store_silver(lake, {1: 10, 2: 20})
+    item = silver_rows(log(spark, "items", event("c", ("a", 2, "pen"), ms=1)))
+    items = item.crossJoin(spark.range(100_000)).withColumn("item_id", F.expr("string(id)")).drop("id")
+    write_parquet(items, lake.silver_path("items"), "overwrite")
+    request.addfinalizer(partial(spark.conf.unset, option))
+    spark.conf.set(option, "256k")
+    with patch.object(joins, "find_hot_keys", wraps=joins.find_hot_keys) as search:
+        assert load_gold(lake, warehouse).rows_appended == 100_000
+    assert not is_tiny(search.call_args.args[0][0])
+
+
+def test_an_increment_without_any_children_appends_nothing(spark, lake, as_if_large):
+    warehouse = FolderWarehouse(spark, lake.path("warehouse"))
+    store_silver(lake, {1: 10, 9: 20})
+    load_gold(lake, warehouse)
+    assert load_gold(lake, warehouse) == LoadResult("increment", at(10), new_orders=1, rows_appended=0)
+
+
+def test_looking_for_any_row_leaves_later_partitions_unread(spark):
+    rows = spark.range(8, numPartitions=8)
+    assert has_rows(rows.where("if(id = 0, true, raise_error('read too far'))"))
+    assert has_rows(rows.where("id = 7").selectExpr("NULL AS id"))
+    assert not has_rows(rows.where("id > 7"))
+
+
 def test_a_retry_neither_skips_nor_doubles_rows_even_if_they_are_equal(spark, lake, warehouse):
     store_silver(lake, {1: 10})
     load_gold(lake, warehouse)

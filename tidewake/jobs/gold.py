@@ -5,13 +5,15 @@ import json
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from tidewake.functions.events import event_field
+from tidewake.functions.instants import instant_of_micros
 from tidewake.jobs.silver import TableResult, refresh_silver
-from tidewake.operators.star import Silver, build_gold
+from tidewake.operators.star import Silver, build_gold, needed_for_gold
 from tidewake.operators.state import Deletes
-from tidewake.operators.tables import Tables
+from tidewake.operators.tables import Tables, stack
 from tidewake.operators.versions import newer_than, replace_groups
 from tidewake.sources.committed import CommittedFolder
 from tidewake.sources.files import create_text, list_names, read_text, work_folder, write_parquet
@@ -70,17 +72,37 @@ def _load_new(lake: Lake, warehouse: Warehouse, keep_keys: bool, journal: "_Jour
             new_orders = orders.count()
         elif new_orders := write_parquet(orders, f"{folder}/orders"):
             # The filters on the other four tables and the search for hot keys all read the new orders.
-            silver = silver.narrowed_to(lake.spark.read.schema(orders.schema).parquet(f"{folder}/orders"))
+            orders = lake.spark.read.schema(orders.schema).parquet(f"{folder}/orders")
+            silver = silver.narrowed_to(orders, lambda children: _store_children(children, keep_keys, folder))
         else:
             return LoadResult("nothing_new", mark)
-        rows, load = build_gold(silver, keep_keys), _Load(mark, new_orders, f"{folder}/rows")
-        write_parquet(rows, load.staged)
-        journal.open(load)
-        appended = warehouse.append(lake.spark.read.schema(rows.schema).parquet(load.staged))
+        rows, staged, newest = build_gold(silver, keep_keys), f"{folder}/rows", Observation()
+        write_parquet(rows.observe(newest, F.unix_micros(F.max(VERSION_COLUMN)).alias("micros")), staged)
+        journal.open(_Load(mark, new_orders, staged, newest.get["micros"]))
+        appended = warehouse.append(lake.spark.read.schema(rows.schema).parquet(staged))
         journal.close()
     return LoadResult("full" if mark is None else "increment", mark, new_orders, appended)
 
 
+def _store_children(children: Tables, keep_keys: bool, folder: str) -> Tables:
+    """Store what gold needs of an increment's children. Else the search for hot keys and the join both scan silver.
+
+    They are picked in one job, so that they share one broadcast of the orders' keys.
+    """
+    columns, path = {table: needed_for_gold(table, keep_keys) for table in children}, f"{folder}/children"
+    picked = stack(children, lambda table, rows: rows.select(columns[table]))
+    # Stored plain: a hot order's rows compress so well that the planner would take them for few and broadcast them.
+    writer = picked.hint("rebalance").write.option("parquet.enable.dictionary", False)
+    writer.parquet(path, partitionBy="table_name", compression="none")
+    stored = picked.sparkSession.read.schema(picked.schema).parquet(path)
+    return {table: stored.where(F.col("table_name") == table).select(columns[table]) for table in children}
+
+
+def noted_mark(lake: Lake, warehouse: Warehouse) -> datetime | None:
+    """Where the last finished load left the high-water mark, according to its journal."""
+    return _Journal(lake, warehouse).earlier_mark()
+
+
 def nightly_refresh(
     lake: Lake,
     warehouse: Warehouse,
@@ -111,11 +133,12 @@ def upsert_gold(existing: DataFrame, logs: Tables, target: CommittedFolder) -> i
 
 @dataclass(frozen=True)
 class _Load:
-    """The mark that a load started from, and the folder in which its rows are ``staged``."""
+    """The mark that a load started from, the folder in which its rows are ``staged``, and their newest time."""
 
     mark: datetime | None
     new_orders: int
     staged: str
+    newest_micros: int | None = None
 
 
 class _Journal:
@@ -129,8 +152,11 @@ class _Journal:
         self.is_open = f"{self.number}.started" in names
 
     def earlier_mark(self) -> datetime | None:
-        """The mark that the last finished load started from."""
-        return self.load(self.number - 1).mark if self.number > 1 else None
+        """The newest time that the last finished load appended, or else the mark that it started from."""
+        if self.number == 1:
+            return None
+        last = self.load(self.number - 1)
+        return instant_of_micros(last.newest_micros) or last.mark
 
     def load(self, number: int) -> _Load:
         noted = json.loads(read_text(self.spark, f"{self.path}/{number}.started"))

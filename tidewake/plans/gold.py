@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewake.functions.events import arrived_before
 from tidewake.functions.instants import epoch_ms, utc
 from tidewake.jobs.dimensional import SOURCE_TABLES, StarSchema
-from tidewake.jobs.gold import load_gold, nightly_refresh, rebuild_gold
+from tidewake.jobs.gold import load_gold, nightly_refresh, noted_mark, rebuild_gold
 from tidewake.operators.allocation import item_facts
 from tidewake.operators.change_feed import gold_changes
 from tidewake.operators.star import Silver, build_gold, gold_at, order_summary
@@ -75,7 +75,8 @@ def scheduled_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         load, silver_rows = result.load, sum(table.rows_written for table in result.tables)
         target_rows += load.rows_appended
         counts = load.new_orders, load.rows_appended, target_rows
-        runs.append((run, load.outcome, silver_rows, load.mark, *counts, warehouse.high_water_mark()))
+        mark_after = warehouse.high_water_mark(noted_mark(lake, warehouse))
+        runs.append((run, load.outcome, silver_rows, load.mark, *counts, mark_after))
     schema = (
         "run INT, outcome STRING, silver_rows BIGINT, mark_before TIMESTAMP, new_orders BIGINT, rows_appended BIGINT, "
         "target_rows BIGINT, mark_after TIMESTAMP"
